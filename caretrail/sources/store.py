@@ -1,0 +1,185 @@
+"""Publish several tables together, so that readers see all of a job's results or none.
+
+Every write goes to a new folder, `<root>/<table>/<id>`. A numbered file in `<root>/_releases` then
+names the folders that make up each table, and readers follow the highest number. Nothing is changed
+or deleted in place: a job may stop anywhere, and queries on an earlier release keep working.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass, replace
+from typing import Any, Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from caretrail.operators.skew import lookup, union_all
+from caretrail.session import in_parallel
+from caretrail.sources.csv_files import read_csv, write_csv
+from caretrail.sources.files import Location
+from caretrail.sources.scratch import scratch_path
+
+# This many patches of equal weight are folded into one. After n patches a table has O(log n)
+# layers, and each changed row has been rewritten O(log n) times.
+_FOLD = 6
+
+
+@dataclass(frozen=True)
+class Layer:
+    """A folder of rows. In a patch, the keys found in `replaces` void the rows of earlier layers."""
+
+    rows: str
+    replaces: str | None = None
+    weight: int = 1
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """One state of a table: a base layer, then any patches, which all go by the column `key`."""
+
+    schema: str
+    layers: tuple[Layer, ...]
+    key: str | None = None
+
+    @classmethod
+    def from_json(cls, value: Mapping[str, Any]) -> TableFiles:
+        return cls(value["schema"], tuple(Layer(**layer) for layer in value["layers"]), value["key"])
+
+
+class Store(Mapping[str, DataFrame]):
+    """The tables of one release: the latest when the store was opened, or the last that it published.
+
+    A store expects one writing job at a time. A job that was overtaken by another fails to publish.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = Location(spark, str(root))
+        releases = (self.root / "_releases").names()
+        latest = (self.root / "_releases" / releases[-1]).read_json() if releases else {}
+        self.release: int = latest.get("release", 0)
+        self.notes: dict[str, Any] = latest.get("notes", {})
+        self._tables = {name: TableFiles.from_json(files) for name, files in latest.get("tables", {}).items()}
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Self:
+        """An empty store in scratch space."""
+        return cls(spark, scratch_path(spark))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.read(self._tables[name])
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._tables
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+    def folders(self, name: str) -> list[str]:
+        """Where a published table's rows are: one folder, plus one per patch."""
+        return [(self.root / layer.rows).path for layer in self._tables[name].layers]
+
+    def unused_folders(self) -> list[str]:
+        """Folders that this release doesn't need. They can go once no job is reading or writing."""
+        layers = [layer for files in self._tables.values() for layer in files.layers]
+        used = {folder for layer in layers for folder in (layer.rows, layer.replaces)}
+        tables = (name for name in self.root.names() if not name.startswith("_"))
+        found = (f"{table}/{version}" for table in tables for version in (self.root / table).names())
+        return [(self.root / folder).path for folder in found if folder not in used]
+
+    def read(self, files: TableFiles) -> DataFrame:
+        """The rows of a table state, published or not."""
+        layers = [self._load(layer.rows, files.schema) for layer in files.layers]
+        if len(layers) == 1:
+            return layers[0]
+        rows = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+        newest = self._replaced_keys(files).groupBy(files.key).agg(F.max("_layer").alias("_newest"))
+        current = lookup(rows, newest, files.key, "left").where(F.col("_layer") == F.zeroifnull("_newest"))
+        return current.select(*layers[0].columns)
+
+    def read_patch(self, files: TableFiles) -> DataFrame:
+        """Only the rows that the latest patch wrote."""
+        return self._load(files.layers[-1].rows, files.schema)
+
+    def write(self, name: str, rows: DataFrame) -> TableFiles:
+        """Store a whole table. Readers don't see it until it is published."""
+        return TableFiles(rows.schema.toNullable().toDDL(), (Layer(self._save(name, rows)),))
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
+        return in_parallel(self.spark, lambda name: self.write(name, tables[name]), tables)
+
+    def patch(self, name: str, key: str, rows: DataFrame, replaces: DataFrame | None = None) -> TableFiles:
+        """Store a change to a published table, at a cost that follows the size of the change.
+
+        `rows` take the place of all stored rows whose `key` occurs in `replaces`, which must cover
+        their own keys and defaults to just those. A replaced key without new rows is thus deleted.
+        Columns that the table doesn't have are left out.
+        """
+        files = self._tables[name]
+        if files.key not in (None, key):
+            raise ValueError(f"{name} is patched by {files.key}, not by {key}")
+        files = self._fold_patches(name, replace(files, key=key))
+        folder = self._save(name, rows.to(StructType.fromDDL(files.schema)))
+        layer = Layer(folder, folder if replaces is None else self._save(name, replaces.select(key)))
+        return replace(files, layers=(*files.layers, layer))
+
+    def publish(self, tables: Mapping[str, TableFiles], **notes: Any) -> None:
+        """Make the given table states and notes current in one step; everything else stays."""
+        release, tables, notes = self.release + 1, {**self._tables, **tables}, {**self.notes, **notes}
+        (self.root / "_releases" / f"{release:010d}.json").create_json(
+            {"release": release, "notes": notes, "tables": {name: asdict(t) for name, t in tables.items()}}
+        )
+        self.release, self._tables, self.notes = release, tables, notes
+
+    def sql(self, statement: str, **parameters: Any) -> DataFrame:
+        """Run Spark SQL in which the published tables go by their names and `:name` is a parameter."""
+        for name, rows in self.items():
+            # Spark would let INSERT write through a view of a bare scan, but not through a projection.
+            rows.select(*rows.columns).createOrReplaceTempView(name)
+        return self.spark.sql(statement, args=parameters)
+
+    def _replaced_keys(self, files: TableFiles) -> DataFrame:
+        return union_all(
+            self._load(layer.replaces, files.schema).select(files.key, F.lit(number).alias("_layer"))
+            for number, layer in enumerate(files.layers)
+            if layer.replaces
+        )
+
+    def _fold_patches(self, name: str, files: TableFiles) -> TableFiles:
+        layers = files.layers
+        while len(layers) > _FOLD and layers[-_FOLD].weight == layers[-1].weight:
+            patches = replace(files, layers=layers[-_FOLD:])
+            keys = self._replaced_keys(patches).select(files.key).distinct()
+            folded = Layer(self._save(name, self.read(patches)), self._save(name, keys), _FOLD * layers[-1].weight)
+            layers = (*layers[:-_FOLD], folded)
+        return replace(files, layers=layers)
+
+    def _save(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{self.release + 1}-{uuid.uuid4().hex[:12]}"
+        self._write_files(rows, (self.root / folder).path)
+        return folder
+
+    def _load(self, folder: str, schema: str) -> DataFrame:
+        return self._read_files((self.root / folder).path, schema)
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _read_files(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+
+class CsvStore(Store):
+    """A store whose tables are CSV files with a header, for tools that don't read Parquet."""
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        write_csv(rows, path)
+
+    def _read_files(self, path: str, schema: str) -> DataFrame:
+        return read_csv(self.spark, path, schema)

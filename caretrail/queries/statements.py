@@ -1,13 +1,15 @@
 """The queries' results stated a second time, in plain DuckDB SQL, for the tests to compare with.
 
-`sql/<name>.sql` states the query or shared step of that name. It favours the obvious formulation
-over the scalable one. A first line such as `-- uses: fact_encounter, dim_date` names the other
-files that it reads as tables.
+`sql/<name>.sql` states the query or shared step of that name, in the most obvious way rather than
+a scalable one. A first line such as `-- uses: fact_encounter, dim_date` names the other files that
+it reads as tables. `${name}` inserts that file's whole statement, so that it can be evaluated
+where the source tables' names stand for something else.
 """
 
 from __future__ import annotations
 
 from importlib.resources import files
+from string import Template
 
 _FOLDER = files(__package__) / "sql"
 _USES = "-- uses: "
@@ -17,6 +19,12 @@ def names() -> set[str]:
     return {file.name.removesuffix(".sql") for file in _FOLDER.iterdir()}
 
 
+def statement(name: str) -> str:
+    """One statement for the named query that needs nothing but the input tables."""
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
 def _steps(name: str) -> dict[str, str]:
     """The text of a file and of all that it uses, each after its own dependencies."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
@@ -25,10 +33,6 @@ def _steps(name: str) -> dict[str, str]:
         header, _, text = text.partition("\n")
         for used in header.removeprefix(_USES).split(", "):
             steps |= _steps(used)
-    return {**steps, name: text}
-
-
-def statement(name: str) -> str:
-    """One statement for the named query that needs nothing but the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    template = Template(text)
+    inserted = {other: statement(other) for other in template.get_identifiers()}
+    return {**steps, name: template.substitute(inserted)}

@@ -7,17 +7,18 @@ row's identity and the draw's name, so it is the same on any cluster and after a
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNIFORM_BITS = 52
-# Each attempt succeeds at least 95% of the time.
-_GAMMA_ATTEMPTS = 5
+# At most one attempt in twenty fails, and none is made after a success.
+_GAMMA_ATTEMPTS = 20
 
 
 def by_category(category: Column, values: Mapping[str, Any], default: str) -> Column:
@@ -29,26 +30,13 @@ def by_category(category: Column, values: Mapping[str, Any], default: str) -> Co
     return chosen
 
 
-def _poisson_weights(mean: float) -> dict[int, float]:
-    """The probability of each count, up to those too rare for any uniform draw to reach."""
+def poisson(uniform: Column, mean: float) -> Column:
+    """Turn a uniform draw into a Poisson count, by inverting the distribution function."""
+    # The table ends where counts become too rare for any uniform draw to reach.
     weights = [math.exp(-mean)]
     while len(weights) <= mean or weights[-1] > 2.0**-_UNIFORM_BITS:
         weights.append(weights[-1] * mean / len(weights))
-    return dict(enumerate(weights))
-
-
-def pick(uniform: Column, weights: Mapping[Any, float]) -> Column:
-    """Turn a uniform draw into one of the keys, each as likely as its weight. Weights add up to 1."""
-    *bounded, (last, _) = zip(weights, accumulate(weights.values()))
-    ladder = F.when(F.lit(False), last)
-    for value, bound in bounded:
-        ladder = ladder.when(uniform < bound, value)
-    return ladder.otherwise(last)
-
-
-def poisson(uniform: Column, mean: float) -> Column:
-    """Turn a uniform draw into a Poisson count."""
-    return pick(uniform, _poisson_weights(mean))
+    return F.size(F.filter(F.lit(np.cumsum(weights)), lambda bound: bound <= uniform))
 
 
 @dataclass(frozen=True)
@@ -59,18 +47,23 @@ class Draws:
 
     def uniform(self, name: str, low: Column | float = 0.0, high: Column | float = 1.0) -> Column:
         """A number strictly between `low` and `high`."""
-        bits = F.shiftrightunsigned(F.xxhash64(self.row_seed, F.lit(name)), 64 - _UNIFORM_BITS)
-        return (bits + 0.5) / 2.0**_UNIFORM_BITS * (high - low) + low
+        bits = F.shiftrightunsigned(self._hash(name), 64 - _UNIFORM_BITS)
+        return (bits + 0.5) * ((high - low) * 2.0**-_UNIFORM_BITS) + low
 
     def integer(self, name: str, low: int, high: int) -> Column:
         """A whole number from `low` to `high`, both included."""
-        return (F.pmod(F.xxhash64(self.row_seed, F.lit(name)), high - low + 1) + low).cast("int")
+        return (F.pmod(self._hash(name), high - low + 1) + low).cast("int")
 
     def one_of(self, name: str, values: Sequence[Any]) -> Column:
         return F.get(F.lit(list(values)), self.integer(name, 0, len(values) - 1))
 
     def weighted(self, name: str, weights: Mapping[Any, float]) -> Column:
-        return pick(self.uniform(name), weights)
+        """One of the keys, each as likely as its weight. Weights are hundredths that add up to 1."""
+        tickets = {value: round(weight * 100) for value, weight in weights.items()}
+        if sum(tickets.values()) != 100:
+            raise ValueError(f"the weights for {name} aren't hundredths that add up to 1")
+        urn = F.concat(*(F.array_repeat(F.lit(value), count) for value, count in tickets.items()))
+        return F.get(urn, self.integer(name, 0, 99))
 
     def normal(self, name: str, mean: float = 0.0, deviation: float = 1.0) -> Column:
         """By the Box-Muller transform."""
@@ -78,13 +71,18 @@ class Draws:
         return radius * F.cos(self.uniform(f"{name}.angle", high=math.tau)) * deviation + mean
 
     def gamma(self, name: str, shape: float, scale: float) -> Column:
-        """By the method of Marsaglia and Tsang (2000), for a shape of at least 1."""
+        """By the rejection method of Marsaglia and Tsang (2000), for a shape of at least 1."""
         centre = shape - 1 / 3
 
-        def attempt(number: int) -> Column:
-            normal = self.normal(f"{name}.{number}")
+        def attempt(accepted: Column, number: Column) -> Column:
+            draw = Draws(F.xxhash64(self._hash(name), number))
+            normal = draw.normal("proposal")
             factor = F.pow(1 + normal / math.sqrt(9 * centre), 3)
-            bound = normal * normal / 2 + centre * (1 - factor + F.log(factor))
-            return F.when(F.log(self.uniform(f"{name}.{number}.accept")) < bound, factor)
+            bound = normal**2 / 2 + centre * (1 - factor + F.log(factor))
+            return F.coalesce(accepted, F.when(F.log(draw.uniform("verdict")) < bound, factor))
+
+        attempts = F.sequence(F.lit(1), F.lit(_GAMMA_ATTEMPTS))
+        return F.aggregate(attempts, F.lit(None).cast("double"), attempt) * (centre * scale)
 
-        return F.coalesce(*map(attempt, range(_GAMMA_ATTEMPTS)), F.lit(1.0)) * (centre * scale)
+    def _hash(self, name: str) -> Column:
+        return F.xxhash64(self.row_seed, F.lit(zlib.crc32(name.encode())))

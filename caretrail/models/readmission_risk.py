@@ -13,7 +13,7 @@ from caretrail.functions.times import hours_between
 from caretrail.models.learning import Trained, age_inputs, classifier_quality, damped, fit_classifier, magnitude
 from caretrail.operators.history import History, count_before, min_before, previous
 from caretrail.operators.mart import with_dates, with_next_encounter
-from caretrail.operators.skew import lookup
+from caretrail.operators.skew import hash_side, lookup
 from caretrail.sources.scratch import materialize
 
 _IDENTITY = ("encounter_id", "patient_id", "discharge_date")
@@ -53,7 +53,7 @@ def discharge_inputs(
     discharges = with_dates(history.rows.where(is_discharge))
     return (
         lookup(discharges, patients, "patient_id", "left", skewed_like=encounters)
-        .join(labs, "encounter_id", "left")
+        .join(hash_side(labs), "encounter_id", "left")
         .select(
             *_IDENTITY,
             "encounter_type",
@@ -76,7 +76,7 @@ def train(
     """Score discharges since `score_from`, learning from those whose outcome was known before then."""
     inputs = discharge_inputs(encounters, patients, lab_orders, rules)
     outcomes = with_next_encounter(with_dates(encounters), rules).select("encounter_id", "readmitted_30d")
-    examples = materialize(inputs.join(outcomes, "encounter_id"))
+    examples = materialize(inputs.join(hash_side(outcomes), "encounter_id"))
     settled = examples.where(F.col("discharge_date") < score_from - timedelta(days=rules.max_gap_days))
     predictor = fit_classifier(settled, "readmitted_30d", inputs.drop(*_IDENTITY).columns)
     scores = predictor.predict(examples.where(F.col("discharge_date") >= score_from), "risk")

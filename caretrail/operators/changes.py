@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,60 +10,63 @@ from pyspark.sql import DataFrame
 
 from caretrail.operators import feeds
 from caretrail.operators.mart import fact_encounter
-from caretrail.operators.skew import lookup, reusable, union_all
+from caretrail.operators.skew import hash_side, matching, reusable, union_all
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, Entity, Tables
 from caretrail.sources.scratch import materialize
 
 
-def distinct_ids(*ids: DataFrame) -> DataFrame:
-    """The stored union of some id columns. Its size is known, so joins can broadcast it if it is small."""
-    return materialize(union_all(ids).distinct())
+def distinct_values(column: str, *tables: DataFrame) -> DataFrame:
+    """The values of a column in any of the tables, stored so that joins can go by their true size."""
+    return materialize(union_all(rows.select(column) for rows in tables).distinct())
 
 
 @dataclass(frozen=True)
 class ChangeSet:
-    """New and corrected records, one per id, together with the sources as they were before them."""
+    """New and corrected records, one per id, and a way to search the sources as they were before.
+
+    `find` takes a source table's name and a column of distinct values, and returns the matching rows.
+    """
 
-    sources: Tables
     records: feeds.ByEntity
+    find: Callable[[str, DataFrame], DataFrame]
 
     @classmethod
     def from_feeds(cls, tables: Tables, entities: Collection[Entity] = ENTITIES) -> ChangeSet:
         """Validate the entities' feeds and take the latest version of each record."""
-        return cls(tables, feeds.feed_changes(feeds.judge_feeds(tables, entities)))
+        records = feeds.feed_changes(feeds.judge_feeds(tables, entities))
+        return cls(records, lambda name, keys: matching(tables[name], keys))
 
     def versions(self, entity: Entity) -> DataFrame:
         """The changed records, and the rows that they replace."""
-        records = self.records[entity].select(*entity.columns)
-        former = self.sources[entity.table].join(records.select(entity.key), entity.key, "left_semi")
-        return records.unionByName(former.select(*entity.columns))
+        records = self.records[entity]
+        return records.unionByName(self.before(entity, records.select(entity.key)))
 
     def before(self, entity: Entity, keys: DataFrame) -> DataFrame:
-        """The entity's rows before the change that match `keys`, one column of distinct values."""
-        return _matching(self.sources[entity.table], keys).select(*entity.columns)
+        """The entity's rows before the change that match `keys`."""
+        return self.find(entity.table, keys)
 
     def after(self, entity: Entity, keys: DataFrame) -> DataFrame:
         """The entity's rows after the change that match `keys`."""
-        records = self.records[entity].select(*entity.columns)
-        unchanged = self.before(entity, keys).join(records.select(entity.key), entity.key, "left_anti")
-        return unchanged.unionByName(_matching(records, keys))
+        return self.updated(entity, self.before(entity, keys), keys)
+
+    def updated(self, entity: Entity, before: DataFrame, keys: DataFrame) -> DataFrame:
+        """Like `after`, for a caller who already has the rows from `before`."""
+        records = self.records[entity]
+        unchanged = before.join(hash_side(records.select(entity.key)), entity.key, "left_anti")
+        return unchanged.unionByName(matching(records, keys))
 
     @cached_property
     def encounter_ids(self) -> DataFrame:
         """The encounters that changed, or that gained, lost or kept a changed claim."""
-        return distinct_ids(self.records[ENCOUNTERS].select("encounter_id"), self.versions(CLAIMS).select("encounter_id"))
+        return distinct_values("encounter_id", self.records[ENCOUNTERS], self.versions(CLAIMS))
 
+    @cached_property
     def encounter_owners(self) -> DataFrame:
-        """The patients who have or had one of those encounters, possibly repeated."""
-        former = self.sources[ENCOUNTERS.table].join(self.encounter_ids, "encounter_id", "left_semi")
-        return former.select("patient_id").unionByName(self.records[ENCOUNTERS].select("patient_id"))
+        """The patients who have or had one of those encounters."""
+        return distinct_values("patient_id", self.records[ENCOUNTERS], self.before(ENCOUNTERS, self.encounter_ids))
 
     def facts_of_patients(self, patient_ids: DataFrame) -> DataFrame:
         """All encounter facts of some patients after the change."""
         encounters = materialize(self.after(ENCOUNTERS, patient_ids))
-        return reusable(fact_encounter(encounters, self.after(CLAIMS, encounters.select("encounter_id"))))
-
-
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    [column] = keys.columns
-    return lookup(rows, keys, column, "left_semi")
+        claims = reusable(self.after(CLAIMS, encounters.select("encounter_id")).drop("claim_id", "patient_id"))
+        return reusable(fact_encounter(encounters, claims))

@@ -5,13 +5,13 @@ All checks count rows per key before anything is shuffled or joined, so repeated
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.text import is_missing
-from caretrail.operators.skew import union_all
+from caretrail.operators.skew import hash_side, union_all
 from caretrail.sources.schemas import ENTITIES, Entity, Tables
 
 
@@ -26,7 +26,9 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The values of `key` that children use and no parent has, with their `occurrences`."""
-    return _occurrences(children, key).join(parents.select(key).distinct(), key, "left_anti")
+    known = parents.select(key, F.lit(True).alias("known"))
+    used = hash_side(_occurrences(children, key), may_broadcast=False)
+    return used.join(known, key, "left").where(F.col("known").isNull()).drop("known")
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,54 +41,70 @@ def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     )
-    return rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
-
-
-def source_violations(sources: Tables) -> DataFrame:
-    """One row per constraint on the four sources, parents first, with the rows that break it."""
-    checks = []
-    for entity in ENTITIES:
-        rows = sources[entity.table]
-        checks.append(
-            missing_values(rows, entity.columns).select(
-                F.concat(F.lit(f"required:{entity.table}."), "column_name").alias("check_name"),
-                F.col("null_rows").alias("violations"),
-            )
-        )
-        offenders = {f"primary_key:{entity.table}.{entity.key}": repeated_keys(rows, entity.key)}
-        for parent in entity.parents:
-            orphans = orphan_keys(rows, sources[parent.table], parent.key)
-            offenders[f"foreign_key:{entity.table}.{parent.key}"] = orphans
-        checks += [
-            keys.agg(F.lit(name).alias("check_name"), F.zeroifnull(F.sum("occurrences")).alias("violations"))
-            for name, keys in offenders.items()
-        ]
-    return union_all(checks)
+    return _one_row_each(rows, per_column)
+
+
+def _children_of(parent: Entity) -> list[Entity]:
+    return [entity for entity in ENTITIES if parent in entity.parents]
+
+
+def _key_use(parent: Entity, rows_of: Callable[[Entity], DataFrame]) -> DataFrame:
+    """Per value of the parent's key, a column for its own and each child table with the rows holding it.
+
+    This one shuffle settles the primary key and all foreign keys to it, without any join.
+    """
+    holders = [parent, *_children_of(parent)]
+    keys = union_all(
+        rows_of(entity).select(parent.key, F.lit(number).alias("holder")) for number, entity in enumerate(holders)
+    )
+    counts = (F.count_if(F.col("holder") == number).alias(entity.table) for number, entity in enumerate(holders))
+    return keys.where(F.col(parent.key).isNotNull()).groupBy(parent.key).agg(*counts)
+
+
+def _rows_where(condition: Column, entity: Entity) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col(entity.table))))
+
 
+def _one_row_each(rows: DataFrame, results: Iterable[Column]) -> DataFrame:
+    """Evaluate several structs of aggregates in one pass, and return each as a row."""
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
-def _appended(tables: Tables, entity: Entity, column: str) -> DataFrame:
-    return tables[entity.table].select(column).unionByName(tables[entity.feed].select(column))
+
+def source_violations(sources: Tables, entity: Entity) -> DataFrame:
+    """The `violations` of a source's required columns, its primary key and the foreign keys to it."""
+    required = missing_values(sources[entity.table], entity.columns).select(
+        F.concat(F.lit(f"required:{entity.table}."), "column_name").alias("check_name"),
+        F.col("null_rows").alias("violations"),
+    )
+    own_rows = F.col(entity.table)
+    violations = {f"primary_key:{entity.table}.{entity.key}": _rows_where(own_rows > 1, entity)}
+    for child in _children_of(entity):
+        violations[f"foreign_key:{child.table}.{entity.key}"] = _rows_where(own_rows == 0, child)
+    keys = _one_row_each(
+        _key_use(entity, lambda holder: sources[holder.table]),
+        (F.struct(F.lit(name).alias("check_name"), rows.alias("violations")) for name, rows in violations.items()),
+    )
+    return required.unionByName(keys)
 
 
 def primary_key_check(tables: Tables) -> DataFrame:
     """The ids that would be held twice if each raw feed were appended to its source table."""
 
-    def keys(entity: Entity) -> DataFrame:
-        columns = (F.lit(entity.table).alias("table_name"), F.col(entity.key).alias("key_value"))
-        loaded = tables[entity.table].select(*columns)
-        return loaded.unionByName(tables[entity.feed].select(*columns, "message_id"), allowMissingColumns=True)
-
-    return (
-        union_all(keys(entity) for entity in ENTITIES)
-        .where(F.col("key_value").isNotNull())
-        .groupBy("table_name", "key_value")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_distinct("message_id").alias("messages"),
-            F.bool_or(F.col("message_id").isNull()).alias("already_loaded"),
+    def repeats(entity: Entity) -> DataFrame:
+        messages = tables[entity.feed].groupBy(entity.key, "message_id").count()
+        loaded = tables[entity.table].select(entity.key, F.lit(None).alias("message_id"), F.lit(1).alias("count"))
+        return (
+            messages.unionByName(loaded)
+            .groupBy(F.col(entity.key).alias("key_value"))
+            .agg(
+                F.sum("count").alias("occurrences"),
+                F.count("message_id").alias("messages"),
+                F.bool_or(F.col("message_id").isNull()).alias("already_loaded"),
+            )
+            .select(F.lit(entity.table).alias("table_name"), "*")
         )
-        .where(F.col("occurrences") > 1)
-    )
+
+    return union_all(map(repeats, ENTITIES)).where(F.col("key_value").isNotNull() & (F.col("occurrences") > 1))
 
 
 def not_null_check(tables: Tables) -> DataFrame:
@@ -101,21 +119,23 @@ def not_null_check(tables: Tables) -> DataFrame:
 def foreign_key_check(tables: Tables) -> DataFrame:
     """Per foreign key, the rows that would point to nothing if the raw feeds were appended."""
 
-    def check(child: Entity, parent: Entity) -> DataFrame:
-        known = _appended(tables, parent, parent.key).distinct().withColumn("known", F.lit(True))
-        is_orphan = F.col("known").isNull()
-        return (
-            _occurrences(_appended(tables, child, parent.key), parent.key)
-            .join(known, parent.key, "left")
-            .agg(
+    def checks(parent: Entity) -> DataFrame:
+        def appended(entity: Entity) -> DataFrame:
+            return union_all(tables[name].select(parent.key) for name in (entity.table, entity.feed))
+
+        is_orphan = F.col(parent.table) == 0
+        results = (
+            F.struct(
                 F.lit(child.table).alias("table_name"),
                 F.lit(parent.key).alias("column_name"),
                 F.lit(parent.table).alias("parent_table"),
-                F.zeroifnull(F.sum("occurrences")).alias("checked_rows"),
-                F.zeroifnull(F.sum(F.when(is_orphan, F.col("occurrences")))).alias("orphan_rows"),
-                F.count_if(is_orphan).alias("orphan_keys"),
+                F.zeroifnull(F.sum(child.table)).alias("checked_rows"),
+                _rows_where(is_orphan, child).alias("orphan_rows"),
+                F.count_if(is_orphan & (F.col(child.table) > 0)).alias("orphan_keys"),
             )
+            for child in _children_of(parent)
         )
+        return _one_row_each(_key_use(parent, appended), results)
 
-    checks = union_all(check(child, parent) for child in ENTITIES for parent in child.parents)
-    return checks.withColumn("passed", F.col("orphan_rows") == 0)
+    parents = (entity for entity in ENTITIES if _children_of(entity))
+    return union_all(map(checks, parents)).withColumn("passed", F.col("orphan_rows") == 0)

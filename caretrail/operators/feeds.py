@@ -6,14 +6,14 @@ one, or arrive before the record that it points to.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.exact import flag
 from caretrail.operators.history import History, count_before, following, previous
-from caretrail.operators.skew import reusable, union_all
+from caretrail.operators.skew import hash_side, reusable
 from caretrail.operators.validation import accepted, check_keys, check_values, rejected
 from caretrail.session import in_parallel
 from caretrail.sources.schemas import ENTITIES, GENERATIONS, PATIENTS, Entity, Tables
@@ -34,7 +34,8 @@ def judge_feeds(tables: Tables, entities: Collection[Entity] = ENTITIES) -> dict
     judged: dict[Entity, DataFrame] = {}
 
     def known_ids(parent: Entity) -> DataFrame:
-        return union_all(ids.select(parent.key) for ids in (tables[parent.table], accepted(judged[parent], parent)))
+        sent = accepted(judged[parent], parent).select(parent.key).distinct()
+        return tables[parent.table].select(parent.key).unionByName(sent)
 
     def judge(entity: Entity) -> DataFrame:
         parents = {parent: known_ids(parent) for parent in entity.parents}
@@ -50,19 +51,23 @@ def rejected_messages(judged: DataFrame) -> DataFrame:
     return rejected(judged).distinct()
 
 
-def _one_per_key(messages: DataFrame, key: list[str], choose) -> DataFrame:
-    chosen = choose(F.struct(*messages.drop(*key).columns), F.struct(*MESSAGE_ORDER))
-    return messages.groupBy(*key).agg(chosen.alias("chosen")).select(*key, "chosen.*").select(*messages.columns)
+def _one_per_key(messages: DataFrame, key: Sequence[str], choose: Callable[[Column, Column], Column]) -> DataFrame:
+    rest = [name for name in messages.columns if name not in key]
+    # Grouping by a hash first makes the sort behind this aggregate fast for ids with a common prefix.
+    chosen = messages.groupBy(F.xxhash64(*key), *key).agg(
+        choose(F.struct(*rest), F.struct(*MESSAGE_ORDER)).alias("chosen")
+    )
+    return chosen.select(*(name if name in key else f"chosen.{name}" for name in messages.columns))
 
 
 def latest_messages(messages: DataFrame, *key: str) -> DataFrame:
     """The last message sent per key. Versions and repeats are reduced before the shuffle."""
-    return _one_per_key(messages, list(key), F.max_by)
+    return _one_per_key(messages, key, F.max_by)
 
 
 def earliest_messages(messages: DataFrame, *key: str) -> DataFrame:
     """The first message sent per key."""
-    return _one_per_key(messages, list(key), F.min_by)
+    return _one_per_key(messages, key, F.min_by)
 
 
 def winning_records(judged: DataFrame, entity: Entity) -> DataFrame:
@@ -78,7 +83,7 @@ def feed_changes(judged: ByEntity) -> dict[Entity, DataFrame]:
 
 def upsert(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """`rows` with each change replacing the row of its unique `key`, or added."""
-    return rows.join(changes.select(key), key, "left_anti").unionByName(changes)
+    return rows.join(hash_side(changes.select(key)), key, "left_anti").unionByName(changes)
 
 
 def merged_sources(sources: Tables, changes: ByEntity) -> dict[str, DataFrame]:

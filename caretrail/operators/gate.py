@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from caretrail.operators.constraints import source_violations
+from caretrail.operators.constraints import repeated_keys, source_violations
 from caretrail.operators.mart import MART_TABLES
-from caretrail.operators.skew import union_all
-from caretrail.sources.schemas import Tables
+from caretrail.operators.skew import hash_side, union_all
+from caretrail.session import run_together
+from caretrail.sources.schemas import ENTITIES, Entity, Tables
 
 
 @dataclass(frozen=True)
 class Check:
-    name: str
+    check_name: str
     observed: int
     expected: int
     passed: bool
@@ -26,7 +29,7 @@ class GateFailure(ValueError):
     """The mart broke an invariant; `check` is the first that failed."""
 
     def __init__(self, check: Check):
-        super().__init__(f"check {check.name} failed: observed {check.observed}, expected {check.expected}")
+        super().__init__(f"check {check.check_name} failed: observed {check.observed}, expected {check.expected}")
         self.check = check
 
 
@@ -100,29 +103,34 @@ def quality_checks(mart: Tables) -> DataFrame:
     return _measurements(mart).select(F.inline(_invariants()))
 
 
-def run_gate(mart: Tables, check_constraints: bool = True) -> GateReport:
-    """Measure a mart: first its sources' keys and required columns, then the six invariants."""
-    violations = source_violations(mart).collect() if check_constraints else []
+def check_invariants(mart: Tables) -> GateReport:
+    """Count the ten tables and evaluate the six invariants."""
     measured = _measurements(mart).withColumn("invariants", _invariants()).first()
-    checks = (
-        *(Check(row.check_name, row.violations, 0, row.violations == 0) for row in violations),
-        *(Check(row.check_name, row.observed, row.expected, row.passed) for row in measured.invariants),
+    checks = (Check(row.check_name, row.observed, row.expected, row.passed) for row in measured.invariants)
+    return GateReport({name: measured[name] for name in MART_TABLES}, tuple(checks))
+
+
+def run_gate(mart: Tables) -> GateReport:
+    """The whole gate: first the sources' required columns and keys, then the six invariants."""
+
+    def constraints(entity: Entity) -> list[Check]:
+        found = source_violations(mart, entity).collect()
+        return [Check(row.check_name, row.violations, 0, row.violations == 0) for row in found]
+
+    invariants, *per_source = run_together(
+        mart["src_patients"].sparkSession,
+        partial(check_invariants, mart),
+        *(partial(constraints, entity) for entity in ENTITIES),
     )
-    return GateReport({name: measured[name] for name in MART_TABLES}, checks)
+    return GateReport(invariants.counts, tuple(chain(*per_source, invariants.checks)))
 
 
 def gate_offenders(patients: DataFrame, encounters: DataFrame, claims: DataFrame) -> DataFrame:
     """The records that would fail the gate: encounters billed twice and patients never seen."""
-    billed_twice = (
-        claims.groupBy("encounter_id")
-        .agg(F.count("*").alias("related_rows"))
-        .where(F.col("related_rows") > 1)
-        .join(encounters.select("encounter_id"), "encounter_id")
-        .select(
-            F.lit("fact_encounter_rows").alias("check_name"),
-            F.col("encounter_id").alias("record_id"),
-            "related_rows",
-        )
+    billed_twice = encounters.join(hash_side(repeated_keys(claims, "encounter_id")), "encounter_id").select(
+        F.lit("fact_encounter_rows").alias("check_name"),
+        F.col("encounter_id").alias("record_id"),
+        F.col("occurrences").alias("related_rows"),
     )
     never_seen = patients.join(encounters.select("patient_id").distinct(), "patient_id", "left_anti").select(
         F.lit("journey_rows").alias("check_name"),

@@ -12,15 +12,18 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from caretrail.functions.exact import flag
 from caretrail.operators.skew import sample_for_skew
 from caretrail.sources.scratch import materialize
 
 _SLICE = "_slice"
+_POSITION = "_position"
 _COPY = "_copy"
+_GROUP_HASH = "_group_hash"
 # Slices land on tasks by hash, so they are kept well below one task's share.
 _SLICES_PER_SHARE = 4
 
@@ -95,87 +98,122 @@ class History:
     _rows: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
+    _cuts: _Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> History:
         """Large inputs are sampled here and read again later, so pass a scan or a `reusable` result."""
-        positions = rows.select(*key, *order)
-        hot = _hot_key_cuts(positions, key)
-        if any(len(set(group.cuts)) < len(group.cuts) for group in hot) and _COPY not in order:
+        cuts = _Cuts.sample(rows.select(*key, *order), key)
+        if cuts is None:
+            return cls(rows, tuple(key), tuple(order))
+        if cuts.has_repeats and _COPY not in order:
             # Copies that fill whole slices can only be parted by a number, which must not change
             # between reads.
             numbered = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()))
             return cls.of(numbered, key, [*order, _COPY])
-        if hot:
-            rows = rows.withColumn(_SLICE, _slice_of(positions.schema, key, hot))
-        return cls(rows, tuple(key), tuple(order))
+        return cls(cuts.assign(rows), tuple(key), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _COPY)
+        return self._rows.drop(_SLICE, _COPY, _GROUP_HASH)
 
     def where(self, condition: Column) -> History:
         return replace(self, _rows=self._rows.where(condition))
 
     def annotate(self, **measures: Measure) -> History:
         """Add one column per measure."""
-        values = self._rows.withColumns({name: measure.value for name, measure in measures.items()})
-        sliced = _SLICE in values.columns
-        group = [*self.key, _SLICE] if sliced else list(self.key)
-        within = Window.partitionBy(*group).orderBy(*self.order)
-        rows = values.withColumns({name: measure.over(name, within) for name, measure in measures.items()})
-        if sliced:
-            rows = rows.join(F.broadcast(self._from_other_slices(values, measures)), _SLICE, "left")
-        merged = {
-            name: measure.merge(F.col(name), F.col("_others")[name] if sliced else F.lit(None))
-            for name, measure in measures.items()
-        }
-        return replace(self, _rows=rows.withColumns(merged).select(*values.columns))
+        rows = values = self._rows.withColumns({name: measure.value for name, measure in measures.items()})
+        group = [*self.key, _SLICE] if self._cuts else list(self.key)
+        if _GROUP_HASH not in values.columns:
+            # Spark sorts quickly only on the first eight bytes, which ids tend to have in common.
+            rows = rows.repartition(*group).withColumn(_GROUP_HASH, F.xxhash64(*group))
+        within = Window.partitionBy(_GROUP_HASH, *group).orderBy(*self.order)
+        own = {name: measure.over(name, within) for name, measure in measures.items()}
+        if not self._cuts:
+            alone = {name: measure.merge(own[name], F.lit(None)) for name, measure in measures.items()}
+            return replace(self, _rows=rows.withColumns(alone))
+        merged = {name: measure.merge(F.col(name), F.col("_others")[name]) for name, measure in measures.items()}
+        rows = rows.withColumns(own).join(F.broadcast(self._from_other_slices(values, measures)), _SLICE, "left")
+        return replace(self, _rows=rows.withColumns(merged).drop("_others"))
 
     def _from_other_slices(self, values: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """One row per slice of a hot key, so at most one more than the key has cut points."""
+        """One row per slice of a hot key, so no more rows than there are cut points."""
         position = F.struct(*self.order)
         summaries = (
-            values.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self.key, _SLICE)
+            values.where(self._cuts.may_be_hot)
+            .groupBy(_SLICE)
             .agg(*(measure.summarize(F.col(name), position).alias(name) for name, measure in measures.items()))
         )
-        across = Window.partitionBy(*self.key).orderBy(_SLICE)
+        across = Window.partitionBy(self._cuts.key_of_slice).orderBy(_SLICE)
         others = F.struct(*(measure.over(name, across).alias(name) for name, measure in measures.items()))
         return summaries.select(_SLICE, others.alias("_others"))
 
 
-def _hot_key_cuts(positions: DataFrame, key: Sequence[str]) -> list[Row]:
-    """Per hot key, in key order: its hash, and evenly spaced positions among its rows as JSON."""
-    sample = sample_for_skew(positions)
-    if sample is None:
-        return []
-    step = math.ceil(sample.hot_count / _SLICES_PER_SHARE)
-    cuts = F.filter(F.sort_array("sampled"), lambda _, index: index % step == step - 1)
-    microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    hot = (
-        sample.rows.groupBy(*key)
-        .agg(F.collect_list(F.struct(*positions.columns)).alias("sampled"))
-        .where(F.size("sampled") > sample.hot_count)
-        .select(
-            F.struct(*key).alias("key"),
-            F.xxhash64(*key).alias("key_hash"),
-            F.transform(cuts, lambda cut: F.to_json(cut, microseconds)).alias("cuts"),
-        )
-    )
-    return hot.agg(F.sort_array(F.collect_list(F.struct(*hot.columns)))).first()[0]
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted positions, each a key followed by the order columns, at which slices start."""
 
+    position_type: StructType
+    key: Sequence[str]
+    key_hashes: list[int]
+    texts: list[str]
 
-def _slice_of(position_type: StructType, key: Sequence[str], hot: list[Row]) -> Column:
-    """For rows of hot keys, the key and the number of cut points at or before the row; else null."""
-    texts = [cut for group in hot for cut in group.cuts]
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(position_type))
-    position = F.struct(*position_type.fieldNames())
+    @classmethod
+    def sample(cls, positions: DataFrame, key: Sequence[str]) -> _Cuts | None:
+        """Choose evenly spaced cuts for each hot key, if there is one.
+
+        A key's first cut has nothing but the key, and so sorts before all of its rows.
+        """
+        sample = sample_for_skew(positions)
+        if sample is None:
+            return None
+
+        def as_json(position: Column) -> Column:
+            return F.to_json(position, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+        step = math.ceil(sample.hot_count / _SLICES_PER_SHARE)
+        evenly_spaced = F.filter(F.sort_array("sampled"), lambda _, index: index % step == step - 1)
+        cuts = F.array_prepend(F.transform(evenly_spaced, as_json), as_json(F.struct(*key)))
+        hot = (
+            sample.rows.repartition(1)
+            .groupBy(*key)
+            .agg(F.collect_list(F.struct(*positions.columns)).alias("sampled"))
+            .where(F.size("sampled") > sample.hot_count)
+            .sortWithinPartitions(*key)
+            .select(F.xxhash64(*key).alias("key_hash"), cuts.alias("texts"))
+            .collect()
+        )
+        if not hot:
+            return None
+        key_hashes, texts = [row.key_hash for row in hot], [text for row in hot for text in row.texts]
+        return cls(positions.schema.toNullable(), key, key_hashes, texts)
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+    @property
+    def has_repeats(self) -> bool:
+        return len(set(self.texts)) < len(self.texts)
+
+    @property
+    def may_be_hot(self) -> Column:
+        return F.xxhash64(*self.key).isin(self.key_hashes)
 
-    strides = [2**power for power in reversed(range(len(texts).bit_length()))]
-    number = F.aggregate(F.lit(strides), F.lit(0), bisect)
-    is_hot = F.xxhash64(*key).isin([group.key_hash for group in hot])
-    return F.when(is_hot, F.struct(*key, number.alias("number")))
+    @property
+    def key_of_slice(self) -> Column:
+        return self._literal(self.texts, self.key)[F.col(_SLICE)]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the index of the last cut at or before each row of a hot key, and null for other rows.
+
+        This is a binary search that settles one bit of the index per projection, which keeps it in
+        generated code.
+        """
+        columns, index = self.position_type.fieldNames(), F.col(_SLICE)
+        rows = rows.withColumn(_POSITION, F.when(self.may_be_hot, F.struct(*columns).cast(self.position_type)))
+        rows = rows.withColumn(_SLICE, F.when(F.col(_POSITION).isNotNull(), 0))
+        for bit in reversed(range((len(self.texts) - 1).bit_length())):
+            midpoints = self._literal(self.texts[2**bit :: 2 ** (bit + 1)], columns)
+            rows = rows.withColumn(_SLICE, 2 * index + flag(F.get(midpoints, index) <= F.col(_POSITION)))
+        return rows.withColumn(_SLICE, F.when(self.key_of_slice == F.struct(*self.key), index)).drop(_POSITION)
+
+    def _literal(self, texts: list[str], columns: Sequence[str]) -> Column:
+        element = StructType([self.position_type[name] for name in columns])
+        return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(element))

@@ -9,7 +9,7 @@ from caretrail.functions.exact import TWO_PLACES, two_places
 from caretrail.functions.times import day_of, hours
 from caretrail.operators.history import History, count_before, max_before, previous
 from caretrail.operators.mart import with_dates
-from caretrail.operators.skew import lookup
+from caretrail.operators.skew import hash_side, lookup
 
 # Events of the same moment are listed in this order.
 EVENT_TYPES = ("admit", "lab", "discharge")
@@ -92,7 +92,7 @@ def with_claim_totals(encounters: DataFrame, claims: DataFrame) -> DataFrame:
     totals = claims.groupBy("encounter_id").agg(
         F.count("*").alias("claims"), F.sum(two_places(F.col("allowed_amount"))).alias("cost")
     )
-    return encounters.join(totals, "encounter_id", "left").withColumns(
+    return encounters.join(hash_side(totals), "encounter_id", "left").withColumns(
         {"claims": F.zeroifnull("claims"), "cost": F.zeroifnull("cost").cast(TWO_PLACES)}
     )
 

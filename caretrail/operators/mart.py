@@ -11,13 +11,16 @@ from caretrail.functions.exact import exact_sum, flag, rounded_ratio
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.functions.times import day_of, monday_week, month_label, rounded_hours_between
 from caretrail.operators.history import History, following
-from caretrail.operators.skew import lookup, reusable
+from caretrail.operators.skew import hash_side, lookup, reusable
 from caretrail.sources.schemas import SOURCE_TABLES, Tables
 
 DIMENSIONS_AND_FACTS = ("dim_patient", "dim_date", "fact_encounter", "fact_lab_order")
 SUMMARY_TABLES = ("mart_readmission_30d", "mart_patient_journey")
 MART_TABLES = (*SOURCE_TABLES, *DIMENSIONS_AND_FACTS, *SUMMARY_TABLES)
 
+# The part of an encounter fact that the readmission table repeats.
+VISIT_COLUMNS = ("encounter_id", "patient_id", "encounter_type", "service_line", "admit_date", "discharge_date")
+
 
 def dim_patient(patients: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every patient's demographics, with their age at the reporting date."""
@@ -127,8 +130,7 @@ def with_next_encounter(
 
 def mart_readmission_30d(encounter_facts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each encounter fact linked to the patient's next one, flagged if that is a readmission."""
-    columns = ("encounter_id", "patient_id", "encounter_type", "service_line", "admit_date", "discharge_date")
-    return with_next_encounter(encounter_facts.select(*columns), rules)
+    return with_next_encounter(encounter_facts.select(*VISIT_COLUMNS), rules)
 
 
 def patient_utilization(
@@ -159,7 +161,7 @@ def patient_utilization(
     )
     is_high = rules.is_high_utilizer(F.col("total_encounters"), F.col("total_cost"))
     demographics = patient_dimension.select("patient_id", "age_years", "sex", "city", "risk_segment")
-    return demographics.join(totals, "patient_id").withColumn("high_utilizer_flag", flag(is_high))
+    return hash_side(demographics).join(totals, "patient_id").withColumn("high_utilizer_flag", flag(is_high))
 
 
 def with_lab_totals(patients: DataFrame, lab_facts: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def with_lab_totals(patients: DataFrame, lab_facts: DataFrame) -> DataFrame:
     totals = lab_facts.groupBy("patient_id").agg(
         F.count("*").alias("total_lab_orders"), F.sum("abnormal_flag").alias("abnormal_lab_orders")
     )
-    return patients.join(totals, "patient_id", "left").fillna(0, ["total_lab_orders", "abnormal_lab_orders"])
+    return patients.join(hash_side(totals), "patient_id", "left").fillna(0, totals.columns[1:])
 
 
 def mart_patient_journey(

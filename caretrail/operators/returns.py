@@ -14,7 +14,7 @@ from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.functions.times import day_of, hours, month_label
 from caretrail.operators.history import History, following
 from caretrail.operators.mart import with_dates, with_next_encounter
-from caretrail.operators.skew import lookup
+from caretrail.operators.skew import hash_side
 
 
 def emergency_to_inpatient(encounters: DataFrame, within_hours: int = 24) -> DataFrame:
@@ -46,7 +46,7 @@ def emergency_conversion_monthly(encounters: DataFrame, patients: DataFrame, wit
         .agg(F.count("*").alias("visits"), F.sum("converted_flag").alias("converted"))
     )
     return (
-        per_patient.join(patients, "patient_id")
+        per_patient.join(hash_side(patients), "patient_id")
         .groupBy("year_month", "risk_segment")
         .agg(F.sum("visits").alias("emergency_visits"), F.sum("converted").alias("converted_visits"))
         .withColumn("conversion_rate", rate(F.col("converted_visits"), F.col("emergency_visits")))
@@ -99,7 +99,7 @@ def readmission_by_lab_burden(
     burden = F.when(abnormal.isNull(), "no_labs").when(abnormal >= 3, "3+").otherwise(abnormal.cast("string"))
     return (
         with_next_encounter(with_dates(encounters), rules)
-        .join(labs, "encounter_id", "left")
+        .join(hash_side(labs), "encounter_id", "left")
         .groupBy("encounter_type", burden.alias("lab_burden"))
         .agg(F.count("*").alias("encounters"), F.sum("readmitted_30d").alias("readmissions_30d"))
         .withColumn("readmission_rate", rate(F.col("readmissions_30d"), F.col("encounters")))
@@ -114,7 +114,7 @@ def readmission_observed_expected(
         with_next_encounter(with_dates(encounters), rules)
         .groupBy("patient_id", "encounter_type", "service_line")
         .agg(F.count("*").alias("encounters"), F.sum("readmitted_30d").alias("observed"))
-        .join(patients, "patient_id")
+        .join(hash_side(patients), "patient_id")
         .groupBy("risk_segment", "encounter_type", "service_line")
         .agg(F.sum("encounters").alias("encounters"), F.sum("observed").alias("observed"))
     )

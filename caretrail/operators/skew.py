@@ -22,18 +22,44 @@ DEFAULT_MIN_HOT_ROWS = 100_000
 # Together these bound the sample to about 262,000 rows and the hot keys to about 4,096.
 _MAX_SHARES = 4096
 _SAMPLES_PER_SHARE = 64
+# Compressed input per task; as a hash table it takes roughly ten times as much.
+_MAX_HASHED_BYTES = 16 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that `rows` reads. Runs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """True if everything that `rows` reads is within the session's broadcast limit. Runs no job."""
-    plan = rows._jdf.queryExecution().analyzed()
-    inputs = plan.collectLeaves()
-    size = sum(inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
-    return size <= plan.conf().autoBroadcastJoinThreshold()
+    """True if everything that `rows` reads is within the session's broadcast limit."""
+    return _input_bytes(rows) <= _broadcast_limit(rows)
+
+
+def hash_side(table: DataFrame, may_broadcast: bool = True) -> DataFrame:
+    """Offer a table without hot keys as the side of a join that is held in memory, if it fits.
+
+    Spark's own estimates are far too high after a join or grouping, so this goes by the size of the
+    table's inputs: it is broadcast if they are small, hashed per shuffle partition if each
+    partition's share is, and otherwise left to a sort-merge join, which can spill.
+    """
+    size = _input_bytes(table)
+    if may_broadcast and size <= _broadcast_limit(table):
+        return F.broadcast(table)
+    return table.hint("shuffle_hash") if size <= _MAX_HASHED_BYTES * _shuffle_partitions(table) else table
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -53,10 +79,9 @@ def sample_for_skew(rows: DataFrame) -> SkewSample | None:
     """Sample `rows`, or return None if they are too few for any key to be hot."""
     if is_small(rows):
         return None
-    settings = rows.sparkSession.conf
-    shares = min(int(settings.get("spark.sql.shuffle.partitions")), _MAX_SHARES)
+    min_hot_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     total = rows.count()
-    fair_share = max(total / shares, int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))))
+    fair_share = max(total / min(_shuffle_partitions(rows), _MAX_SHARES), min_hot_rows)
     if total <= fair_share:
         return None
     fraction = min(1.0, _SAMPLES_PER_SHARE / fair_share)
@@ -84,11 +109,15 @@ def lookup(
     table it was filtered or enriched from as `skewed_like`, and that is sampled instead.
     """
     keeps_table = how == "right"
-    if not keeps_table and is_small(table):
-        return rows.join(F.broadcast(table), key, how)
+
+    def join(many: DataFrame, one: DataFrame) -> DataFrame:
+        return hash_side(many).join(one, key, how) if keeps_table else many.join(hash_side(one), key, how)
+
+    if is_small(rows if keeps_table else table):
+        return join(rows, table)
     hot = hot_keys(rows if keeps_table or skewed_like is None else skewed_like, key)
     if not hot:
-        return rows.join(table, key, how)
+        return join(rows, table)
 
     is_hot = F.col(key).isNotNull() & F.col(key).isin([value for value in hot if value is not None])
     # Null keys match nothing, so they can skip the shuffle too.
@@ -97,4 +126,13 @@ def lookup(
     in_place = rows.where(stays_in_place).join(
         F.broadcast(table.where(is_hot)), key, "inner" if keeps_table else how
     )
-    return rows.where(~stays_in_place).join(table.where(~is_hot), key, how).unionByName(in_place)
+    return join(rows.where(~stays_in_place), table.where(~is_hot)).unionByName(in_place)
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value is among the distinct ones in the first column of `keys`.
+
+    Any further columns of `keys` are added to them.
+    """
+    key, *further = keys.columns
+    return lookup(rows, keys, key, "inner" if further else "left_semi")

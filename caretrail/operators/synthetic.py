@@ -19,6 +19,7 @@ from caretrail.functions.exact import flag
 from caretrail.functions.rules import DAYS_PER_YEAR, STANDARD_RULES
 from caretrail.functions.times import hours, hours_between
 from caretrail.sources.schemas import ENCOUNTERS
+from caretrail.sources.scratch import materialize
 
 DEFAULT_PATIENT_COUNT = 1500
 DEFAULT_SEED = 42
@@ -218,9 +219,9 @@ def claims(encounter_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def sources(
     spark: SparkSession, patient_count: int = DEFAULT_PATIENT_COUNT, seed: int = DEFAULT_SEED
 ) -> dict[str, DataFrame]:
-    """All four source tables, consistent with each other."""
+    """All four source tables, consistent with each other. The encounters are made once, right away."""
     patient_rows = patients(spark, patient_count, seed)
-    encounter_rows = encounters(patient_rows, seed)
+    encounter_rows = materialize(encounters(patient_rows, seed))
     return {
         "src_patients": patient_rows,
         "src_encounters": encounter_rows,

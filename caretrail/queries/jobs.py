@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.operators.changes import ChangeSet
-from caretrail.operators.gate import GateFailure
+from caretrail.operators.gate import GateFailure, table_counts
 from caretrail.operators.mart import DerivedMart, derive
 from caretrail.operators.skew import union_all
 from caretrail.plans import build, export, merge, refresh
+from caretrail.session import run_together
 from caretrail.sources.csv_files import read_header
 from caretrail.sources.folder import InputFolder
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS, Tables
-from caretrail.sources.store import CsvStore, Store
+from caretrail.sources.store import CsvStore, Store, TableFiles
 
 READMISSIONS_PER_SERVICE_LINE = """
     SELECT service_line, count(1) AS encounters, count_if(readmitted_30d = 1) AS readmissions
@@ -29,9 +32,22 @@ def _unchecked_mart(spark: SparkSession, sources: Tables) -> Store:
     return store
 
 
-def _store_with(spark: SparkSession, sources: Tables, name: str) -> Store:
-    store = Store.temporary(spark)
-    store.publish({name: store.write(name, derive(name, DerivedMart(sources)))})
+def _refreshed(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    patch: Callable[[Store, ChangeSet], dict[str, TableFiles]],
+    entities: Collection[Entity],
+) -> Store:
+    """A store with one mart table, first derived from the sources and then patched with the feeds."""
+    store, tables = Store.temporary(spark), InputFolder(spark, data_dir)
+    initial, changes = run_together(
+        spark,
+        lambda: store.write(name, derive(name, DerivedMart(tables))),
+        lambda: ChangeSet.from_feeds(tables, entities),
+    )
+    store.publish({name: initial})
+    store.publish(patch(store, changes))
     return store
 
 
@@ -98,36 +114,36 @@ def mart_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to rebuild a live mart with the feeds; returns the checks and what readers then find."""
     tables = InputFolder(spark, data_dir)
     mart, audit = _unchecked_mart(spark, tables), Store.temporary(spark)
-    published = merge.rebuild_with_feeds(mart, audit, tables)
+    report = merge.rebuild_with_feeds(mart, audit, tables)
     live_fact_rows = Store(spark, mart.root.path)["fact_encounter"].count()
-    return (
-        audit[merge.REFRESH_CHECKS]
-        .drop("check_no")
-        .withColumns({"published": F.lit(published), "live_fact_rows": F.lit(live_fact_rows).cast("long")})
+    return audit[merge.REFRESH_CHECKS].withColumns(
+        {"published": F.lit(report.passed), "live_fact_rows": F.lit(live_fact_rows).cast("long")}
     )
 
 
+def mart_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mart, patch all ten tables with the feeds, and count their rows. The gate isn't applied."""
+    tables = InputFolder(spark, data_dir)
+    mart, changes = run_together(spark, lambda: _unchecked_mart(spark, tables), lambda: ChangeSet.from_feeds(tables))
+    mart.publish(refresh.patch_mart(mart, changes))
+    return table_counts(mart)
+
+
 def fact_encounter_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the encounter facts, patch them with the feeds, and return them."""
-    tables = InputFolder(spark, data_dir)
-    store = _store_with(spark, tables, "fact_encounter")
-    refresh.refresh_fact_encounter(store, ChangeSet.from_feeds(tables, _WITHOUT_LABS))
+    store = _refreshed(spark, data_dir, "fact_encounter", refresh.patch_fact_encounter, _WITHOUT_LABS)
     return store["fact_encounter"]
 
 
 def readmission_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readmission table, patch it with the feeds, and return it."""
-    tables = InputFolder(spark, data_dir)
-    store = _store_with(spark, tables, "mart_readmission_30d")
-    refresh.refresh_readmissions(store, ChangeSet.from_feeds(tables, _WITHOUT_LABS))
+    store = _refreshed(spark, data_dir, "mart_readmission_30d", refresh.patch_readmissions, _WITHOUT_LABS)
     return store["mart_readmission_30d"]
 
 
 def journey_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the patient summaries, patch them with the feeds, and return each with how it changed."""
-    tables = InputFolder(spark, data_dir)
-    store = _store_with(spark, tables, "mart_patient_journey")
-    refresh.refresh_journeys(store, ChangeSet.from_feeds(tables))
+    store = _refreshed(spark, data_dir, "mart_patient_journey", refresh.patch_journeys, ENTITIES)
     changes = store[refresh.JOURNEY_CHANGES]
     return store["mart_patient_journey"].join(changes, "patient_id", "left").fillna({"change_type": "unchanged"})
 

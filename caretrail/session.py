@@ -5,7 +5,8 @@ from __future__ import annotations
 import contextvars
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,7 +17,9 @@ Result = TypeVar("Result")
 # These only affect speed: results are the same in any session, whatever its time zone.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,17 +32,22 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Call all actions at once, so that one job's last tasks don't idle the cluster.
+
+    Returns their results in order. Every call ends before this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in futures]
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Call `action` on all items at once, so that one job's last tasks don't idle the cluster.
-
-    Every call ends before this returns or raises the first failure.
-    """
+    """Call `action` on all items at once, and return the result for each."""
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {
-            item: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        }
-    return {item: future.result() for item, future in futures.items()}
+    return dict(zip(items, run_together(spark, *(partial(action, item) for item in items))))

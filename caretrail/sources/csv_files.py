@@ -38,7 +38,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read trusted files as typed rows. A wrong header or an unreadable value is an error."""
     return _reader(spark).csv(path, schema=schema, mode="FAILFAST")
 

@@ -8,7 +8,7 @@ or deleted in place: a job may stop anywhere, and queries on an earlier release
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
 
@@ -16,37 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretrail.operators.skew import lookup, union_all
+from caretrail.operators.skew import hash_side, matching
 from caretrail.session import in_parallel
 from caretrail.sources.csv_files import read_csv, write_csv
 from caretrail.sources.files import Location
 from caretrail.sources.scratch import scratch_path
 
-# This many patches of equal weight are folded into one. After n patches a table has O(log n)
-# layers, and each changed row has been rewritten O(log n) times.
+# This many patches of equal weight are folded into one. After n changes a table has O(log n)
+# patches, and each changed row has been rewritten O(log n) times.
 _FOLD = 6
 
+# Patch files have two extra columns: the release that wrote the row, and its effect. An upsert or
+# delete voids all earlier rows with its key; an upsert or insert is itself a row of the table.
+_RELEASE, _EFFECT = "_release", "_effect"
+
 
 @dataclass(frozen=True)
-class Layer:
-    """A folder of rows. In a patch, the keys found in `replaces` void the rows of earlier layers."""
+class Patch:
+    """A folder of changes, into which `weight` single patches have been folded."""
 
-    rows: str
-    replaces: str | None = None
+    folder: str
     weight: int = 1
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """One state of a table: a base layer, then any patches, which all go by the column `key`."""
+    """One state of a table: a base folder and any patches, which all go by the column `key`."""
 
     schema: str
-    layers: tuple[Layer, ...]
+    base: str
+    patches: tuple[Patch, ...] = ()
     key: str | None = None
 
     @classmethod
     def from_json(cls, value: Mapping[str, Any]) -> TableFiles:
-        return cls(value["schema"], tuple(Layer(**layer) for layer in value["layers"]), value["key"])
+        return cls(**{**value, "patches": tuple(Patch(**patch) for patch in value["patches"])})
+
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *(patch.folder for patch in self.patches)]
 
 
 class Store(Mapping[str, DataFrame]):
@@ -83,51 +91,54 @@ class Store(Mapping[str, DataFrame]):
 
     def folders(self, name: str) -> list[str]:
         """Where a published table's rows are: one folder, plus one per patch."""
-        return [(self.root / layer.rows).path for layer in self._tables[name].layers]
+        return [(self.root / folder).path for folder in self._tables[name].folders]
 
     def unused_folders(self) -> list[str]:
         """Folders that this release doesn't need. They can go once no job is reading or writing."""
-        layers = [layer for files in self._tables.values() for layer in files.layers]
-        used = {folder for layer in layers for folder in (layer.rows, layer.replaces)}
+        used = {folder for files in self._tables.values() for folder in files.folders}
         tables = (name for name in self.root.names() if not name.startswith("_"))
         found = (f"{table}/{version}" for table in tables for version in (self.root / table).names())
         return [(self.root / folder).path for folder in found if folder not in used]
 
-    def read(self, files: TableFiles) -> DataFrame:
-        """The rows of a table state, published or not."""
-        layers = [self._load(layer.rows, files.schema) for layer in files.layers]
-        if len(layers) == 1:
-            return layers[0]
-        rows = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-        newest = self._replaced_keys(files).groupBy(files.key).agg(F.max("_layer").alias("_newest"))
-        current = lookup(rows, newest, files.key, "left").where(F.col("_layer") == F.zeroifnull("_newest"))
-        return current.select(*layers[0].columns)
+    def read(self, files: TableFiles, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a table state, published or not; with `keys`, only those `matching` them.
+
+        Narrowing here rather than afterwards spares the other rows the join with the patches.
+        """
+        base = self._read_files([files.base], files.schema)
+        if files.patches:
+            return _apply(self._changes(files, files.patches), files.key, base, keys)
+        return base if keys is None else matching(base, keys)
+
+    def find(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a published table `matching` the keys."""
+        return self.read(self._tables[name], keys)
 
     def read_patch(self, files: TableFiles) -> DataFrame:
         """Only the rows that the latest patch wrote."""
-        return self._load(files.layers[-1].rows, files.schema)
+        changes = self._changes(files, files.patches[-1:])
+        return changes.where(F.col(_EFFECT) != "delete").drop(_RELEASE, _EFFECT)
 
     def write(self, name: str, rows: DataFrame) -> TableFiles:
         """Store a whole table. Readers don't see it until it is published."""
-        return TableFiles(rows.schema.toNullable().toDDL(), (Layer(self._save(name, rows)),))
+        return TableFiles(rows.schema.toNullable().toDDL(), self._save(name, rows))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
         return in_parallel(self.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def patch(self, name: str, key: str, rows: DataFrame, replaces: DataFrame | None = None) -> TableFiles:
+    def patch(self, name: str, key: str, rows: DataFrame, deleting: DataFrame | None = None) -> TableFiles:
         """Store a change to a published table, at a cost that follows the size of the change.
 
-        `rows` take the place of all stored rows whose `key` occurs in `replaces`, which must cover
-        their own keys and defaults to just those. A replaced key without new rows is thus deleted.
+        By default `rows` have distinct values of `key`, and each replaces what is stored for its
+        value. With `deleting`, the stored rows for those distinct keys go and `rows` are added.
         Columns that the table doesn't have are left out.
         """
         files = self._tables[name]
         if files.key not in (None, key):
             raise ValueError(f"{name} is patched by {files.key}, not by {key}")
         files = self._fold_patches(name, replace(files, key=key))
-        folder = self._save(name, rows.to(StructType.fromDDL(files.schema)))
-        layer = Layer(folder, folder if replaces is None else self._save(name, replaces.select(key)))
-        return replace(files, layers=(*files.layers, layer))
+        changes = _as_changes(rows.to(StructType.fromDDL(files.schema)), key, deleting, self.release + 1)
+        return replace(files, patches=(*files.patches, Patch(self._save(name, changes))))
 
     def publish(self, tables: Mapping[str, TableFiles], **notes: Any) -> None:
         """Make the given table states and notes current in one step; everything else stays."""
@@ -144,42 +155,58 @@ class Store(Mapping[str, DataFrame]):
             rows.select(*rows.columns).createOrReplaceTempView(name)
         return self.spark.sql(statement, args=parameters)
 
-    def _replaced_keys(self, files: TableFiles) -> DataFrame:
-        return union_all(
-            self._load(layer.replaces, files.schema).select(files.key, F.lit(number).alias("_layer"))
-            for number, layer in enumerate(files.layers)
-            if layer.replaces
-        )
+    def _changes(self, files: TableFiles, patches: Sequence[Patch]) -> DataFrame:
+        schema = f"{files.schema}, {_RELEASE} int, {_EFFECT} string"
+        return self._read_files([patch.folder for patch in patches], schema)
 
     def _fold_patches(self, name: str, files: TableFiles) -> TableFiles:
-        layers = files.layers
-        while len(layers) > _FOLD and layers[-_FOLD].weight == layers[-1].weight:
-            patches = replace(files, layers=layers[-_FOLD:])
-            keys = self._replaced_keys(patches).select(files.key).distinct()
-            folded = Layer(self._save(name, self.read(patches)), self._save(name, keys), _FOLD * layers[-1].weight)
-            layers = (*layers[:-_FOLD], folded)
-        return replace(files, layers=layers)
+        patches = files.patches
+        while len(patches) >= _FOLD and patches[-_FOLD].weight == patches[-1].weight:
+            changes = self._changes(files, patches[-_FOLD:])
+            voided = changes.where(F.col(_EFFECT) != "insert").select(files.key).distinct()
+            folder = self._save(name, _as_changes(_apply(changes, files.key), files.key, voided, self.release))
+            patches = (*patches[:-_FOLD], Patch(folder, _FOLD * patches[-1].weight))
+        return replace(files, patches=patches)
 
     def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.release + 1}-{uuid.uuid4().hex[:12]}"
-        self._write_files(rows, (self.root / folder).path)
+        self._write_files(rows, folder)
         return folder
 
-    def _load(self, folder: str, schema: str) -> DataFrame:
-        return self._read_files((self.root / folder).path, schema)
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet((self.root / folder).path)
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
-    def _read_files(self, path: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+    def _read_files(self, folders: Sequence[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*((self.root / folder).path for folder in folders))
 
 
 class CsvStore(Store):
     """A store whose tables are CSV files with a header, for tools that don't read Parquet."""
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows, path)
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        write_csv(rows, (self.root / folder).path)
+
+    def _read_files(self, folders: Sequence[str], schema: str) -> DataFrame:
+        return read_csv(self.spark, [(self.root / folder).path for folder in folders], schema)
+
+
+def _as_changes(rows: DataFrame, key: str, deleting: DataFrame | None, release: int) -> DataFrame:
+    def marked(changed: DataFrame, effect: str) -> DataFrame:
+        return changed.withColumns({_RELEASE: F.lit(release), _EFFECT: F.lit(effect)})
+
+    if deleting is None:
+        return marked(rows, "upsert")
+    return marked(rows, "insert").unionByName(marked(deleting.select(key), "delete"), allowMissingColumns=True)
+
 
-    def _read_files(self, path: str, schema: str) -> DataFrame:
-        return read_csv(self.spark, path, schema)
+def _apply(changes: DataFrame, key: str, base: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """The rows of the base and of the changes that no later change voids."""
+    rows = changes.where(F.col(_EFFECT) != "delete").drop(_EFFECT)
+    if base is not None:
+        rows = base.withColumn(_RELEASE, F.lit(0)).unionByName(rows)
+    if keys is not None:
+        rows = matching(rows, keys)
+    voided = changes.where(F.col(_EFFECT) != "insert").select(key, _RELEASE).toDF("_key", "_voided_in")
+    # Both sides are plain scans, so adaptive execution can split a key that has very many rows.
+    is_voided = (F.col(key) == F.col("_key")) & (F.col(_RELEASE) < F.col("_voided_in"))
+    return rows.join(hash_side(voided), is_voided, "left_anti").drop(_RELEASE)

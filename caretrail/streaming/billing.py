@@ -15,6 +15,8 @@ from caretrail.functions.times import month_label
 from caretrail.operators.changes import ChangeSet
 from caretrail.operators.feeds import ByEntity
 from caretrail.operators.journeys import with_claim_totals
+from caretrail.operators.skew import reusable
+from caretrail.session import in_parallel
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS
 from caretrail.sources.scratch import materialize
 from caretrail.sources.store import TableFiles
@@ -31,9 +33,12 @@ def _contributions(encounters: DataFrame, claims: DataFrame) -> DataFrame:
 def _adjustments(changes: ChangeSet) -> DataFrame:
     """The affected encounters' new contributions, and their old ones negated."""
     affected = changes.encounter_ids
-    old = _contributions(changes.before(ENCOUNTERS, affected), changes.before(CLAIMS, affected))
-    new = _contributions(changes.after(ENCOUNTERS, affected), changes.after(CLAIMS, affected))
-    return new.unionByName(old.withColumns({name: -F.col(name) for name in ("encounters", "billed_encounters", "cost")}))
+    entities = (ENCOUNTERS, CLAIMS)
+    before = in_parallel(affected.sparkSession, lambda entity: reusable(changes.before(entity, affected)), entities)
+    old = _contributions(*before.values())
+    new = _contributions(*(changes.updated(entity, rows, affected) for entity, rows in before.items()))
+    negated = {name: -F.col(name) for name in ("encounters", "billed_encounters", "cost")}
+    return new.unionByName(old.withColumns(negated))
 
 
 def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
@@ -96,7 +101,7 @@ class LiveHighUtilizers(LiveJob):
             F.col("cost").alias("total_cost"),
         )
         adjustments = materialize(_add_up(adjustments, "patient_id"))
-        so_far = self.store[self.totals].join(adjustments, "patient_id", "left_semi")
+        so_far = self.store.find(self.totals, adjustments.select("patient_id"))
         totals = self.store.patch(self.totals, "patient_id", _add_up(so_far.unionByName(adjustments), "patient_id"))
 
         touched = self.store.read_patch(totals)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from caretrail.operators.feeds import ByEntity
 from caretrail.operators.mart import with_dates, with_next_encounter
-from caretrail.operators.skew import lookup, reusable
 from caretrail.sources.schemas import ENCOUNTERS
 from caretrail.sources.scratch import materialize
 from caretrail.sources.store import TableFiles
@@ -47,7 +46,9 @@ class LiveReadmissions(LiveEncounters):
 
     def apply(self, messages: ByEntity) -> dict[str, TableFiles]:
         files, changes = self.upsert(messages)
-        unsettled = _unsettled(self.store.read(files[ENCOUNTERS.table]), changes.versions(ENCOUNTERS))
+        versions = with_dates(changes.versions(ENCOUNTERS))
+        touched = materialize(versions.groupBy("patient_id").agg(F.min("admit_date").alias("since")))
+        unsettled = _unsettled(self.store.read(files[ENCOUNTERS.table], touched))
         readmissions = (
             with_next_encounter(unsettled, self.rules, also=["from_feed"])
             .where((F.col("readmitted_30d") == 1) & (F.col("from_feed") | F.col("next_from_feed")))
@@ -59,17 +60,17 @@ class LiveReadmissions(LiveEncounters):
         return self.store[self.table]
 
 
-def _unsettled(encounters: DataFrame, changed_versions: DataFrame) -> DataFrame:
+def _unsettled(histories: DataFrame) -> DataFrame:
     """The encounters whose next one may have changed.
 
-    For each patient named by an old or new version, these are the encounters from the day of the
-    earliest such version on, and the last one before it.
+    `since` is the earliest day on which the patient gained or lost an encounter. Everything before
+    it keeps its successor, except for the very last encounter.
     """
-    touched = with_dates(changed_versions).groupBy("patient_id").agg(F.min("admit_date").alias("since"))
-    dated = with_dates(encounters).withColumn("from_feed", F.col("message_id").isNotNull())
+    dated = with_dates(histories).withColumn("from_feed", F.col("message_id").isNotNull())
     details = ("admit_date", "encounter_id", "service_line", "discharge_date", "from_feed")
-    histories = lookup(dated, reusable(touched), "patient_id")
-    is_settled = F.col("admit_date") < F.col("since")
-    last_settled = histories.where(is_settled).groupBy("patient_id").agg(F.max(F.struct(*details)).alias("last"))
-    recent = histories.where(~is_settled).select("patient_id", *details)
-    return materialize(recent.unionByName(last_settled.select("patient_id", "last.*")))
+    # All of a patient's earlier encounters fall in one group; each other one is a group of its own.
+    group = F.when(F.col("admit_date") >= F.col("since"), F.col("encounter_id"))
+    last = dated.groupBy(F.xxhash64("patient_id", group), "patient_id", group).agg(
+        F.max(F.struct(*details)).alias("last")
+    )
+    return materialize(last.select("patient_id", "last.*"))

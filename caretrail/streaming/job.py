@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,10 @@ from pyspark.sql.types import StructType
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.operators import feeds
 from caretrail.operators.changes import ChangeSet
-from caretrail.operators.skew import union_all
+from caretrail.operators.skew import hash_side, union_all
 from caretrail.operators.validation import accepted, check_values
 from caretrail.plans.merge import quarantine_name
-from caretrail.session import in_parallel
+from caretrail.session import in_parallel, run_together
 from caretrail.sources.schemas import Entity, Tables
 from caretrail.sources.scratch import scratch_path, scratch_scope
 from caretrail.sources.store import Store, TableFiles
@@ -100,16 +102,13 @@ class LiveJob(ABC):
         def patch(entity: Entity) -> TableFiles:
             arrived = messages[entity]
             stored = self.store[entity.table].where(F.col("message_id").isNotNull())
-            rivals = stored.join(arrived.select(entity.key).distinct(), entity.key, "left_semi")
+            rivals = stored.join(hash_side(arrived.select(entity.key).distinct()), entity.key, "left_semi")
             latest = feeds.latest_messages(rivals.unionByName(arrived), entity.key)
             return self.store.patch(entity.table, entity.key, latest)
 
         patched = in_parallel(self.store.spark, patch, messages)
-        changes = ChangeSet(
-            sources={entity.table: self.store[entity.table] for entity in patched},
-            records={entity: self.store.read_patch(files) for entity, files in patched.items()},
-        )
-        return {entity.table: files for entity, files in patched.items()}, changes
+        records = {entity: self.store.read_patch(files) for entity, files in patched.items()}
+        return {entity.table: files for entity, files in patched.items()}, ChangeSet(records, self.store.find)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
@@ -122,17 +121,13 @@ class LiveJob(ABC):
             stored = spark.read.schema(batch.schema).parquet(path)
             judged = {e: stored.where(F.col(e.feed).isNotNull()).select(f"{e.feed}.*") for e in self.entities}
 
-            def set_aside() -> dict[str, TableFiles]:
-                return {
-                    quarantine_name(e): self.store.patch(quarantine_name(e), "message_id", feeds.rejected_messages(rows))
-                    for e, rows in judged.items()
-                }
-
-            def take_in() -> dict[str, TableFiles]:
-                return self.apply({entity: accepted(rows, entity) for entity, rows in judged.items()})
+            def set_aside(entity: Entity) -> dict[str, TableFiles]:
+                name = quarantine_name(entity)
+                return {name: self.store.patch(name, "message_id", feeds.rejected_messages(judged[entity]))}
 
-            written = in_parallel(spark, lambda step: step(), (set_aside, take_in))
-            self.store.publish(written[set_aside] | written[take_in], batch_id=batch_id)
+            messages = {entity: accepted(rows, entity) for entity, rows in judged.items()}
+            steps = (partial(self.apply, messages), *(partial(set_aside, entity) for entity in judged))
+            self.store.publish(ChainMap(*run_together(spark, *steps)), batch_id=batch_id)
 
 
 @contextmanager

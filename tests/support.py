@@ -1,7 +1,8 @@
 """Write small input folders, evaluate the SQL statements, and compare results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +41,12 @@ def rows_of(frame, *columns):
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
+def plan_of(frame, mode="simple"):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def _sorted_rows(table):
     """Sorted by the exact columns first, so that rounding noise can't change the order."""
     order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.schema[i].type))

@@ -37,7 +37,7 @@ LIVE_JOBS = {
 }
 
 _LOCATIONS = {
-    "sources": "folder with the src_<name>.parquet tables",
+    "sources": "store with the source tables, or a folder with src_<name>.parquet",
     "feeds": "folder with the feed_<name>.parquet tables",
     "extracts": "folder with the src_<name>.csv extracts",
     "inbox": "folder in which Parquet files arrive under feed_<name>/",
@@ -68,6 +68,11 @@ def _existing(spark: SparkSession, root: str) -> Store:
     return store
 
 
+def _source_tables(spark: SparkSession, location: str | None) -> Tables | None:
+    """The sources in a store, such as `load` and `merge` publish to, or else in a plain folder."""
+    return (Store(spark, location) or InputFolder(spark, location)) if location else None
+
+
 def _report_build(result: build.BuildResult) -> None:
     _print_items(result.gate.counts)
     result.gate.enforce()
@@ -75,7 +80,7 @@ def _report_build(result: build.BuildResult) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the mart from source tables, or finish a stopped build, and publish it if it passes the gate."""
-    sources = Store(spark, args.sources) or InputFolder(spark, args.sources)
+    sources = _source_tables(spark, args.sources)
     _report_build(build.build_mart(Store(spark, args.mart), sources, Rules(as_of=args.as_of)))
 
 
@@ -91,7 +96,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the standard reports as CSV, building the mart first if there is none."""
-    sources = InputFolder(spark, args.sources) if args.sources else None
+    sources = _source_tables(spark, args.sources)
     _print_items(export.export_reports(Store(spark, args.mart), CsvStore(spark, args.output), sources))
 
 
@@ -115,8 +120,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feeds into the store's source tables, which the first run takes from --sources."""
     store = Store(spark, args.store) if args.sources else _existing(spark, args.store)
-    sources = store or {name: InputFolder(spark, args.sources)[name] for name in SOURCE_TABLES}
-    merge.merge_feeds(store, ChainMap(sources, InputFolder(spark, args.feeds)))
+    sources = store or _source_tables(spark, args.sources)
+    merge.merge_feeds(store, ChainMap({name: sources[name] for name in SOURCE_TABLES}, InputFolder(spark, args.feeds)))
     store[merge.MERGE_ACCOUNT].show(truncate=False)
 
 
@@ -136,7 +141,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a live job from where it last stopped."""
-    sources = (Store(spark, args.sources) or InputFolder(spark, args.sources)) if args.sources else None
+    sources = _source_tables(spark, args.sources)
     LIVE_JOBS[args.job](Store(spark, args.store), sources).start(args.inbox, args.interval).awaitTermination()
 
 

@@ -25,12 +25,16 @@ _UNKNOWNS = ("further", "death", "unresolved")
 def care_path_outlook(encounters: DataFrame, block_size: int = 2048, tolerance: float = 1e-9) -> DataFrame:
     """Per diagnosis, the further encounters to expect and the chance that care ends in death."""
     moves = materialize(_moves(encounters))
-    codes = moves.groupBy("code").agg(F.sum("moves").alias("encounters"))
+    codes = moves.groupBy("code").agg(F.sum("encounters").alias("encounters"))
     block = _FrequentCodes(moves, codes, block_size)
     estimates = codes.withColumns({"further": F.lit(0.0), "death": F.lit(0.0), "unresolved": F.lit(1.0)})
     error_bound = F.max(F.abs("unresolved")) * (1 + F.max("further"))
-    while (estimates.agg(error_bound).first()[0] or 0) > tolerance:
+    while True:
         estimates = block.solve(materialize(_sweep(moves, estimates)))
+        if (estimates.agg(error_bound).first()[0] or 0) <= tolerance:
+            break
+        frequent, rare = block.split(moves)
+        moves = materialize(frequent.unionByName(_skip_ahead(rare)))
     return estimates.select(
         F.col("code").alias("primary_diagnosis_code"),
         "encounters",
@@ -40,32 +44,62 @@ def care_path_outlook(encounters: DataFrame, block_size: int = 2048, tolerance:
 
 
 def _moves(encounters: DataFrame) -> DataFrame:
-    """Encounters and deaths per `code` and `next_code`, which is null where care ends."""
+    """The equations' terms, per `code` and `next_code`, which is null where care ends.
+
+    Some `encounters` of the code are known to bring `steps` further ones and `deaths`, and `moves`
+    of them go on to share the outlook of the next code.
+    """
     died = F.col("discharge_disposition") == "death"
     history = encounter_history(encounters).annotate(next_code=following(F.col("primary_diagnosis_code")))
-    return history.rows.groupBy(
-        F.col("primary_diagnosis_code").alias("code"), F.when(~died, F.col("next_code")).alias("next_code")
-    ).agg(F.count("*").alias("moves"), F.count_if(died).alias("deaths"))
+    onward = F.count("next_code").cast("double")
+    return (
+        history.rows.withColumn("next_code", F.when(~died, F.col("next_code")))
+        .groupBy(F.col("primary_diagnosis_code").alias("code"), "next_code")
+        .agg(
+            F.count("*").alias("encounters"),
+            onward.alias("moves"),
+            onward.alias("steps"),
+            F.count_if(died).cast("double").alias("deaths"),
+        )
+    )
 
 
 def _sweep(moves: DataFrame, estimates: DataFrame) -> DataFrame:
     """Evaluate every equation once; the estimates that went in are kept as the array `before`."""
     ahead = estimates.select(F.col("code").alias("next_code"), *_UNKNOWNS)
-    count = F.col("moves")
-    total = F.sum(count)
+    known = {"further": F.col("steps"), "death": F.col("deaths"), "unresolved": F.lit(0)}
+    total = F.sum("encounters")
+    means = ((F.sum(known[name] + F.col("moves") * F.zeroifnull(name)) / total).alias(name) for name in _UNKNOWNS)
     return (
         lookup(moves, ahead, "next_code", "left")
         .groupBy("code")
-        .agg(
-            total.alias("encounters"),
-            (F.zeroifnull(F.sum(count * (1 + F.col("further")))) / total).alias("further"),
-            (F.sum(F.col("deaths") + count * F.zeroifnull("death")) / total).alias("death"),
-            (F.zeroifnull(F.sum(count * F.col("unresolved"))) / total).alias("unresolved"),
-        )
+        .agg(total.alias("encounters"), *means)
         .join(estimates.select("code", F.array(*_UNKNOWNS).alias("before")), "code")
     )
 
 
+def _skip_ahead(moves: DataFrame) -> DataFrame:
+    """Substitute the equation of each code that has at most one successor wherever it is used.
+
+    The solution stays the same and no terms are added, but chains of such codes halve in length.
+    """
+    per_encounter = ((F.sum(name) / F.sum("encounters")).alias(name) for name in ("moves", "steps", "deaths"))
+    links = (
+        moves.groupBy("code")
+        .agg(F.min("next_code").alias("first"), F.struct(F.max("next_code").alias("to"), *per_encounter).alias("via"))
+        .where(F.col("first").eqNullSafe(F.col("via.to")))
+        .select(F.col("code").alias("next_code"), "via")
+    )
+    count = F.col("moves")
+    return lookup(moves, links, "next_code", "left").select(
+        "code",
+        F.when(F.col("via").isNull(), F.col("next_code")).otherwise(F.col("via.to")).alias("next_code"),
+        "encounters",
+        F.coalesce(count * F.col("via.moves"), count).alias("moves"),
+        *((F.col(name) + count * F.zeroifnull(f"via.{name}")).alias(name) for name in ("steps", "deaths")),
+    )
+
+
 class _FrequentCodes:
     """The equations of the `size` most frequent codes, as the dense matrix I - P."""
 
@@ -80,11 +114,16 @@ class _FrequentCodes:
         self._matrix = np.eye(count)
         self._matrix[rows, columns] -= counts / self._codes["encounters"].to_numpy()[rows]
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the frequent codes, and those of the others."""
+        return rows.join(self._rows, "code", "left_semi"), rows.join(self._rows, "code", "left_anti")
+
     def solve(self, swept: DataFrame) -> DataFrame:
         """The swept estimates, with those of the frequent codes exact given the others."""
-        found = swept.join(self._rows, "code").select("row", "before", F.array(*_UNKNOWNS)).collect()
-        _, before, after = map(np.array, zip(*sorted(found)))
+        before, after = np.zeros((2, self._codes.num_rows, len(_UNKNOWNS)))
+        for found in swept.join(self._rows, "code").collect():
+            before[found.row], after[found.row] = found.before, [found[name] for name in _UNKNOWNS]
         solution = before + np.linalg.solve(self._matrix, after - before)
-        solved = pa.table({**self._codes.to_pydict(), **dict(zip(_UNKNOWNS, solution.T))})
-        rare = swept.join(self._rows, "code", "left_anti").drop("before")
+        solved = pa.table([*self._codes.columns, *solution.T], [*self._codes.column_names, *_UNKNOWNS])
+        _, rare = self.split(swept.drop("before"))
         return rare.unionByName(self._spark.createDataFrame(solved))

@@ -39,9 +39,8 @@ def train(encounters: DataFrame, patients: DataFrame, score_from: date = date(20
         .withColumn("actual_hours", hours_between(F.col("admit_datetime"), F.col("discharge_datetime")))
         .where((F.col("encounter_type") == "inpatient") & (F.col("actual_hours") > 0))
     )
-    examples = materialize(
-        admission_inputs(stays, patients).select("encounter_id", "admit_date", "discharge_date", "actual_hours", *INPUTS)
-    )
+    columns = ("encounter_id", "admit_date", "discharge_date", "actual_hours", *INPUTS)
+    examples = materialize(admission_inputs(stays, patients).select(*columns))
     ended = examples.where(F.col("discharge_date") < score_from).withColumn("log_hours", F.log("actual_hours"))
     predictor = fit_regressor(ended, "log_hours", INPUTS, fallback=math.log(_HOURS_WITHOUT_HISTORY))
     scores = predict_hours(predictor, examples.where(F.col("admit_date") >= score_from)).select(
@@ -50,5 +49,7 @@ def train(encounters: DataFrame, patients: DataFrame, score_from: date = date(20
         "predicted_hours",
         ended.agg(F.percentile_approx("actual_hours", 0.5)).scalar().alias("baseline_hours"),
     )
-    assess = partial(error_against_baseline, actual="actual_hours", predicted="predicted_hours", baseline="baseline_hours")
+    assess = partial(
+        error_against_baseline, actual="actual_hours", predicted="predicted_hours", baseline="baseline_hours"
+    )
     return Trained(scores, assess, predictor)

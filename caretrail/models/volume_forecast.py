@@ -52,9 +52,8 @@ def forecast(volumes: DataFrame, first_day: date, start: date, days: int) -> Dat
     level = _volume(is_known & (F.datediff(F.lit(start), "calendar_date") <= level_days)) / level_days
 
     weekdays = Counter((first_day.weekday() + offset) % 7 for offset in range(known_days))
-    pattern = F.array(
-        *(_factor(_volume(is_known & (F.weekday("calendar_date") == day)), baseline * weekdays[day]) for day in range(7))
-    )
+    on_weekday = [_volume(is_known & (F.weekday("calendar_date") == day)) for day in range(7)]
+    pattern = F.array(*(_factor(on_weekday[day], baseline * weekdays[day]) for day in range(7)))
 
     season = F.lit(1.0)
     if known_days >= _YEAR.days + _LEVEL_DAYS and days <= _YEAR.days:
@@ -63,7 +62,9 @@ def forecast(volumes: DataFrame, first_day: date, start: date, days: int) -> Dat
         # A larger jump is a ward opening or closing, which won't happen again this year.
         season = volumes.agg(F.when(change.between(0.5, 2), change).otherwise(1.0)).scalar()
 
-    lines = volumes.groupBy("service_line").agg(level.alias("level"), pattern.alias("pattern"), baseline.alias("baseline"))
+    lines = volumes.groupBy("service_line").agg(
+        level.alias("level"), pattern.alias("pattern"), baseline.alias("baseline")
+    )
     return lines.withColumn("calendar_date", each_day(F.lit(start), F.date_add(F.lit(start), days - 1))).select(
         "service_line",
         "calendar_date",

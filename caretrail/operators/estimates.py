@@ -29,8 +29,12 @@ def _merged_estimate(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def _in_merge_groups(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group").agg(*aggregates)
+    return _with_merge_group(rows).groupBy("merge_group").agg(*aggregates)
 
 
 def _percentiles(column: str, **levels: float) -> list[Column]:
@@ -140,12 +144,7 @@ def audit_sample(claims: DataFrame, per_payer: int = 50, seed: int = 42) -> Data
         lottery = Window.partitionBy(*group).orderBy("ticket", "claim_id")
         return rows.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= per_payer)
 
-    tickets = claims.withColumns(
-        {
-            "ticket": F.xxhash64(F.lit(seed).cast("long"), "claim_id"),
-            "merge_group": F.spark_partition_id() % _MERGE_GROUPS,
-        }
-    )
+    tickets = _with_merge_group(claims).withColumn("ticket", F.xxhash64(F.lit(seed).cast("long"), "claim_id"))
     sizes = claims.groupBy("payer").agg(F.count("*").alias("payer_claims"))
     return (
         smallest(smallest(tickets, "payer", "merge_group"), "payer")

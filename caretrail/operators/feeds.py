@@ -91,7 +91,9 @@ def merged_sources(sources: Tables, changes: ByEntity) -> dict[str, DataFrame]:
     return {entity.table: upsert(sources[entity.table], rows, entity.key) for entity, rows in changes.items()}
 
 
-def merge_account(entity: Entity, judged: DataFrame, changes: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def merge_account(
+    entity: Entity, judged: DataFrame, changes: DataFrame, before: DataFrame, after: DataFrame
+) -> DataFrame:
     """One row that says what became of every message of a feed, given the table before and after."""
     messages = judged.groupBy("message_id", flag(F.col("reason").isNotNull()).alias("rejected")).count()
     sizes = {"winners": changes, "loaded_rows": before, "merged_rows": after}

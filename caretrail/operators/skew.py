@@ -22,8 +22,8 @@ DEFAULT_MIN_HOT_ROWS = 100_000
 # Together these bound the sample to about 262,000 rows and the hot keys to about 4,096.
 _MAX_SHARES = 4096
 _SAMPLES_PER_SHARE = 64
-# Compressed input per task; as a hash table it takes roughly ten times as much.
-_MAX_HASHED_BYTES = 16 * 2**20
+# Compressed input per task; as a hash table it can take twenty times as much.
+_MAX_HASHED_BYTES = 8 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -19,5 +19,6 @@ UNION ALL
 SELECT encounter_id, patient_id, 'double_entry'
 FROM src_encounters
 WHERE encounter_id NOT IN (
-    SELECT original FROM (SELECT min(encounter_id) AS original, * EXCLUDE (encounter_id) FROM src_encounters GROUP BY ALL)
+    SELECT original
+    FROM (SELECT min(encounter_id) AS original, * EXCLUDE (encounter_id) FROM src_encounters GROUP BY ALL)
 )

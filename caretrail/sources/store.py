@@ -56,6 +56,10 @@ class TableFiles:
     def folders(self) -> list[str]:
         return [self.base, *(patch.folder for patch in self.patches)]
 
+    @property
+    def patch_schema(self) -> str:
+        return f"{self.schema}, {_RELEASE} int, {_EFFECT} string"
+
 
 class Store(Mapping[str, DataFrame]):
     """The tables of one release: the latest when the store was opened, or the last that it published.
@@ -136,9 +140,11 @@ class Store(Mapping[str, DataFrame]):
         files = self._tables[name]
         if files.key not in (None, key):
             raise ValueError(f"{name} is patched by {files.key}, not by {key}")
-        files = self._fold_patches(name, replace(files, key=key))
-        changes = _as_changes(rows.to(StructType.fromDDL(files.schema)), key, deleting, self.release + 1)
-        return replace(files, patches=(*files.patches, Patch(self._save(name, changes))))
+        return self._add_patch(name, replace(files, key=key), _as_changes(rows, key, deleting, self.release + 1))
+
+    def append(self, name: str, rows: DataFrame) -> TableFiles:
+        """Store further rows for a published table."""
+        return self._add_patch(name, self._tables[name], _marked(rows, "insert", self.release + 1))
 
     def publish(self, tables: Mapping[str, TableFiles], **notes: Any) -> None:
         """Make the given table states and notes current in one step; everything else stays."""
@@ -156,17 +162,15 @@ class Store(Mapping[str, DataFrame]):
         return self.spark.sql(statement, args=parameters)
 
     def _changes(self, files: TableFiles, patches: Sequence[Patch]) -> DataFrame:
-        schema = f"{files.schema}, {_RELEASE} int, {_EFFECT} string"
-        return self._read_files([patch.folder for patch in patches], schema)
+        return self._read_files([patch.folder for patch in patches], files.patch_schema)
 
-    def _fold_patches(self, name: str, files: TableFiles) -> TableFiles:
+    def _add_patch(self, name: str, files: TableFiles, changes: DataFrame) -> TableFiles:
         patches = files.patches
         while len(patches) >= _FOLD and patches[-_FOLD].weight == patches[-1].weight:
-            changes = self._changes(files, patches[-_FOLD:])
-            voided = changes.where(F.col(_EFFECT) != "insert").select(files.key).distinct()
-            folder = self._save(name, _as_changes(_apply(changes, files.key), files.key, voided, self.release))
+            folder = self._save(name, _net_changes(self._changes(files, patches[-_FOLD:]), files.key, self.release))
             patches = (*patches[:-_FOLD], Patch(folder, _FOLD * patches[-1].weight))
-        return replace(files, patches=patches)
+        folder = self._save(name, changes.to(StructType.fromDDL(files.patch_schema)))
+        return replace(files, patches=(*patches, Patch(folder)))
 
     def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.release + 1}-{uuid.uuid4().hex[:12]}"
@@ -190,23 +194,37 @@ class CsvStore(Store):
         return read_csv(self.spark, [(self.root / folder).path for folder in folders], schema)
 
 
-def _as_changes(rows: DataFrame, key: str, deleting: DataFrame | None, release: int) -> DataFrame:
-    def marked(changed: DataFrame, effect: str) -> DataFrame:
-        return changed.withColumns({_RELEASE: F.lit(release), _EFFECT: F.lit(effect)})
+def _marked(rows: DataFrame, effect: str, release: int) -> DataFrame:
+    return rows.withColumns({_RELEASE: F.lit(release), _EFFECT: F.lit(effect)})
 
+
+def _as_changes(rows: DataFrame, key: str, deleting: DataFrame | None, release: int) -> DataFrame:
     if deleting is None:
-        return marked(rows, "upsert")
-    return marked(rows, "insert").unionByName(marked(deleting.select(key), "delete"), allowMissingColumns=True)
+        return _marked(rows, "upsert", release)
+    deletions = _marked(deleting.select(key), "delete", release)
+    return _marked(rows, "insert", release).unionByName(deletions, allowMissingColumns=True)
+
+
+def _net_changes(changes: DataFrame, key: str | None, release: int) -> DataFrame:
+    """Changes of one release that have the effect of all the given ones."""
+    if key is None:
+        return changes
+    voided = changes.where(F.col(_EFFECT) != "insert").select(key).distinct()
+    return _as_changes(_apply(changes, key), key, voided, release)
 
 
-def _apply(changes: DataFrame, key: str, base: DataFrame | None = None, keys: DataFrame | None = None) -> DataFrame:
+def _apply(
+    changes: DataFrame, key: str | None, base: DataFrame | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """The rows of the base and of the changes that no later change voids."""
-    rows = changes.where(F.col(_EFFECT) != "delete").drop(_EFFECT)
+    rows = changes.where(F.col(_EFFECT) != "delete")
     if base is not None:
-        rows = base.withColumn(_RELEASE, F.lit(0)).unionByName(rows)
+        rows = _marked(base, "insert", 0).unionByName(rows)
     if keys is not None:
         rows = matching(rows, keys)
-    voided = changes.where(F.col(_EFFECT) != "insert").select(key, _RELEASE).toDF("_key", "_voided_in")
-    # Both sides are plain scans, so adaptive execution can split a key that has very many rows.
-    is_voided = (F.col(key) == F.col("_key")) & (F.col(_RELEASE) < F.col("_voided_in"))
-    return rows.join(hash_side(voided), is_voided, "left_anti").drop(_RELEASE)
+    if key is not None:
+        voided = changes.where(F.col(_EFFECT) != "insert").selectExpr(f"{key} AS _key", f"{_RELEASE} AS _voided_in")
+        is_voided = (F.col(key) == F.col("_key")) & (F.col(_RELEASE) < F.col("_voided_in"))
+        # Nothing is grouped on either side, so adaptive execution can split a key with very many rows.
+        rows = rows.join(hash_side(voided), is_voided, "left_anti")
+    return rows.drop(_RELEASE, _EFFECT)

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import ChainMap
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -25,14 +23,6 @@ from caretrail.sources.schemas import Entity, Tables
 from caretrail.sources.scratch import scratch_path, scratch_scope
 from caretrail.sources.store import Store, TableFiles
 
-# Streaming state can outgrow an executor's heap, so it is kept on disk.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class LiveJob(ABC):
     """Keeps the tables of a store of its own current from the feeds of `entities`.
@@ -62,10 +52,6 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """What the job exists to keep current, as of the last batch."""
 
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        """Any streaming steps to apply to a feed before it is cut into batches."""
-        return deliveries
-
     def start(self, inbox: str, interval: str | None = None, max_batch_bytes: int = 64 * 2**30) -> StreamingQuery:
         """Follow the Parquet files that appear in `<inbox>/<feed>`, from where the job last stopped.
 
@@ -78,14 +64,13 @@ class LiveJob(ABC):
 
         def read(entity: Entity) -> DataFrame:
             reader = spark.readStream.schema(entity.feed_schema).option("maxBytesPerTrigger", max_batch_bytes)
-            judged = check_values(self.prepare(reader.parquet(f"{inbox}/{entity.feed}")), entity)
             # One column per feed lets differently shaped feeds share a query, and so its progress.
-            return judged.select(*((F.struct("*") if e is entity else F.lit(None)).alias(e.feed) for e in self.entities))
+            columns = ((F.struct("*") if other is entity else F.lit(None)).alias(other.feed) for other in self.entities)
+            return reader.parquet(f"{inbox}/{entity.feed}").transform(check_values, entity).select(*columns)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = union_all(map(read, self.entities)).writeStream.foreachBatch(self._process).trigger(**trigger)
-        with _settings(spark, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=(self.store.root / "_stream").path)
+        return writer.start(checkpointLocation=(self.store.root / "_stream").path)
 
     def empty(self, schema: StructType | str) -> DataFrame:
         return self.store.spark.createDataFrame([], schema).limit(0)
@@ -112,12 +97,13 @@ class LiveJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
+        if self.store.notes.get("batch_id") == batch_id:
+            return
         with scratch_scope(spark):
-            # Even a batch that is already published has to be read, or Spark won't commit its state.
+            # Several steps read the batch. A stored copy is validated only once, and is read through
+            # the job's own session, where adaptive execution applies.
             path = scratch_path(spark)
             batch.write.parquet(path)
-            if self.store.notes.get("batch_id") == batch_id:
-                return
             stored = spark.read.schema(batch.schema).parquet(path)
             judged = {e: stored.where(F.col(e.feed).isNotNull()).select(f"{e.feed}.*") for e in self.entities}
 
@@ -128,16 +114,3 @@ class LiveJob(ABC):
             messages = {entity: accepted(rows, entity) for entity, rows in judged.items()}
             steps = (partial(self.apply, messages), *(partial(set_aside, entity) for entity in judged))
             self.store.publish(ChainMap(*run_together(spark, *steps)), batch_id=batch_id)
-
-
-@contextmanager
-def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session doesn't make itself."""
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.times import hours
+from caretrail.functions.times import day_of, hours
 from caretrail.operators.feeds import ByEntity, earliest_messages
-from caretrail.operators.skew import lookup
+from caretrail.operators.skew import hash_side, lookup, reusable
 from caretrail.operators.validation import accepted, check_values
+from caretrail.session import run_together
 from caretrail.sources.schemas import LAB_ORDERS, PATIENTS
+from caretrail.sources.scratch import materialize
 from caretrail.sources.store import TableFiles
 from caretrail.streaming.job import LiveJob
 
@@ -19,24 +23,26 @@ class LiveLabWindows(LiveJob):
 
     A message is late if it was *sent* too long after the order; it then goes to `late_messages`.
     When it reaches this job doesn't matter. A watermark would make counts depend on the order of
-    arrival, so there is none, and the state keeps one id per distinct message.
+    arrival, so repeats are instead recognized from a stored ledger of the messages seen.
     """
 
     entities = (LAB_ORDERS,)
     table = "lab_windows"
     late = "late_messages"
+    ledger = "seen_messages"
     length, slide = "24 hours", "6 hours"
     max_delay_hours = 72
 
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.dropDuplicates(["message_id"])
-
     def initial_tables(self) -> dict[str, DataFrame]:
         no_messages = accepted(check_values(self.empty(LAB_ORDERS.feed_schema), LAB_ORDERS), LAB_ORDERS)
-        return {self.table: self._window_counts(no_messages), self.late: no_messages}
+        return {
+            self.table: self._window_counts(no_messages),
+            self.late: no_messages,
+            self.ledger: self.empty("message_id bigint, sent_on date"),
+        }
 
     def apply(self, messages: ByEntity) -> dict[str, TableFiles]:
-        results = messages[LAB_ORDERS]
+        results = materialize(self._unseen(messages[LAB_ORDERS]))
         is_late = F.col("sent_at") > F.col("order_datetime") + hours(self.max_delay_hours)
         counts = (
             self.store[self.table]
@@ -44,14 +50,23 @@ class LiveLabWindows(LiveJob):
             .groupBy("window_start", "lab_test")
             .agg(*(F.sum(name).alias(name) for name in ("results", "abnormal_results", "critical_results")))
         )
-        return {
-            self.table: self.store.write(self.table, counts),
-            self.late: self.store.patch(self.late, "message_id", results.where(is_late)),
+        writes = {
+            self.table: partial(self.store.write, self.table, counts),
+            self.late: partial(self.store.append, self.late, results.where(is_late)),
+            self.ledger: partial(self.store.append, self.ledger, results),
         }
+        return dict(zip(writes, run_together(self.store.spark, *writes.values())))
 
     def result(self) -> DataFrame:
         return self.store[self.table]
 
+    def _unseen(self, messages: DataFrame) -> DataFrame:
+        """Each new message once. Repeats keep their sending time, so other days of the ledger are skipped."""
+        dated = messages.withColumn("sent_on", day_of(F.col("sent_at")))
+        days = dated.agg(F.min("sent_on"), F.max("sent_on")).first()
+        seen = self.store[self.ledger].where(F.col("sent_on").between(*days))
+        return dated.distinct().join(hash_side(seen), "message_id", "left_anti")
+
     def _window_counts(self, results: DataFrame) -> DataFrame:
         status = F.col("result_status")
         return (
@@ -84,10 +99,11 @@ class LiveCriticalAlerts(LiveJob):
         return {self.table: self.empty(self.schema)}
 
     def apply(self, messages: ByEntity) -> dict[str, TableFiles]:
-        critical = messages[LAB_ORDERS].where(F.col("result_status") == "critical")
+        is_critical = F.col("result_status") == "critical"
+        critical = reusable(earliest_messages(messages[LAB_ORDERS].where(is_critical), "lab_order_id"))
         patients = self.sources[PATIENTS.table].select("patient_id", "risk_segment")
-        concerned = patients.join(critical.select("patient_id").distinct(), "patient_id", "left_semi")
-        raised = self.store[self.table].join(critical.select("lab_order_id").distinct(), "lab_order_id", "left_semi")
+        concerned = reusable(patients.join(hash_side(critical.select("patient_id").distinct()), "patient_id"))
+        raised = self.store.find(self.table, critical.select("lab_order_id"))
         candidates = raised.unionByName(lookup(critical, concerned, "patient_id", "left").select(*raised.columns))
         return {self.table: self.store.patch(self.table, "lab_order_id", earliest_messages(candidates, "lab_order_id"))}
 

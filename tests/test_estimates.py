@@ -31,7 +31,8 @@ def assert_percentiles(estimates_found, levels, values):
 
 def test_distinct_patients(spark, data_dir):
     encounters = table(data_dir, "src_encounters")
-    periods = pd.concat(encounters.assign(period=encounters.admit_datetime.dt.strftime(f)) for f in ("%Y-%m", "%Y", "all"))
+    months = encounters.admit_datetime.dt.to_period("M").astype(str)
+    periods = pd.concat(encounters.assign(period=period) for period in (months, months.str[:4], "all"))
     exact = periods.groupby(["period", "service_line"]).patient_id.agg(["size", "nunique"])
     found = rows_of(utilization.approx_distinct_patients(spark, data_dir))
     assert {row[:2]: row[2] for row in found} == exact["size"].to_dict()

@@ -67,3 +67,10 @@ def assert_outlook(found, encounters):
 def test_outlook_solves_the_equations(messy, block_size):
     found = rows_of(care_path_outlook(messy["src_encounters"], block_size))
     assert_outlook(found, datasets.messy()["src_encounters"])
+
+
+def test_outlook_along_a_long_chain_of_rare_codes(tables_of):
+    chain = [encounter(f"E{n:03d}", "P1", "2025-01-01", code=f"note {n}") for n in range(200)]
+    chain.append(encounter("E999", "P1", "2025-01-01", outcome="death"))
+    found = rows_of(care_path_outlook(tables_of(src_encounters=chain)["src_encounters"], block_size=1))
+    assert_outlook(found, chain)

@@ -38,7 +38,8 @@ def test_history_matches_a_walk_through_each_key(spark, share_of_values):
             expected.add((*row, *nearest, min(before, default=None), max(before, default=None), at))
 
     value = F.col("value")
-    history = History.of(spark.createDataFrame(rows, "key string, day int, id string, value int"), ["key"], ["day", "id"])
+    frame = spark.createDataFrame(rows, "key string, day int, id string, value int")
+    history = History.of(frame, ["key"], ["day", "id"])
     result = history.annotate(a=previous(value), b=following(value), c=min_before(value)).annotate(
         d=max_before(value), e=count_before()
     )

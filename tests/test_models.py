@@ -107,10 +107,12 @@ def test_a_patients_own_next_year_does_not_affect_their_risk(messy):
 
 def test_stay_length(spark, sample_dir):
     scores = models.stay_length_model(spark, sample_dir).toPandas()
-    stays = stated("billed_encounters", sample_dir).to_pandas().query("encounter_type == 'inpatient' and stay_micros > 0")
+    stays = stated("billed_encounters", sample_dir).to_pandas()
+    stays = stays.query("encounter_type == 'inpatient' and stay_micros > 0")
     assert set(scores.encounter_id) == set(stays.query("admit_datetime >= '2025-07-01'").encounter_id)
     median = stays.query("discharge_datetime < '2025-07-01'").stay_micros.median() / 3600e6
-    assert (scores.predicted_hours - scores.actual_hours).abs().mean() <= 0.93 * (median - scores.actual_hours).abs().mean()
+    error = (scores.predicted_hours - scores.actual_hours).abs().mean()
+    assert error <= 0.93 * (median - scores.actual_hours).abs().mean()
 
 
 def test_unseen_text_and_unregistered_patients_get_a_stay_length(tables_of):
@@ -135,7 +137,8 @@ def test_the_forecast_learns_nothing_from_the_days_it_forecasts(tables_of):
     steady = [encounter(f"E{day}", "P1", day) for day in days]
     surge = [encounter(f"{line}{day}", "P1", day, line=line) for day in days[-28:] for line in ("surgery", "new")]
     scores = volume_forecast.backtest(tables_of(src_encounters=steady + surge)["src_encounters"]).scores
-    assert sorted(rows_of(scores, "service_line", "actual", "forecast")) == [("new", 1, 0)] * 28 + [("surgery", 2, 1)] * 28
+    expected = [("new", 1, 0)] * 28 + [("surgery", 2, 1)] * 28
+    assert sorted(rows_of(scores, "service_line", "actual", "forecast")) == expected
 
 
 def test_segments_are_tight_and_repeatable(spark, sample_dir):

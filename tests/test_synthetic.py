@@ -50,7 +50,8 @@ def test_patients(made):
 def test_use_and_stay_follow_risk(made, segment):
     risk, rng, size = synthetic.RISK_PROFILES[segment], np.random.default_rng(0), 10**6
     encounters = made[1].query("risk_segment == @segment")
-    assert_mean(encounters.groupby("patient_id").size(), np.minimum(1 + rng.poisson(risk.extra_visits, size), 10).mean())
+    visits = np.minimum(1 + rng.poisson(risk.extra_visits, size), 10)
+    assert_mean(encounters.groupby("patient_id").size(), visits.mean())
     assert_shares(encounters.encounter_type, risk.encounter_types)
     intended = {
         "outpatient": rng.normal(1.2, 0.4, size).clip(0.3, 6),
@@ -73,7 +74,8 @@ def test_visits_follow_each_other_except_after_a_death(made):
     assert set(encounters.query("encounter_type == 'emergency'").service_line) == {"emergency"}
 
     by_patient = encounters.patient_id
-    last_live_discharge = encounters.discharge_datetime.mask(died).groupby(by_patient).ffill().groupby(by_patient).shift()
+    live_discharges = encounters.discharge_datetime.mask(died)
+    last_live_discharge = live_discharges.groupby(by_patient).ffill().groupby(by_patient).shift()
     pauses = (encounters.admit_datetime - last_live_discharge).dropna() / HOUR
     assert set(pauses) == {24 * days + hours for days in range(7, 95) for hours in range(7, 22)}
     starts = (encounters.admit_datetime[last_live_discharge.isna()] - pd.Timestamp("2025-01-01")) / HOUR
@@ -89,7 +91,8 @@ def test_lab_values_fit_their_status(made):
         assert_mean(orders[encounters.encounter_type == kind], mean)
         assert_mean(orders[encounters.encounter_type == kind] == 0, math.exp(-mean))
     glucose = labs.query("lab_test == 'glucose'").groupby("result_status").result_value
-    for status, (low, high) in {"normal": (70, 140), "low": (24.5, 59.5), "high": (154, 280), "critical": (280, 560)}.items():
+    ranges = {"normal": (70, 140), "low": (24.5, 59.5), "high": (154, 280), "critical": (280, 560)}
+    for status, (low, high) in ranges.items():
         assert glucose.get_group(status).between(low, high).all()
         assert_mean(glucose.get_group(status), (low + high) / 2)
 

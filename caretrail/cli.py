@@ -21,8 +21,8 @@ from caretrail.plans import build, export, load, merge, refresh
 from caretrail.queries.catalog import QUERIES
 from caretrail.session import start_session
 from caretrail.sources.folder import InputFolder
-from caretrail.sources.schemas import SOURCE_TABLES
-from caretrail.sources.store import CsvStore, Store
+from caretrail.sources.schemas import SOURCE_TABLES, Tables
+from caretrail.store import CsvStore, Store
 from caretrail.streaming.billing import LiveHighUtilizers, LiveMonthlyCost
 from caretrail.streaming.encounters import LiveEncounters, LiveReadmissions
 from caretrail.streaming.labs import LiveCriticalAlerts, LiveLabWindows
@@ -145,6 +145,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     LIVE_JOBS[args.job](Store(spark, args.store), sources).start(args.inbox, args.interval).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a store's patched tables whole, which makes them faster to read."""
+    _existing(spark, args.store).compact()
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a store's current release doesn't need."""
     for folder in _existing(spark, args.store).unused_folders():
@@ -179,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "mart", "output", optional=["sources"])
     command("load", _load, "extracts", "store")
     command("merge", _merge, "feeds", "store", optional=["sources"])
+    command("compact", _compact, "store")
     command("unused", _unused, "store")
 
     sql = command("sql", _sql, "mart", optional=["output"])

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.exact import TWO_PLACES, two_places
 from caretrail.functions.times import day_of, hours
 from caretrail.operators.history import History, count_before, max_before, previous
-from caretrail.operators.mart import with_dates
-from caretrail.operators.skew import hash_side, lookup
+from caretrail.operators.mart import with_claim_totals, with_dates
+from caretrail.operators.skew import lookup
 
 # Events of the same moment are listed in this order.
 EVENT_TYPES = ("admit", "lab", "discharge")
@@ -87,16 +86,6 @@ def continuous_stays(encounters: DataFrame, max_gap_hours: int = 24) -> DataFram
     )
 
 
-def with_claim_totals(encounters: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add each encounter's number of `claims` and their exact `cost`, both 0 without claims."""
-    totals = claims.groupBy("encounter_id").agg(
-        F.count("*").alias("claims"), F.sum(two_places(F.col("allowed_amount"))).alias("cost")
-    )
-    return encounters.join(hash_side(totals), "encounter_id", "left").withColumns(
-        {"claims": F.zeroifnull("claims"), "cost": F.zeroifnull("cost").cast(TWO_PLACES)}
-    )
-
-
 def care_episodes(encounters: DataFrame, claims: DataFrame, episode_days: int = 30) -> DataFrame:
     """Cut each patient's history into episodes and total their encounters and cost.
 

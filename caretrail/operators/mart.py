@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.exact import exact_sum, flag, rounded_ratio
+from caretrail.functions.exact import TWO_PLACES, exact_sum, flag, rounded_ratio, two_places
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.functions.times import day_of, monday_week, month_label, rounded_hours_between
 from caretrail.operators.history import History, following
@@ -71,6 +71,16 @@ def with_dates(encounters: DataFrame) -> DataFrame:
     )
 
 
+def with_claim_totals(encounters: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add each encounter's number of `claims` and their exact `cost`, both 0 without claims."""
+    totals = claims.groupBy("encounter_id").agg(
+        F.count("*").alias("claims"), F.sum(two_places(F.col("allowed_amount"))).alias("cost")
+    )
+    return encounters.join(hash_side(totals), "encounter_id", "left").withColumns(
+        {"claims": F.zeroifnull("claims"), "cost": F.zeroifnull("cost").cast(TWO_PLACES)}
+    )
+
+
 def fact_encounter(encounters: DataFrame, claims: DataFrame) -> DataFrame:
     """Encounters with their length of stay and claim; amount and denial flag are 0 without one.
 

@@ -16,6 +16,8 @@ from caretrail.operators.history import History, following
 from caretrail.operators.mart import with_dates, with_next_encounter
 from caretrail.operators.skew import hash_side
 
+_NOT_SENT_HOME = ("death", "transfer")
+
 
 def emergency_to_inpatient(encounters: DataFrame, within_hours: int = 24) -> DataFrame:
     """Each emergency visit with the first inpatient stay that began during it or soon after."""
@@ -76,7 +78,7 @@ def inpatient_readmissions(encounters: DataFrame, rules: Rules = STANDARD_RULES)
     )
     columns = ("encounter_id", "patient_id", "service_line", "discharge_date")
     return (
-        history.rows.where(~F.col("discharge_disposition").isin("death", "transfer"))
+        history.rows.where(~F.col("discharge_disposition").isin(*_NOT_SENT_HOME))
         .groupBy(*columns)
         .agg(F.min(F.when(qualifies, F.col("next_stay"))).alias("readmission"))
         .select(
@@ -88,6 +90,50 @@ def inpatient_readmissions(encounters: DataFrame, rules: Rules = STANDARD_RULES)
     )
 
 
+def _with_next_admission(encounters: DataFrame, index_type: str, next_type: str) -> DataFrame:
+    """Encounters of one type that sent the patient home, with the first later admission of another.
+
+    `next_admission` is strictly after the index encounter's admission and discharge, or null.
+    """
+    kind, is_question = F.col("encounter_type"), F.col("is_question")
+    went_home = (kind == index_type) & ~F.col("discharge_disposition").isin(*_NOT_SENT_HOME)
+    questions = encounters.where(went_home).withColumns(
+        {"moment": F.greatest("admit_datetime", "discharge_datetime"), "is_question": F.lit(True)}
+    )
+    admissions = encounters.where(kind == next_type).withColumns(
+        {"moment": F.col("admit_datetime"), "is_question": F.lit(False)}
+    )
+    history = History.of(questions.unionByName(admissions), ["patient_id"], ["moment", "is_question", "encounter_id"])
+    return history.annotate(next_admission=following(F.when(~is_question, F.col("moment")))).rows.where(is_question)
+
+
+def emergency_revisits(encounters: DataFrame, within_hours: int = 72) -> DataFrame:
+    """Per month, the emergency visits that sent the patient home, and those they soon came back from."""
+    came_back = F.col("next_admission") <= F.col("moment") + hours(within_hours)
+    return (
+        _with_next_admission(encounters, "emergency", "emergency")
+        .groupBy(month_label(F.col("admit_datetime")).alias("year_month"))
+        .agg(F.count("*").alias("visits"), F.count_if(came_back).alias("revisits"))
+        .withColumn("revisit_rate", rate(F.col("revisits"), F.col("visits")))
+    )
+
+
+def post_discharge_followup(encounters: DataFrame, within_days: int = 14) -> DataFrame:
+    """Per service line, the inpatients sent home, and those seen as outpatients within some calendar days."""
+    wait = F.datediff(day_of(F.col("next_admission")), day_of(F.col("moment")))
+    timely_wait = F.when(wait <= within_days, wait)
+    return (
+        _with_next_admission(encounters, "inpatient", "outpatient")
+        .groupBy("service_line")
+        .agg(
+            F.count("*").alias("discharges"),
+            F.count(timely_wait).alias("followed_up"),
+            rate(F.count(timely_wait), F.count("*")).alias("followup_rate"),
+            F.avg(timely_wait).alias("mean_wait_days"),
+        )
+    )
+
+
 def readmission_by_lab_burden(
     encounters: DataFrame, lab_orders: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:

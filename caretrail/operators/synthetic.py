@@ -59,6 +59,19 @@ DENIAL_RATE = 0.055
 # A visit's number is the last digit of its encounter id.
 MAX_VISITS = 10
 
+# Age in years and stays in hours: mean and deviation (for inpatients, gamma shape and scale), then the limits.
+AGE, AGE_LIMITS = (56, 22), (0, 96)
+OUTPATIENT_STAY, OUTPATIENT_LIMITS = (1.2, 0.4), (0.3, 6)
+EMERGENCY_STAY, EMERGENCY_LIMITS = (7.5, 3.0), (1, 36)
+INPATIENT_STAY, INPATIENT_LIMITS = (2.4, 34), (12, 720)
+
+# Uniform ranges, both ends included: days after a date, hours, days, and money per hour of stay.
+FIRST_REGISTRATION, REGISTRATION_DAYS = date(2024, 1, 1), (0, 649)
+FIRST_VISIT, FIRST_VISIT_DAYS = date(2025, 1, 1), (0, 119)
+HOURS_UNTIL_ADMISSION = (7, 21)
+DAYS_BETWEEN_VISITS = (7, 94)
+HOURLY_PRICE = (45, 190)
+
 # The mean number of lab orders and the base price, by encounter type.
 MEAN_LAB_ORDERS = {"outpatient": 1.0, "emergency": 2.2, "inpatient": 4.0}
 BASE_PRICES = {"outpatient": 180, "emergency": 1200, "inpatient": 9500}
@@ -72,6 +85,8 @@ NORMAL_RANGES = {
     "lactate": (0.5, 2.0),
     "crp": (0.0, 5.0),
 }
+# An abnormal value is the nearer end of the normal range times a factor from these ranges.
+ABNORMAL_FACTORS = {"high": (1.1, 2.0), "low": (0.35, 0.85), "critical": (2.0, 4.0)}
 
 _PATIENTS_PER_TASK = 1_000_000
 
@@ -105,14 +120,14 @@ def patients(spark: SparkSession, count: int = DEFAULT_PATIENT_COUNT, seed: int
     """Patients numbered from 1 to `count`, with independent demographics."""
     draw = Draws(F.col("row_seed"))
     tasks = max(spark.sparkContext.defaultParallelism, count // _PATIENTS_PER_TASK)
-    age = F.rint(_clip(draw.normal("age", 56, 22), 0, 96))
+    age = F.rint(_clip(draw.normal("age", *AGE), *AGE_LIMITS))
     return _seeded(spark.range(1, count + 1, numPartitions=tasks), seed, "patients", "id").select(
         F.format_string("PAT-%06d", "id").alias("patient_id"),
         F.date_sub(F.lit(STANDARD_RULES.as_of), (age * DAYS_PER_YEAR).cast("int")).alias("birth_date"),
         draw.weighted("sex", SEXES).alias("sex"),
         draw.one_of("city", CITIES).alias("city"),
         draw.weighted("risk", {name: risk.share for name, risk in RISK_PROFILES.items()}).alias("risk_segment"),
-        F.date_add(F.lit(date(2024, 1, 1)), draw.integer("registered", 0, 649)).alias("registered_date"),
+        F.date_add(F.lit(FIRST_REGISTRATION), draw.integer("registered", *REGISTRATION_DAYS)).alias("registered_date"),
     )
 
 
@@ -124,7 +139,7 @@ def _visits(patient_rows: DataFrame, seed: int) -> DataFrame:
     people = _seeded(people, seed, "histories", "patient_id").withColumns(
         {
             "digits": _unique_digits(F.col("patient_id")),
-            "first_day": F.date_add(F.lit(date(2025, 1, 1)), draw.integer("first_day", 0, 119)),
+            "first_day": F.date_add(F.lit(FIRST_VISIT), draw.integer("first_day", *FIRST_VISIT_DAYS)),
             "chance": draw.uniform("visits"),
         }
     )
@@ -138,9 +153,9 @@ def encounters(patient_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     kind = F.col("encounter_type")
     stay_factor = _by_risk(lambda risk: risk.stay_factor)
     stay_hours = {
-        "outpatient": _clip(draw.normal("stay", 1.2, 0.4), 0.3, 6),
-        "emergency": _clip(draw.normal("stay", 7.5, 3.0) * stay_factor, 1, 36),
-        "inpatient": _clip(draw.gamma("stay", 2.4, 34) * stay_factor, 12, 720),
+        "outpatient": _clip(draw.normal("stay", *OUTPATIENT_STAY), *OUTPATIENT_LIMITS),
+        "emergency": _clip(draw.normal("stay", *EMERGENCY_STAY) * stay_factor, *EMERGENCY_LIMITS),
+        "inpatient": _clip(draw.gamma("stay", *INPATIENT_STAY) * stay_factor, *INPATIENT_LIMITS),
     }
     dies = (kind == "inpatient") & (draw.uniform("death") < _by_risk(lambda risk: risk.inpatient_mortality))
     visits = (
@@ -152,9 +167,9 @@ def encounters(patient_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
                 "service_line": F.when(kind == "emergency", kind).otherwise(draw.weighted("line", SERVICE_LINES)),
                 "primary_diagnosis_code": draw.one_of("diagnosis", DIAGNOSES),
                 "discharge_disposition": F.when(dies, "death").otherwise(draw.weighted("exit", LIVE_DISPOSITIONS)),
-                "wait": hours(1) * draw.integer("wait", 7, 21),
+                "wait": hours(1) * draw.integer("wait", *HOURS_UNTIL_ADMISSION),
                 "stay": hours(1) * _by_type(stay_hours),
-                "pause": hours(24) * draw.integer("pause", 7, 94),
+                "pause": hours(24) * draw.integer("pause", *DAYS_BETWEEN_VISITS),
             }
         )
     )
@@ -180,11 +195,9 @@ def lab_orders(encounter_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     )
     ranges = {test: list(bounds) for test, bounds in NORMAL_RANGES.items()}
     low, high = (by_category(F.col("lab_test"), ranges, default="cbc")[end] for end in (0, 1))
-    values = {
-        "normal": draw.uniform("value", low, high),
-        "high": high * draw.uniform("value", 1.1, 2.0),
-        "low": low * draw.uniform("value", 0.35, 0.85),
-        "critical": high * draw.uniform("value", 2.0, 4.0),
+    values = {"normal": draw.uniform("value", low, high)} | {
+        status: (low if status == "low" else high) * draw.uniform("value", *factors)
+        for status, factors in ABNORMAL_FACTORS.items()
     }
     return (
         _seeded(numbered, seed, "lab_orders", "encounter_id", "order_no")
@@ -211,7 +224,7 @@ def claims(encounter_rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         "encounter_id",
         "patient_id",
         draw.weighted("payer", PAYERS).alias("payer"),
-        F.round(_by_type(BASE_PRICES) + stay * draw.uniform("rate", 45, 190), 2).alias("allowed_amount"),
+        F.round(_by_type(BASE_PRICES) + stay * draw.uniform("rate", *HOURLY_PRICE), 2).alias("allowed_amount"),
         flag(draw.uniform("denial") < DENIAL_RATE).alias("denied_flag"),
     )
 

@@ -9,7 +9,7 @@ from caretrail.functions.exact import exact_sum, rate, two_places, whole_quotien
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.functions.times import month_label, month_of, months_apart
 from caretrail.operators.history import History, count_before
-from caretrail.operators.mart import calendar_span, each_day, with_dates, with_next_encounter
+from caretrail.operators.mart import calendar_span, each_day, with_claim_totals, with_dates, with_next_encounter
 from caretrail.operators.skew import lookup
 from caretrail.sources.scratch import materialize
 
@@ -47,6 +47,25 @@ def payer_denials(claims: DataFrame, encounters: DataFrame) -> DataFrame:
     )
 
 
+def unbilled_encounters(encounters: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per service line and encounter type, the encounters without a claim, which the mart costs at 0.
+
+    `missing_cost` values them at the mean of the group's billed encounters; null if there are none.
+    """
+    unbilled = F.count_if(F.col("claims") == 0)
+    billed_cost = exact_sum(F.col("cost"))
+    return (
+        with_claim_totals(encounters, claims)
+        .groupBy("service_line", "encounter_type")
+        .agg(
+            F.count("*").alias("encounters"),
+            unbilled.alias("unbilled_encounters"),
+            billed_cost.alias("billed_cost"),
+            (unbilled * F.try_divide(billed_cost, F.count("*") - unbilled)).alias("missing_cost"),
+        )
+    )
+
+
 def segment_utilization(journeys: DataFrame) -> DataFrame:
     """Totals by risk segment, sex and age band, with every subtotal; null stands for all values."""
     age = F.col("age_years")

@@ -10,7 +10,7 @@ from caretrail.operators import reports, synthetic
 from caretrail.operators.mart import MART_TABLES
 from caretrail.plans.build import build_mart
 from caretrail.sources.schemas import Tables
-from caretrail.sources.store import CsvStore, Store
+from caretrail.store import CsvStore, Store
 
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "patient_journey": lambda mart: mart["mart_patient_journey"],

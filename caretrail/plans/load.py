@@ -10,7 +10,7 @@ from caretrail.session import in_parallel
 from caretrail.sources.csv_files import MALFORMED_RECORD, read_csv_text
 from caretrail.sources.schemas import GENERATIONS, Entity
 from caretrail.sources.scratch import materialize, scratch_scope
-from caretrail.sources.store import Store, TableFiles
+from caretrail.store import Store, TableFiles
 
 
 def extract_path(folder: str, entity: Entity) -> str:

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from caretrail.models.learning import Predictor, Trained
-from caretrail.sources.store import Store
+from caretrail.store import Store
 
 logger = logging.getLogger(__name__)
 

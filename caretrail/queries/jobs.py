@@ -16,7 +16,7 @@ from caretrail.session import run_together
 from caretrail.sources.csv_files import read_header
 from caretrail.sources.folder import InputFolder
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS, Tables
-from caretrail.sources.store import CsvStore, Store, TableFiles
+from caretrail.store import CsvStore, Store, TableFiles
 
 READMISSIONS_PER_SERVICE_LINE = """
     SELECT service_line, count(1) AS encounters, count_if(readmitted_30d = 1) AS readmissions
@@ -28,7 +28,7 @@ _WITHOUT_LABS = (PATIENTS, ENCOUNTERS, CLAIMS)
 
 def _unchecked_mart(spark: SparkSession, sources: Tables) -> Store:
     store = Store.temporary(spark)
-    store.publish(build.stage_mart(store, sources).files)
+    build.stage_mart(store, sources).publish()
     return store
 
 

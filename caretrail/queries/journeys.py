@@ -52,6 +52,16 @@ def emergency_conversion_monthly(spark: SparkSession, data_dir: str) -> DataFram
     return returns.emergency_conversion_monthly(tables["src_encounters"], tables["src_patients"])
 
 
+def emergency_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly share of emergency patients sent home who were back within 72 hours."""
+    return returns.emergency_revisits(InputFolder(spark, data_dir)["src_encounters"])
+
+
+def post_discharge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service line's share of discharged inpatients who had an outpatient visit within 14 days."""
+    return returns.post_discharge_followup(InputFolder(spark, data_dir)["src_encounters"])
+
+
 def inpatient_readmission_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient stays, each with the next inpatient stay within 30 days, if any."""
     return returns.inpatient_readmissions(InputFolder(spark, data_dir)["src_encounters"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.sources.folder import InputFolder
 from caretrail.sources.scratch import scratch_path
-from caretrail.sources.store import Store
+from caretrail.store import Store
 from caretrail.streaming.billing import LiveHighUtilizers, LiveMonthlyCost
 from caretrail.streaming.encounters import LiveEncounters, LiveReadmissions
 from caretrail.streaming.job import LiveJob

@@ -16,7 +16,7 @@ from caretrail.models import (
 from caretrail.operators.mart import DerivedMart, derive
 from caretrail.plans.train import publish_model
 from caretrail.sources.folder import InputFolder
-from caretrail.sources.store import Store
+from caretrail.store import Store
 
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.operators import anomalies, constraints, estimates, feeds, gate, linkage
 from caretrail.operators.mart import DerivedMart
+from caretrail.operators.skew import union_all
 from caretrail.sources.folder import InputFolder
-from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, PATIENTS
+from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,12 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.quality_checks(DerivedMart(InputFolder(spark, data_dir)))
 
 
+def source_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the loaded sources that break each required column, primary key and foreign key."""
+    tables = InputFolder(spark, data_dir)
+    return union_all(constraints.source_violations(tables, entity) for entity in ENTITIES)
+
+
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that appending the raw feeds to the sources would repeat."""
     return constraints.primary_key_check(InputFolder(spark, data_dir))

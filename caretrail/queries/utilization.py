@@ -30,6 +30,12 @@ def payer_denials(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.payer_denials(tables["src_claims"], tables["src_encounters"])
 
 
+def unbilled_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many encounters have no claim, and about how much cost is missing because of it."""
+    tables = InputFolder(spark, data_dir)
+    return utilization.unbilled_encounters(tables["src_encounters"], tables["src_claims"])
+
+
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all cost falls on each percent of patients, costliest first."""
     return utilization.cost_concentration(_per_patient(spark, data_dir))

@@ -54,6 +54,10 @@ class Entity:
         record = {f.name: _TEXT if f.dataType in (_DATE, _TIME) else f.dataType for f in self.schema}
         return _schema(message_id=LongType(), sent_at=_TIME, **record)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """A caller's rows with exactly this entity's columns and types."""
+        return rows.select(*(rows[field.name].cast(field.dataType) for field in self.schema))
+
 
 PATIENTS = Entity(
     "patient",

@@ -10,13 +10,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretrail.operators.skew import hash_side, matching
+from caretrail.operators.skew import hash_side, is_small, matching
 from caretrail.session import in_parallel
 from caretrail.sources.csv_files import read_csv, write_csv
 from caretrail.sources.files import Location
@@ -75,6 +76,8 @@ class Store(Mapping[str, DataFrame]):
         self.release: int = latest.get("release", 0)
         self.notes: dict[str, Any] = latest.get("notes", {})
         self._tables = {name: TableFiles.from_json(files) for name, files in latest.get("tables", {}).items()}
+        # Folders never change, so their files need to be listed only once.
+        self._scan = lru_cache(maxsize=64)(self._read_files)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -109,7 +112,7 @@ class Store(Mapping[str, DataFrame]):
 
         Narrowing here rather than afterwards spares the other rows the join with the patches.
         """
-        base = self._read_files([files.base], files.schema)
+        base = self._scan((files.base,), files.schema)
         if files.patches:
             return _apply(self._changes(files, files.patches), files.key, base, keys)
         return base if keys is None else matching(base, keys)
@@ -150,10 +153,14 @@ class Store(Mapping[str, DataFrame]):
         """Make the given table states and notes current in one step; everything else stays."""
         release, tables, notes = self.release + 1, {**self._tables, **tables}, {**self.notes, **notes}
         (self.root / "_releases" / f"{release:010d}.json").create_json(
-            {"release": release, "notes": notes, "tables": {name: asdict(t) for name, t in tables.items()}}
+            {"release": release, "notes": notes, "tables": {name: asdict(files) for name, files in tables.items()}}
         )
         self.release, self._tables, self.notes = release, tables, notes
 
+    def compact(self) -> None:
+        """Rewrite the patched tables whole and publish them, so that reading them needs no join."""
+        self.publish(self.write_all({name: self[name] for name, files in self._tables.items() if files.patches}))
+
     def sql(self, statement: str, **parameters: Any) -> DataFrame:
         """Run Spark SQL in which the published tables go by their names and `:name` is a parameter."""
         for name, rows in self.items():
@@ -162,7 +169,7 @@ class Store(Mapping[str, DataFrame]):
         return self.spark.sql(statement, args=parameters)
 
     def _changes(self, files: TableFiles, patches: Sequence[Patch]) -> DataFrame:
-        return self._read_files([patch.folder for patch in patches], files.patch_schema)
+        return self._scan(tuple(patch.folder for patch in patches), files.patch_schema)
 
     def _add_patch(self, name: str, files: TableFiles, changes: DataFrame) -> TableFiles:
         patches = files.patches
@@ -223,7 +230,10 @@ def _apply(
     if keys is not None:
         rows = matching(rows, keys)
     if key is not None:
-        voided = changes.where(F.col(_EFFECT) != "insert").selectExpr(f"{key} AS _key", f"{_RELEASE} AS _voided_in")
+        voiding = changes.where(F.col(_EFFECT) != "insert")
+        if keys is not None and keys.columns == [key] and is_small(keys):
+            voiding = matching(voiding, keys)
+        voided = voiding.select(F.col(key).alias("_key"), F.col(_RELEASE).alias("_voided_in"))
         is_voided = (F.col(key) == F.col("_key")) & (F.col(_RELEASE) < F.col("_voided_in"))
         # Nothing is grouped on either side, so adaptive execution can split a key with very many rows.
         rows = rows.join(hash_side(voided), is_voided, "left_anti")

@@ -14,12 +14,12 @@ from caretrail.functions.exact import TWO_PLACES
 from caretrail.functions.times import month_label
 from caretrail.operators.changes import ChangeSet
 from caretrail.operators.feeds import ByEntity
-from caretrail.operators.journeys import with_claim_totals
+from caretrail.operators.mart import with_claim_totals
 from caretrail.operators.skew import reusable
 from caretrail.session import in_parallel
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS
 from caretrail.sources.scratch import materialize
-from caretrail.sources.store import TableFiles
+from caretrail.store import TableFiles
 from caretrail.streaming.job import LiveJob
 
 
@@ -107,7 +107,7 @@ class LiveHighUtilizers(LiveJob):
         touched = self.store.read_patch(totals)
         was_high = self.rules.is_high_utilizer(F.col("previous_encounters"), F.col("previous_cost"))
         is_high = self.rules.is_high_utilizer(F.col("total_encounters"), F.col("total_cost"))
-        listed = self.store.patch(self.table, "patient_id", touched.where(is_high & ~was_high), touched)
+        listed = self.store.patch(self.table, "patient_id", touched.where(is_high & ~was_high), deleting=touched)
         return {**files, self.totals: totals, self.table: listed}
 
     def result(self) -> DataFrame:

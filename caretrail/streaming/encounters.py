@@ -9,7 +9,7 @@ from caretrail.operators.feeds import ByEntity
 from caretrail.operators.mart import with_dates, with_next_encounter
 from caretrail.sources.schemas import ENCOUNTERS
 from caretrail.sources.scratch import materialize
-from caretrail.sources.store import TableFiles
+from caretrail.store import TableFiles
 from caretrail.streaming.job import LiveJob
 
 
@@ -54,7 +54,7 @@ class LiveReadmissions(LiveEncounters):
             .where((F.col("readmitted_30d") == 1) & (F.col("from_feed") | F.col("next_from_feed")))
             .withColumn("gap_days", F.datediff("next_admit_date", "discharge_date"))
         )
-        return {**files, self.table: self.store.patch(self.table, "encounter_id", readmissions, unsettled)}
+        return {**files, self.table: self.store.patch(self.table, "encounter_id", readmissions, deleting=unsettled)}
 
     def result(self) -> DataFrame:
         return self.store[self.table]

@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.operators import feeds
 from caretrail.operators.changes import ChangeSet
-from caretrail.operators.skew import hash_side, union_all
+from caretrail.operators.skew import union_all
 from caretrail.operators.validation import accepted, check_values
 from caretrail.plans.merge import quarantine_name
 from caretrail.session import in_parallel, run_together
 from caretrail.sources.schemas import Entity, Tables
 from caretrail.sources.scratch import scratch_path, scratch_scope
-from caretrail.sources.store import Store, TableFiles
+from caretrail.store import Store, TableFiles
 
 
 class LiveJob(ABC):
@@ -58,9 +58,7 @@ class LiveJob(ABC):
         With an `interval` such as "1 minute" the job keeps running; without, it ends once it has caught up.
         """
         spark = self.store.spark
-        if not self.store:
-            quarantines = {quarantine_name(e): check_values(self.empty(e.feed_schema), e) for e in self.entities}
-            self.store.publish(self.store.write_all({**self.initial_tables(), **quarantines}))
+        self._claim_store()
 
         def read(entity: Entity) -> DataFrame:
             reader = spark.readStream.schema(entity.feed_schema).option("maxBytesPerTrigger", max_batch_bytes)
@@ -86,8 +84,9 @@ class LiveJob(ABC):
 
         def patch(entity: Entity) -> TableFiles:
             arrived = messages[entity]
-            stored = self.store[entity.table].where(F.col("message_id").isNotNull())
-            rivals = stored.join(hash_side(arrived.select(entity.key).distinct()), entity.key, "left_semi")
+            stored = self.store.find(entity.table, arrived.select(entity.key).distinct())
+            # Loaded rows can't win, and Parquet's statistics let this filter skip their files.
+            rivals = stored.where(F.col("message_id").isNotNull())
             latest = feeds.latest_messages(rivals.unionByName(arrived), entity.key)
             return self.store.patch(entity.table, entity.key, latest)
 
@@ -95,6 +94,18 @@ class LiveJob(ABC):
         records = {entity: self.store.read_patch(files) for entity, files in patched.items()}
         return {entity.table: files for entity, files in patched.items()}, ChangeSet(records, self.store.find)
 
+    def _claim_store(self) -> None:
+        """Publish the initial tables on the first start, and refuse a store that holds anything else."""
+        job = type(self).__name__
+        if not self.store:
+            quarantines = {
+                quarantine_name(entity): check_values(self.empty(entity.feed_schema), entity)
+                for entity in self.entities
+            }
+            self.store.publish(self.store.write_all({**self.initial_tables(), **quarantines}), job=job)
+        elif self.store.notes.get("job") != job:
+            raise ValueError(f"{self.store.root.path} doesn't belong to {job}")
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.store.spark
         if self.store.notes.get("batch_id") == batch_id:
@@ -105,7 +116,10 @@ class LiveJob(ABC):
             path = scratch_path(spark)
             batch.write.parquet(path)
             stored = spark.read.schema(batch.schema).parquet(path)
-            judged = {e: stored.where(F.col(e.feed).isNotNull()).select(f"{e.feed}.*") for e in self.entities}
+            judged = {
+                entity: stored.where(F.col(entity.feed).isNotNull()).select(f"{entity.feed}.*")
+                for entity in self.entities
+            }
 
             def set_aside(entity: Entity) -> dict[str, TableFiles]:
                 name = quarantine_name(entity)

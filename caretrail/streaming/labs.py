@@ -14,7 +14,7 @@ from caretrail.operators.validation import accepted, check_values
 from caretrail.session import run_together
 from caretrail.sources.schemas import LAB_ORDERS, PATIENTS
 from caretrail.sources.scratch import materialize
-from caretrail.sources.store import TableFiles
+from caretrail.store import TableFiles
 from caretrail.streaming.job import LiveJob
 
 

@@ -6,7 +6,7 @@ import pytest
 from caretrail.operators.skew import MIN_HOT_ROWS_SETTING
 from caretrail.session import start_session
 from caretrail.sources.folder import InputFolder
-from caretrail.sources.store import Store
+from caretrail.store import Store
 from tests import datasets
 from tests.support import settings, write_tables
 

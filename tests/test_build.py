@@ -11,7 +11,7 @@ from caretrail.operators.gate import GateFailure, check_invariants, run_gate
 from caretrail.operators.mart import MART_TABLES, DerivedMart
 from caretrail.plans.build import build_mart, build_synthetic_mart, stage_mart
 from caretrail.sources.folder import InputFolder
-from caretrail.sources.store import Store
+from caretrail.store import Store
 from tests import datasets
 from tests.datasets import claim, lab_order, patient
 from tests.support import assert_same

@@ -12,7 +12,7 @@ from caretrail.plans.load import extract_path, load_extracts
 from caretrail.queries.jobs import report_export
 from caretrail.sources.csv_files import write_csv
 from caretrail.sources.schemas import ENTITIES
-from caretrail.sources.store import CsvStore
+from caretrail.store import CsvStore
 from tests.datasets import AWKWARD_TEXT, claim, encounter, lab_order, patient
 from tests.support import assert_same, rows_of, settings, write_tables
 

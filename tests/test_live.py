@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caretrail.queries.live import stream_critical_lab_alerts
-from caretrail.sources.store import Store
+from caretrail.store import Store
 from caretrail.streaming.billing import LiveHighUtilizers, LiveMonthlyCost
 from caretrail.streaming.encounters import LiveEncounters, LiveReadmissions
 from caretrail.streaming.labs import LiveCriticalAlerts, LiveLabWindows
@@ -86,3 +86,9 @@ def test_a_batch_repeated_after_a_crash_counts_once(spark, store, inbox):
     job.start(str(inbox)).awaitTermination()
     assert rows_of(job.result(), "results", "critical_results") == [(1, 1)] * 4
     assert rows_of(job.store[job.late], "lab_order_id") == [("L2",)]
+
+
+def test_a_job_refuses_a_store_that_is_not_its_own(spark, store, inbox):
+    store.publish({"numbers": store.write("numbers", spark.range(1))})
+    with pytest.raises(ValueError, match="doesn't belong to LiveLabWindows"):
+        LiveLabWindows(store).start(str(inbox))

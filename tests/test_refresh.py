@@ -4,6 +4,7 @@ from collections import ChainMap
 
 import pytest
 
+from caretrail.functions.rules import Rules
 from caretrail.operators import feeds
 from caretrail.operators.changes import ChangeSet
 from caretrail.operators.mart import MART_TABLES
@@ -11,7 +12,7 @@ from caretrail.plans import merge, refresh
 from caretrail.plans.build import stage_mart
 from caretrail.queries.statements import statement
 from caretrail.sources.schemas import SOURCE_TABLES
-from caretrail.sources.store import Store
+from caretrail.store import Store
 from tests import datasets
 from tests.datasets import claim, encounter, message, patient
 from tests.support import assert_same, rows_of, run_sql
@@ -35,7 +36,7 @@ def test_merging_the_same_feeds_again_changes_no_source(store, messy, messy_dir)
 
 
 def test_patching_once_or_twice_equals_a_full_rebuild(store, messy, messy_dir):
-    store.publish(stage_mart(store, messy).files)
+    stage_mart(store, messy).publish()
     records = feeds.feed_changes(feeds.judge_feeds(messy))
     expected = {name: after_merge(name, messy_dir) for name in MART_TABLES}
     for _ in range(2):
@@ -50,8 +51,10 @@ def test_only_affected_rows_are_written(store, tables_of):
         message(2, "2026-01-01", encounter("E10", "P2", "2025-06-01 09:00")),
     ]
     tables = tables_of(**datasets.boundary(), feed_encounters=moved)
-    store.publish(stage_mart(store, tables).files)
-    files = refresh.patch_mart(store, ChangeSet.from_feeds(tables))
+    stage_mart(store, tables).publish()
+    changes = ChangeSet.from_feeds(tables)
+    files = refresh.patch_fact_encounter(store, changes)
+    files |= refresh.patch_readmissions(store, changes) | refresh.patch_journeys(store, changes)
 
     def written(name, *columns):
         return set(rows_of(store.read_patch(files[name]), *columns))
@@ -69,7 +72,7 @@ def test_only_affected_rows_are_written(store, tables_of):
 
 @pytest.mark.parametrize("job", [merge.rebuild_with_feeds, refresh.refresh_with_feeds])
 def test_the_live_mart_changes_only_if_the_candidate_passes(spark, store, boundary, tables_of, tmp_path, job):
-    store.publish(stage_mart(store, boundary).files)
+    stage_mart(store, boundary).publish()
     audit = Store(spark, tmp_path / "audit")
     newcomer = {
         "feed_patients": [message(1, "2026-01-02", patient("P4"))],
@@ -84,3 +87,9 @@ def test_the_live_mart_changes_only_if_the_candidate_passes(spark, store, bounda
     assert job(store, audit, tables_of(**newcomer, feed_encounters=visit)).passed
     journeys = Store(spark, store.root.path)["mart_patient_journey"]
     assert rows_of(journeys.where("patient_id = 'P4'"), "total_cost") == [(50.0,)]
+
+
+def test_a_patch_cannot_change_the_rules(store, boundary):
+    store.publish({}, rules=repr(Rules()))
+    with pytest.raises(ValueError, match="other rules"):
+        refresh.refresh_with_feeds(store, store, boundary, Rules(min_encounters=5))

@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 
 from caretrail.session import run_together
 from caretrail.sources.scratch import materialize, scratch_path, scratch_scope
-from caretrail.sources.store import Store
-from tests.support import rows_of
+from caretrail.store import Store
+from tests.support import plan_of, rows_of, settings
 
 
 def frame(spark, pairs):
@@ -60,6 +60,27 @@ def test_many_patches_fold_and_read_like_changes_in_place(spark, store):
     with pytest.raises(ValueError, match="patched by key"):
         reopened.patch("t", "value", reopened["t"])
 
+    reopened.compact()
+    assert len(reopened.folders("t")) == 1 and sorted(rows_of(reopened["t"])) == sorted(expected)
+
+
+def test_appended_rows_survive_folding(spark, store):
+    store.publish({"t": store.write("t", frame(spark, []))})
+    for number in range(8):
+        store.publish({"t": store.append("t", frame(spark, [(0, number)]))})
+    assert len(store.folders("t")) == 4 and sorted(rows_of(store["t"])) == [(0, number) for number in range(8)]
+
+
+def test_reading_a_patched_table_splits_a_hot_key(spark, store, as_if_large):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS key", "xxhash64(id) AS value")
+    store.publish({"t": store.write("t", rows)})
+    store.publish({"t": store.patch("t", "key", frame(spark, [(3, 0)]))})
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "64k" for name in sizes}):
+        patched = store["t"]
+        assert len(patched.collect()) == 90_000
+        assert "skew=true" in plan_of(patched)
+
 
 def test_sql_cannot_change_a_stored_table(spark, store):
     store.publish({"numbers": store.write("numbers", spark.range(3))})

@@ -22,6 +22,7 @@ from caretrail.functions.rules import DAYS_PER_YEAR
 _HASHED_INPUTS = 2**14
 _MAX_PASSES = 60
 _TOLERANCE = 1e-5
+_EXAMPLES_PER_TASK = 100_000
 # The weight of the L2 penalty, in rows: it holds back rare categories and fades as the data grows.
 _CLASSIFIER_PRIOR = 8.0
 _REGRESSOR_PRIOR = 3.0
@@ -62,10 +63,13 @@ class Trained:
     predictor: Predictor | None = None
 
 
-def _fit(learner: LogisticRegression | LinearRegression, examples: DataFrame, inputs: Sequence[str]) -> Predictor:
+def _fit(
+    learner: LogisticRegression | LinearRegression, examples: DataFrame, count: int, inputs: Sequence[str]
+) -> Predictor:
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_INPUTS)
     learner.setMaxIter(_MAX_PASSES).setTol(_TOLERANCE).setStandardization(False)
-    return Predictor(Pipeline(stages=[hasher, learner]).fit(examples))
+    # Every pass starts one task per partition, so nearly empty partitions are merged first.
+    return Predictor(Pipeline(stages=[hasher, learner]).fit(examples.coalesce(1 + count // _EXAMPLES_PER_TASK)))
 
 
 def fit_classifier(examples: DataFrame, label: str, inputs: Sequence[str]) -> Predictor:
@@ -73,7 +77,7 @@ def fit_classifier(examples: DataFrame, label: str, inputs: Sequence[str]) -> Pr
     count, share = examples.agg(F.count("*"), F.avg(label)).first()
     if not count or share in (0, 1):
         return Predictor.constant(share or 0.0)
-    return _fit(LogisticRegression(labelCol=label, regParam=_CLASSIFIER_PRIOR / count), examples, inputs)
+    return _fit(LogisticRegression(labelCol=label, regParam=_CLASSIFIER_PRIOR / count), examples, count, inputs)
 
 
 def fit_regressor(examples: DataFrame, label: str, inputs: Sequence[str], fallback: float) -> Predictor:
@@ -82,7 +86,7 @@ def fit_regressor(examples: DataFrame, label: str, inputs: Sequence[str], fallba
     if lowest == highest:
         return Predictor.constant(lowest if count else fallback)
     learner = LinearRegression(labelCol=label, regParam=_REGRESSOR_PRIOR / count, solver="l-bfgs")
-    return _fit(learner, examples, inputs)
+    return _fit(learner, examples, count, inputs)
 
 
 def damped(value: Column | str) -> Column:

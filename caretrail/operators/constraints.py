@@ -44,16 +44,12 @@ def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _one_row_each(rows, per_column)
 
 
-def _children_of(parent: Entity) -> list[Entity]:
-    return [entity for entity in ENTITIES if parent in entity.parents]
-
-
 def _key_use(parent: Entity, rows_of: Callable[[Entity], DataFrame]) -> DataFrame:
     """Per value of the parent's key, a column for its own and each child table with the rows holding it.
 
     This one shuffle settles the primary key and all foreign keys to it, without any join.
     """
-    holders = [parent, *_children_of(parent)]
+    holders = [parent, *parent.children]
     keys = union_all(
         rows_of(entity).select(parent.key, F.lit(number).alias("holder")) for number, entity in enumerate(holders)
     )
@@ -78,7 +74,7 @@ def source_violations(sources: Tables, entity: Entity) -> DataFrame:
     )
     own_rows = F.col(entity.table)
     violations = {f"primary_key:{entity.table}.{entity.key}": _rows_where(own_rows > 1, entity)}
-    for child in _children_of(entity):
+    for child in entity.children:
         violations[f"foreign_key:{child.table}.{entity.key}"] = _rows_where(own_rows == 0, child)
     keys = _one_row_each(
         _key_use(entity, lambda holder: sources[holder.table]),
@@ -133,9 +129,9 @@ def foreign_key_check(tables: Tables) -> DataFrame:
                 _rows_where(is_orphan, child).alias("orphan_rows"),
                 F.count_if(is_orphan & (F.col(child.table) > 0)).alias("orphan_keys"),
             )
-            for child in _children_of(parent)
+            for child in parent.children
         )
         return _one_row_each(_key_use(parent, appended), results)
 
-    parents = (entity for entity in ENTITIES if _children_of(entity))
+    parents = (entity for entity in ENTITIES if entity.children)
     return union_all(map(checks, parents)).withColumn("passed", F.col("orphan_rows") == 0)

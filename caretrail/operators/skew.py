@@ -40,7 +40,7 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -59,7 +59,7 @@ def hash_side(table: DataFrame, may_broadcast: bool = True) -> DataFrame:
     size = _input_bytes(table)
     if may_broadcast and size <= _broadcast_limit(table):
         return F.broadcast(table)
-    return table.hint("shuffle_hash") if size <= _MAX_HASHED_BYTES * _shuffle_partitions(table) else table
+    return table.hint("shuffle_hash") if size <= _MAX_HASHED_BYTES * shuffle_partitions(table) else table
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def sample_for_skew(rows: DataFrame) -> SkewSample | None:
         return None
     min_hot_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     total = rows.count()
-    fair_share = max(total / min(_shuffle_partitions(rows), _MAX_SHARES), min_hot_rows)
+    fair_share = max(total / min(shuffle_partitions(rows), _MAX_SHARES), min_hot_rows)
     if total <= fair_share:
         return None
     fraction = min(1.0, _SAMPLES_PER_SHARE / fair_share)

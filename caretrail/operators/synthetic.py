@@ -18,6 +18,7 @@ from caretrail.functions.draws import Draws, by_category, poisson
 from caretrail.functions.exact import flag
 from caretrail.functions.rules import DAYS_PER_YEAR, STANDARD_RULES
 from caretrail.functions.times import hours, hours_between
+from caretrail.operators.skew import shuffle_partitions
 from caretrail.sources.schemas import ENCOUNTERS
 from caretrail.sources.scratch import materialize
 
@@ -134,8 +135,10 @@ def patients(spark: SparkSession, count: int = DEFAULT_PATIENT_COUNT, seed: int
 def _visits(patient_rows: DataFrame, seed: int) -> DataFrame:
     """One row per patient and `visit` number, with the day on which the patient's care starts."""
     draw = Draws(F.col("row_seed"))
-    # Shuffling these two columns now spares the visits a shuffle for the window that times them.
-    people = patient_rows.select("patient_id", "risk_segment").repartition("patient_id")
+    # Shuffling these two columns now spares the visits a shuffle for the window that times them. The
+    # number of partitions is fixed because the work lies in the rows still to be generated.
+    people = patient_rows.select("patient_id", "risk_segment")
+    people = people.repartition(shuffle_partitions(people), "patient_id")
     people = _seeded(people, seed, "histories", "patient_id").withColumns(
         {
             "digits": _unique_digits(F.col("patient_id")),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.text import is_missing, is_readable
 from caretrail.operators.constraints import orphan_keys, repeated_keys
 from caretrail.operators.skew import lookup, reusable
+from caretrail.session import in_parallel
 from caretrail.sources.schemas import Entity
 
 
@@ -38,17 +39,16 @@ def check_keys(
     Only key columns are shuffled. The offending keys are normally few enough to broadcast, and then
     the records themselves stay where they are.
     """
-    problems = [("repeated_key", entity.key, repeated_keys(judged, entity.key))] if unique else []
-    problems += [
-        (f"unknown_{parent.name}", parent.key, orphan_keys(judged, parents[parent], parent.key))
-        for parent in entity.parents
-    ]
+    offenders = {"repeated_key": repeated_keys(judged, entity.key)} if unique else {}
+    for parent in entity.parents:
+        offenders[f"unknown_{parent.name}"] = orphan_keys(judged, parents[parent], parent.key)
+    found = in_parallel(judged.sparkSession, lambda reason: reusable(offenders[reason].drop("occurrences")), offenders)
+
     result = judged
-    for reason, key, offenders in problems:
-        verdicts = reusable(offenders.select(key)).withColumn("verdict", F.lit(reason))
-        result = lookup(result, verdicts, key, "left", skewed_like=judged)
-        result = result.withColumn("reason", F.coalesce("reason", "verdict")).select(*judged.columns)
-    return result
+    for reason, keys in found.items():
+        [key] = keys.columns
+        result = lookup(result, keys.withColumn(reason, F.lit(reason)), key, "left", skewed_like=judged)
+    return result.withColumn("reason", F.coalesce("reason", *found)).select(*judged.columns)
 
 
 def accepted(judged: DataFrame, entity: Entity) -> DataFrame:

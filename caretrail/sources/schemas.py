@@ -48,6 +48,10 @@ class Entity:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def children(self) -> list[Entity]:
+        return [entity for entity in ENTITIES if self in entity.parents]
+
     @property
     def feed_schema(self) -> StructType:
         """A message: its id, when it was sent, and the whole record with dates and times as text."""

@@ -14,22 +14,29 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed: results are the same in any session, whatever its time zone.
-TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+# All of these only affect speed: results are the same in any session, whatever its time zone.
+# The first group lowers the fixed cost per query, which adds up in jobs of many steps.
+_AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_UNLESS_SET = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a tuned session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("caretrail").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("caretrail").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from caretrail.store import Store
 from tests import datasets
 from tests.support import settings, write_tables
 
+# On a local disk Hadoop starts a process for every file it creates, which Linux can do more cheaply.
+JVM_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving time exposes any expression that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -12,11 +12,12 @@ from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.operators import synthetic
-from caretrail.operators.gate import GateFailure, run_gate
+from caretrail.operators.gate import run_gate
 from caretrail.plans import build, export, load, merge, refresh
 from caretrail.queries.catalog import QUERIES
 from caretrail.session import start_session
@@ -201,13 +202,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a quality check fails or a store is missing."""
+    """Run one command. The exit status is 1 if a quality check fails or an input is missing or unusable."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("caretrail").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or start_session(), args)
-    except (GateFailure, FileNotFoundError) as failure:
-        print(failure, file=sys.stderr)
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
+        print(f"caretrail: {str(problem).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     return 0

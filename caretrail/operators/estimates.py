@@ -12,8 +12,8 @@ from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, LAB_ORDERS,
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
-# A percentile's rank is off by at most 1/5000 of its group.
-_PERCENTILE_ACCURACY = 5000
+# A percentile's rank is off by at most 1/2000 of its group.
+_PERCENTILE_ACCURACY = 2000
 # With this many counters, a frequent value's count is off by under 0.1% of all rows.
 _FREQUENCY_COUNTERS = 4096
 # Sketches of a whole table are merged in this many groups first, so no task receives all of them.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.exact import flag
@@ -77,7 +77,7 @@ def winning_records(judged: DataFrame, entity: Entity) -> DataFrame:
 
 def feed_changes(judged: ByEntity) -> dict[Entity, DataFrame]:
     """The winning records of each judged feed, computed once for the steps that follow."""
-    spark = judged[PATIENTS].sparkSession
+    spark = next(iter(judged.values())).sparkSession
     return in_parallel(spark, lambda entity: materialize(winning_records(judged[entity], entity)), judged)
 
 

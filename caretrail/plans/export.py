@@ -6,10 +6,11 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-from caretrail.operators import reports, synthetic
+from caretrail.operators import reports
 from caretrail.operators.mart import MART_TABLES
-from caretrail.plans.build import build_mart
+from caretrail.plans.build import build_mart, build_synthetic_mart
 from caretrail.sources.schemas import Tables
+from caretrail.sources.scratch import scratch_scope
 from caretrail.store import CsvStore, Store
 
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
@@ -23,7 +24,8 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 
 def write_reports(mart: Tables, output: CsvStore, names: Collection[str] = tuple(REPORTS)) -> dict[str, str]:
     """Publish the named reports in place of earlier ones, and return the folder of each."""
-    output.publish(output.write_all({name: REPORTS[name](mart) for name in names}))
+    with scratch_scope(output.spark):
+        output.publish(output.write_all({name: REPORTS[name](mart) for name in names}))
     return {name: output.folders(name)[0] for name in names}
 
 
@@ -34,5 +36,6 @@ def export_reports(mart: Store, output: CsvStore, sources: Tables | None = None)
     fail the gate, this raises `GateFailure` and exports nothing.
     """
     if not all(name in mart for name in MART_TABLES):
-        build_mart(mart, synthetic.sources(mart.spark) if sources is None else sources).gate.enforce()
+        built = build_synthetic_mart(mart) if sources is None else build_mart(mart, sources)
+        built.gate.enforce()
     return write_reports(mart, output)

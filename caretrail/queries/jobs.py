@@ -15,7 +15,8 @@ from caretrail.plans import build, export, merge, refresh
 from caretrail.session import run_together
 from caretrail.sources.csv_files import read_header
 from caretrail.sources.folder import InputFolder
-from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS, Tables
+from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS, Entity, Tables
+from caretrail.sources.scratch import scratch_scope
 from caretrail.store import CsvStore, Store, TableFiles
 
 READMISSIONS_PER_SERVICE_LINE = """
@@ -41,13 +42,14 @@ def _refreshed(
 ) -> Store:
     """A store with one mart table, first derived from the sources and then patched with the feeds."""
     store, tables = Store.temporary(spark), InputFolder(spark, data_dir)
-    initial, changes = run_together(
-        spark,
-        lambda: store.write(name, derive(name, DerivedMart(tables))),
-        lambda: ChangeSet.from_feeds(tables, entities),
-    )
-    store.publish({name: initial})
-    store.publish(patch(store, changes))
+    with scratch_scope(spark):
+        initial, changes = run_together(
+            spark,
+            lambda: store.write(name, derive(name, DerivedMart(tables))),
+            lambda: ChangeSet.from_feeds(tables, entities),
+        )
+        store.publish({name: initial})
+        store.publish(patch(store, changes))
     return store
 
 
@@ -124,8 +126,9 @@ def mart_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart, patch all ten tables with the feeds, and count their rows. The gate isn't applied."""
     tables = InputFolder(spark, data_dir)
-    mart, changes = run_together(spark, lambda: _unchecked_mart(spark, tables), lambda: ChangeSet.from_feeds(tables))
-    mart.publish(refresh.patch_mart(mart, changes))
+    mart = _unchecked_mart(spark, tables)
+    with scratch_scope(spark):
+        mart.publish(refresh.patch_mart(mart, ChangeSet.from_feeds(tables)))
     return table_counts(mart)
 
 

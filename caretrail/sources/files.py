@@ -25,6 +25,10 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def exists(self) -> bool:
+        file_system, path = self.resolve()
+        return file_system.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden files left out; none if it doesn't exist."""
         file_system, path = self.resolve()

@@ -8,7 +8,7 @@ or deleted in place: a job may stop anywhere, and queries on an earlier release
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import lru_cache
 from typing import Any, Self
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretrail.operators.skew import hash_side, is_small, matching
-from caretrail.session import in_parallel
+from caretrail.session import in_parallel, run_together
 from caretrail.sources.csv_files import read_csv, write_csv
 from caretrail.sources.files import Location
 from caretrail.sources.scratch import scratch_path
@@ -149,6 +149,10 @@ class Store(Mapping[str, DataFrame]):
         """Store further rows for a published table."""
         return self._add_patch(name, self._tables[name], _marked(rows, "insert", self.release + 1))
 
+    def gather(self, *steps: Callable[[], Mapping[str, TableFiles]]) -> dict[str, TableFiles]:
+        """Run steps that each store some tables side by side, and return all of those tables."""
+        return {name: files for stored in run_together(self.spark, *steps) for name, files in stored.items()}
+
     def publish(self, tables: Mapping[str, TableFiles], **notes: Any) -> None:
         """Make the given table states and notes current in one step; everything else stays."""
         release, tables, notes = self.release + 1, {**self._tables, **tables}, {**self.notes, **notes}

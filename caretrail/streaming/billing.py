@@ -49,6 +49,7 @@ class LiveMonthlyCost(LiveJob):
     """Encounters, billed encounters and cost per admit month and service line, from the feeds alone."""
 
     entities = (ENCOUNTERS, CLAIMS)
+    needs_sources = False
     table = "monthly_volume_cost"
     schema = (
         "year_month string, service_line string, encounters bigint, billed_encounters bigint,"

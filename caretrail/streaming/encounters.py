@@ -54,7 +54,8 @@ class LiveReadmissions(LiveEncounters):
             .where((F.col("readmitted_30d") == 1) & (F.col("from_feed") | F.col("next_from_feed")))
             .withColumn("gap_days", F.datediff("next_admit_date", "discharge_date"))
         )
-        return {**files, self.table: self.store.patch(self.table, "encounter_id", readmissions, deleting=unsettled)}
+        outdated = self.store.find(self.table, unsettled.select("encounter_id"))
+        return {**files, self.table: self.store.patch(self.table, "encounter_id", readmissions, deleting=outdated)}
 
     def result(self) -> DataFrame:
         return self.store[self.table]

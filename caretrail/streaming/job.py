@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import ChainMap
 from functools import partial
 from typing import ClassVar
 
@@ -18,7 +17,7 @@ from caretrail.operators.changes import ChangeSet
 from caretrail.operators.skew import union_all
 from caretrail.operators.validation import accepted, check_values
 from caretrail.plans.merge import quarantine_name
-from caretrail.session import in_parallel, run_together
+from caretrail.session import in_parallel
 from caretrail.sources.schemas import Entity, Tables
 from caretrail.sources.scratch import scratch_path, scratch_scope
 from caretrail.store import Store, TableFiles
@@ -30,14 +29,17 @@ class LiveJob(ABC):
     Everything that a batch changes is published together with the batch's number. A batch that
     Spark repeats after a failure is therefore applied exactly once.
 
-    `sources` holds the loaded tables that the job starts from or looks things up in, if any.
+    `sources` holds the loaded tables that the job starts from or looks things up in.
     """
 
     entities: ClassVar[tuple[Entity, ...]]
+    needs_sources: ClassVar[bool] = True
 
     def __init__(self, store: Store, sources: Tables | None = None, rules: Rules = STANDARD_RULES):
+        if sources is None and self.needs_sources:
+            raise ValueError(f"{type(self).__name__} needs the loaded source tables")
         self.store = store
-        self.sources = {} if sources is None else sources
+        self.sources = sources
         self.rules = rules
 
     @abstractmethod
@@ -55,7 +57,8 @@ class LiveJob(ABC):
     def start(self, inbox: str, interval: str | None = None, max_batch_bytes: int = 64 * 2**30) -> StreamingQuery:
         """Follow the Parquet files that appear in `<inbox>/<feed>`, from where the job last stopped.
 
-        With an `interval` such as "1 minute" the job keeps running; without, it ends once it has caught up.
+        Those folders have to exist. With an `interval` such as "1 minute" the job keeps running;
+        without, it ends once it has caught up.
         """
         spark = self.store.spark
         self._claim_store()
@@ -127,4 +130,4 @@ class LiveJob(ABC):
 
             messages = {entity: accepted(rows, entity) for entity, rows in judged.items()}
             steps = (partial(self.apply, messages), *(partial(set_aside, entity) for entity in judged))
-            self.store.publish(ChainMap(*run_together(spark, *steps)), batch_id=batch_id)
+            self.store.publish(self.store.gather(*steps), batch_id=batch_id)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from caretrail.functions.times import day_of, hours
 from caretrail.operators.feeds import ByEntity, earliest_messages
 from caretrail.operators.skew import hash_side, lookup, reusable
 from caretrail.operators.validation import accepted, check_values
-from caretrail.session import run_together
 from caretrail.sources.schemas import LAB_ORDERS, PATIENTS
 from caretrail.sources.scratch import materialize
 from caretrail.store import TableFiles
@@ -27,6 +24,7 @@ class LiveLabWindows(LiveJob):
     """
 
     entities = (LAB_ORDERS,)
+    needs_sources = False
     table = "lab_windows"
     late = "late_messages"
     ledger = "seen_messages"
@@ -50,12 +48,11 @@ class LiveLabWindows(LiveJob):
             .groupBy("window_start", "lab_test")
             .agg(*(F.sum(name).alias(name) for name in ("results", "abnormal_results", "critical_results")))
         )
-        writes = {
-            self.table: partial(self.store.write, self.table, counts),
-            self.late: partial(self.store.append, self.late, results.where(is_late)),
-            self.ledger: partial(self.store.append, self.ledger, results),
-        }
-        return dict(zip(writes, run_together(self.store.spark, *writes.values())))
+        return self.store.gather(
+            lambda: {self.table: self.store.write(self.table, counts)},
+            lambda: {self.late: self.store.append(self.late, results.where(is_late))},
+            lambda: {self.ledger: self.store.append(self.ledger, results)},
+        )
 
     def result(self) -> DataFrame:
         return self.store[self.table]

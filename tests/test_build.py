@@ -113,3 +113,9 @@ def test_a_restart_on_other_rows_keeps_nothing(stopped_store, tables_of):
 
 def test_a_restart_with_other_rules_keeps_nothing(stopped_store, boundary):
     assert not stage_mart(stopped_store, boundary, Rules(as_of=date(2027, 1, 1))).reused
+
+
+def test_a_restart_after_unused_folders_were_cleared_begins_anew(stopped_store, boundary):
+    for folder in stopped_store.unused_folders():
+        shutil.rmtree(folder)
+    assert not stage_mart(stopped_store, boundary).reused

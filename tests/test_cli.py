@@ -2,9 +2,15 @@
 
 from pathlib import Path
 
+import pytest
+
 from caretrail.cli import main
-from tests.datasets import patient
-from tests.support import write_tables
+from caretrail.plans.load import extract_path
+from caretrail.sources.csv_files import write_csv
+from caretrail.sources.schemas import ENTITIES
+from caretrail.store import Store
+from tests.datasets import encounter, message, patient
+from tests.support import write_table, write_tables
 
 
 def printed(capsys):
@@ -38,3 +44,44 @@ def test_a_query_can_be_written_out(spark, boundary_dir, tmp_path):
     output = str(tmp_path / "timeline")
     assert main(["query", "patient_timeline", "--data", boundary_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 25
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("build --sources {0}/nowhere --mart {0}/mart", "Path does not exist"),
+        ("stream readmissions --inbox {0}/inbox --store {0}/store", "needs the loaded source tables"),
+    ],
+)
+def test_a_mistake_is_reported_in_one_line(spark, tmp_path, capsys, command, complaint):
+    assert main([word.format(tmp_path) for word in command.split()]) == 1
+    [line] = capsys.readouterr().err.splitlines()
+    assert complaint in line
+
+
+@pytest.mark.exhaustive
+def test_from_extracts_to_a_refreshed_mart_and_a_live_table(spark, boundary, tmp_path, capsys):
+    def run(command):
+        capsys.readouterr()
+        assert main([word.format(tmp_path) for word in command.split()]) == 0
+
+    for entity in ENTITIES:
+        write_csv(boundary[entity.table], extract_path(tmp_path, entity))
+    visits = [message(1, "2026-01-01", encounter("E11", "P3", "2025-02-20"))]
+    write_tables(tmp_path, {"feed_encounters": visits})
+    (tmp_path / "feed_encounters").mkdir()
+    write_table(tmp_path / "feed_encounters" / "first.parquet", "feed_encounters", visits)
+
+    run("load --extracts {0} --store {0}/sources")
+    run("build --sources {0}/sources --mart {0}/mart")
+    for command in ("refresh", "rebuild"):
+        run(command + " --feeds {0} --mart {0}/mart --audit {0}/audit")
+        assert printed(capsys)["fact_encounter"] == "11"
+    run("check --mart {0}/mart")
+
+    run("stream encounters --inbox {0} --store {0}/live --sources {0}/sources")
+    run("merge --feeds {0} --store {0}/sources")
+    run("compact --store {0}/sources")
+    assert [Store(spark, tmp_path / name)["src_encounters"].count() for name in ("live", "sources")] == [11, 11]
+    run("unused --store {0}/sources")
+    assert len(capsys.readouterr().out.splitlines()) == 8

@@ -82,8 +82,10 @@ def test_lookup_leaves_hot_rows_where_they_are(spark):
 
 
 @pytest.mark.parametrize(
-    "table_rows, strategy", [(10**3, "BroadcastHashJoin"), (10**7, "ShuffledHashJoin"), (10**11, "SortMergeJoin")]
+    "mebibytes, strategy",
+    [(10, "BroadcastHashJoin"), (11, "ShuffledHashJoin"), (64, "ShuffledHashJoin"), (65, "SortMergeJoin")],
 )
-def test_a_table_is_held_in_memory_only_if_it_fits(spark, table_rows, strategy):
+def test_a_table_is_held_in_memory_only_if_it_fits(spark, mebibytes, strategy):
+    table = spark.range(mebibytes * 2**20 // 8)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        assert strategy in plan_of(spark.range(10**12).join(hash_side(spark.range(table_rows)), "id"))
+        assert strategy in plan_of(spark.range(10**12).join(hash_side(table), "id"))

@@ -1,7 +1,5 @@
 """Merging the feeds, and bringing a stored mart up to date with them."""
 
-from collections import ChainMap
-
 import pytest
 
 from caretrail.functions.rules import Rules
@@ -28,8 +26,8 @@ def after_merge(table, data_dir):
 
 
 def test_merging_the_same_feeds_again_changes_no_source(store, messy, messy_dir):
-    merge.merge_feeds(store, messy)
-    merge.merge_feeds(store, ChainMap(store, messy))
+    for _ in range(2):
+        merge.merge_feeds(store, messy)
     assert set(rows_of(store[merge.MERGE_ACCOUNT], "inserted")) == {(0,)}
     for name in SOURCE_TABLES:
         assert_same(store[name], after_merge(name, messy_dir))

@@ -21,7 +21,8 @@ def hours(count: int) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from `start` to `end`, to the microsecond."""
-    return (end - start).cast("decimal(18,6)").cast("double") / SECONDS_PER_HOUR
+    microseconds = F.rint((end - start).cast("decimal(18,6)").cast("double") * 1e6)
+    return microseconds / (SECONDS_PER_HOUR * 1e6)
 
 
 def rounded_hours_between(start: Column, end: Column) -> Column:

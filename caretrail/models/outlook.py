@@ -3,7 +3,8 @@
 The unknowns satisfy x = b + Px, with one equation per diagnosis. Diagnoses are free text, so there
 can be any number of them, but a few codes carry nearly all moves. Spark sweeps over all equations,
 and after each sweep the block of the most frequent codes, whose size is fixed, is solved exactly.
-That is block Jacobi iteration, and it needs only as many sweeps as the rare codes do.
+That is block Jacobi iteration. Between sweeps, rare codes with a single successor, which most free
+text has, are substituted away, so that few sweeps are needed.
 """
 
 from __future__ import annotations
@@ -26,15 +27,14 @@ def care_path_outlook(encounters: DataFrame, block_size: int = 2048, tolerance:
     """Per diagnosis, the further encounters to expect and the chance that care ends in death."""
     moves = materialize(_moves(encounters))
     codes = moves.groupBy("code").agg(F.sum("encounters").alias("encounters"))
-    block = _FrequentCodes(moves, codes, block_size)
+    block = _FrequentCodes(codes, block_size)
     estimates = codes.withColumns({"further": F.lit(0.0), "death": F.lit(0.0), "unresolved": F.lit(1.0)})
     error_bound = F.max(F.abs("unresolved")) * (1 + F.max("further"))
     while True:
-        estimates = block.solve(materialize(_sweep(moves, estimates)))
+        estimates = block.solve(moves, materialize(_sweep(moves, estimates)))
         if (estimates.agg(error_bound).first()[0] or 0) <= tolerance:
             break
-        frequent, rare = block.split(moves)
-        moves = materialize(frequent.unionByName(_skip_ahead(rare)))
+        moves = materialize(_skip_ahead(moves, block.without(moves)))
     return estimates.select(
         F.col("code").alias("primary_diagnosis_code"),
         "encounters",
@@ -78,14 +78,14 @@ def _sweep(moves: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
 
-def _skip_ahead(moves: DataFrame) -> DataFrame:
-    """Substitute the equation of each code that has at most one successor wherever it is used.
+def _skip_ahead(moves: DataFrame, rare_moves: DataFrame) -> DataFrame:
+    """Substitute the equation of each rare code that has at most one successor wherever it is used.
 
     The solution stays the same and no terms are added, but chains of such codes halve in length.
     """
     per_encounter = ((F.sum(name) / F.sum("encounters")).alias(name) for name in ("moves", "steps", "deaths"))
     links = (
-        moves.groupBy("code")
+        rare_moves.groupBy("code")
         .agg(F.min("next_code").alias("first"), F.struct(F.max("next_code").alias("to"), *per_encounter).alias("via"))
         .where(F.col("first").eqNullSafe(F.col("via.to")))
         .select(F.col("code").alias("next_code"), "via")
@@ -101,29 +101,32 @@ def _skip_ahead(moves: DataFrame) -> DataFrame:
 
 
 class _FrequentCodes:
-    """The equations of the `size` most frequent codes, as the dense matrix I - P."""
+    """The `size` most frequent codes, whose equations are solved together as a dense system."""
 
-    def __init__(self, moves: DataFrame, codes: DataFrame, size: int):
-        self._spark = moves.sparkSession
+    def __init__(self, codes: DataFrame, size: int):
+        self._spark = codes.sparkSession
         self._codes = codes.orderBy(F.desc("encounters"), "code").limit(size).toArrow()
-        count = self._codes.num_rows
-        numbered = pa.table({"code": self._codes["code"], "row": np.arange(count)})
+        numbered = pa.table({"code": self._codes["code"], "row": np.arange(self._codes.num_rows)})
         self._rows = F.broadcast(self._spark.createDataFrame(numbered))
-        inner = moves.join(self._rows, "code").join(self._rows.toDF("next_code", "column"), "next_code")
-        rows, columns, counts = (c.to_numpy() for c in inner.select("row", "column", "moves").toArrow().columns)
-        self._matrix = np.eye(count)
-        self._matrix[rows, columns] -= counts / self._codes["encounters"].to_numpy()[rows]
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the frequent codes, and those of the others."""
-        return rows.join(self._rows, "code", "left_semi"), rows.join(self._rows, "code", "left_anti")
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other codes."""
+        return rows.join(self._rows, "code", "left_anti")
 
-    def solve(self, swept: DataFrame) -> DataFrame:
+    def solve(self, moves: DataFrame, swept: DataFrame) -> DataFrame:
         """The swept estimates, with those of the frequent codes exact given the others."""
         before, after = np.zeros((2, self._codes.num_rows, len(_UNKNOWNS)))
         for found in swept.join(self._rows, "code").collect():
             before[found.row], after[found.row] = found.before, [found[name] for name in _UNKNOWNS]
-        solution = before + np.linalg.solve(self._matrix, after - before)
+        solution = before + np.linalg.solve(self._matrix(moves), after - before)
         solved = pa.table([*self._codes.columns, *solution.T], [*self._codes.column_names, *_UNKNOWNS])
-        _, rare = self.split(swept.drop("before"))
-        return rare.unionByName(self._spark.createDataFrame(solved))
+        return self.without(swept.drop("before")).unionByName(self._spark.createDataFrame(solved))
+
+    def _matrix(self, moves: DataFrame) -> np.ndarray:
+        """I - P, restricted to the frequent codes."""
+        inner = moves.join(self._rows, "code").join(self._rows.toDF("next_code", "column"), "next_code")
+        entries = inner.groupBy("row", "column").sum("moves").toArrow()
+        rows, columns, counts = (values.to_numpy() for values in entries.columns)
+        matrix = np.eye(self._codes.num_rows)
+        matrix[rows, columns] -= counts / self._codes["encounters"].to_numpy()[rows]
+        return matrix

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from caretrail.sources.schemas import Tables
 from caretrail.sources.scratch import scratch_scope
 from caretrail.store import CsvStore, Store
 
+logger = logging.getLogger(__name__)
+
 REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "patient_journey": lambda mart: mart["mart_patient_journey"],
     "readmission_by_service_line": lambda mart: reports.readmission_by_service_line(
@@ -36,6 +39,9 @@ def export_reports(mart: Store, output: CsvStore, sources: Tables | None = None)
     fail the gate, this raises `GateFailure` and exports nothing.
     """
     if not all(name in mart for name in MART_TABLES):
-        built = build_synthetic_mart(mart) if sources is None else build_mart(mart, sources)
-        built.gate.enforce()
+        if sources is None:
+            logger.warning("There is no mart at %s; building one of stand-in patients", mart.root.path)
+            build_synthetic_mart(mart).gate.enforce()
+        else:
+            build_mart(mart, sources).gate.enforce()
     return write_reports(mart, output)

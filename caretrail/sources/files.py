@@ -46,13 +46,16 @@ class Location:
             stream.close()
 
     def create_json(self, value: Any) -> None:
+        self.create(json.dumps(value, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
         """Write a new file that readers see whole or not at all. An existing file is an error."""
         file_system, path = self.resolve()
         folder = Location(self.spark, self.path.rpartition("/")[0])
         _, draft = (folder / f".draft-{uuid.uuid4().hex}").resolve()
         stream = file_system.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps(value, indent=1).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):

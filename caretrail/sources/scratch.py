@@ -37,6 +37,11 @@ def _make_folder(spark: SparkSession) -> Location:
     return folder
 
 
+def lasting_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the application ends."""
+    return (_make_folder(spark) / uuid.uuid4().hex).path
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the enclosing `scratch_scope`, or else the application, ends."""
     return ((_scope.get() or _make_folder(spark)) / uuid.uuid4().hex).path

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm import bpe
+from caretrail.llm import bpe, quality
 from caretrail.llm.exact_duplicates import exact_duplicates
+from caretrail.llm.language_model import score_documents
+from caretrail.llm.near_duplicates import near_duplicates
+from caretrail.llm.neighbours import VectorIndex
 from caretrail.llm.packing import pack_documents
+from caretrail.llm.repeated_lines import remove_repeated_lines
 from caretrail.llm.sharding import assign_shards
 from caretrail.llm.tables import read_table, texts_of
 from caretrail.llm.token_counts import count_tokens
@@ -19,6 +23,10 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 BPE_RANKS = "byte_bpe_50k.tiktoken"
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+FOLDS = 5
+HELD_OUT_FOLD = 1
 SHARDS = 16
 
 
@@ -28,6 +36,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles and a similarity of 0.8."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     docs = read_table(spark, data_dir, "documents")
@@ -45,12 +58,37 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to those labelled good, and whether the draw by importance keeps it."""
+    docs = read_table(spark, data_dir, "documents")
+    log_ratios = quality.fit_log_ratios(docs, quality.good_documents(read_table(spark, data_dir, "labels")))
+    return quality.resample(docs, log_ratios).select("doc_id", "quality", "log_weight", "gumbel_key", "kept")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and the member that stays."""
     groups = exact_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, among all, of each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, give or take one character."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models learnt from four fifths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of the documents in shards whose row counts are at most one apart."""
     content = F.col("text").cast("binary")

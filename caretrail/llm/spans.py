@@ -12,6 +12,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 # Byte classes for `runs`: words are whatever lies between ASCII white space.
 WORD_BYTES = np.array([not bytes([byte]).isspace() for byte in range(256)], np.uint8)
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:

@@ -31,9 +31,9 @@ def whole_text(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and a `text` that is never null, so that no other column can get in the way."""
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text(docs).alias("text"))
+def texts_of(docs: DataFrame, *further: Column) -> DataFrame:
+    """Only `doc_id`, a `text` that is never null, and the `further` columns, so that no others get in the way."""
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text(docs).alias("text"), *further)
 
 
 def digest(text: Column | str) -> Column:
@@ -100,6 +100,14 @@ def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
     return numbered.withColumn("rank", F.get(long_array(before), part) + F.col("rank") % 2**_ROW_BITS)
 
 
+def with_texts(rows: DataFrame, docs: DataFrame, all_docs: bool = False) -> DataFrame:
+    """Join rows that name documents by `doc_id` and `text_hash` with each such `text`, or with all of them."""
+    texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
+    named = hash_side(rows.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}))
+    is_same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    return texts.join(named, is_same, "left" if all_docs else "inner").drop("id", "hash")
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that no (`doc_id`, `text_hash`) of `dropped` names."""
     return _join_by_row(docs, dropped, "left_anti")

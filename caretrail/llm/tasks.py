@@ -68,8 +68,8 @@ def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)])
 
 
-def text_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about `block_bytes` in the column `text`. No text is ever cut."""
+def text_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches of about `block_bytes`, counting the column `text` and `row_bytes` a row. No text is cut."""
     for batch in batches:
-        for start, end in even_ranges(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
+        for start, end in even_ranges(pc.binary_length(batch["text"]).to_numpy() + row_bytes, block_bytes):
             yield batch.slice(start, end - start)

@@ -10,11 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TWO_PLACES = "decimal(38,2)"
+# Ten trillion values below this limit still add up within `TWO_PLACES`.
+_LIMIT = 1e23
 
 
 def two_places(value: Column) -> Column:
-    """A double as a decimal with two places, rounded as it is written: 1.005 gives 1.01."""
-    return value.cast(TWO_PLACES)
+    """A double as a decimal with two places, rounded as it is written: 1.005 gives 1.01.
+
+    A value that could overflow a sum is an error in every session. Outside ANSI mode Spark would
+    turn it, or the sum, into null.
+    """
+    too_large = F.raise_error(F.concat(F.lit("Too large to add up exactly: "), value.cast("string")))
+    return F.when(F.abs(value) >= _LIMIT, too_large).otherwise(value.cast(TWO_PLACES))
 
 
 def exact_sum(value: Column) -> Column:

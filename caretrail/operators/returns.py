@@ -6,7 +6,7 @@ over each patient's history, never by pairing a patient's encounters with each o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.exact import flag, rate
@@ -16,7 +16,8 @@ from caretrail.operators.history import History, following
 from caretrail.operators.mart import with_dates, with_next_encounter
 from caretrail.operators.skew import hash_side
 
-_NOT_SENT_HOME = ("death", "transfer")
+_SENT_HOME = ("home", "home_health")
+_CANNOT_BE_READMITTED = ("death", "transfer")
 
 
 def emergency_to_inpatient(encounters: DataFrame, within_hours: int = 24) -> DataFrame:
@@ -78,7 +79,7 @@ def inpatient_readmissions(encounters: DataFrame, rules: Rules = STANDARD_RULES)
     )
     columns = ("encounter_id", "patient_id", "service_line", "discharge_date")
     return (
-        history.rows.where(~F.col("discharge_disposition").isin(*_NOT_SENT_HOME))
+        history.rows.where(~F.col("discharge_disposition").isin(*_CANNOT_BE_READMITTED))
         .groupBy(*columns)
         .agg(F.min(F.when(qualifies, F.col("next_stay"))).alias("readmission"))
         .select(
@@ -96,7 +97,7 @@ def _with_next_admission(encounters: DataFrame, index_type: str, next_type: str)
     `next_admission` is strictly after the index encounter's admission and discharge, or null.
     """
     kind, is_question = F.col("encounter_type"), F.col("is_question")
-    went_home = (kind == index_type) & ~F.col("discharge_disposition").isin(*_NOT_SENT_HOME)
+    went_home = (kind == index_type) & F.col("discharge_disposition").isin(*_SENT_HOME)
     questions = encounters.where(went_home).withColumns(
         {"moment": F.greatest("admit_datetime", "discharge_datetime"), "is_question": F.lit(True)}
     )
@@ -107,11 +108,20 @@ def _with_next_admission(encounters: DataFrame, index_type: str, next_type: str)
     return history.annotate(next_admission=following(F.when(~is_question, F.col("moment")))).rows.where(is_question)
 
 
+def _end_of_data(encounters: DataFrame) -> Column:
+    return encounters.agg(F.max("admit_datetime")).scalar()
+
+
 def emergency_revisits(encounters: DataFrame, within_hours: int = 72) -> DataFrame:
-    """Per month, the emergency visits that sent the patient home, and those they soon came back from."""
-    came_back = F.col("next_admission") <= F.col("moment") + hours(within_hours)
+    """Per month, the emergency visits that sent the patient home, and those they soon came back from.
+
+    Visits whose hours run past the latest admission in the data are left out, as a return may yet come.
+    """
+    deadline = F.col("moment") + hours(within_hours)
+    came_back = F.col("next_admission") <= deadline
     return (
         _with_next_admission(encounters, "emergency", "emergency")
+        .where(deadline <= _end_of_data(encounters))
         .groupBy(month_label(F.col("admit_datetime")).alias("year_month"))
         .agg(F.count("*").alias("visits"), F.count_if(came_back).alias("revisits"))
         .withColumn("revisit_rate", rate(F.col("revisits"), F.col("visits")))
@@ -119,11 +129,15 @@ def emergency_revisits(encounters: DataFrame, within_hours: int = 72) -> DataFra
 
 
 def post_discharge_followup(encounters: DataFrame, within_days: int = 14) -> DataFrame:
-    """Per service line, the inpatients sent home, and those seen as outpatients within some calendar days."""
+    """Per service line, the inpatients sent home, and those seen as outpatients within some calendar days.
+
+    Discharges whose days run past the day of the latest admission in the data are left out.
+    """
     wait = F.datediff(day_of(F.col("next_admission")), day_of(F.col("moment")))
     timely_wait = F.when(wait <= within_days, wait)
     return (
         _with_next_admission(encounters, "inpatient", "outpatient")
+        .where(F.date_add(day_of(F.col("moment")), within_days) <= day_of(_end_of_data(encounters)))
         .groupBy("service_line")
         .agg(
             F.count("*").alias("discharges"),

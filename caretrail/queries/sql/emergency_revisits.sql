@@ -8,6 +8,7 @@ FROM (
                  AND later.admit_datetime > ended AND later.admit_datetime <= ended + INTERVAL 72 HOUR
            ) AS came_back
     FROM src_encounters visit
-    WHERE encounter_type = 'emergency' AND discharge_disposition NOT IN ('death', 'transfer')
+    WHERE encounter_type = 'emergency' AND discharge_disposition IN ('home', 'home_health')
 )
+WHERE ended + INTERVAL 72 HOUR <= (SELECT max(admit_datetime) FROM src_encounters)
 GROUP BY year_month

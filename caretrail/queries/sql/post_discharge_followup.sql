@@ -10,6 +10,7 @@ FROM (
                  AND later.admit_datetime > ended
            ) - ended::DATE AS wait
     FROM src_encounters stay
-    WHERE encounter_type = 'inpatient' AND discharge_disposition NOT IN ('death', 'transfer')
+    WHERE encounter_type = 'inpatient' AND discharge_disposition IN ('home', 'home_health')
 )
+WHERE ended::DATE + 14 <= (SELECT max(admit_datetime)::DATE FROM src_encounters)
 GROUP BY service_line

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.models.learning import damped
@@ -41,12 +42,30 @@ def patient_segments(journeys: DataFrame, segments: int = 6, seed: int = 42) ->
     finally:
         examples.unpersist()
 
-    assigned = model.transform(points.withColumn("features", features))
+    assigned = assign_to_all_centres(points, model.clusterCenters(), min(segments, distinct))
     centres = assigned.groupBy("segment").agg(F.struct(*(F.avg(m).alias(m) for m in MEASURES)).alias("centre"))
     distance = F.sqrt(sum((F.col(m) - F.col("centre")[m]) ** 2 for m in MEASURES))
     return assigned.join(F.broadcast(centres), "segment").select("patient_id", "segment", distance.alias("distance"))
 
 
+def assign_to_all_centres(points: DataFrame, centres: Sequence[Sequence[float]], segments: int) -> DataFrame:
+    """Add the `segment` of each point's nearest centre, after replacing unused centres by the farthest points.
+
+    A centre that lies on a point always keeps that point, so at most `segments` replacements are needed.
+    """
+
+    def nearest() -> Column:
+        gaps = (sum((F.col(m) - float(at)) ** 2 for m, at in zip(MEASURES, centre)) for centre in centres)
+        return F.array_min(F.array(*(F.struct(gap.alias("gap"), F.lit(n).alias("n")) for n, gap in enumerate(gaps))))
+
+    for _ in range(segments):
+        farthest = points.groupBy(nearest()["n"]).agg(F.max(F.struct(nearest()["gap"], *MEASURES))).collect()
+        if len(farthest) == segments:
+            break
+        centres = [*(centres[number] for number, _ in sorted(farthest)), max(point for _, point in farthest)[1:]]
+    return points.withColumn("segment", nearest()["n"])
+
+
 def _standardized(points: DataFrame) -> DataFrame:
     """Scale each measure to mean 0 and deviation 1, or to 0 if it is constant.
 
@@ -61,16 +80,12 @@ def _standardized(points: DataFrame) -> DataFrame:
 
 
 def _best_model(examples: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """The tightest clustering among those that leave no segment empty."""
+    """The tightest clustering of all starts."""
 
     def fit(start: tuple[str, int]) -> KMeansModel:
         mode, start_seed = start
         settings = {"initMode": mode, "seed": start_seed, "maxIter": 40, "tol": 0.005}
         return KMeans(k=segments, weightCol="weight", predictionCol="segment", **settings).fit(examples)
 
-    seeds = itertools.count(seed)
-    while True:
-        models = in_parallel(examples.sparkSession, fit, zip(_STARTS, seeds)).values()
-        for model in sorted(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")):
-            if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-                return model
+    models = in_parallel(examples.sparkSession, fit, zip(_STARTS, itertools.count(seed))).values()
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

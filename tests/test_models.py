@@ -22,7 +22,7 @@ from caretrail.queries.catalog import QUERIES
 from caretrail.sources.folder import InputFolder
 from tests import datasets
 from tests.datasets import claim, encounter, time
-from tests.support import assert_same, rows_of, stated
+from tests.support import assert_same, rows_of, run_sql, stated
 
 
 @pytest.fixture
@@ -71,6 +71,9 @@ def test_discharge_inputs_ignore_everything_after_the_discharge(messy):
 def test_claim_denial(spark, sample_dir):
     scores = models.claim_denial_model(spark, sample_dir).toPandas()
     assert_good_risks(scores, "denied", least_area=0.68, greatest_bias=0.03)
+    recent = "FROM src_claims JOIN src_encounters USING (encounter_id) WHERE admit_datetime >= '2025-07-01'"
+    claims = run_sql(f"SELECT claim_id, payer, (denied_flag = 1)::INT {recent}", sample_dir).to_pandas()
+    assert sorted(scores[["claim_id", "payer", "denied"]].values.tolist()) == sorted(claims.values.tolist())
 
 
 def test_one_label_value_gives_a_constant_risk(tables_of):
@@ -165,6 +168,14 @@ def test_six_distinct_patients_fill_six_segments(spark):
     assert found.distance.max() < 1e-9
 
 
+def test_unused_centres_move_to_the_farthest_points(spark):
+    first, *others = segments.MEASURES
+    points = spark.range(4).selectExpr(f"array(0D, 1D, 10D, 30D)[id] AS {first}", *(f"0D AS {name}" for name in others))
+    centres = [[value, 0, 0, 0, 0] for value in (0.5, -100, -200)]
+    assigned = segments.assign_to_all_centres(points, centres, 3)
+    assert sorted(rows_of(assigned, first, "segment")) == [(0, 0), (1, 0), (10, 2), (30, 1)]
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ == models.__name__])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).isEmpty()

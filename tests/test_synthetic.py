@@ -12,6 +12,7 @@ from tests.datasets import AWKWARD_TEXT, patient
 from tests.support import assert_same, settings
 
 HOUR = pd.Timedelta(hours=1)
+ENCOUNTER_TYPES = ("outpatient", "emergency", "inpatient")
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +37,10 @@ def assert_shares(values, weights):
 def test_patients(made):
     patients = made[0]
     assert sorted(patients.patient_id) == [f"PAT-{number:06d}" for number in range(1, 30_001)]
-    assert_shares(patients.sex, synthetic.SEXES)
-    assert_shares(patients.city, dict.fromkeys(synthetic.CITIES, 1 / 6))
-    assert_shares(patients.risk_segment, {name: risk.share for name, risk in synthetic.RISK_PROFILES.items()})
+    assert_shares(patients.sex, {"F": 0.53, "M": 0.47})
+    cities = ("Sao Paulo", "Campinas", "Santos", "Sorocaba", "Guarulhos", "Osasco")
+    assert_shares(patients.city, dict.fromkeys(cities, 1 / 6))
+    assert_shares(patients.risk_segment, {"low": 0.42, "moderate": 0.34, "high": 0.18, "complex": 0.06})
     days_old = (pd.Timestamp("2026-01-01") - pd.to_datetime(patients.birth_date)).dt.days
     assert set(days_old) == {int(age * 365.25) for age in range(97)}
     assert_mean(days_old / 365.25, np.random.default_rng(0).normal(56, 22, 10**6).clip(0, 96).mean())
@@ -46,17 +48,25 @@ def test_patients(made):
     assert set(registered) == set(range(650))
 
 
-@pytest.mark.parametrize("segment", synthetic.RISK_PROFILES)
-def test_use_and_stay_follow_risk(made, segment):
-    risk, rng, size = synthetic.RISK_PROFILES[segment], np.random.default_rng(0), 10**6
+@pytest.mark.parametrize(
+    "segment, extra_visits, type_shares, stay_factor",
+    [
+        ("low", 1.5, (0.76, 0.18, 0.06), 0.85),
+        ("moderate", 2.3, (0.62, 0.26, 0.12), 1.0),
+        ("high", 3.5, (0.48, 0.32, 0.20), 1.25),
+        ("complex", 5.0, (0.34, 0.35, 0.31), 1.55),
+    ],
+)
+def test_use_and_stay_follow_risk(made, segment, extra_visits, type_shares, stay_factor):
+    rng, size = np.random.default_rng(0), 10**6
     encounters = made[1].query("risk_segment == @segment")
-    visits = np.minimum(1 + rng.poisson(risk.extra_visits, size), 10)
+    visits = np.minimum(1 + rng.poisson(extra_visits, size), 10)
     assert_mean(encounters.groupby("patient_id").size(), visits.mean())
-    assert_shares(encounters.encounter_type, risk.encounter_types)
+    assert_shares(encounters.encounter_type, dict(zip(ENCOUNTER_TYPES, type_shares)))
     intended = {
         "outpatient": rng.normal(1.2, 0.4, size).clip(0.3, 6),
-        "emergency": (risk.stay_factor * rng.normal(7.5, 3, size)).clip(1, 36),
-        "inpatient": (risk.stay_factor * rng.gamma(2.4, 34, size)).clip(12, 720),
+        "emergency": (stay_factor * rng.normal(7.5, 3, size)).clip(1, 36),
+        "inpatient": (stay_factor * rng.gamma(2.4, 34, size)).clip(12, 720),
     }
     for kind, hours in encounters.groupby("encounter_type").hours:
         assert_mean(hours, intended[kind].mean())
@@ -69,8 +79,9 @@ def test_visits_follow_each_other_except_after_a_death(made):
     died = encounters.discharge_disposition == "death"
     assert set(encounters[died].encounter_type) == {"inpatient"}
     assert_mean(died[(encounters.encounter_type == "inpatient") & (encounters.risk_segment == "complex")], 0.045)
-    assert_shares(encounters[~died].discharge_disposition, synthetic.LIVE_DISPOSITIONS)
-    assert_shares(encounters.query("encounter_type != 'emergency'").service_line, synthetic.SERVICE_LINES)
+    assert_shares(encounters[~died].discharge_disposition, {"home": 0.78, "home_health": 0.14, "transfer": 0.08})
+    lines = dict(primary_care=0.30, cardiology=0.17, oncology=0.08, orthopedics=0.12, emergency=0.22, surgery=0.11)
+    assert_shares(encounters.query("encounter_type != 'emergency'").service_line, lines)
     assert set(encounters.query("encounter_type == 'emergency'").service_line) == {"emergency"}
 
     by_patient = encounters.patient_id
@@ -85,9 +96,9 @@ def test_visits_follow_each_other_except_after_a_death(made):
 def test_lab_values_fit_their_status(made):
     _, encounters, labs, _ = made
     assert labs.lab_order_id.is_unique and len(labs.merge(encounters)) == len(labs)
-    assert_shares(labs.result_status, synthetic.RESULT_STATUSES)
+    assert_shares(labs.result_status, {"normal": 0.73, "high": 0.14, "low": 0.10, "critical": 0.03})
     orders = encounters.encounter_id.map(labs.encounter_id.value_counts()).fillna(0)
-    for kind, mean in synthetic.MEAN_LAB_ORDERS.items():
+    for kind, mean in zip(ENCOUNTER_TYPES, (1.0, 2.2, 4.0)):
         assert_mean(orders[encounters.encounter_type == kind], mean)
         assert_mean(orders[encounters.encounter_type == kind] == 0, math.exp(-mean))
     glucose = labs.query("lab_test == 'glucose'").groupby("result_status").result_value
@@ -100,9 +111,10 @@ def test_lab_values_fit_their_status(made):
 def test_claims_are_priced_by_type_and_stay(made):
     claims = made[3].merge(made[1], validate="one_to_one")
     assert claims.claim_id.is_unique and len(claims) == len(made[1]) == len(made[3])
-    assert_shares(claims.payer, synthetic.PAYERS)
+    assert_shares(claims.payer, {"commercial": 0.48, "medicare": 0.27, "medicaid": 0.18, "self_pay": 0.07})
     assert_mean(claims.denied_flag, 0.055)
-    hourly_rate = (claims.allowed_amount - claims.encounter_type.map(synthetic.BASE_PRICES)) / claims.hours
+    base_prices = dict(zip(ENCOUNTER_TYPES, (180, 1200, 9500)))
+    hourly_rate = (claims.allowed_amount - claims.encounter_type.map(base_prices)) / claims.hours
     assert hourly_rate.between(44.98, 190.02).all()
     assert_mean(hourly_rate, 117.5)
 

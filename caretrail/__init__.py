@@ -1,3 +1,3 @@
 """A longitudinal healthcare data mart and its analyses, built on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.operators import synthetic
 from caretrail.operators.gate import run_gate
-from caretrail.plans import build, export, load, merge, refresh
+from caretrail.plans import build, export, load, merge, refresh, retention
 from caretrail.queries.catalog import QUERIES
 from caretrail.session import start_session
 from caretrail.sources.folder import InputFolder
 from caretrail.sources.schemas import SOURCE_TABLES, Tables
-from caretrail.store import CsvStore, Store
+from caretrail.store import Store
 from caretrail.streaming.billing import LiveHighUtilizers, LiveMonthlyCost
 from caretrail.streaming.encounters import LiveEncounters, LiveReadmissions
 from caretrail.streaming.labs import LiveCriticalAlerts, LiveLabWindows
@@ -45,7 +45,7 @@ _LOCATIONS = {
     "data": "folder with the source, feed and lookup tables",
     "mart": "store that holds the mart",
     "store": "store for the job's tables",
-    "audit": "store for check results and rejected messages",
+    "audit": "store that remembers the deliveries, their rejected messages and the check results",
     "output": "folder for the results",
 }
 
@@ -98,7 +98,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the standard reports as CSV, building the mart first if there is none."""
     sources = _source_tables(spark, args.sources)
-    _print_items(export.export_reports(Store(spark, args.mart), CsvStore(spark, args.output), sources))
+    _print_items(export.export_reports(Store(spark, args.mart), args.output, sources))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,22 +122,32 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feeds into the store's source tables, which the first run takes from --sources."""
     store = Store(spark, args.store) if args.sources else _existing(spark, args.store)
     sources = store or _source_tables(spark, args.sources)
-    merge.merge_feeds(store, ChainMap({name: sources[name] for name in SOURCE_TABLES}, InputFolder(spark, args.feeds)))
+    tables = ChainMap({name: sources[name] for name in SOURCE_TABLES}, InputFolder(spark, args.feeds))
+    merge.merge_feeds(store, tables, args.delivery)
     store[merge.MERGE_ACCOUNT].show(truncate=False)
 
 
+def _bring_up_to_date(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
+    mart, audit = _existing(spark, args.mart), Store(spark, args.audit)
+    _print_items(job(mart, audit, InputFolder(spark, args.feeds), Rules(as_of=args.as_of), args.delivery).enforce())
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the mart with the feeds merged in, and publish it if it passes the gate."""
-    mart, audit = _existing(spark, args.mart), Store(spark, args.audit)
-    report = merge.rebuild_with_feeds(mart, audit, InputFolder(spark, args.feeds), Rules(as_of=args.as_of))
-    _print_items(report.enforce())
+    _bring_up_to_date(merge.rebuild_with_feeds, spark, args)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Patch only those rows of the mart that the feeds affect, and publish it if it passes the gate."""
-    mart, audit = _existing(spark, args.mart), Store(spark, args.audit)
-    report = refresh.refresh_with_feeds(mart, audit, InputFolder(spark, args.feeds), Rules(as_of=args.as_of))
-    _print_items(report.enforce())
+    _bring_up_to_date(refresh.refresh_with_feeds, spark, args)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the patients not seen since a date, and list the superseded folders that still have to be deleted."""
+    result = retention.purge_expired(_existing(spark, args.mart), args.cutoff, Rules(as_of=args.as_of))
+    result.account.show(truncate=False)
+    if result.stale_folders:
+        print("Delete these folders to complete the erasure:", *result.stale_folders, sep="\n")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,11 +178,14 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{location}", required=location in required, help=_LOCATIONS[location])
         return options
 
-    for options in (
-        command("build", _build, "sources", "mart"),
-        command("rebuild", _rebuild, "feeds", "mart", "audit"),
-        command("refresh", _refresh, "feeds", "mart", "audit"),
-    ):
+    building = command("build", _build, "sources", "mart")
+    rebuilding = command("rebuild", _rebuild, "feeds", "mart", "audit")
+    refreshing = command("refresh", _refresh, "feeds", "mart", "audit")
+    purging = command("purge", _purge, "mart")
+    purging.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day that keeps a patient")
+    for options in (rebuilding, refreshing, command("merge", _merge, "feeds", "store", optional=["sources"])):
+        options.add_argument("--delivery", type=int, help="the delivery's number, if it isn't simply the next")
+    for options in (building, rebuilding, refreshing, purging):
         options.add_argument(
             "--as-of", type=date.fromisoformat, default=STANDARD_RULES.as_of, help="date at which ages are taken"
         )
@@ -184,7 +197,6 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "mart")
     command("export", _export, "mart", "output", optional=["sources"])
     command("load", _load, "extracts", "store")
-    command("merge", _merge, "feeds", "store", optional=["sources"])
     command("compact", _compact, "store")
     command("unused", _unused, "store")
 

@@ -1,41 +1,44 @@
 """What lies ahead after each diagnosis, treating moves between diagnoses as an absorbing Markov chain.
 
-The unknowns satisfy x = b + Px, with one equation per diagnosis. Diagnoses are free text, so there
-can be any number of them, but a few codes carry nearly all moves. Spark sweeps over all equations,
-and after each sweep the block of the most frequent codes, whose size is fixed, is solved exactly.
-That is block Jacobi iteration. Between sweeps, rare codes with a single successor, which most free
-text has, are substituted away, so that few sweeps are needed.
+The unknowns satisfy x = b + Px, with one equation per diagnosis. Diagnoses are free text, so there can
+be any number of them, and they stay distributed throughout. First the chains of codes with a single
+successor, which most free text forms, are short-cut. Then GMRES solves the equations.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.models.krylov import Progress, solve_fixed_point
 from caretrail.operators.history import following
 from caretrail.operators.pathways import encounter_history
-from caretrail.operators.skew import lookup
-from caretrail.sources.scratch import materialize
+from caretrail.operators.skew import hot_keys, lookup
+from caretrail.sources.scratch import Relay
+
+_UNKNOWNS = ("further", "death")
+# Applying the equations several times per round leaves their solution as it is, and saves most rounds.
+_SWEEPS_PER_ROUND = 4
+# Relative to the values, doubles can't show a residual much below this.
+_ROUNDING = 1e-14
 
-# `unresolved` is the probability of the paths that an estimate doesn't account for yet.
-_UNKNOWNS = ("further", "death", "unresolved")
 
+def care_path_outlook(encounters: DataFrame, tolerance: float = 1e-9, max_rounds: int = 500) -> DataFrame:
+    """Per diagnosis, the further encounters to expect and the chance that care ends in death.
 
-def care_path_outlook(encounters: DataFrame, block_size: int = 2048, tolerance: float = 1e-9) -> DataFrame:
-    """Per diagnosis, the further encounters to expect and the chance that care ends in death."""
-    moves = materialize(_moves(encounters))
+    All values are within `tolerance`, or as close as doubles allow. Otherwise this raises `SolverStalled`.
+    """
+    moves = _without_chains(_moves(encounters))
     codes = moves.groupBy("code").agg(F.sum("encounters").alias("encounters"))
-    block = _FrequentCodes(codes, block_size)
-    estimates = codes.withColumns({"further": F.lit(0.0), "death": F.lit(0.0), "unresolved": F.lit(1.0)})
-    error_bound = F.max(F.abs("unresolved")) * (1 + F.max("further"))
-    while True:
-        estimates = block.solve(moves, materialize(_sweep(moves, estimates)))
-        if (estimates.agg(error_bound).first()[0] or 0) <= tolerance:
-            break
-        moves = materialize(_skip_ahead(moves, block.without(moves)))
-    return estimates.select(
+
+    def acceptable_residual(progress: dict[str, Progress], name: str) -> float:
+        # An error in the equations adds up at most once for each encounter that lies ahead.
+        return max(tolerance / (2 + progress["further"].largest_value), _ROUNDING * progress[name].largest_value)
+
+    sweep = partial(_sweep, moves, hot_keys(moves, "next_code"))
+    return solve_fixed_point(codes, "code", _UNKNOWNS, sweep, acceptable_residual, max_rounds).select(
         F.col("code").alias("primary_diagnosis_code"),
         "encounters",
         F.greatest("further", F.lit(0.0)).alias("expected_further_encounters"),
@@ -64,69 +67,47 @@ def _moves(encounters: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(moves: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Evaluate every equation once; the estimates that went in are kept as the array `before`."""
-    ahead = estimates.select(F.col("code").alias("next_code"), *_UNKNOWNS)
-    known = {"further": F.col("steps"), "death": F.col("deaths"), "unresolved": F.lit(0)}
-    total = F.sum("encounters")
-    means = ((F.sum(known[name] + F.col("moves") * F.zeroifnull(name)) / total).alias(name) for name in _UNKNOWNS)
-    return (
-        lookup(moves, ahead, "next_code", "left")
-        .groupBy("code")
-        .agg(total.alias("encounters"), *means)
-        .join(estimates.select("code", F.array(*_UNKNOWNS).alias("before")), "code")
-    )
+def _sweep(moves: DataFrame, hot: list, values: DataFrame, with_constants: bool) -> DataFrame:
+    """Replace the values x by b + Px, or by Px alone, several times over."""
+    constants = {"further": F.col("steps"), "death": F.col("deaths")} if with_constants else {}
+    means = [
+        (F.sum(F.col("moves") * F.zeroifnull(name) + constants.get(name, 0)) / F.sum("encounters")).alias(name)
+        for name in _UNKNOWNS
+    ]
+    for _ in range(_SWEEPS_PER_ROUND):
+        ahead = values.withColumnRenamed("code", "next_code")
+        values = lookup(moves, ahead, "next_code", "left", hot=hot).groupBy("code").agg(*means)
+    return values
 
 
-def _skip_ahead(moves: DataFrame, rare_moves: DataFrame) -> DataFrame:
-    """Substitute the equation of each rare code that has at most one successor wherever it is used.
+def _without_chains(moves: DataFrame) -> DataFrame:
+    """Substitute the equation of each code that has a single successor wherever it is used.
 
-    The solution stays the same and no terms are added, but chains of such codes halve in length.
+    The solution stays the same and no terms are added, but each pass halves the chains of such codes.
     """
+    relay = Relay()
+    moves, count = relay(moves), F.col("moves")
+    for _ in range(moves.count().bit_length()):
+        linked = lookup(moves, _links(moves), "next_code", "left")
+        if linked.where(F.col("via").isNotNull()).isEmpty():
+            break
+        substituted = linked.select(
+            "code",
+            F.coalesce("via.to", "next_code").alias("next_code"),
+            "encounters",
+            F.coalesce(count * F.col("via.moves"), count).alias("moves"),
+            *((F.col(name) + count * F.zeroifnull(f"via.{name}")).alias(name) for name in ("steps", "deaths")),
+        )
+        moves = relay(substituted)
+    return moves
+
+
+def _links(moves: DataFrame) -> DataFrame:
+    """As `next_code`, the codes that lead to just one other, with their equation as `via`."""
     per_encounter = ((F.sum(name) / F.sum("encounters")).alias(name) for name in ("moves", "steps", "deaths"))
-    links = (
-        rare_moves.groupBy("code")
+    return (
+        moves.groupBy("code")
         .agg(F.min("next_code").alias("first"), F.struct(F.max("next_code").alias("to"), *per_encounter).alias("via"))
-        .where(F.col("first").eqNullSafe(F.col("via.to")))
+        .where((F.col("first") == F.col("via.to")) & (F.col("first") != F.col("code")))
         .select(F.col("code").alias("next_code"), "via")
     )
-    count = F.col("moves")
-    return lookup(moves, links, "next_code", "left").select(
-        "code",
-        F.when(F.col("via").isNull(), F.col("next_code")).otherwise(F.col("via.to")).alias("next_code"),
-        "encounters",
-        F.coalesce(count * F.col("via.moves"), count).alias("moves"),
-        *((F.col(name) + count * F.zeroifnull(f"via.{name}")).alias(name) for name in ("steps", "deaths")),
-    )
-
-
-class _FrequentCodes:
-    """The `size` most frequent codes, whose equations are solved together as a dense system."""
-
-    def __init__(self, codes: DataFrame, size: int):
-        self._spark = codes.sparkSession
-        self._codes = codes.orderBy(F.desc("encounters"), "code").limit(size).toArrow()
-        numbered = pa.table({"code": self._codes["code"], "row": np.arange(self._codes.num_rows)})
-        self._rows = F.broadcast(self._spark.createDataFrame(numbered))
-
-    def without(self, rows: DataFrame) -> DataFrame:
-        """The rows of all other codes."""
-        return rows.join(self._rows, "code", "left_anti")
-
-    def solve(self, moves: DataFrame, swept: DataFrame) -> DataFrame:
-        """The swept estimates, with those of the frequent codes exact given the others."""
-        before, after = np.zeros((2, self._codes.num_rows, len(_UNKNOWNS)))
-        for found in swept.join(self._rows, "code").collect():
-            before[found.row], after[found.row] = found.before, [found[name] for name in _UNKNOWNS]
-        solution = before + np.linalg.solve(self._matrix(moves), after - before)
-        solved = pa.table([*self._codes.columns, *solution.T], [*self._codes.column_names, *_UNKNOWNS])
-        return self.without(swept.drop("before")).unionByName(self._spark.createDataFrame(solved))
-
-    def _matrix(self, moves: DataFrame) -> np.ndarray:
-        """I - P, restricted to the frequent codes."""
-        inner = moves.join(self._rows, "code").join(self._rows.toDF("next_code", "column"), "next_code")
-        entries = inner.groupBy("row", "column").sum("moves").toArrow()
-        rows, columns, counts = (values.to_numpy() for values in entries.columns)
-        matrix = np.eye(self._codes.num_rows)
-        matrix[rows, columns] -= counts / self._codes["encounters"].to_numpy()[rows]
-        return matrix

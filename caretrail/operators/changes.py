@@ -2,71 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from caretrail.operators import feeds
-from caretrail.operators.mart import fact_encounter
-from caretrail.operators.skew import hash_side, matching, reusable, union_all
+from caretrail.operators.keys import Keys
+from caretrail.operators.skew import hash_side
+from caretrail.session import in_parallel
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, Entity, Tables
 from caretrail.sources.scratch import materialize
 
 
-def distinct_values(column: str, *tables: DataFrame) -> DataFrame:
-    """The values of a column in any of the tables, stored so that joins can go by their true size."""
-    return materialize(union_all(rows.select(column) for rows in tables).distinct())
-
-
-@dataclass(frozen=True)
 class ChangeSet:
-    """New and corrected records, one per id, and a way to search the sources as they were before.
-
-    `find` takes a source table's name and a column of distinct values, and returns the matching rows.
-    """
+    """New and corrected `records`, one per id, their `keys`, and a way to `find` source rows as they were before."""
 
-    records: feeds.ByEntity
-    find: Callable[[str, DataFrame], DataFrame]
+    def __init__(self, records: feeds.ByEntity, find: feeds.Finder, keys: dict[Entity, Keys] | None = None):
+        spark = next(iter(records.values())).sparkSession
+        self.records = records
+        self.keys = keys or in_parallel(spark, lambda entity: Keys.of(entity.key, records[entity]), records)
+        self._find = find
 
     @classmethod
     def from_feeds(cls, tables: Tables, entities: Collection[Entity] = ENTITIES) -> ChangeSet:
         """Validate the entities' feeds and take the latest version of each record."""
-        records = feeds.feed_changes(feeds.judge_feeds(tables, entities))
-        return cls(records, lambda name, keys: matching(tables[name], keys))
+        return cls(feeds.feed_changes(feeds.judge_feeds(tables, entities)), feeds.finder(tables))
 
-    def versions(self, entity: Entity) -> DataFrame:
-        """The changed records, and the rows that they replace."""
-        records = self.records[entity]
-        return records.unionByName(self.before(entity, records.select(entity.key)))
+    def replaced(self, entity: Entity) -> DataFrame:
+        """The rows that the changed records take the place of."""
+        return self.before(entity, self.keys[entity])
 
-    def before(self, entity: Entity, keys: DataFrame) -> DataFrame:
-        """The entity's rows before the change that match `keys`."""
-        return self.find(entity.table, keys)
+    def before(self, entity: Entity, keys: Keys) -> DataFrame:
+        """The entity's rows before the change that have one of the keys."""
+        return self._find(entity.table, keys)
 
-    def after(self, entity: Entity, keys: DataFrame) -> DataFrame:
-        """The entity's rows after the change that match `keys`."""
-        return self.updated(entity, self.before(entity, keys), keys)
+    def after(self, entity: Entity, keys: Keys) -> DataFrame:
+        """The entity's rows after the change that have one of the keys, fetched once."""
+        return materialize(self.updated(entity, self.before(entity, keys), keys))
 
-    def updated(self, entity: Entity, before: DataFrame, keys: DataFrame) -> DataFrame:
+    def updated(self, entity: Entity, before: DataFrame, keys: Keys) -> DataFrame:
         """Like `after`, for a caller who already has the rows from `before`."""
-        records = self.records[entity]
-        unchanged = before.join(hash_side(records.select(entity.key)), entity.key, "left_anti")
-        return unchanged.unionByName(matching(records, keys))
+        unchanged = before.join(hash_side(self.keys[entity].values), entity.key, "left_anti")
+        return unchanged.unionByName(keys.pick(self.records[entity]))
 
     @cached_property
-    def encounter_ids(self) -> DataFrame:
+    def encounter_ids(self) -> Keys:
         """The encounters that changed, or that gained, lost or kept a changed claim."""
-        return distinct_values("encounter_id", self.records[ENCOUNTERS], self.versions(CLAIMS))
+        return Keys.of("encounter_id", self.records[ENCOUNTERS], self.records[CLAIMS], self.replaced(CLAIMS))
 
     @cached_property
-    def encounter_owners(self) -> DataFrame:
+    def encounter_owners(self) -> Keys:
         """The patients who have or had one of those encounters."""
-        return distinct_values("patient_id", self.records[ENCOUNTERS], self.before(ENCOUNTERS, self.encounter_ids))
+        return Keys.of("patient_id", self.records[ENCOUNTERS], self.before(ENCOUNTERS, self.encounter_ids))
 
-    def facts_of_patients(self, patient_ids: DataFrame) -> DataFrame:
-        """All encounter facts of some patients after the change."""
-        encounters = materialize(self.after(ENCOUNTERS, patient_ids))
-        claims = reusable(self.after(CLAIMS, encounters.select("encounter_id")).drop("claim_id", "patient_id"))
-        return reusable(fact_encounter(encounters, claims))
+    def care_of(self, patient_ids: Keys) -> tuple[Keys, DataFrame, DataFrame]:
+        """After the change: the ids of all encounters of some patients, those encounters, and their claims."""
+        encounters = self.after(ENCOUNTERS, patient_ids)
+        encounter_ids = Keys.of("encounter_id", encounters)
+        return encounter_ids, encounters, self.after(CLAIMS, encounter_ids)

@@ -5,7 +5,7 @@ All checks count rows per key before anything is shuffled or joined, so repeated
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,21 +66,29 @@ def _one_row_each(rows: DataFrame, results: Iterable[Column]) -> DataFrame:
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def source_violations(sources: Tables, entity: Entity) -> DataFrame:
-    """The `violations` of a source's required columns, its primary key and the foreign keys to it."""
-    required = missing_values(sources[entity.table], entity.columns).select(
-        F.concat(F.lit(f"required:{entity.table}."), "column_name").alias("check_name"),
-        F.col("null_rows").alias("violations"),
-    )
+def missing_counts(rows: DataFrame, entity: Entity) -> dict[str, Column]:
+    """By check name, an aggregate that counts the rows which lack one of a source's required columns."""
+    return {f"required:{entity.table}.{name}": F.count_if(is_missing(rows.schema[name])) for name in entity.columns}
+
+
+def key_violations(sources: Tables, entity: Entity) -> DataFrame:
+    """The `violations` of a source's primary key and of the foreign keys to it."""
     own_rows = F.col(entity.table)
     violations = {f"primary_key:{entity.table}.{entity.key}": _rows_where(own_rows > 1, entity)}
     for child in entity.children:
         violations[f"foreign_key:{child.table}.{entity.key}"] = _rows_where(own_rows == 0, child)
-    keys = _one_row_each(
-        _key_use(entity, lambda holder: sources[holder.table]),
-        (F.struct(F.lit(name).alias("check_name"), rows.alias("violations")) for name, rows in violations.items()),
-    )
-    return required.unionByName(keys)
+    return _violations(_key_use(entity, lambda holder: sources[holder.table]), violations)
+
+
+def source_violations(sources: Tables, entity: Entity) -> DataFrame:
+    """The `violations` of a source's required columns, its primary key and the foreign keys to it."""
+    rows = sources[entity.table]
+    return _violations(rows, missing_counts(rows, entity)).unionByName(key_violations(sources, entity))
+
+
+def _violations(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    checks = (F.struct(F.lit(name).alias("check_name"), count.alias("violations")) for name, count in counts.items())
+    return _one_row_each(rows, checks)
 
 
 def primary_key_check(tables: Tables) -> DataFrame:

@@ -11,9 +11,9 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.exact import flag
 from caretrail.operators.history import History, count_before, following, previous
-from caretrail.operators.skew import hash_side, reusable
+from caretrail.operators.keys import Keys
+from caretrail.operators.skew import hash_side, reusable, union_all
 from caretrail.operators.validation import accepted, check_keys, check_values, rejected
 from caretrail.session import in_parallel
 from caretrail.sources.schemas import ENTITIES, GENERATIONS, PATIENTS, Entity, Tables
@@ -23,51 +23,67 @@ from caretrail.sources.scratch import materialize
 MESSAGE_ORDER = ("sent_at", "message_id")
 
 ByEntity = Mapping[Entity, DataFrame]
+# Takes a table's name and some keys, and returns the table's rows that have one of them.
+Finder = Callable[[str, Keys], DataFrame]
 
 
-def judge_feeds(tables: Tables, entities: Collection[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
-    """Give every delivery in the entities' feeds its `reason`, null if it is accepted.
+def finder(tables: Tables) -> Finder:
+    return lambda name, keys: keys.pick(tables[name])
+
 
-    A parent is known if it is loaded or comes in any accepted message, so parents are judged first.
+def judge_messages(messages: ByEntity, *existing: Finder) -> dict[Entity, DataFrame]:
+    """Give every row of the entities' messages its `reason`, null if it is accepted.
+
+    A parent is known if one of the finders has it or it comes in any accepted message, so parents are
+    judged first. Only the parents that the messages name are looked up.
     """
-    spark = tables[PATIENTS.table].sparkSession
+    spark = next(iter(messages.values())).sparkSession
     judged: dict[Entity, DataFrame] = {}
 
+    def existing_ids(parent: Entity) -> DataFrame:
+        named = Keys.of(parent.key, *(messages[child] for child in parent.children if child in messages))
+        return reusable(union_all(find(parent.table, named).select(parent.key) for find in existing))
+
     def known_ids(parent: Entity) -> DataFrame:
-        sent = accepted(judged[parent], parent).select(parent.key).distinct()
-        return tables[parent.table].select(parent.key).unionByName(sent)
+        return found[parent].unionByName(accepted(judged[parent], parent).select(parent.key).distinct())
 
     def judge(entity: Entity) -> DataFrame:
         parents = {parent: known_ids(parent) for parent in entity.parents}
-        return materialize(check_keys(check_values(tables[entity.feed], entity), entity, parents))
+        return materialize(check_keys(check_values(messages[entity], entity), entity, parents))
 
+    found = in_parallel(spark, existing_ids, {parent for entity in messages for parent in entity.parents})
     for generation in GENERATIONS:
-        judged |= in_parallel(spark, judge, (entity for entity in generation if entity in entities))
+        judged |= in_parallel(spark, judge, (entity for entity in generation if entity in messages))
     return judged
 
 
+def judge_feeds(tables: Tables, entities: Collection[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
+    """Judge the entities' feeds against the source tables beside them."""
+    return judge_messages({entity: tables[entity.feed] for entity in entities}, finder(tables))
+
+
 def rejected_messages(judged: DataFrame) -> DataFrame:
     """Each rejected message once, whole and with its reason."""
     return rejected(judged).distinct()
 
 
-def _one_per_key(messages: DataFrame, key: Sequence[str], choose: Callable[[Column, Column], Column]) -> DataFrame:
+def _one_per_key(
+    messages: DataFrame, key: Sequence[str], choose: Callable[[Column, Column], Column], order: Sequence[str]
+) -> DataFrame:
     rest = [name for name in messages.columns if name not in key]
     # Grouping by a hash first makes the sort behind this aggregate fast for ids with a common prefix.
-    chosen = messages.groupBy(F.xxhash64(*key), *key).agg(
-        choose(F.struct(*rest), F.struct(*MESSAGE_ORDER)).alias("chosen")
-    )
+    chosen = messages.groupBy(F.xxhash64(*key), *key).agg(choose(F.struct(*rest), F.struct(*order)).alias("chosen"))
     return chosen.select(*(name if name in key else f"chosen.{name}" for name in messages.columns))
 
 
-def latest_messages(messages: DataFrame, *key: str) -> DataFrame:
+def latest_messages(messages: DataFrame, *key: str, order: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """The last message sent per key. Versions and repeats are reduced before the shuffle."""
-    return _one_per_key(messages, key, F.max_by)
+    return _one_per_key(messages, key, F.max_by, order)
 
 
 def earliest_messages(messages: DataFrame, *key: str) -> DataFrame:
     """The first message sent per key."""
-    return _one_per_key(messages, key, F.min_by)
+    return _one_per_key(messages, key, F.min_by, MESSAGE_ORDER)
 
 
 def winning_records(judged: DataFrame, entity: Entity) -> DataFrame:
@@ -91,30 +107,6 @@ def merged_sources(sources: Tables, changes: ByEntity) -> dict[str, DataFrame]:
     return {entity.table: upsert(sources[entity.table], rows, entity.key) for entity, rows in changes.items()}
 
 
-def merge_account(
-    entity: Entity, judged: DataFrame, changes: DataFrame, before: DataFrame, after: DataFrame
-) -> DataFrame:
-    """One row that says what became of every message of a feed, given the table before and after."""
-    messages = judged.groupBy("message_id", flag(F.col("reason").isNotNull()).alias("rejected")).count()
-    sizes = {"winners": changes, "loaded_rows": before, "merged_rows": after}
-    totals = messages.agg(
-        F.zeroifnull(F.sum("count")).alias("delivered"),
-        F.count("*").alias("messages"),
-        F.zeroifnull(F.sum("rejected")).alias("rejected"),
-    ).withColumns({name: rows.agg(F.count("*")).scalar() for name, rows in sizes.items()})
-    inserted = F.col("merged_rows") - F.col("loaded_rows")
-    return totals.select(
-        F.lit(entity.table).alias("table_name"),
-        "delivered",
-        "messages",
-        "rejected",
-        (F.col("messages") - F.col("rejected") - F.col("winners")).alias("superseded"),
-        inserted.alias("inserted"),
-        (F.col("winners") - inserted).alias("updated"),
-        "merged_rows",
-    )
-
-
 def patient_history(patients: DataFrame, messages: DataFrame) -> DataFrame:
     """Every version of each patient, with the period in which it held (a type 2 dimension).
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,13 @@ class GateReport:
     counts: dict[str, int]
     checks: tuple[Check, ...]
 
+    @classmethod
+    def of(cls, measured: Mapping[str, int], violations: Iterable[tuple[str, int]] = ()) -> GateReport:
+        """Judge the sources' `violations` of constraints, and then the ten row counts and `bad_flags`."""
+        constraints = (Check(name, count, 0, count == 0) for name, count in violations)
+        invariants = (Check(name, a, b, holds(a, b)) for name, a, holds, b in _invariants(measured))
+        return cls({name: measured[name] for name in MART_TABLES}, (*constraints, *invariants))
+
     @property
     def passed(self) -> bool:
         return all(check.passed for check in self.checks)
@@ -61,9 +70,14 @@ def table_counts(mart: Tables) -> DataFrame:
     return union_all(_count(name, mart[name]) for name in MART_TABLES)
 
 
+def has_bad_flag() -> Column:
+    """Written as two ranges, which lets a scan skip every row group without such a readmission row."""
+    return (F.col("readmitted_30d") < 0) | (F.col("readmitted_30d") > 1)
+
+
 def _measurements(mart: Tables) -> DataFrame:
     """One row with a column for each table's row count, and `bad_flags`."""
-    bad_flags = mart["mart_readmission_30d"].where(~F.col("readmitted_30d").isin(0, 1))
+    bad_flags = mart["mart_readmission_30d"].where(has_bad_flag())
     counts = table_counts(mart).unionByName(_count("bad_flags", bad_flags))
     return counts.agg(
         *(
@@ -73,56 +87,52 @@ def _measurements(mart: Tables) -> DataFrame:
     )
 
 
-def _invariants() -> Column:
-    """The six checks as an array, evaluated on the row of measurements."""
-    patients, encounters = F.col("src_patients"), F.col("src_encounters")
-    invariants = (
-        ("patients_loaded", patients, operator.ge, F.lit(1)),
+def _invariants(measured: Mapping[str, int] | DataFrame) -> tuple[tuple[str, Any, Callable, Any], ...]:
+    """The six checks: name, observed value, relation and expected value, as numbers or as columns."""
+    patients, encounters = measured["src_patients"], measured["src_encounters"]
+    return (
+        ("patients_loaded", patients, operator.ge, 1),
         ("encounter_volume", encounters, operator.ge, patients),
-        ("dim_patient_rows", F.col("dim_patient"), operator.eq, patients),
-        ("fact_encounter_rows", F.col("fact_encounter"), operator.eq, encounters),
-        ("journey_rows", F.col("mart_patient_journey"), operator.eq, patients),
-        ("readmission_flags", F.col("bad_flags"), operator.eq, F.lit(0)),
-    )
-    return F.array(
-        *(
-            F.struct(
-                F.lit(number).alias("check_no"),
-                F.lit(name).alias("check_name"),
-                observed.alias("observed"),
-                expected.cast("long").alias("expected"),
-                holds(observed, expected).alias("passed"),
-            )
-            for number, (name, observed, holds, expected) in enumerate(invariants, start=1)
-        )
+        ("dim_patient_rows", measured["dim_patient"], operator.eq, patients),
+        ("fact_encounter_rows", measured["fact_encounter"], operator.eq, encounters),
+        ("journey_rows", measured["mart_patient_journey"], operator.eq, patients),
+        ("readmission_flags", measured["bad_flags"], operator.eq, 0),
     )
 
 
 def quality_checks(mart: Tables) -> DataFrame:
     """The six invariants with their observed and expected values. A failure doesn't raise."""
-    return _measurements(mart).select(F.inline(_invariants()))
+    measured = _measurements(mart)
+    checks = (
+        F.struct(
+            F.lit(number).alias("check_no"),
+            F.lit(name).alias("check_name"),
+            observed.alias("observed"),
+            F.lit(expected).cast("long").alias("expected"),
+            holds(observed, expected).alias("passed"),
+        )
+        for number, (name, observed, holds, expected) in enumerate(_invariants(measured), start=1)
+    )
+    return measured.select(F.inline(F.array(*checks)))
 
 
 def check_invariants(mart: Tables) -> GateReport:
     """Count the ten tables and evaluate the six invariants."""
-    measured = _measurements(mart).withColumn("invariants", _invariants()).first()
-    checks = (Check(row.check_name, row.observed, row.expected, row.passed) for row in measured.invariants)
-    return GateReport({name: measured[name] for name in MART_TABLES}, tuple(checks))
+    return GateReport.of(_measurements(mart).first())
 
 
 def run_gate(mart: Tables) -> GateReport:
     """The whole gate: first the sources' required columns and keys, then the six invariants."""
 
-    def constraints(entity: Entity) -> list[Check]:
-        found = source_violations(mart, entity).collect()
-        return [Check(row.check_name, row.violations, 0, row.violations == 0) for row in found]
+    def violations(entity: Entity) -> list:
+        return source_violations(mart, entity).collect()
 
-    invariants, *per_source = run_together(
+    measured, *per_source = run_together(
         mart["src_patients"].sparkSession,
-        partial(check_invariants, mart),
-        *(partial(constraints, entity) for entity in ENTITIES),
+        _measurements(mart).first,
+        *(partial(violations, entity) for entity in ENTITIES),
     )
-    return GateReport(invariants.counts, tuple(chain(*per_source, invariants.checks)))
+    return GateReport.of(measured, chain(*per_source))
 
 
 def gate_offenders(patients: DataFrame, encounters: DataFrame, claims: DataFrame) -> DataFrame:

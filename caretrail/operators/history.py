@@ -102,7 +102,7 @@ class History:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> History:
-        """Large inputs are sampled here and read again later, so pass a scan or a `reusable` result."""
+        """Large inputs are sampled here and read again later, so `key` and `order` should be cheap to compute."""
         cuts = _Cuts.sample(rows.select(*key, *order), key)
         if cuts is None:
             return cls(rows, tuple(key), tuple(order))
@@ -175,12 +175,13 @@ class _Cuts:
         evenly_spaced = F.filter(F.sort_array("sampled"), lambda _, index: index % step == step - 1)
         cuts = F.array_prepend(F.transform(evenly_spaced, as_json), as_json(F.struct(*key)))
         hot = (
-            sample.rows.repartition(1)
-            .groupBy(*key)
+            sample.rows.groupBy(*key)
             .agg(F.collect_list(F.struct(*positions.columns)).alias("sampled"))
             .where(F.size("sampled") > sample.hot_count)
+            .select(*key, cuts.alias("texts"))
+            .repartition(1)
             .sortWithinPartitions(*key)
-            .select(F.xxhash64(*key).alias("key_hash"), cuts.alias("texts"))
+            .select(F.xxhash64(*key).alias("key_hash"), "texts")
             .collect()
         )
         if not hot:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caretrail.operators.anomalies import patient_mismatches
 from caretrail.operators.skew import lookup
 from caretrail.sources.schemas import Tables
-from caretrail.sources.scratch import materialize
+from caretrail.sources.scratch import Relay, materialize
 
 
 def linked_patient_groups(tables: Tables) -> DataFrame:
@@ -37,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014). They never add edges, need only each node's smallest neighbour, and about halve
     a chain in every step.
     """
+    relay = Relay()
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = relay(_small_star(relay(_large_star(edges))))
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.unionByName(leaves.withColumn("node", F.col("component")).distinct())
 

@@ -7,11 +7,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.exact import TWO_PLACES, exact_sum, flag, rounded_ratio, two_places
+from caretrail.functions.exact import TWO_PLACES, flag, rounded_ratio, two_places
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.functions.times import day_of, monday_week, month_label, rounded_hours_between
+from caretrail.operators.constraints import repeated_keys
 from caretrail.operators.history import History, following
-from caretrail.operators.skew import hash_side, lookup, reusable
+from caretrail.operators.skew import hash_side, lookup, shuffle_partitions
 from caretrail.sources.schemas import SOURCE_TABLES, Tables
 
 DIMENSIONS_AND_FACTS = ("dim_patient", "dim_date", "fact_encounter", "fact_lab_order")
@@ -21,6 +22,8 @@ MART_TABLES = (*SOURCE_TABLES, *DIMENSIONS_AND_FACTS, *SUMMARY_TABLES)
 # The part of an encounter fact that the readmission table repeats.
 VISIT_COLUMNS = ("encounter_id", "patient_id", "encounter_type", "service_line", "admit_date", "discharge_date")
 
+_COPIES_PER_TASK = 100_000
+
 
 def dim_patient(patients: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Every patient's demographics, with their age at the reporting date."""
@@ -72,22 +75,19 @@ def with_dates(encounters: DataFrame) -> DataFrame:
 
 
 def with_claim_totals(encounters: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add each encounter's number of `claims` and their exact `cost`, both 0 without claims."""
+    """Add each encounter's number of `claims`, their `denials` and their exact `cost`, all 0 without claims."""
     totals = claims.groupBy("encounter_id").agg(
-        F.count("*").alias("claims"), F.sum(two_places(F.col("allowed_amount"))).alias("cost")
-    )
-    return encounters.join(hash_side(totals), "encounter_id", "left").withColumns(
-        {"claims": F.zeroifnull("claims"), "cost": F.zeroifnull("cost").cast(TWO_PLACES)}
+        F.count("*").alias("claims"),
+        F.count_if(F.col("denied_flag") == 1).alias("denials"),
+        F.sum(two_places(F.col("allowed_amount"))).alias("cost"),
     )
+    billed = encounters.join(hash_side(totals), "encounter_id", "left").fillna(0, ["claims", "denials"])
+    return billed.withColumn("cost", F.zeroifnull("cost").cast(TWO_PLACES))
 
 
-def fact_encounter(encounters: DataFrame, claims: DataFrame) -> DataFrame:
-    """Encounters with their length of stay and claim; amount and denial flag are 0 without one.
-
-    An encounter with two claims appears twice. That is left for the quality gate to catch, because
-    adding the claims up would hide double billing.
-    """
-    stays = with_dates(encounters).select(
+def _stays(encounters: DataFrame) -> DataFrame:
+    stay_hours = rounded_hours_between(F.col("admit_datetime"), F.col("discharge_datetime"))
+    return with_dates(encounters).select(
         "encounter_id",
         "patient_id",
         "admit_date",
@@ -96,10 +96,25 @@ def fact_encounter(encounters: DataFrame, claims: DataFrame) -> DataFrame:
         "service_line",
         "primary_diagnosis_code",
         "discharge_disposition",
-        rounded_hours_between(F.col("admit_datetime"), F.col("discharge_datetime")).alias(
-            "length_of_stay_hours"
-        ),
+        stay_hours.alias("length_of_stay_hours"),
     )
+
+
+def billed_encounters(encounters: DataFrame, claims: DataFrame) -> DataFrame:
+    """The encounter facts added up to one row per encounter, which stands for `fact_rows` of them.
+
+    Summaries start from here: an encounter with very many claims is reduced before any join or window.
+    """
+    return with_claim_totals(_stays(encounters), claims).withColumn("fact_rows", F.greatest("claims", F.lit(1)))
+
+
+def fact_encounter(encounters: DataFrame, claims: DataFrame) -> DataFrame:
+    """Encounters with their length of stay and claim; amount and denial flag are 0 without one.
+
+    An encounter with two claims appears twice. That is left for the quality gate to catch, because
+    adding the claims up would hide double billing.
+    """
+    stays = _stays(encounters)
     bills = claims.select("encounter_id", "allowed_amount", "denied_flag")
     return lookup(bills, stays, "encounter_id", "right").select(
         *stays.columns,
@@ -138,40 +153,84 @@ def with_next_encounter(
     return history.rows.withColumn("readmitted_30d", flag(readmitted))
 
 
-def mart_readmission_30d(encounter_facts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Each encounter fact linked to the patient's next one, flagged if that is a readmission."""
-    return with_next_encounter(encounter_facts.select(*VISIT_COLUMNS), rules)
+def _returns_to_itself(rules: Rules) -> Column:
+    """The flag of a fact that is followed by another fact of the same encounter."""
+    return flag(rules.is_readmission(F.col("discharge_date"), F.col("admit_date")))
 
 
-def patient_utilization(
-    patient_dimension: DataFrame, encounter_facts: DataFrame, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """Visits, stay, cost and outcomes of each patient who has an encounter.
+def with_readmissions(billed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Add to `billed_encounters` how many of each one's facts count as `readmissions`."""
+    readmissions = F.col("readmitted_30d") + (F.col("fact_rows") - 1) * _returns_to_itself(rules)
+    return with_next_encounter(billed, rules).withColumn("readmissions", readmissions)
 
-    Readmissions are counted in the same pass as the other totals, so the facts shuffle only once.
+
+def mart_readmission_30d(encounters: DataFrame, claims: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Each encounter fact linked to the patient's next one, flagged if that is a readmission.
+
+    An encounter with several claims has a fact for each. All but the last are followed by the same
+    encounter, so they need no place in the ordered history.
     """
-    kind = F.col("encounter_type")
-    stay_hundredths = F.rint(F.col("length_of_stay_hours") * 100).cast("long")
-    totals = (
-        with_next_encounter(encounter_facts, rules)
-        .groupBy("patient_id")
-        .agg(
-            F.min("admit_date").alias("first_encounter_date"),
-            F.max("discharge_date").alias("last_encounter_date"),
-            F.count("*").alias("total_encounters"),
-            F.count_if(kind == "emergency").alias("emergency_visits"),
-            F.count_if(kind == "inpatient").alias("inpatient_stays"),
-            F.count_if(kind == "outpatient").alias("outpatient_visits"),
-            rounded_ratio(F.sum(stay_hundredths), 24 * 100, 2).alias("total_los_days"),
-            exact_sum(F.col("allowed_amount")).alias("total_cost"),
-            F.max("readmitted_30d").alias("readmitted_30d"),
-            F.sum("readmitted_30d").alias("readmission_events"),
-            F.max(flag(F.col("discharge_disposition") == "death")).alias("mortality_flag"),
-        )
+    visits = with_dates(encounters).select(*VISIT_COLUMNS)
+    further = F.col("occurrences") - 1
+    copies = (
+        visits.join(hash_side(repeated_keys(claims, "encounter_id")), "encounter_id")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), further, F.lit(_COPIES_PER_TASK))))
+        .repartition(shuffle_partitions(visits), "encounter_id", "first")
+        .withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_TASK - 1, further))))
+        .select(*VISIT_COLUMNS, "encounter_id", "admit_date", _returns_to_itself(rules))
+    )
+    return with_next_encounter(visits, rules).union(copies)
+
+
+def _per_patient(patients: DataFrame, billed: DataFrame, rules: Rules, *further: Column) -> DataFrame:
+    totals = billed.groupBy("patient_id").agg(
+        F.sum("fact_rows").alias("total_encounters"), F.sum("cost").cast("double").alias("total_cost"), *further
     )
     is_high = rules.is_high_utilizer(F.col("total_encounters"), F.col("total_cost"))
-    demographics = patient_dimension.select("patient_id", "age_years", "sex", "city", "risk_segment")
-    return hash_side(demographics).join(totals, "patient_id").withColumn("high_utilizer_flag", flag(is_high))
+    return hash_side(patients).join(totals, "patient_id").withColumn("high_utilizer_flag", flag(is_high))
+
+
+def patient_costs(patients: DataFrame, billed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The encounters, cost and high-utilizer flag of each patient who has `billed_encounters`."""
+    return _per_patient(patients.select("patient_id"), billed, rules)
+
+
+def facts_where(condition: Column) -> Column:
+    """Aggregate over `billed_encounters`: the number of facts that meet the condition."""
+    return F.sum(F.when(condition, F.col("fact_rows")).otherwise(0))
+
+
+def stay_hundredths() -> Column:
+    """Aggregate over `billed_encounters`: the facts' stays in hundredths of an hour."""
+    return F.sum(F.rint(F.col("length_of_stay_hours") * 100).cast("long") * F.col("fact_rows"))
+
+
+def patient_utilization(patient_dimension: DataFrame, outcomes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Visits, stay, cost and outcomes of each patient who has an encounter; `outcomes` come `with_readmissions`."""
+    kind = F.col("encounter_type")
+    return _per_patient(
+        patient_dimension.select("patient_id", "age_years", "sex", "city", "risk_segment"),
+        outcomes,
+        rules,
+        F.min("admit_date").alias("first_encounter_date"),
+        F.max("discharge_date").alias("last_encounter_date"),
+        facts_where(kind == "emergency").alias("emergency_visits"),
+        facts_where(kind == "inpatient").alias("inpatient_stays"),
+        facts_where(kind == "outpatient").alias("outpatient_visits"),
+        rounded_ratio(stay_hundredths(), 24 * 100, 2).alias("total_los_days"),
+        flag(F.sum("readmissions") > 0).alias("readmitted_30d"),
+        F.sum("readmissions").alias("readmission_events"),
+        F.max(flag(F.col("discharge_disposition") == "death")).alias("mortality_flag"),
+    )
+
+
+def stored_outcomes(encounter_facts: DataFrame, readmissions: DataFrame) -> DataFrame:
+    """Rows that add up per patient like those `with_readmissions`, from two stored tables and without a window."""
+    facts = encounter_facts.withColumns(
+        {"fact_rows": F.lit(1), "cost": two_places(F.col("allowed_amount")), "readmissions": F.lit(0)}
+    )
+    events = readmissions.where(F.col("readmitted_30d") == 1).select("patient_id", F.lit(1).alias("readmissions"))
+    return facts.unionByName(events, allowMissingColumns=True)
 
 
 def with_lab_totals(patients: DataFrame, lab_facts: DataFrame) -> DataFrame:
@@ -183,13 +242,10 @@ def with_lab_totals(patients: DataFrame, lab_facts: DataFrame) -> DataFrame:
 
 
 def mart_patient_journey(
-    patient_dimension: DataFrame,
-    encounter_facts: DataFrame,
-    lab_facts: DataFrame,
-    rules: Rules = STANDARD_RULES,
+    patient_dimension: DataFrame, outcomes: DataFrame, lab_facts: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """One summary of the whole course of care for each patient who has an encounter."""
-    return with_lab_totals(patient_utilization(patient_dimension, encounter_facts, rules), lab_facts).select(
+    return with_lab_totals(patient_utilization(patient_dimension, outcomes, rules), lab_facts).select(
         "patient_id",
         "age_years",
         "sex",
@@ -213,7 +269,7 @@ def mart_patient_journey(
 
 
 def derive(name: str, tables: Tables, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Compute the named mart table from the tables that it depends on."""
+    """Compute the named mart table from the source tables."""
     match name:
         case "dim_patient":
             return dim_patient(tables["src_patients"], rules)
@@ -224,11 +280,11 @@ def derive(name: str, tables: Tables, rules: Rules = STANDARD_RULES) -> DataFram
         case "fact_lab_order":
             return fact_lab_order(tables["src_lab_orders"], rules)
         case "mart_readmission_30d":
-            return mart_readmission_30d(tables["fact_encounter"], rules)
+            return mart_readmission_30d(tables["src_encounters"], tables["src_claims"], rules)
         case "mart_patient_journey":
-            return mart_patient_journey(
-                tables["dim_patient"], tables["fact_encounter"], tables["fact_lab_order"], rules
-            )
+            outcomes = with_readmissions(billed_encounters(tables["src_encounters"], tables["src_claims"]), rules)
+            patients, labs = (derive(other, tables, rules) for other in ("dim_patient", "fact_lab_order"))
+            return mart_patient_journey(patients, outcomes, labs, rules)
     raise KeyError(name)
 
 
@@ -244,9 +300,7 @@ class DerivedMart(Mapping[str, DataFrame]):
         if name in SOURCE_TABLES:
             return self._sources[name]
         if name not in self._derived:
-            rows = derive(name, self, self._rules)
-            # Both summary tables read the encounter facts more than once.
-            self._derived[name] = reusable(rows) if name == "fact_encounter" else rows
+            self._derived[name] = derive(name, self._sources, self._rules)
         return self._derived[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from caretrail.operators.history import History, count_before, following
 from caretrail.operators.mart import with_dates
-from caretrail.operators.skew import lookup, reusable
+from caretrail.operators.skew import lookup
 from caretrail.sources.scratch import materialize
 
 
@@ -55,8 +55,8 @@ def care_pathways(encounters: DataFrame, min_support: float = 0.005) -> DataFram
         F.min("position").alias("first"), F.max("position").alias("last")
     )
     # No route is more common than any of its steps.
-    common_lines = reusable(spans.groupBy("service_line").count().where(is_common).select("service_line"))
-    profiles = reusable(
+    common_lines = materialize(spans.groupBy("service_line").count().where(is_common).select("service_line"))
+    profiles = materialize(
         lookup(spans, common_lines, "service_line", "left_semi", skewed_like=visits)
         .groupBy("patient_id")
         .agg(F.collect_list(F.struct("service_line", "first", "last")).alias("spans"))

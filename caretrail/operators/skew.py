@@ -19,8 +19,7 @@ from caretrail.sources.scratch import materialize
 MIN_HOT_ROWS_SETTING = "spark.caretrail.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
-# Together these bound the sample to about 262,000 rows and the hot keys to about 4,096.
-_MAX_SHARES = 4096
+# So the sample has at most 64 rows, and about one hot key, per shuffle partition.
 _SAMPLES_PER_SHARE = 64
 # Compressed input per task; as a hash table it can take twenty times as much.
 _MAX_HASHED_BYTES = 8 * 2**20
@@ -30,7 +29,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that `rows` reads. Runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
@@ -46,7 +45,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """True if everything that `rows` reads is within the session's broadcast limit."""
-    return _input_bytes(rows) <= _broadcast_limit(rows)
+    return input_bytes(rows) <= _broadcast_limit(rows)
 
 
 def hash_side(table: DataFrame, may_broadcast: bool = True) -> DataFrame:
@@ -56,14 +55,14 @@ def hash_side(table: DataFrame, may_broadcast: bool = True) -> DataFrame:
     table's inputs: it is broadcast if they are small, hashed per shuffle partition if each
     partition's share is, and otherwise left to a sort-merge join, which can spill.
     """
-    size = _input_bytes(table)
+    size = input_bytes(table)
     if may_broadcast and size <= _broadcast_limit(table):
         return F.broadcast(table)
     return table.hint("shuffle_hash") if size <= _MAX_HASHED_BYTES * shuffle_partitions(table) else table
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare a result for several readers: store it, unless recomputing it is cheaper."""
+    """For jobs that write anyway: store a result for several readers, unless recomputing it is cheaper."""
     return rows if is_small(rows) else materialize(rows)
 
 
@@ -81,7 +80,7 @@ def sample_for_skew(rows: DataFrame) -> SkewSample | None:
         return None
     min_hot_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     total = rows.count()
-    fair_share = max(total / min(shuffle_partitions(rows), _MAX_SHARES), min_hot_rows)
+    fair_share = max(total / shuffle_partitions(rows), min_hot_rows)
     if total <= fair_share:
         return None
     fraction = min(1.0, _SAMPLES_PER_SHARE / fair_share)
@@ -98,7 +97,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """`rows.join(table, key, how)` for a `table` with at most one row per key.
 
@@ -106,7 +110,8 @@ def lookup(
     of `rows` needs no shuffle, and the remainder is joined as usual.
 
     `how` is inner, left, right, left_semi or left_anti. If `rows` is costly to compute, give the
-    table it was filtered or enriched from as `skewed_like`, and that is sampled instead.
+    table it was filtered or enriched from as `skewed_like`, and that is sampled instead. A caller who
+    joins the same rows again and again can find their `hot` keys once.
     """
     keeps_table = how == "right"
 
@@ -115,7 +120,8 @@ def lookup(
 
     if is_small(rows if keeps_table else table):
         return join(rows, table)
-    hot = hot_keys(rows if keeps_table or skewed_like is None else skewed_like, key)
+    if hot is None:
+        hot = hot_keys(rows if keeps_table or skewed_like is None else skewed_like, key)
     if not hot:
         return join(rows, table)
 
@@ -127,12 +133,3 @@ def lookup(
         F.broadcast(table.where(is_hot)), key, "inner" if keeps_table else how
     )
     return join(rows.where(~stays_in_place), table.where(~is_hot)).unionByName(in_place)
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose value is among the distinct ones in the first column of `keys`.
-
-    Any further columns of `keys` are added to them.
-    """
-    key, *further = keys.columns
-    return lookup(rows, keys, key, "inner" if further else "left_semi")

@@ -9,24 +9,32 @@ from caretrail.functions.exact import exact_sum, rate, two_places, whole_quotien
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.functions.times import month_label, month_of, months_apart
 from caretrail.operators.history import History, count_before
-from caretrail.operators.mart import calendar_span, each_day, with_claim_totals, with_dates, with_next_encounter
+from caretrail.operators.mart import (
+    calendar_span,
+    each_day,
+    facts_where,
+    stay_hundredths,
+    with_claim_totals,
+    with_dates,
+    with_readmissions,
+)
 from caretrail.operators.skew import lookup
 from caretrail.sources.scratch import materialize
 
 
-def service_line_outcomes(encounter_facts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Volume, cost, mean stay, deaths, denials and readmissions of each service line."""
+def service_line_outcomes(billed: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Volume, cost, mean stay, deaths, denials and readmissions of each service line, from `billed_encounters`."""
     return (
-        with_next_encounter(encounter_facts, rules)
+        with_readmissions(billed, rules)
         .groupBy("service_line")
         .agg(
-            F.count("*").alias("encounters"),
+            F.sum("fact_rows").alias("encounters"),
             F.count_distinct("patient_id").alias("patients"),
-            exact_sum(F.col("allowed_amount")).alias("total_cost"),
-            (exact_sum(F.col("length_of_stay_hours")) / F.count("*")).alias("mean_stay_hours"),
-            F.count_if(F.col("discharge_disposition") == "death").alias("deaths"),
-            F.count_if(F.col("denied_flag") == 1).alias("denials"),
-            F.sum("readmitted_30d").alias("readmissions_30d"),
+            F.sum("cost").cast("double").alias("total_cost"),
+            (stay_hundredths() / 100 / F.sum("fact_rows")).alias("mean_stay_hours"),
+            facts_where(F.col("discharge_disposition") == "death").alias("deaths"),
+            F.sum("denials").alias("denials"),
+            F.sum("readmissions").alias("readmissions_30d"),
         )
     )
 

@@ -1,18 +1,25 @@
-"""Hand the standard reports to other tools as CSV."""
+"""Hand the standard reports to other tools as CSV, at paths that never change.
+
+A report is the folder `<output>/<name>.csv`. Its files each have a header and keep the report's order
+when they are read by name.
+"""
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.operators import reports
 from caretrail.operators.mart import MART_TABLES
 from caretrail.plans.build import build_mart, build_synthetic_mart
+from caretrail.session import in_parallel
+from caretrail.sources.csv_files import write_csv
+from caretrail.sources.files import Location
 from caretrail.sources.schemas import Tables
-from caretrail.sources.scratch import scratch_scope
-from caretrail.store import CsvStore, Store
+from caretrail.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -25,14 +32,46 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def write_reports(mart: Tables, output: CsvStore, names: Collection[str] = tuple(REPORTS)) -> dict[str, str]:
-    """Publish the named reports in place of earlier ones, and return the folder of each."""
-    with scratch_scope(output.spark):
-        output.publish(output.write_all({name: REPORTS[name](mart) for name in names}))
-    return {name: output.folders(name)[0] for name in names}
+def report_path(output: str, name: str) -> str:
+    return f"{str(output).rstrip('/')}/{name}.csv"
+
+
+def write_reports(
+    spark: SparkSession, mart: Tables, output: str, names: Collection[str] = tuple(REPORTS)
+) -> dict[str, str]:
+    """Put the named reports in place of earlier ones, and return the folder of each.
+
+    All reports are written aside first, so an export that fails while writing changes nothing. They then
+    take their places file by file; should that brief step be interrupted, run the export again.
+    """
+    drafts = Location(spark, str(output)) / f"_draft-{uuid.uuid4().hex}"
+    wanted = {name: REPORTS[name](mart) for name in names}
+    try:
+        in_parallel(spark, lambda name: write_csv(wanted[name], (drafts / name).path), wanted)
+        for name, rows in wanted.items():
+            _put_in_place(drafts / name, Location(spark, report_path(output, name)), name, rows.columns)
+    finally:
+        drafts.remove()
+    return {name: report_path(output, name) for name in names}
+
+
+def _put_in_place(draft: Location, report: Location, name: str, columns: list[str]) -> None:
+    """Give the report's numbered files their new content. Those that it no longer needs keep only their header."""
+
+    def part(number: int) -> Location:
+        return report / f"{name}-{number:06d}.csv"
+
+    # Spark's own numbers are padded to five digits only.
+    written = sorted((file for file in draft.names() if file.endswith(".csv")), key=lambda file: (len(file), file))
+    for number, file in enumerate(written):
+        part(number).update_from(draft / file)
+    spare = len(written)
+    while part(spare).exists():
+        part(spare).update(f"{','.join(columns)}\n".encode())
+        spare += 1
 
 
-def export_reports(mart: Store, output: CsvStore, sources: Tables | None = None) -> dict[str, str]:
+def export_reports(mart: Store, output: str, sources: Tables | None = None) -> dict[str, str]:
     """Export all reports from a stored mart, which is neither rebuilt nor checked again.
 
     If there is no mart yet, one is built from `sources`, or else from stand-in patients. Should it
@@ -44,4 +83,4 @@ def export_reports(mart: Store, output: CsvStore, sources: Tables | None = None)
             build_synthetic_mart(mart).gate.enforce()
         else:
             build_mart(mart, sources).gate.enforce()
-    return write_reports(mart, output)
+    return write_reports(mart.spark, mart, output)

@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Collection
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caretrail.functions.times import day_of
 from caretrail.operators.changes import ChangeSet
 from caretrail.operators.gate import GateFailure, table_counts
-from caretrail.operators.mart import DerivedMart, derive
+from caretrail.operators.mart import MART_TABLES, DerivedMart, derive
 from caretrail.operators.skew import union_all
-from caretrail.plans import build, export, merge, refresh
+from caretrail.plans import build, export, intake, merge, refresh, retention
 from caretrail.session import run_together
-from caretrail.sources.csv_files import read_header
+from caretrail.sources.csv_files import read_csv, read_header
 from caretrail.sources.folder import InputFolder
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS, Entity, Tables
-from caretrail.sources.scratch import scratch_scope
-from caretrail.store import CsvStore, Store, TableFiles
+from caretrail.sources.scratch import scratch_path, scratch_scope
+from caretrail.store import Store, TableFiles
 
 READMISSIONS_PER_SERVICE_LINE = """
     SELECT service_line, count(1) AS encounters, count_if(readmitted_30d = 1) AS readmissions
     FROM mart_readmission_30d GROUP BY ALL
 """
 
+LAST_DELIVERY_DAY = date(2026, 7, 28)
+RETENTION_CUTOFF = date(2024, 7, 1)
+
 _WITHOUT_LABS = (PATIENTS, ENCOUNTERS, CLAIMS)
+_AMOUNTS = {"fact_encounter": "allowed_amount", "mart_patient_journey": "total_cost"}
 
 
 def _unchecked_mart(spark: SparkSession, sources: Tables) -> Store:
@@ -33,6 +41,27 @@ def _unchecked_mart(spark: SparkSession, sources: Tables) -> Store:
     return store
 
 
+def _deliveries(tables: Tables) -> list[Tables]:
+    """The feeds, the later messages sent before the last day, and those of the last day."""
+    is_last = day_of(F.col("sent_at")) >= LAST_DELIVERY_DAY
+    later = ({e.feed: tables[e.later_feed].where(sent) for e in ENTITIES} for sent in (~is_last, is_last))
+    return [tables, *(ChainMap(feed_tables, tables) for feed_tables in later)]
+
+
+def _as_a_client_sees_it(spark: SparkSession, views_path: str, stage: int) -> pa.Table:
+    """Open the mart in a new session, with nothing but SQL, and measure its ten tables."""
+    client = spark.newSession()
+    for statement in client.read.text(views_path).collect():
+        client.sql(statement.value)
+    measures = (
+        f"SELECT {stage} AS stage, '{name}' AS table_name, '{','.join(client.table(name).columns)}' AS column_names,"
+        f" count(*) AS row_count, double({amount}) AS total_amount FROM {name}"
+        for name in MART_TABLES
+        for amount in [f"coalesce(sum({_AMOUNTS[name]}::decimal(38, 2)), 0)" if name in _AMOUNTS else "NULL"]
+    )
+    return client.sql(" UNION ALL ".join(measures)).toArrow()
+
+
 def _refreshed(
     spark: SparkSession,
     data_dir: str,
@@ -45,7 +74,7 @@ def _refreshed(
     with scratch_scope(spark):
         initial, changes = run_together(
             spark,
-            lambda: store.write(name, derive(name, DerivedMart(tables))),
+            lambda: store.write(name, derive(name, tables)),
             lambda: ChangeSet.from_feeds(tables, entities),
         )
         store.publish({name: initial})
@@ -71,26 +100,24 @@ def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = READMISSIONS_
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the standard reports and read back each one's header and size; none if the gate fails."""
-    output = CsvStore.temporary(spark)
     try:
-        folders = export.export_reports(Store.temporary(spark), output, InputFolder(spark, data_dir))
+        folders = export.export_reports(Store.temporary(spark), scratch_path(spark), InputFolder(spark, data_dir))
     except GateFailure:
         return spark.createDataFrame([], "report_name string, header string, row_count bigint")
+    headers = {name: read_header(spark, folder) for name, folder in folders.items()}
     return union_all(
-        output[name].agg(
-            F.lit(name).alias("report_name"),
-            F.lit(",".join(read_header(spark, folder))).alias("header"),
-            F.count("*").alias("row_count"),
+        read_csv(spark, folders[name], ", ".join(f"{column} string" for column in header)).agg(
+            F.lit(name).alias("report_name"), F.lit(",".join(header)).alias("header"), F.count("*").alias("row_count")
         )
-        for name, folder in folders.items()
+        for name, header in headers.items()
     )
 
 
 def journey_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the patient summaries as CSV and read them back as a receiving tool would."""
-    output = CsvStore.temporary(spark)
-    export.write_reports(DerivedMart(InputFolder(spark, data_dir)), output, ["patient_journey"])
-    return output["patient_journey"]
+    mart = DerivedMart(InputFolder(spark, data_dir))
+    folders = export.write_reports(spark, mart, scratch_path(spark), ["patient_journey"])
+    return read_csv(spark, folders["patient_journey"], mart["mart_patient_journey"].schema)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +125,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     merge.quarantine_feeds(store, InputFolder(spark, data_dir))
     return union_all(
-        store[merge.quarantine_name(entity)].select(
+        store[intake.quarantine_name(entity)].select(
             F.lit(entity.feed).alias("table_name"), "message_id", F.col(entity.key).alias("record_id"), "reason"
         )
         for entity in ENTITIES
@@ -112,6 +139,14 @@ def source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[merge.MERGE_ACCOUNT]
 
 
+def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge three deliveries in turn; returns each message's status after its own delivery and after the last."""
+    store = Store.temporary(spark)
+    for delivery in _deliveries(InputFolder(spark, data_dir)):
+        merge.merge_feeds(store, delivery)
+    return intake.message_ledger(store)
+
+
 def mart_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to rebuild a live mart with the feeds; returns the checks and what readers then find."""
     tables = InputFolder(spark, data_dir)
@@ -132,6 +167,23 @@ def mart_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_counts(mart)
 
 
+def mart_client_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a live mart with three deliveries; returns what a plain SQL client finds at first and after each."""
+    tables = InputFolder(spark, data_dir)
+    mart, audit = _unchecked_mart(spark, tables), Store.temporary(spark)
+    views_path = mart.views("spark").path
+    seen = [_as_a_client_sees_it(spark, views_path, 0)]
+    for stage, delivery in enumerate(_deliveries(tables), start=1):
+        refresh.refresh_with_feeds(mart, audit, delivery)
+        seen.append(_as_a_client_sees_it(spark, views_path, stage))
+    return spark.createDataFrame(pa.concat_tables(seen))
+
+
+def patient_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the mart and erase the patients not seen since July 2024; returns how each table changed."""
+    return retention.purge_expired(_unchecked_mart(spark, InputFolder(spark, data_dir)), RETENTION_CUTOFF).account
+
+
 def fact_encounter_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the encounter facts, patch them with the feeds, and return them."""
     store = _refreshed(spark, data_dir, "fact_encounter", refresh.patch_fact_encounter, _WITHOUT_LABS)

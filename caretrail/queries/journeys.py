@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretrail.operators import journeys, labs, pathways, returns
+from caretrail.operators import comorbidity, journeys, labs, pathways, returns
 from caretrail.operators.mart import derive
 from caretrail.sources.folder import InputFolder
 
@@ -41,6 +41,11 @@ def care_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     return pathways.care_pathways(InputFolder(spark, data_dir)["src_encounters"])
 
 
+def diagnosis_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of diagnoses that at least five patients share, and how far that exceeds chance."""
+    return comorbidity.diagnosis_comorbidity(InputFolder(spark, data_dir)["src_encounters"])
+
+
 def emergency_to_inpatient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency visits, each with the inpatient stay that it led to, if any."""
     return returns.emergency_to_inpatient(InputFolder(spark, data_dir)["src_encounters"])

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.operators import mart, reports
-from caretrail.operators.skew import reusable
 from caretrail.sources.folder import InputFolder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return mart.derive(name, mart.DerivedMart(InputFolder(spark, data_dir)))
+    return mart.derive(name, InputFolder(spark, data_dir))
 
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,7 @@ def fact_lab_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_readmission_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters linked to the patient's next one, flagged if it came 1 to 30 days after discharge."""
-    return mart.mart_readmission_30d(reusable(fact_encounter(spark, data_dir).select(*mart.VISIT_COLUMNS)))
+    return _table(spark, data_dir, "mart_readmission_30d")
 
 
 def mart_patient_journey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.operators import estimates, utilization
-from caretrail.operators.mart import DerivedMart, derive, patient_utilization
+from caretrail.operators.mart import billed_encounters, derive, patient_costs, patient_utilization, with_readmissions
 from caretrail.sources.folder import InputFolder
+from caretrail.sources.schemas import Tables
 
 
-def _per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = DerivedMart(InputFolder(spark, data_dir))
-    return patient_utilization(mart["dim_patient"], mart["fact_encounter"])
+def _billed(tables: Tables) -> DataFrame:
+    return billed_encounters(tables["src_encounters"], tables["src_claims"])
 
 
 def service_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard of each service line: volume, cost, stay, deaths, denials and readmissions."""
-    return utilization.service_line_outcomes(DerivedMart(InputFolder(spark, data_dir))["fact_encounter"])
+    return utilization.service_line_outcomes(_billed(InputFolder(spark, data_dir)))
 
 
 def segment_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard cube of use, cost and outcomes over risk segment, sex and age band."""
-    return utilization.segment_utilization(_per_patient(spark, data_dir))
+    tables = InputFolder(spark, data_dir)
+    patients = patient_utilization(derive("dim_patient", tables), with_readmissions(_billed(tables)))
+    return utilization.segment_utilization(patients)
 
 
 def payer_denials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def unbilled_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all cost falls on each percent of patients, costliest first."""
-    return utilization.cost_concentration(_per_patient(spark, data_dir))
+    tables = InputFolder(spark, data_dir)
+    return utilization.cost_concentration(patient_costs(tables["src_patients"], _billed(tables)))
 
 
 def rolling_high_utilizers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,27 +37,62 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith("."))
 
-    def read_json(self) -> Any:
+    def absolute(self) -> str:
+        file_system, path = self.resolve()
+        return file_system.makeQualified(path).toString()
+
+    def read(self) -> bytes:
         file_system, path = self.resolve()
         stream = file_system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read())
+
+    def remove(self) -> None:
+        """Delete a file or folder. The library calls this only for what it has made in the same run."""
+        file_system, path = self.resolve()
+        file_system.delete(path, True)
+
     def create_json(self, value: Any) -> None:
         self.create(json.dumps(value, indent=1).encode())
 
     def create(self, content: bytes) -> None:
         """Write a new file that readers see whole or not at all. An existing file is an error."""
-        file_system, path = self.resolve()
-        folder = Location(self.spark, self.path.rpartition("/")[0])
-        _, draft = (folder / f".draft-{uuid.uuid4().hex}").resolve()
-        stream = file_system.create(draft, False)
+        file_system, path = self._without_checksums()
+        draft = self._draft(content)
+        if file_system.exists(path) or not file_system.rename(draft.resolve()[1], path):
+            draft.remove()
+            raise FileExistsError(f"{self.path} was written by another job")
+
+    def update(self, content: bytes) -> None:
+        """Give a file new content, which readers see whole or not at all."""
+        self.update_from(self._draft(content))
+
+    def update_from(self, draft: Location) -> None:
+        """Like `update`, with the content of a finished file on the same file system."""
+        (file_system, path), (_, source) = self._without_checksums(), draft.resolve()
+        file_system.mkdirs(path.getParent())
+        if not file_system.rename(source, path):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, path, options)
+
+    def _draft(self, content: bytes) -> Location:
+        draft = Location(self.spark, self.path.rpartition("/")[0]) / f".draft-{uuid.uuid4().hex}"
+        file_system, path = draft._without_checksums()
+        stream = file_system.create(path, False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            file_system.delete(draft, False)
-            raise FileExistsError(f"{self.path} was written by another job")
+        return draft
+
+    def _without_checksums(self) -> tuple[Any, Any]:
+        """Like `resolve`, but on a local disk without the hidden checksum files, which other tools stumble over."""
+        file_system, path = self.resolve()
+        return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system, path

@@ -48,6 +48,11 @@ class Entity:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def later_feed(self) -> str:
+        """The table of the messages that arrived after those in `feed`."""
+        return self.feed.replace("feed_", "later_")
+
     @property
     def children(self) -> list[Entity]:
         return [entity for entity in ENTITIES if self in entity.parents]
@@ -129,6 +134,6 @@ SOURCE_TABLES = tuple(entity.table for entity in ENTITIES)
 
 INPUT_SCHEMAS = {
     **{entity.table: entity.schema for entity in ENTITIES},
-    **{entity.feed: entity.feed_schema for entity in ENTITIES},
+    **{name: entity.feed_schema for entity in ENTITIES for name in (entity.feed, entity.later_feed)},
     "lab_ranges": _schema(lab_test=_TEXT, normal_low=_NUMBER, normal_high=_NUMBER),
 }

@@ -56,8 +56,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
+        folder.remove()
         file_system, path = folder.resolve()
-        file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
 
 
@@ -67,3 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Relay:
+    """Materializes the states of an iteration, and removes each as soon as the next one is complete."""
+
+    def __init__(self) -> None:
+        self._latest: Location | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark)
+        rows.write.parquet(path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = Location(spark, path)
+        return spark.read.schema(rows.schema).parquet(path)

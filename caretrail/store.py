@@ -1,8 +1,11 @@
 """Publish several tables together, so that readers see all of a job's results or none.
 
 Every write goes to a new folder, `<root>/<table>/<id>`. A numbered file in `<root>/_releases` then
-names the folders that make up each table, and readers follow the highest number. Nothing is changed
-or deleted in place: a job may stop anywhere, and queries on an earlier release keep working.
+names the folders that make up each table, and readers follow the highest number. No table is
+changed in place: a job may stop anywhere, and queries on an earlier release keep working.
+
+Clients without this library run `<root>/_views/spark.sql` or `duckdb.sql`, which define a view of each
+table as of the latest release.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caretrail.operators.skew import hash_side, is_small, matching
+from caretrail.operators.keys import Keys, sharing_buckets
+from caretrail.operators.skew import hash_side, input_bytes, is_small
 from caretrail.session import in_parallel, run_together
-from caretrail.sources.csv_files import read_csv, write_csv
 from caretrail.sources.files import Location
 from caretrail.sources.scratch import scratch_path
 
@@ -31,6 +34,17 @@ _FOLD = 6
 # delete voids all earlier rows with its key; an upsert or insert is itself a row of the table.
 _RELEASE, _EFFECT = "_release", "_effect"
 
+# Rows are looked up by their ids, through Parquet's Bloom filters. A lookup reads whole row groups, so
+# these are kept small: about a hundred to a table, within these numbers of rows.
+_ROW_GROUP_ROWS = (2**11, 2**18)
+_INPUT_BYTES_PER_GROUP_ROW = 2000
+
+# How each kind of client reads a folder of Parquet files.
+_SCANS: dict[str, Callable[[str], str]] = {
+    "spark": lambda folder: "parquet.`{}`".format(folder.replace("`", "``")),
+    "duckdb": lambda folder: "read_parquet('{}/*.parquet')".format(folder.removeprefix("file:").replace("'", "''")),
+}
+
 
 @dataclass(frozen=True)
 class Patch:
@@ -42,12 +56,16 @@ class Patch:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """One state of a table: a base folder and any patches, which all go by the column `key`."""
+    """One state of a table: a base folder and any patches, which all go by the column `key`.
+
+    `rows` is its number of rows, if the job that stored it has worked that out.
+    """
 
     schema: str
     base: str
     patches: tuple[Patch, ...] = ()
     key: str | None = None
+    rows: int | None = None
 
     @classmethod
     def from_json(cls, value: Mapping[str, Any]) -> TableFiles:
@@ -61,6 +79,18 @@ class TableFiles:
     def patch_schema(self) -> str:
         return f"{self.schema}, {_RELEASE} int, {_EFFECT} string"
 
+    def as_sql(self, scan: Callable[[str], str]) -> str:
+        """A query for the table's rows in standard SQL, given the way to read a folder."""
+        if not self.patches:
+            return f"SELECT * FROM {scan(self.base)}"
+        columns = ", ".join(StructType.fromDDL(self.schema).names)
+        changes = " UNION ALL ".join(f"SELECT * FROM {scan(patch.folder)}" for patch in self.patches)
+        voided = f"c.{self.key} = r.{self.key} AND c.{_EFFECT} <> 'insert' AND c.{_RELEASE} > r.{_RELEASE}"
+        return (
+            f"WITH changes AS ({changes}) SELECT {columns} FROM (SELECT {columns}, 0 AS {_RELEASE}"
+            f" FROM {scan(self.base)} UNION ALL SELECT {columns}, {_RELEASE} FROM changes WHERE {_EFFECT} <> 'delete') r"
+        ) + (f" WHERE NOT EXISTS (SELECT 1 FROM changes c WHERE {voided})" if self.key else "")
+
 
 class Store(Mapping[str, DataFrame]):
     """The tables of one release: the latest when the store was opened, or the last that it published.
@@ -78,6 +108,7 @@ class Store(Mapping[str, DataFrame]):
         self._tables = {name: TableFiles.from_json(files) for name, files in latest.get("tables", {}).items()}
         # Folders never change, so their files need to be listed only once.
         self._scan = lru_cache(maxsize=64)(self._read_files)
+        self._made: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -107,20 +138,35 @@ class Store(Mapping[str, DataFrame]):
         found = (f"{table}/{version}" for table in tables for version in (self.root / table).names())
         return [(self.root / folder).path for folder in found if folder not in used]
 
-    def read(self, files: TableFiles, keys: DataFrame | None = None) -> DataFrame:
-        """The rows of a table state, published or not; with `keys`, only those `matching` them.
+    def discard_superseded(self) -> list[str]:
+        """Remove the `unused_folders` that this very object has written, and return the others."""
+        for folder in self._made.intersection(self.unused_folders()):
+            Location(self.spark, folder).remove()
+        return self.unused_folders()
+
+    def read(self, files: TableFiles, keys: Keys | None = None) -> DataFrame:
+        """The rows of a table state, published or not; with `keys`, only those that have one of them.
 
         Narrowing here rather than afterwards spares the other rows the join with the patches.
         """
         base = self._scan((files.base,), files.schema)
-        if files.patches:
-            return _apply(self._changes(files, files.patches), files.key, base, keys)
-        return base if keys is None else matching(base, keys)
-
-    def find(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a published table `matching` the keys."""
+        if not files.patches:
+            return keys.pick(base) if keys else base
+        changes = self._changes(files, files.patches)
+        if keys or not files.key or is_small(changes):
+            return _apply(changes, files.key, base, keys)
+        touched, untouched = (sharing_buckets(base, changes, files.key, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(_apply(changes, files.key, touched))
+
+    def find(self, name: str, keys: Keys) -> DataFrame:
+        """The rows of a published table that have one of the keys."""
         return self.read(self._tables[name], keys)
 
+    def count(self, name: str) -> int:
+        """The number of rows in a published table, without a scan if it is on record."""
+        rows = self._tables[name].rows
+        return self[name].count() if rows is None else rows
+
     def read_patch(self, files: TableFiles) -> DataFrame:
         """Only the rows that the latest patch wrote."""
         changes = self._changes(files, files.patches[-1:])
@@ -145,6 +191,12 @@ class Store(Mapping[str, DataFrame]):
             raise ValueError(f"{name} is patched by {files.key}, not by {key}")
         return self._add_patch(name, replace(files, key=key), _as_changes(rows, key, deleting, self.release + 1))
 
+    def replace_rows(self, name: str, keys: Keys, rows: DataFrame) -> TableFiles:
+        """A `patch` that puts `rows` in place of those with the keys, and keeps the row count on record."""
+        files = self.patch(name, keys.column, rows, deleting=keys.values)
+        gained, lost = self.read_patch(files).select(F.lit(1).alias("n")), self.find(name, keys).select(F.lit(-1))
+        return replace(files, rows=self.count(name) + (gained.union(lost).agg(F.sum("n")).first()[0] or 0))
+
     def append(self, name: str, rows: DataFrame) -> TableFiles:
         """Store further rows for a published table."""
         return self._add_patch(name, self._tables[name], _marked(rows, "insert", self.release + 1))
@@ -160,17 +212,38 @@ class Store(Mapping[str, DataFrame]):
             {"release": release, "notes": notes, "tables": {name: asdict(files) for name, files in tables.items()}}
         )
         self.release, self._tables, self.notes = release, tables, notes
+        root = self.root.absolute()
+        for client, scan in _SCANS.items():
+            queries = {name: files.as_sql(lambda folder: scan(f"{root}/{folder}")) for name, files in tables.items()}
+            script = "".join(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql};\n" for name, sql in queries.items())
+            self.views(client).update(script.encode())
+
+    def views(self, client: str) -> Location:
+        """The script, one statement to a line, with which a `spark` or `duckdb` client opens the tables."""
+        return self.root / "_views" / f"{client}.sql"
 
     def compact(self) -> None:
         """Rewrite the patched tables whole and publish them, so that reading them needs no join."""
-        self.publish(self.write_all({name: self[name] for name, files in self._tables.items() if files.patches}))
+        written = self.write_all({name: self[name] for name, files in self._tables.items() if files.patches})
+        self.publish({name: replace(files, rows=self._tables[name].rows) for name, files in written.items()})
 
     def sql(self, statement: str, **parameters: Any) -> DataFrame:
-        """Run Spark SQL in which the published tables go by their names and `:name` is a parameter."""
-        for name, rows in self.items():
-            # Spark would let INSERT write through a view of a bare scan, but not through a projection.
-            rows.select(*rows.columns).createOrReplaceTempView(name)
-        return self.spark.sql(statement, args=parameters)
+        """Run Spark SQL in which the published tables go by their names and `:name` is a parameter.
+
+        The session's own temporary views are as they were once the statement has been analysed.
+        """
+        views = {row.viewName for row in self.spark.sql("SHOW VIEWS").collect() if row.isTemporary}
+        hidden = {name: self.spark.table(name) for name in self if name in views}
+        try:
+            for name, rows in self.items():
+                # Spark would let INSERT write through a view of a bare scan, but not through a projection.
+                rows.select(*rows.columns).createOrReplaceTempView(name)
+            return self.spark.sql(statement, args=parameters)
+        finally:
+            for name in self:
+                self.spark.catalog.dropTempView(name)
+            for name, rows in hidden.items():
+                rows.createTempView(name)
 
     def _changes(self, files: TableFiles, patches: Sequence[Patch]) -> DataFrame:
         return self._scan(tuple(patch.folder for patch in patches), files.patch_schema)
@@ -185,26 +258,22 @@ class Store(Mapping[str, DataFrame]):
 
     def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.release + 1}-{uuid.uuid4().hex[:12]}"
-        self._write_files(rows, folder)
+        fewest, most = _ROW_GROUP_ROWS
+        group_rows = min(max(input_bytes(rows) // _INPUT_BYTES_PER_GROUP_ROW, fewest), most)
+        options = {"parquet.block.row.count.limit": group_rows}
+        for column in rows.columns:
+            if column.endswith("_id"):
+                settings = {"enabled": True, "expected.ndv": group_rows, "fpp": 0.00001}
+                options |= {f"parquet.bloom.filter.{setting}#{column}": value for setting, value in settings.items()}
+        path = (self.root / folder).path
+        self._made.add(path)
+        rows.write.options(**options).parquet(path)
         return folder
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet((self.root / folder).path)
-
     def _read_files(self, folders: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*((self.root / folder).path for folder in folders))
 
 
-class CsvStore(Store):
-    """A store whose tables are CSV files with a header, for tools that don't read Parquet."""
-
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows, (self.root / folder).path)
-
-    def _read_files(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return read_csv(self.spark, [(self.root / folder).path for folder in folders], schema)
-
-
 def _marked(rows: DataFrame, effect: str, release: int) -> DataFrame:
     return rows.withColumns({_RELEASE: F.lit(release), _EFFECT: F.lit(effect)})
 
@@ -224,19 +293,17 @@ def _net_changes(changes: DataFrame, key: str | None, release: int) -> DataFrame
     return _as_changes(_apply(changes, key), key, voided, release)
 
 
-def _apply(
-    changes: DataFrame, key: str | None, base: DataFrame | None = None, keys: DataFrame | None = None
-) -> DataFrame:
+def _apply(changes: DataFrame, key: str | None, base: DataFrame | None = None, keys: Keys | None = None) -> DataFrame:
     """The rows of the base and of the changes that no later change voids."""
     rows = changes.where(F.col(_EFFECT) != "delete")
     if base is not None:
         rows = _marked(base, "insert", 0).unionByName(rows)
-    if keys is not None:
-        rows = matching(rows, keys)
+    if keys:
+        rows = keys.pick(rows)
     if key is not None:
         voiding = changes.where(F.col(_EFFECT) != "insert")
-        if keys is not None and keys.columns == [key] and is_small(keys):
-            voiding = matching(voiding, keys)
+        if keys and keys.column == key and keys.listed is not None:
+            voiding = keys.pick(voiding)
         voided = voiding.select(F.col(key).alias("_key"), F.col(_RELEASE).alias("_voided_in"))
         is_voided = (F.col(key) == F.col("_key")) & (F.col(_RELEASE) < F.col("_voided_in"))
         # Nothing is grouped on either side, so adaptive execution can split a key with very many rows.

@@ -14,6 +14,7 @@ from caretrail.functions.exact import TWO_PLACES
 from caretrail.functions.times import month_label
 from caretrail.operators.changes import ChangeSet
 from caretrail.operators.feeds import ByEntity
+from caretrail.operators.keys import Keys
 from caretrail.operators.mart import with_claim_totals
 from caretrail.operators.skew import reusable
 from caretrail.session import in_parallel
@@ -33,8 +34,8 @@ def _contributions(encounters: DataFrame, claims: DataFrame) -> DataFrame:
 def _adjustments(changes: ChangeSet) -> DataFrame:
     """The affected encounters' new contributions, and their old ones negated."""
     affected = changes.encounter_ids
-    entities = (ENCOUNTERS, CLAIMS)
-    before = in_parallel(affected.sparkSession, lambda entity: reusable(changes.before(entity, affected)), entities)
+    spark = affected.values.sparkSession
+    before = in_parallel(spark, lambda entity: reusable(changes.before(entity, affected)), (ENCOUNTERS, CLAIMS))
     old = _contributions(*before.values())
     new = _contributions(*(changes.updated(entity, rows, affected) for entity, rows in before.items()))
     negated = {name: -F.col(name) for name in ("encounters", "billed_encounters", "cost")}
@@ -102,7 +103,7 @@ class LiveHighUtilizers(LiveJob):
             F.col("cost").alias("total_cost"),
         )
         adjustments = materialize(_add_up(adjustments, "patient_id"))
-        so_far = self.store.find(self.totals, adjustments.select("patient_id"))
+        so_far = self.store.find(self.totals, Keys.of("patient_id", adjustments))
         totals = self.store.patch(self.totals, "patient_id", _add_up(so_far.unionByName(adjustments), "patient_id"))
 
         touched = self.store.read_patch(totals)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.operators.feeds import ByEntity
+from caretrail.operators.keys import Keys
 from caretrail.operators.mart import with_dates, with_next_encounter
+from caretrail.operators.skew import lookup, reusable
 from caretrail.sources.schemas import ENCOUNTERS
 from caretrail.sources.scratch import materialize
 from caretrail.store import TableFiles
@@ -46,15 +48,16 @@ class LiveReadmissions(LiveEncounters):
 
     def apply(self, messages: ByEntity) -> dict[str, TableFiles]:
         files, changes = self.upsert(messages)
-        versions = with_dates(changes.versions(ENCOUNTERS))
+        versions = with_dates(changes.records[ENCOUNTERS].unionByName(changes.replaced(ENCOUNTERS)))
         touched = materialize(versions.groupBy("patient_id").agg(F.min("admit_date").alias("since")))
-        unsettled = _unsettled(self.store.read(files[ENCOUNTERS.table], touched))
+        histories = self.store.read(files[ENCOUNTERS.table], Keys.of("patient_id", touched))
+        unsettled = _unsettled(lookup(reusable(histories.drop("primary_diagnosis_code")), touched, "patient_id"))
         readmissions = (
             with_next_encounter(unsettled, self.rules, also=["from_feed"])
             .where((F.col("readmitted_30d") == 1) & (F.col("from_feed") | F.col("next_from_feed")))
             .withColumn("gap_days", F.datediff("next_admit_date", "discharge_date"))
         )
-        outdated = self.store.find(self.table, unsettled.select("encounter_id"))
+        outdated = self.store.find(self.table, Keys.of("encounter_id", unsettled))
         return {**files, self.table: self.store.patch(self.table, "encounter_id", readmissions, deleting=outdated)}
 
     def result(self) -> DataFrame:

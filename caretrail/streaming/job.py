@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.operators import feeds
 from caretrail.operators.changes import ChangeSet
+from caretrail.operators.keys import Keys
 from caretrail.operators.skew import union_all
 from caretrail.operators.validation import accepted, check_values
-from caretrail.plans.merge import quarantine_name
+from caretrail.plans.intake import quarantine_name
 from caretrail.session import in_parallel
 from caretrail.sources.schemas import Entity, Tables
 from caretrail.sources.scratch import scratch_path, scratch_scope
@@ -84,10 +85,10 @@ class LiveJob(ABC):
 
     def upsert(self, messages: feeds.ByEntity) -> tuple[dict[str, TableFiles], ChangeSet]:
         """Patch each entity's `versioned` table so that it holds the latest message seen per record."""
+        keys = in_parallel(self.store.spark, lambda entity: Keys.of(entity.key, messages[entity]), messages)
 
         def patch(entity: Entity) -> TableFiles:
-            arrived = messages[entity]
-            stored = self.store.find(entity.table, arrived.select(entity.key).distinct())
+            arrived, stored = messages[entity], self.store.find(entity.table, keys[entity])
             # Loaded rows can't win, and Parquet's statistics let this filter skip their files.
             rivals = stored.where(F.col("message_id").isNotNull())
             latest = feeds.latest_messages(rivals.unionByName(arrived), entity.key)
@@ -95,7 +96,7 @@ class LiveJob(ABC):
 
         patched = in_parallel(self.store.spark, patch, messages)
         records = {entity: self.store.read_patch(files) for entity, files in patched.items()}
-        return {entity.table: files for entity, files in patched.items()}, ChangeSet(records, self.store.find)
+        return {entity.table: files for entity, files in patched.items()}, ChangeSet(records, self.store.find, keys)
 
     def _claim_store(self) -> None:
         """Publish the initial tables on the first start, and refuse a store that holds anything else."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.times import day_of, hours
 from caretrail.operators.feeds import ByEntity, earliest_messages
+from caretrail.operators.keys import Keys
 from caretrail.operators.skew import hash_side, lookup, reusable
 from caretrail.operators.validation import accepted, check_values
 from caretrail.sources.schemas import LAB_ORDERS, PATIENTS
@@ -99,8 +100,8 @@ class LiveCriticalAlerts(LiveJob):
         is_critical = F.col("result_status") == "critical"
         critical = reusable(earliest_messages(messages[LAB_ORDERS].where(is_critical), "lab_order_id"))
         patients = self.sources[PATIENTS.table].select("patient_id", "risk_segment")
-        concerned = reusable(patients.join(hash_side(critical.select("patient_id").distinct()), "patient_id"))
-        raised = self.store.find(self.table, critical.select("lab_order_id"))
+        concerned = reusable(Keys.of("patient_id", critical).pick(patients))
+        raised = self.store.find(self.table, Keys.of("lab_order_id", critical))
         candidates = raised.unionByName(lookup(critical, concerned, "patient_id", "left").select(*raised.columns))
         return {self.table: self.store.patch(self.table, "lab_order_id", earliest_messages(candidates, "lab_order_id"))}
 

@@ -11,8 +11,11 @@ from caretrail.store import Store
 from tests import datasets
 from tests.support import settings, write_tables
 
-# On a local disk Hadoop starts a process for every file it creates, which Linux can do more cheaply.
-JVM_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+# Thousands of tiny jobs never repay the optimizing compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # On a local disk Hadoop starts a process for every file it creates, which Linux can do more cheaply.
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -75,7 +80,8 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Take the paths meant for large inputs: nothing counts as small, and a few rows make a key hot."""
+    monkeypatch.setattr("caretrail.operators.keys._MOST_LISTED", 3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "4"}):
         yield

@@ -182,7 +182,7 @@ def messy(seed=7):
     encounters += [(f"E{n}", *rng.choice(encounters)[1:]) for n in range(380, 400)]
     lab_orders = [new_lab_order(f"L{n}") for n in range(500)]
     claims = [new_claim(f"C{n}") for n in range(350)]
-    return {
+    tables = {
         "src_patients": patients,
         "src_encounters": encounters,
         "src_lab_orders": lab_orders,
@@ -193,3 +193,15 @@ def messy(seed=7):
         "feed_claims": feed(new_claim, claims, "C", 450, 200),
         "lab_ranges": [("crp", 0.0, 5.0), ("cbc", 4.5, 11.0)],
     }
+    for kind, *recipe in (
+        ("patients", new_patient, patients, "P", 66, 30),
+        ("encounters", new_encounter, encounters, "E", 500, 80),
+        ("lab_orders", new_lab_order, lab_orders, "L", 600, 40),
+        ("claims", new_claim, claims, "C", 450, 40),
+    ):
+        # Stragglers, messages of the last day, repeats, and an earlier message's id with another content.
+        last_day, earlier = time("2026-07-28"), tables[f"feed_{kind}"]
+        new = [(9000 + row[0], last_day if row[0] % 4 == 0 else row[1], *row[2:]) for row in feed(*recipe)]
+        reused = {row[0]: (*row[:3], *rng.choice(new)[3:]) if row[0] % 2 else row for row in rng.sample(earlier, 20)}
+        tables[f"later_{kind}"] = new + list(reused.values())
+    return tables

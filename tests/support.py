@@ -3,6 +3,7 @@
 import io
 import math
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -26,8 +27,8 @@ def write_tables(folder, rows_by_table):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -47,6 +48,18 @@ def plan_of(frame, mode="simple"):
     return text.getvalue()
 
 
+def rows_read_by(spark, action):
+    """Call `action`, and return how many rows the tasks that it started have read from files."""
+
+    def so_far():
+        executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+        return executor.METRIC_INPUT_RECORDS_READ().getCount()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def _sorted_rows(table):
     """Sorted by the exact columns first, so that rounding noise can't change the order."""
     order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.schema[i].type))

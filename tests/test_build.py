@@ -57,6 +57,13 @@ def test_the_gate_measures_the_built_tables_themselves(boundary):
     assert first_failure(check_invariants(odd_flags)) == "readmission_flags"
 
 
+def test_a_build_takes_the_same_measurements_as_the_gate_on_its_tables(store, tables_of, as_if_large):
+    rows = datasets.messy()
+    rows["src_claims"] += [claim("C1", "E1", None, float("nan"))]
+    result = build_mart(store, tables_of(**rows))
+    assert result.gate == run_gate(result.mart.tables) and not result.published
+
+
 def test_builds_replace_the_mart_only_when_they_pass(spark, store, boundary, tables_of):
     for release in (1, 2):
         result = build_mart(store, boundary)
@@ -101,7 +108,7 @@ def test_a_restart_keeps_finished_tables_and_redoes_the_rest(stopped_store, boun
     assert not stopped_store
     result = build_mart(stopped_store, boundary)
     assert result.gate.enforce() == BOUNDARY_COUNTS
-    assert result.mart.reused == set(MART_TABLES) - {"mart_readmission_30d"}
+    assert result.mart.reused == set(MART_TABLES) - {"mart_readmission_30d", "mart_patient_journey"}
     assert_same(stopped_store["mart_readmission_30d"], DerivedMart(boundary)["mart_readmission_30d"])
 
 

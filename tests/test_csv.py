@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from caretrail.operators.gate import GateFailure
 from caretrail.operators.mart import DerivedMart
@@ -12,7 +13,6 @@ from caretrail.plans.load import extract_path, load_extracts
 from caretrail.queries.jobs import report_export
 from caretrail.sources.csv_files import write_csv
 from caretrail.sources.schemas import ENTITIES
-from caretrail.store import CsvStore
 from tests.datasets import AWKWARD_TEXT, claim, encounter, lab_order, patient
 from tests.support import assert_same, rows_of, settings, write_tables
 
@@ -85,28 +85,45 @@ def test_an_extract_with_swapped_columns_is_refused(store, tmp_path):
     assert not store
 
 
-def test_export_builds_a_missing_mart_once_and_replaces_earlier_reports(spark, store, boundary, tables_of, tmp_path):
-    output = CsvStore(spark, tmp_path / "reports")
+def test_export_builds_a_missing_mart_once(store, boundary, tables_of, tmp_path):
+    output = tmp_path / "reports"
     with pytest.raises(GateFailure):
         export_reports(store, output, tables_of())
-    assert not output
+    assert not output.exists()
 
     export_reports(store, output, boundary)
     folders = export_reports(store, output, tables_of())
-    assert (store.release, output.release) == (1, 2)
-    assert {name: rows.count() for name, rows in output.items()} == dict(zip(folders, (3, 5, 2)))
+    assert store.release == 1 and folders == {name: f"{output}/{name}.csv" for name in folders}
+    assert [sum(len(file) - 1 for file in records_by_file(folder)) for folder in folders.values()] == [3, 5, 2]
     assert records_by_file(folders["readmission_by_service_line"])[0][:2] == [
         ["service_line", "index_encounters", "readmissions_30d", "readmission_rate"],
         ["primary_care", "2", "1", "0.5"],
     ]
 
 
-def test_an_ordered_report_keeps_its_order_across_files(spark, messy, tmp_path):
+def test_an_export_replaces_the_last_in_order_and_a_failed_one_changes_nothing(spark, messy, boundary, tmp_path):
+    def column(name):
+        files = records_by_file(tmp_path / "high_utilizers.csv")
+        return [record[header.index(name)] for header, *records in files for record in records]
+
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        folders = write_reports(DerivedMart(messy), CsvStore(spark, tmp_path), ["high_utilizers"])
-    files = records_by_file(folders["high_utilizers"])
-    costs = [float(record[header.index("total_cost")]) for header, *records in files for record in records]
-    assert len(files) > 1 and costs == sorted(costs, reverse=True)
+        write_reports(spark, DerivedMart(messy), tmp_path)
+    costs = list(map(float, column("total_cost")))
+    assert len(records_by_file(tmp_path / "high_utilizers.csv")) > 2 and costs == sorted(costs, reverse=True)
+
+    unrelated = [tmp_path / "budget.csv", tmp_path / "high_utilizers.csv" / "notes.txt"]
+    for file in unrelated:
+        file.write_text("keep me")
+    write_reports(spark, DerivedMart(boundary), tmp_path)
+    assert column("patient_id") == ["P2", "P1"] and all(file.read_text() == "keep me" for file in unrelated)
+
+    before = {file: file.is_file() and file.read_bytes() for file in tmp_path.rglob("*")}
+    mart = dict(DerivedMart(messy))
+    failing = F.raise_error("disk lost").cast("string")
+    mart["mart_readmission_30d"] = mart["mart_readmission_30d"].withColumn("service_line", failing)
+    with pytest.raises(Exception, match="disk lost"):
+        write_reports(spark, mart, tmp_path)
+    assert {file: file.is_file() and file.read_bytes() for file in tmp_path.rglob("*")} == before
 
 
 def test_an_empty_report_still_has_its_header(spark, tmp_path):

@@ -3,11 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from caretrail.models.krylov import SolverStalled
 from caretrail.models.outlook import care_path_outlook
+from caretrail.operators.comorbidity import diagnosis_comorbidity
 from caretrail.operators.linkage import linked_patient_groups
 from caretrail.operators.pathways import care_pathways
 from tests import datasets
@@ -42,35 +45,67 @@ def test_a_long_chain_of_links_is_one_group(tables_of):
 
 
 def solved_directly(encounters):
-    codes = sorted({row[6] for row in encounters})
+    codes = {code: at for at, code in enumerate({row[6] for row in encounters})}
     matrix, constants = np.zeros((len(codes), len(codes))), np.zeros((len(codes), 2))
     for history in histories(encounters):
         for row, following in pairwise([*history, None]):
-            at = codes.index(row[6])
+            at = codes[row[6]]
             matrix[at, at] += 1
             if row[7] == "death":
                 constants[at, 1] += 1
             elif following:
                 constants[at, 0] += 1
-                matrix[at, codes.index(following[6])] -= 1
+                matrix[at, codes[following[6]]] -= 1
     return dict(zip(codes, np.linalg.solve(matrix, constants)))
 
 
-def assert_outlook(found, encounters):
+def assert_outlook(found, encounters, tolerance=1e-8):
     expected = solved_directly(encounters)
     assert {row[0]: row[1] for row in found} == Counter(row[6] for row in encounters)
     for code, _, *values in found:
-        assert values == pytest.approx(expected[code], abs=1e-8)
+        assert values == pytest.approx(expected[code], abs=tolerance)
 
 
-@pytest.mark.parametrize("block_size", [2048, 14], ids=["all codes in the block", "rare codes outside it"])
-def test_outlook_solves_the_equations(messy, block_size):
-    found = rows_of(care_path_outlook(messy["src_encounters"], block_size))
-    assert_outlook(found, datasets.messy()["src_encounters"])
+def test_outlook_solves_the_equations_and_frees_its_rounds(spark, messy, as_if_large):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
+    assert_outlook(rows_of(care_path_outlook(messy["src_encounters"])), datasets.messy()["src_encounters"])
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 2
+
+
+def test_outlook_when_one_endless_history_wanders_over_thousands_of_codes(tables_of):
+    rng = random.Random(0)
+    visits = [encounter(f"E{n:05d}", "P0", "2025-01-01", code=f"W{rng.randrange(3000)}") for n in range(6600)]
+    visits += [
+        encounter(f"F{n:05d}", f"P{n // 3}", "2025-01-01", code=f"C{rng.randrange(800)}", outcome=outcome)
+        for n, outcome in enumerate(rng.choices(["home", "death"], [50, 1], k=6000))
+    ]
+    found = rows_of(care_path_outlook(tables_of(src_encounters=visits)["src_encounters"], max_rounds=40))
+    assert len(found) > 3400
+    assert_outlook(found, visits, tolerance=1e-7)
+
+
+def test_outlook_says_so_if_it_runs_out_of_rounds(messy):
+    with pytest.raises(SolverStalled, match="within 1 rounds"):
+        care_path_outlook(messy["src_encounters"], max_rounds=1)
 
 
 def test_outlook_along_a_long_chain_of_rare_codes(tables_of):
     chain = [encounter(f"E{n:03d}", "P1", "2025-01-01", code=f"note {n}") for n in range(200)]
     chain.append(encounter("E999", "P1", "2025-01-01", outcome="death"))
-    found = rows_of(care_path_outlook(tables_of(src_encounters=chain)["src_encounters"], block_size=1))
+    found = rows_of(care_path_outlook(tables_of(src_encounters=chain)["src_encounters"]))
     assert_outlook(found, chain)
+
+
+def test_comorbidity_counts_patients_with_very_many_codes_in_full(tables_of, as_if_large):
+    rng = random.Random(0)
+    widths = [150] * 3 + [100] * 3 + [4] * 40
+    diagnoses = [sorted(f"D{code}" for code in rng.sample(range(160), width)) for width in widths]
+    visits = [
+        encounter(f"E{n}-{at}", f"P{n}", "2025-01-01", code=code)
+        for n, codes in enumerate(diagnoses)
+        for at, code in enumerate([*codes, codes[0]])
+    ]
+    pairs = Counter(pair for codes in diagnoses for pair in combinations(codes, 2))
+    found = rows_of(diagnosis_comorbidity(tables_of(src_encounters=visits)["src_encounters"]))
+    assert {row[:2]: row[4] for row in found} == {pair: n for pair, n in pairs.items() if n >= 5}

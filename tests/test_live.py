@@ -6,14 +6,14 @@ import uuid
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from caretrail.queries.live import stream_critical_lab_alerts
+from caretrail.sources.folder import InputFolder
 from caretrail.store import Store
 from caretrail.streaming.billing import LiveHighUtilizers, LiveMonthlyCost
 from caretrail.streaming.encounters import LiveEncounters, LiveReadmissions
 from caretrail.streaming.labs import LiveCriticalAlerts, LiveLabWindows
 from tests import datasets
-from tests.datasets import encounter, lab_order, message
-from tests.support import assert_same, rows_of, stated, write_table
+from tests.datasets import claim, encounter, lab_order, message
+from tests.support import assert_same, rows_of, rows_read_by, stated, write_table
 
 JOBS = {
     "stream_encounter_upsert": LiveEncounters,
@@ -50,8 +50,16 @@ def test_shuffled_and_repeated_deliveries_with_restarts(spark, store, messy, mes
         assert_same(job.store[f"quarantine_{entity.feed}"].select("message_id", "reason"), verdicts.drop_null())
 
 
-def test_replay_delivers_the_whole_archive(spark, messy_dir):
-    assert_same(stream_critical_lab_alerts(spark, messy_dir), stated("stream_critical_lab_alerts", messy_dir))
+@pytest.mark.parametrize("job_type", [LiveReadmissions, LiveHighUtilizers])
+def test_one_message_reads_under_a_tenth_of_the_store(spark, store, sample_data, inbox, as_if_large, job_type):
+    job = job_type(store, InputFolder(spark, sample_data / "sf0.1"))
+    for entity in job.entities:
+        (inbox / entity.feed).mkdir(parents=True)
+    job.start(str(inbox)).awaitTermination()
+    stored_rows = sum(store.count(name) for name in store)
+    deliver(inbox, "feed_encounters", [message(1, "2026-01-01", encounter("E1", "PAT-001234", "2026-01-01"))])
+    deliver(inbox, "feed_claims", [message(1, "2026-01-01", claim("C1", "E1", "PAT-001234", 50_000.0))])
+    assert 0 < rows_read_by(spark, lambda: job.start(str(inbox)).awaitTermination()) < stored_rows / 10
 
 
 def test_a_late_encounter_withdraws_a_readmission(store, tables_of, inbox):

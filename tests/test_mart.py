@@ -2,11 +2,13 @@
 
 from datetime import date
 
+import pytest
+
 from caretrail.functions.rules import Rules
 from caretrail.operators import reports
 from caretrail.operators.mart import DerivedMart
 from tests.datasets import claim, day, encounter, patient
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def test_encounter_facts(boundary):
@@ -100,6 +102,27 @@ def test_halves_are_rounded_away_from_zero(tables_of):
     assert rows_of(facts, "length_of_stay_hours", "allowed_amount") == [(0.01, 1.01), (-0.01, -2.68), (0.0, 0.0)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_amount_too_large_to_add_never_drops_out_silently(spark, tables_of, ansi):
+    tables = tables_of(
+        src_patients=[patient("P1")],
+        src_encounters=[encounter("E1", "P1", "2025-01-01")],
+        src_claims=[claim("C1", "E1", "P1", 1e40)],
+    )
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="Too large to add up"):
+        DerivedMart(tables)["mart_patient_journey"].collect()
+
+
+def test_an_encounter_with_very_many_claims_has_a_row_for_each(spark, tables_of, as_if_large):
+    stays = [encounter("E1", "P1", "2025-01-10", "2025-01-09"), encounter("E2", "P1", "2025-06-01")]
+    claims = spark.range(250_001).selectExpr("'E1' AS encounter_id", "0.01D AS allowed_amount", "0 AS denied_flag")
+    mart = DerivedMart({**tables_of(src_patients=[patient("P1")], src_encounters=stays), "src_claims": claims})
+    links = mart["mart_readmission_30d"].groupBy("encounter_id", "next_encounter_id", "readmitted_30d").count()
+    assert set(rows_of(links)) == {("E1", "E1", 1, 250_000), ("E1", "E2", 0, 1), ("E2", None, 0, 1)}
+    totals = rows_of(mart["mart_patient_journey"], "total_encounters", "total_cost", "readmission_events")
+    assert totals == [(250_002, 2500.01, 250_000)]
+
+
 def test_stays_ignore_daylight_saving(tables_of):
     tables = tables_of(src_encounters=[encounter("E1", "P1", "2025-03-09 01:30", "2025-03-09 02:30")])
     assert rows_of(DerivedMart(tables)["fact_encounter"], "length_of_stay_hours") == [(1.0,)]

@@ -1,9 +1,11 @@
 """Properties of the physical plans that decide how queries behave on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from caretrail.operators.mart import billed_encounters, patient_costs
 from caretrail.queries import journeys, mart, synthetic, utilization
 from caretrail.queries.catalog import QUERIES
 from tests.support import plan_of
@@ -21,12 +23,32 @@ def test_the_readmission_report_reads_only_the_columns_it_needs(spark, boundary_
     scans = {frozenset(re.findall(r"(\w+):", schema)) for schema in re.findall("ReadSchema: struct<(.*)>", plan)}
     assert scans == {
         frozenset({"encounter_id", "patient_id", "service_line", "admit_datetime", "discharge_datetime"}),
+        frozenset({"encounter_id", "service_line", "admit_datetime", "discharge_datetime"}),
         frozenset({"encounter_id"}),
     }
 
 
-def test_the_journey_shuffles_encounters_and_lab_totals_once_each(spark, boundary_dir):
-    assert plan_of(mart.mart_patient_journey(spark, boundary_dir)).count("Exchange hashpartitioning") == 2
+def test_the_journey_shuffles_encounters_claim_totals_and_lab_totals_once_each(spark, boundary_dir):
+    assert plan_of(mart.mart_patient_journey(spark, boundary_dir)).count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("name", ["table_counts", "quality_checks", "top_high_utilizers", "service_line_outcomes"])
+def test_reports_on_large_inputs_write_nothing_and_prune_their_scans(spark, messy_dir, as_if_large, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    plan = plan_of(QUERIES[name](spark, messy_dir), "formatted")
+    assert set(shared.iterdir()) == before
+    assert not re.search("ReadSchema: .*primary_diagnosis_code|Cartesian|NestedLoop", plan)
+
+
+def test_a_hot_patient_is_sliced_straight_from_the_sources(spark, messy_dir, as_if_large):
+    assert re.search(r"hashpartitioning\(patient_id#\d+, _slice", plan_of(mart.top_high_utilizers(spark, messy_dir)))
+
+
+def test_costs_per_patient_need_no_ordered_history(messy, as_if_large):
+    costs = patient_costs(messy["src_patients"], billed_encounters(messy["src_encounters"], messy["src_claims"]))
+    plan = plan_of(costs, "formatted")
+    assert "Window" not in plan and "ReadSchema: struct<encounter_id:string,patient_id:string>" in plan
 
 
 def test_top_lists_need_no_full_sort(spark, boundary_dir):

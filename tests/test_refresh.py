@@ -1,19 +1,26 @@
 """Merging the feeds, and bringing a stored mart up to date with them."""
 
+from collections import ChainMap
+from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from caretrail.functions.rules import Rules
 from caretrail.operators import feeds
 from caretrail.operators.changes import ChangeSet
-from caretrail.operators.mart import MART_TABLES
-from caretrail.plans import merge, refresh
+from caretrail.operators.mart import MART_TABLES, DerivedMart
+from caretrail.plans import merge, refresh, retention
 from caretrail.plans.build import stage_mart
+from caretrail.queries.jobs import mart_client_access
 from caretrail.queries.statements import statement
-from caretrail.sources.schemas import SOURCE_TABLES
+from caretrail.sources.folder import InputFolder
+from caretrail.sources.schemas import ENTITIES, SOURCE_TABLES
 from caretrail.store import Store
 from tests import datasets
-from tests.datasets import claim, encounter, message, patient
-from tests.support import assert_same, rows_of, run_sql
+from tests.datasets import claim, encounter, lab_order, message, patient
+from tests.support import assert_same, rows_of, rows_read_by, run_sql, stated, write_tables
 
 
 def after_merge(table, data_dir):
@@ -25,12 +32,20 @@ def after_merge(table, data_dir):
     return run_sql(f"WITH {steps} FROM (WITH {sources} FROM ({body}))", data_dir)
 
 
-def test_merging_the_same_feeds_again_changes_no_source(store, messy, messy_dir):
-    for _ in range(2):
-        merge.merge_feeds(store, messy)
-    assert set(rows_of(store[merge.MERGE_ACCOUNT], "inserted")) == {(0,)}
+@pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)], ids=["in turn", "reversed and repeated"])
+def test_two_deliveries_in_any_order_equal_one_combined(store, messy, messy_dir, order):
+    for half in order:
+        delivery = {entity.feed: messy[entity.feed].where(f"message_id % 2 = {half}") for entity in ENTITIES}
+        merge.merge_feeds(store, ChainMap(delivery, messy))
     for name in SOURCE_TABLES:
         assert_same(store[name], after_merge(name, messy_dir))
+    assert set(rows_of(store[merge.MERGE_ACCOUNT], "table_name", "merged_rows")) == {
+        (name, store[name].count()) for name in SOURCE_TABLES
+    }
+    rejected = stated("feed_quarantine", messy_dir).to_pylist()
+    for entity in ENTITIES:
+        expected = [(row["message_id"], row["reason"]) for row in rejected if row["table_name"] == entity.feed]
+        assert sorted(rows_of(store[f"quarantine_{entity.feed}"], "message_id", "reason")) == sorted(expected)
 
 
 def test_patching_once_or_twice_equals_a_full_rebuild(store, messy, messy_dir):
@@ -41,6 +56,7 @@ def test_patching_once_or_twice_equals_a_full_rebuild(store, messy, messy_dir):
         store.publish(refresh.patch_mart(store, ChangeSet(records, store.find)))
         for name in MART_TABLES:
             assert_same(store[name], expected[name])
+            assert store.count(name) == expected[name].num_rows
 
 
 def test_only_affected_rows_are_written(store, tables_of):
@@ -81,8 +97,11 @@ def test_the_live_mart_changes_only_if_the_candidate_passes(spark, store, bounda
     assert rows_of(audit["quarantine_feed_claims"], "claim_id", "reason") == [("C11", "unknown_encounter")]
     assert Store(spark, store.root.path).release == 1
 
+    # The next delivery brings the missing parent, and an older version of the claim that must not win.
+    straggler = [message(4, "2025-12-31", claim("C11", "E11", "P4", 1.0))]
     visit = [message(3, "2026-01-03", encounter("E11", "P4", "2025-04-01"))]
-    assert job(store, audit, tables_of(**newcomer, feed_encounters=visit)).passed
+    assert job(store, audit, tables_of(feed_encounters=visit, feed_claims=straggler)).passed
+    assert audit["quarantine_feed_claims"].isEmpty()
     journeys = Store(spark, store.root.path)["mart_patient_journey"]
     assert rows_of(journeys.where("patient_id = 'P4'"), "total_cost") == [(50.0,)]
 
@@ -91,3 +110,53 @@ def test_a_patch_cannot_change_the_rules(store, boundary):
     store.publish({}, rules=repr(Rules()))
     with pytest.raises(ValueError, match="other rules"):
         refresh.refresh_with_feeds(store, store, boundary, Rules(min_encounters=5))
+
+
+def test_one_message_reads_under_a_tenth_of_the_mart(spark, store, sample_data, tables_of, tmp_path, as_if_large):
+    stage_mart(store, InputFolder(spark, sample_data / "sf0.1")).publish()
+    stored_rows = sum(store.count(name) for name in MART_TABLES)
+    delivery = tables_of(feed_encounters=[message(1, "2026-02-01", encounter("E1", "PAT-001234", "2027-02-01"))])
+    audit = Store(spark, tmp_path / "audit")
+    assert rows_read_by(spark, lambda: refresh.refresh_with_feeds(store, audit, delivery).enforce()) < stored_rows / 10
+    assert_same(store["dim_date"], DerivedMart(store)["dim_date"])
+
+
+def test_a_client_sees_each_published_refresh_and_no_failed_one(spark, tmp_path):
+    deliveries = {
+        "feed_patients": [message(1, "2026-01-02", patient("P4"))],
+        "later_encounters": [
+            message(2, "2026-07-01", encounter("E11", "P4", "2025-03-21")),
+            message(3, "2026-07-28", encounter("E11", "P4", "2025-03-19")),
+        ],
+        "later_claims": [message(4, "2026-07-28", claim("C01", "E01", "P1", 0.5))],
+    }
+    seen = mart_client_access(spark, write_tables(tmp_path, datasets.boundary() | deliveries)).orderBy("stage")
+    assert rows_of(seen.where("table_name = 'fact_encounter'"), "row_count", "total_amount") == [
+        (10, 108750.74),
+        (10, 108750.74),
+        (11, 108750.74),
+        (11, 108500.74),
+    ]
+    assert rows_of(seen.where("table_name = 'dim_date'"), "row_count", "total_amount", "column_names") == [
+        (days, None, "calendar_date,year,month,week_of_year,year_month") for days in (79, 79, 80, 79)
+    ]
+
+
+def test_a_purge_leaves_no_erased_row_in_any_file_that_it_does_not_report(spark, store, tables_of):
+    rows = datasets.boundary()
+    rows["src_lab_orders"].append(lab_order("L6", "E07", "P1", "2025-01-10"))
+    stage_mart(store, tables_of(**rows)).publish()
+    earlier_run = [folder for name in store for folder in store.folders(name)]
+    store = Store(spark, store.root.path)
+    store.publish({"dim_patient": store.write("dim_patient", store["dim_patient"])})
+
+    result = retention.purge_expired(store, date(2025, 2, 10))
+    account = {name: counts for name, *counts in rows_of(result.account)}
+    assert (account["src_lab_orders"], account["mart_patient_journey"]) == ([6, 3, 0], [3, 2, 1])
+    assert sorted(result.stale_folders) == sorted(earlier_run)
+    for file in Path(store.root.path).rglob("*.parquet"):
+        assert str(file.parent) in earlier_run or "P2" not in pq.read_table(file).to_pydict().get("patient_id", [])
+
+    release = store.release
+    again = retention.purge_expired(store, date(2025, 2, 10)).account
+    assert store.release == release and again.where("rows_before <> rows_after OR rows_changed > 0").isEmpty()

@@ -4,13 +4,17 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from caretrail.operators.keys import Keys
 from caretrail.session import run_together
 from caretrail.sources.scratch import materialize, scratch_path, scratch_scope
 from caretrail.store import Store
+from tests.datasets import AWKWARD_TEXT
 from tests.support import plan_of, rows_of, settings
 
 
@@ -19,6 +23,16 @@ def frame(spark, pairs):
     return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
+def seen_by_clients(spark, root, name):
+    """The table's rows in a new Spark session and in DuckDB, which know nothing but the store's location."""
+    client = spark.newSession()
+    for statement in Path(root, "_views", "spark.sql").read_text().splitlines():
+        client.sql(statement)
+    with duckdb.connect() as connection:
+        connection.execute(Path(root, "_views", "duckdb.sql").read_text())
+        return [sorted(rows_of(client.table(name))), sorted(connection.sql(f"FROM {name}").fetchall())]
+
+
 def test_readers_see_a_release_whole_and_keep_it(spark, store):
     store.publish(store.write_all({"a": spark.range(1), "b": spark.range(1)}))
     reader = Store(spark, store.root.path)
@@ -55,11 +69,12 @@ def test_many_patches_fold_and_read_like_changes_in_place(spark, store):
     reopened = Store(spark, store.root.path)
     assert sorted(rows_of(reopened["t"])) == sorted(expected)
     assert len(reopened.folders("t")) == 5
-    unpatched = reopened.find("t", spark.range(1).toDF("value"))
+    unpatched = reopened.find("t", Keys.of("value", spark.range(1).toDF("value")))
     assert sorted(rows_of(unpatched, "key", "value")) == sorted(row for row in expected if row[1] == 0)
     with pytest.raises(ValueError, match="patched by key"):
         reopened.patch("t", "value", reopened["t"])
 
+    assert seen_by_clients(spark, store.root.path, "t") == [sorted(expected)] * 2
     reopened.compact()
     assert len(reopened.folders("t")) == 1 and sorted(rows_of(reopened["t"])) == sorted(expected)
 
@@ -69,19 +84,44 @@ def test_appended_rows_survive_folding(spark, store):
     for number in range(8):
         store.publish({"t": store.append("t", frame(spark, [(0, number)]))})
     assert len(store.folders("t")) == 4 and sorted(rows_of(store["t"])) == [(0, number) for number in range(8)]
+    assert seen_by_clients(spark, store.root.path, "t") == [sorted(rows_of(store["t"]))] * 2
 
 
 def test_reading_a_patched_table_splits_a_hot_key(spark, store, as_if_large):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS key", "xxhash64(id) AS value")
     store.publish({"t": store.write("t", rows)})
-    store.publish({"t": store.patch("t", "key", frame(spark, [(3, 0)]))})
+    store.publish({"t": store.patch("t", "key", frame(spark, [(0, 0)]))})
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     with settings(spark, {f"spark.sql.adaptive.{name}": "64k" for name in sizes}):
         patched = store["t"]
-        assert len(patched.collect()) == 90_000
+        assert len(patched.collect()) == 30_000
         assert "skew=true" in plan_of(patched)
 
 
+def test_rows_that_no_patch_touches_are_not_shuffled(spark, store, as_if_large):
+    store.publish({"t": store.write("t", spark.range(50_000, numPartitions=1).selectExpr("id AS key", "id AS value"))})
+    store.publish({"t": store.patch("t", "key", frame(spark, [(key, 0) for key in range(100)]))})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = [rows for _, rows in rows_of(store["t"].groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 50_000 and max(per_task) > 49_800
+
+
+def test_any_text_can_be_a_key(spark):
+    texts = [*AWKWARD_TEXT, "it's", "${x}", "%"]
+    rows = spark.createDataFrame(pa.table({"id": [*texts, "other", None]}))
+    picked = Keys.of("id", rows.where("id IS DISTINCT FROM 'other'")).pick(rows)
+    assert sorted(rows_of(picked)) == sorted((text,) for text in texts)
+
+
+def test_sql_leaves_the_sessions_views_as_they_were(spark, store, tmp_path):
+    store.publish(store.write_all({"numbers": spark.range(3), "mine": spark.range(1)}))
+    spark.range(7).createOrReplaceTempView("mine")
+    assert store.sql("FROM numbers UNION ALL FROM mine").count() == 4
+    assert spark.table("mine").count() == 7 and spark.catalog.dropTempView("mine")
+    with pytest.raises(AnalysisException, match="numbers"):
+        Store(spark, tmp_path / "other").sql("FROM numbers")
+
+
 def test_sql_cannot_change_a_stored_table(spark, store):
     store.publish({"numbers": store.write("numbers", spark.range(3))})
     with pytest.raises(AnalysisException):

@@ -19,9 +19,12 @@ from caretrail.llm.spans import as_lists, offsets_of
 from caretrail.llm.tables import local_table, stored, texts_of, with_rank
 from caretrail.llm.tasks import BLOCK_BYTES, Batches, Columns, map_batches, text_blocks
 from caretrail.llm.tokenizer import Tokenizer
+from caretrail.operators.skew import hash_side
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_PLACES = "size long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long, fixed boolean"
+_PLACES = (
+    "size long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long, fixed boolean"
+)
 
 
 def pack_documents(
@@ -31,7 +34,7 @@ def pack_documents(
 
     A document is its tokens and then `end_id`. One that exceeds `capacity` is cut into full pieces, of
     which only the first may be shorter. The columns are `doc_id`, `piece`, `start` within the document,
-    `length`, `ids_crc32`, the `ids` unless `with_ids` is false, and those that `place_pieces` adds.
+    `length`, `ids_crc32`, those that `place_pieces` adds, and the `ids` unless `with_ids` is false.
 
     A null or empty text is `end_id` alone. Rows with a null or repeated id are packed like any other,
     further columns are ignored, and no rows give no rows.
@@ -51,7 +54,11 @@ def pack_documents(
             yield [*columns, as_lists(ids, offsets)] if with_ids else columns
 
     schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
-    return place_pieces(stored(map_batches(texts_of(docs), cut, schema)), capacity)
+    pieces = stored(map_batches(texts_of(docs), cut, schema).withColumn("row", F.monotonically_increasing_id()))
+    placed = place_pieces(pieces.drop("ids"), capacity)
+    if with_ids:
+        placed = hash_side(placed).join(pieces.select("row", "ids"), "row")
+    return placed.drop("row")
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caretrail.operators.keys import sharing_buckets
 from caretrail.operators.skew import hash_side, shuffle_partitions
 from caretrail.sources.scratch import scratch_path, scratch_scope
 
@@ -103,7 +104,9 @@ def with_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
 def with_texts(rows: DataFrame, docs: DataFrame, all_docs: bool = False) -> DataFrame:
     """Join rows that name documents by `doc_id` and `text_hash` with each such `text`, or with all of them."""
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-    named = hash_side(rows.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}))
+    if not all_docs:
+        texts = sharing_buckets(texts, rows, "doc_id", "left_semi")
+    named = _beside_texts(rows)
     is_same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     return texts.join(named, is_same, "left" if all_docs else "inner").drop("id", "hash")
 
@@ -125,8 +128,13 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return single.union(one_each.select("row.*"))
 
 
+def _beside_texts(named: DataFrame) -> DataFrame:
+    """Lists of documents grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort."""
+    return hash_side(named.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}), may_broadcast=False)
+
+
 def _join_by_row(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     """The text's hash tells apart the rows that share an id or have none."""
-    keys = hash_side(named.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
+    keys = _beside_texts(named.select("doc_id", "text_hash"))
     same_id = docs["doc_id"].cast("long").eqNullSafe(keys["id"])
     return docs.join(keys, same_id & (F.xxhash64(whole_text(docs)) == keys["hash"]), how)

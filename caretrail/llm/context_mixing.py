@@ -20,6 +20,7 @@ from caretrail.llm.spans import chain, scramble
 ORDERS = (1, 2, 3, 4)
 
 _CONTEXT_BITS = 8 * max(ORDERS)
+_CELL_BITS, _UNCLAIMED = 18, 2**64 - 1
 _PRIOR_COUNT = 0.3
 _FAMILIAR_COUNT = 16
 _MAX_LOG_ODDS = 12
@@ -30,15 +31,22 @@ _MIXER_RATE, _MAP_RATE, _DAMPING = 1.5, 2.0, 1500
 # For every byte, its bits from the highest down, and the node that each is read from in the binary tree of bytes.
 _BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
 _NODES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
-_SIGNS = (2 * _BITS - 1).astype(np.float32)
+_SIGNS = (1 - 2 * _BITS).astype(np.float32)
 # Inputs are laid out by predictor and then by bit; this matrix adds up those of each bit.
 _BY_BIT = np.tile(np.eye(8, dtype=np.float32), (len(ORDERS), 1))
 # The gate is the number of familiar contexts. At first it trusts the longest of those, and the next.
 _FIRST_WEIGHTS = np.array(
-    [[0.9, 0.3, 0.2, 0.2], [0.7, 0.4, 0.3, 0.3], [0.15, 0.6, 0.4, 0.4], [0.05, 0.15, 0.5, 0.5], [0.0, 0.05, 0.15, 0.85]],
+    [
+        [0.90, 0.30, 0.20, 0.20],
+        [0.70, 0.40, 0.30, 0.30],
+        [0.15, 0.60, 0.40, 0.40],
+        [0.05, 0.15, 0.50, 0.50],
+        [0.00, 0.05, 0.15, 0.85],
+    ],
     np.float32,
 ).repeat(8, axis=1)
 _ONE_HOT = np.eye(len(_FIRST_WEIGHTS), dtype=np.float32)
+_TO_INPUTS = _BY_BIT.T.copy()
 
 
 @dataclass(frozen=True)
@@ -57,8 +65,7 @@ class Grams:
         for place in range(max(ORDERS)):
             early, foreign_bits = offsets[:-1][np.diff(offsets) > place] + place, _CONTEXT_BITS - 8 * place
             grams[early] = grams[early] >> foreign_bits << foreign_bits
-        coded = pa.array(grams).dictionary_encode()
-        return cls(coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp), offsets)
+        return cls(*_number_distinct(grams), offsets)
 
     def last_bytes(self) -> np.ndarray:
         return (self.distinct >> _CONTEXT_BITS).astype(np.intp)
@@ -77,6 +84,23 @@ class Grams:
             np.add.at(counters, (2 * self.slots(order, len(counters) // 2) + bits).ravel(), occurrences)
 
 
+def _number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and each value's number among them.
+
+    One value claims each cell of a small table, which settles most of them at half the cost of a hash
+    table with probing. Only those that lost their cell need one.
+    """
+    cells = values * 0x9E3779B97F4A7C15
+    cells = np.right_shift(cells, 64 - _CELL_BITS, out=cells).view(np.int64)
+    claims = np.full(2**_CELL_BITS, _UNCLAIMED, np.uint64)
+    claims[cells] = values
+    losers, is_claimed = np.flatnonzero(claims.take(cells, mode="wrap") != values), claims != _UNCLAIMED
+    codes = (np.cumsum(is_claimed, dtype=np.int32) - 1).take(cells, mode="wrap")
+    others = pa.array(values[losers]).dictionary_encode()
+    codes[losers] = others.indices.to_numpy() + np.count_nonzero(is_claimed)
+    return np.append(claims[is_claimed], others.dictionary), codes.astype(np.intp)
+
+
 class ContextMixer:
     """The trained predictors, five bytes per slot."""
 
@@ -94,32 +118,41 @@ class ContextMixer:
             slots = grams.slots(order, len(self._log_odds))
             inputs[:, index] = self._log_odds.take(slots) * signs
             gates += self._is_familiar[slots[:, 0]]
-        inputs = inputs.reshape(len(signs), -1)
-        return np.array([_mix(inputs, gates, grams.codes[start:end]) for start, end in pairwise(grams.offsets)])
+        inputs, gates = inputs.reshape(len(signs), -1), gates.take(grams.codes)
+        texts = (slice(start, end) for start, end in pairwise(grams.offsets.tolist()))
+        return np.array([_mix(inputs, grams.codes[text], gates[text].astype(np.intp)) for text in texts])
 
 
-def _mix(inputs: np.ndarray, gates: np.ndarray, codes: np.ndarray) -> float:
+def _mix(inputs: np.ndarray, codes: np.ndarray, gates: np.ndarray) -> float:
     """The cost of one text in bits. Each step is predicted before anything is learnt from it.
 
-    `inputs` are log odds of the bit that did occur. Mixer and map are odd functions, so they give the
-    other bit exactly the remaining probability.
+    `inputs` are log odds against the bit that did occur. Mixer and map are odd functions, so they give
+    the other bit exactly the remaining probability. This is the innermost loop, so arrays are reused.
     """
-    weights, seen = _FIRST_WEIGHTS.copy(), np.full((len(_ONE_HOT), 1), _DAMPING, np.float32)
+    weights, seen = _FIRST_WEIGHTS.copy(), _DAMPING
     corrections = np.zeros(2 * _MAX_LOG_ODDS + 1, np.float32)
-    cost, start = 0.0, 0
+    # For every bit, one over its probability.
+    surprises = np.empty((len(codes), 8), np.float32)
+    end = 0
     while True:
-        step = codes[start : start + min(start + _FIRST_STEP, _LAST_STEP)]
-        evidence, gate = inputs.take(step, axis=0), gates.take(step).astype(np.intp)
-        mixed = ((evidence * weights.take(gate, axis=0)) @ _BY_BIT).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        start, end = end, end + min(end + _FIRST_STEP, _LAST_STEP)
+        evidence, gate = inputs.take(codes[start:end], axis=0), gates[start:end]
+        terms = weights.take(gate, axis=0)
+        terms *= evidence
+        mixed = np.dot(terms, _BY_BIT, out=surprises[start:end])
+        mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
         cells = (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.intp)
-        surprise = 1 + np.exp(-(mixed + corrections.take(cells)))
-        # One logarithm serves four bits, whose product can't overflow.
-        cost += float(np.log2(surprise.reshape(4, -1).prod(axis=0)).sum())
-        start += len(step)
-        if start == len(codes):
-            return cost
-        errors = 1 - 1 / surprise
-        seen[:, 0] += np.bincount(gate, minlength=len(seen))
-        weights += _ONE_HOT.take(gate, axis=0).T @ (evidence * (errors @ _BY_BIT.T)) * (_MIXER_RATE / seen)
-        pull = np.bincount(cells.ravel(), errors.ravel(), len(corrections))
-        corrections += (pull - pull[::-1]) * (_MAP_RATE / (start + _DAMPING))
+        mixed += corrections.take(cells, mode="wrap")
+        odds = np.exp(mixed)
+        surprise = np.add(odds, 1, out=mixed)
+        if end >= len(codes):
+            # One logarithm serves four bits, whose product can't overflow.
+            first, second, third, fourth = surprises.reshape(4, -1)
+            return np.log2(first * second * third * fourth).sum(dtype=float)
+        errors = np.divide(odds, surprise, out=odds)
+        evidence *= np.dot(errors, _TO_INPUTS, out=terms)
+        seen += np.bincount(gate, minlength=len(weights))
+        weights -= np.dot(_ONE_HOT.take(gate, axis=0).T, evidence) * (_MIXER_RATE / seen)[:, None]
+        pull = np.zeros_like(corrections)
+        np.add.at(pull, cells.ravel(), errors.ravel())
+        corrections += (pull[::-1] - pull) * (_MAP_RATE / (end + _DAMPING))

@@ -26,8 +26,10 @@ _SPACE, _END = ord(" "), ord("\n")
 _NORMAL_FORM = np.where(WORD_BYTES, LOWER_CASE, _SPACE).astype(np.uint8).tobytes()
 _ADDED_COUNT = 0.5
 _LONGEST_TABLE_TOKEN = 32
-_MIXER_BLOCK_BYTES = 2 * BLOCK_BYTES
-_SCORED = "doc_id long, held_out boolean, n_tokens long, n_bytes long, bits double, log_counts double, rare array<binary>"
+_MIXER_BLOCK_BYTES = 3 * BLOCK_BYTES
+_SCORED = (
+    "doc_id long, held_out boolean, n_tokens long, n_bytes long, bits double, log_counts double, rare array<binary>"
+)
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from caretrail.llm.spans import as_lists, bytes_of, cut_at, hash_words, offsets_of
 from caretrail.llm.tables import stored_by, texts_of
 from caretrail.llm.tasks import BLOCK_BYTES, Batches, Columns, map_batches, prepare_workers, text_blocks
-from caretrail.llm.word_table import EncodingCache
+from caretrail.llm.word_table import ID_LISTS, EncodingCache
 from caretrail.operators.skew import shuffle_partitions
 
 # How the GPT-2 family of vocabularies splits a text into words.
@@ -148,7 +148,7 @@ def _deal_words(batches: Batches, buckets: int) -> Iterator[Columns]:
 def _encode_words(batches: Batches, ranks: Broadcast[Mapping[bytes, int]]) -> Iterator[Columns]:
     merge = partial(merge_bytes, ranks=ranks.value)
     for bucket, parcels in groupby(_rows(batches), itemgetter("bucket")):
-        vocabulary = EncodingCache(lambda words: list(map(merge, words)))
+        vocabulary = EncodingCache(lambda words: pa.array(map(merge, words.to_pylist()), ID_LISTS))
         for parcel in parcels:
             ids = vocabulary.ids_of(_unpack_words(parcel))
             yield [parcel["block"]], [bucket], [_pack(ids.value_lengths())], [_pack(ids.flatten())]

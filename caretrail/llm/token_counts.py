@@ -50,7 +50,7 @@ def count_tokens(
             found = table_lengths[table.find(split.words)].astype(np.int64)
             missed = np.flatnonzero(found < 0)
             found[missed] = tokenizer.value.encode_words(split.words.take(missed)).value_lengths()
-            found = np.append(found, tokenizer.value.encode_openings(split.openings).value_lengths())
+            found = np.append(found, tokenizer.value.encode_whole(split.openings).value_lengths())
             yield block["doc_id"], pc.binary_length(block["text"]), sums_between(found[split.codes], split.offsets)
 
     return map_batches(texts, count, "doc_id long, n_bytes long, n_tokens long")

@@ -8,21 +8,24 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
-from caretrail.llm.spans import as_lists, bytes_of, cut_at
-from caretrail.llm.word_table import EncodingCache
+from caretrail.llm.spans import as_lists, bytes_of, cut_at, offsets_of
+from caretrail.llm.word_table import ID_LISTS, EncodingCache
 
 CACHE_BYTES = 64 * 2**20
 
+_AT_ONCE = 128
 # Unicode white space, and the sign that sentencepiece writes for a space.
 _BLANKS = [chr(code).encode() for code in range(0x3001) if chr(code).isspace() or chr(code) == "▁"]
 # A tokenizer has to give these texts the same ids whole as pre-token by pre-token.
@@ -47,6 +50,14 @@ def _blank_endings() -> np.ndarray:
 _ENDS_BLANK = _blank_endings()
 
 
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _follows_blank(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return _ENDS_BLANK[data.take(places - 2, mode="clip"), data[places - 1]]
+
+
 @dataclass(frozen=True)
 class PreTokens:
     """Texts as numbers: text i is `codes[offsets[i]:offsets[i + 1]]`, which index `words` and then `openings`.
@@ -63,9 +74,9 @@ class PreTokens:
     @classmethod
     def of(cls, texts: pa.Array) -> PreTokens:
         data, bounds = bytes_of(texts)
-        is_cut = np.append((data == ord(" ")) | (data == ord("\n")), False)
+        is_cut = np.append(_is_gap(data), False)
         gaps = np.flatnonzero(is_cut)
-        is_cut[gaps[_ENDS_BLANK[data.take(gaps - 2, mode="clip"), data[gaps - 1]]]] = False
+        is_cut[gaps[_follows_blank(data, gaps)]] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces, offsets = cut_at(data, cuts), np.searchsorted(cuts, bounds)
@@ -96,14 +107,14 @@ class Tokenizer:
         content, is_sentencepiece = Path(path).read_bytes(), Path(path).suffix == ".model"
         for lead in (b"", b"a"):
             trial = cls(content, is_sentencepiece, lead)
-            if trial.encode(pa.array(_PROBES)).to_pylist() == trial.encode_whole([text.encode() for text in _PROBES]):
+            if trial.encode(pa.array(_PROBES)) == trial.encode_whole(pa.array(_PROBES)):
                 return spark.sparkContext.broadcast(cls(content, is_sentencepiece, lead))
         raise ValueError(f"The tokens of {path} reach across words")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         split = PreTokens.of(texts)
-        ids = pa.concat_arrays([self.encode_words(split.words), self.encode_openings(split.openings)]).take(split.codes)
+        ids = pa.concat_arrays([self.encode_words(split.words), self.encode_whole(split.openings)]).take(split.codes)
         return as_lists(ids.values, ids.offsets.to_numpy()[split.offsets])
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -112,24 +123,47 @@ class Tokenizer:
             self._cache = EncodingCache(self._encode_inside)
         return self._cache.ids_of(words)
 
-    def encode_openings(self, openings: pa.Array) -> pa.ListArray:
-        return pa.array(self.encode_whole(openings.to_pylist()), pa.list_(pa.int32()))
-
-    def encode_whole(self, texts: list[bytes]) -> list[list[int]]:
+    def encode_whole(self, texts: pa.Array) -> pa.ListArray:
         """Ask the library. Bytes that aren't UTF-8 count as U+FFFD."""
-        decoded = [text.decode(errors="replace") for text in texts]
+        decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
         if self._is_sentencepiece:
-            return self._library.encode(decoded, num_threads=1)
+            return pa.array(self._library.encode(decoded, num_threads=1), ID_LISTS)
         # Small batches, because the library's result objects are far larger than their ids.
-        batches = (decoded[start : start + 512] for start in range(0, len(decoded), 512))
-        encode = self._library.encode_batch_fast
-        return [result.ids for batch in batches for result in encode(batch, add_special_tokens=False)]
-
-    def _encode_inside(self, words: list[bytes]) -> list[list[int]]:
-        if not self._lead:
+        batches = (decoded[start : start + _AT_ONCE] for start in range(0, len(decoded), _AT_ONCE))
+        encode = partial(self._library.encode_batch_fast, add_special_tokens=False)
+        return pa.array([result.ids for batch in batches for result in encode(batch)], ID_LISTS)
+
+    def _encode_inside(self, words: pa.Array) -> pa.ListArray:
+        if self._lead:
+            encoded = self.encode_whole(pa.array([self._lead + word for word in (b"", *words.to_pylist())]))
+            return pc.list_slice(encoded, len(encoded[0]))[1:]
+        if self._token_sizes is None:
+            return self.encode_whole(words)
+        data, offsets = bytes_of(words)
+        is_plain = _is_gap(data[offsets[:-1]]) & ~_follows_blank(data, offsets[1:])
+        parts = [self._encode_side_by_side(words.filter(is_plain)), self.encode_whole(words.filter(~is_plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_plain, kind="stable"), kind="stable"))
+
+    def _encode_side_by_side(self, words: pa.Array) -> pa.ListArray:
+        """Encode many pre-tokens as one text, which takes half the time, and part the ids again by their bytes."""
+        data, offsets = bytes_of(words)
+        ids = self.encode_whole(cut_at(data, np.append(offsets[::_AT_ONCE], offsets[-1]))).values
+        token_offsets = offsets_of(self._token_sizes[ids.to_numpy()])
+        # Replaced bytes take more room than they had.
+        if token_offsets[-1] != offsets[-1]:
             return self.encode_whole(words)
-        lead, *encoded = self.encode_whole([self._lead, *(self._lead + word for word in words)])
-        return [ids[len(lead) :] for ids in encoded]
+        return as_lists(ids, np.searchsorted(token_offsets, offsets))
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray | None:
+        """How many bytes of the text each id stands for, if the vocabulary is one in which that is fixed."""
+        library = self._library
+        if self._is_sentencepiece or library.normalizer or not isinstance(library.pre_tokenizer, ByteLevel):
+            return None
+        added = library.get_added_tokens_decoder().values()
+        if any(token.lstrip or token.rstrip or not token.content.isascii() for token in added):
+            return None
+        return np.array([len(library.id_to_token(number) or "") for number in range(library.get_vocab_size())])
 
     @cached_property
     def _library(self) -> sentencepiece.SentencePieceProcessor | tokenizers.Tokenizer:

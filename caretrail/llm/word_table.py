@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from caretrail.llm.spans import hash_words
 
+ID_LISTS = pa.list_(pa.int32())
+
 _WORDS_AT_ONCE = 50_000
 
 
@@ -67,10 +69,10 @@ class WordTable:
 class EncodingCache:
     """Remembers the token ids of words, so that `encode` sees each word once."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
         self._table = WordTable()
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
 
     @property
     def nbytes(self) -> int:
@@ -83,7 +85,7 @@ class EncodingCache:
         if len(missing):
             new = words.take(missing)
             entries[missing] = len(self._table) + np.arange(len(new))
-            parts = (new.slice(start, _WORDS_AT_ONCE).to_pylist() for start in range(0, len(new), _WORDS_AT_ONCE))
-            self._ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(part), self._ids.type) for part in parts)])
+            parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
+            self._ids = pa.concat_arrays([self._ids, *map(self._encode, parts)])
             self._table.add(new)
         return self._ids.take(entries)

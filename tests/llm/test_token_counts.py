@@ -11,7 +11,7 @@ from caretrail.llm import queries
 from caretrail.llm.tasks import even_ranges
 from caretrail.llm.token_counts import count_tokens
 from caretrail.llm.tokenizer import Tokenizer, tokenizer_file
-from caretrail.llm.word_table import EncodingCache, WordTable
+from caretrail.llm.word_table import ID_LISTS, EncodingCache, WordTable
 from tests.llm.corpus import odd_rows, prose, tricky_texts, unordered
 from tests.support import plan_of, rows_of
 
@@ -50,16 +50,23 @@ def test_no_token_crosses_a_pre_token_boundary(spark, name):
     @settings(max_examples=150, deadline=None, database=None)
     @given(strategies.lists(tricky_texts, min_size=1, max_size=6))
     def check(texts):
-        assert tokenizer.encode(pa.array(texts)).to_pylist() == tokenizer.encode_whole([t.encode() for t in texts])
+        assert tokenizer.encode(pa.array(texts)) == tokenizer.encode_whole(pa.array(texts))
 
     check()
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    tokenizer = Tokenizer.broadcast(spark, tokenizer_file("byte_bpe_50k.json")).value
+    # Deliberately corrupted text, made up for the test.
+    broken, replaced = pa.array([b"one tw\xff \xc3 three four"]), pa.array(["one tw\ufffd \ufffd three four"])
+    assert tokenizer.encode(broken) == tokenizer.encode_whole(replaced)
+
+
 def test_a_full_cache_changes_no_ids(spark, model_path, monkeypatch):
     monkeypatch.setattr("caretrail.llm.tokenizer.CACHE_BYTES", 2000)
     tokenizer = Tokenizer.broadcast(spark, model_path).value
     for text in (prose(300, seed) for seed in range(5)):
-        assert tokenizer.encode(pa.array([text])).to_pylist() == tokenizer.encode_whole([text.encode()])
+        assert tokenizer.encode(pa.array([text])) == tokenizer.encode_whole(pa.array([text]))
 
 
 def test_a_vocabulary_whose_tokens_span_words_is_refused(spark, tmp_path):
@@ -79,7 +86,12 @@ def test_a_word_table_finds_exactly_its_words(words, known):
 
 def test_a_cache_encodes_each_word_once():
     asked = []
-    cache = EncodingCache(lambda words: asked.extend(words) or [list(word) for word in words])
+
+    def encode(words):
+        asked.extend(words.to_pylist())
+        return pa.array(map(list, words.to_pylist()), ID_LISTS)
+
+    cache = EncodingCache(encode)
     for words in ([b"a", b"bc"], [b"", b"bc", b"a"]):
         assert cache.ids_of(pa.array(words)).to_pylist() == [list(word) for word in words]
     assert asked == [b"a", b"bc", b""]

@@ -31,7 +31,7 @@ _FOUND = "query_row long, query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored `vectors` with their `partition`, the `router` that filed them, and how many `probes` a query takes."""
+    """The stored `vectors` with their `partition`, the `router` that filed them, and the `probes` per query."""
 
     vectors: DataFrame
     router: Router

@@ -20,7 +20,8 @@ UNIGRAM_SCORES = r"""
     )
     SELECT doc_id, count(*) AS n_tokens, count(occurrences) AS n_known,
            (SELECT sum(occurrences)::BIGINT FROM counts) AS train_tokens,
-           sum(log10((coalesce(occurrences, 0) + 0.5) / (SELECT sum(occurrences + 0.5) + 0.5 FROM counts))) AS base_score
+           sum(log10((coalesce(occurrences, 0) + 0.5) / (SELECT sum(occurrences + 0.5) + 0.5 FROM counts)))
+               AS base_score
     FROM tokens LEFT JOIN counts USING (token)
     GROUP BY doc_id
 """

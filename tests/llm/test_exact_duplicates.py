@@ -43,7 +43,8 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
     docs = documents(spark, ROWS)
     left = drop_exact_duplicates(docs)
     assert left.dtypes == docs.dtypes
-    assert unordered(rows_of(texts_of(left))) == unordered((ids[-1], text) for text, ids in groups_by_text(ROWS).items())
+    expected = [(ids[-1], text) for text, ids in groups_by_text(ROWS).items()]
+    assert unordered(rows_of(texts_of(left))) == unordered(expected)
 
 
 def test_the_sample_corpus_matches_plain_sql(spark, corpus_dir):

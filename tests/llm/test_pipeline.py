@@ -29,7 +29,8 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     for (_, stage), left in zip(filters, [CLEAN + EXACT_COPIES + NEAR_COPIES, CLEAN + NEAR_COPIES, CLEAN], strict=True):
         docs = stored(stage(spark, docs, folder))
         assert docs.dtypes == original.dtypes and unordered(rows_of(docs, "doc_id", "text")) == unordered(left)
-    assert unordered(rows_of(pack(spark, docs, folder), *PIECE_COLUMNS, "ids")) == unordered(expected_pieces(CLEAN, 1024))
+    packed = pack(spark, docs, folder)
+    assert unordered(rows_of(packed, *PIECE_COLUMNS, "ids")) == unordered(expected_pieces(CLEAN, 1024))
 
 
 def test_the_sample_corpus(spark, sample_data):

@@ -22,7 +22,6 @@ from caretrail.llm.counters import sum_counters
 from caretrail.llm.spans import chain, runs, scramble
 from caretrail.llm.tables import stored, texts_of, with_rank, without_rows
 from caretrail.llm.tasks import Batches, Columns, map_batches, text_blocks
-from caretrail.operators.skew import hash_side
 
 # The target model is smoothed towards the raw one, as strongly as by this many raw occurrences per bucket.
 _PRIOR_OCCURRENCES = 100
@@ -57,14 +56,20 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, n
         yield owners[seconds], (scramble(chain(tokens[seconds - 1], tokens[seconds])) % buckets).view(np.int64)
 
 
-def fit_log_ratios(docs: DataFrame, targets: DataFrame, buckets: int = 2**17) -> np.ndarray:
+def fit_log_ratios(
+    docs: DataFrame, targets: DataFrame, buckets: int = 2**17, max_targets: int = 1_000_000
+) -> np.ndarray:
     """Per bucket, the log of its probability in the target documents over that in all documents.
 
     `targets` names the good documents by `doc_id`; null, repeated and unknown ids in it have no effect.
-    Without any target text the ratios are all neutral.
+    Of more than `max_targets`, a random sample of about that size is used, so that the ids can be
+    broadcast and no text is shuffled. The raw model counts every document. Without any target text the
+    ratios are all neutral.
     """
-    marks = targets.select(F.col("doc_id").cast("long"), F.lit(1).alias("model")).distinct()
-    marked = texts_of(docs).join(hash_side(marks), "doc_id", "left").select("text", "model").fillna({"model": 0})
+    ids = targets.select(F.col("doc_id").cast("long")).distinct()
+    is_drawn = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= max_targets / max(ids.count(), 1)
+    marks = ids.where(is_drawn).orderBy(F.xxhash64("doc_id")).limit(max_targets).withColumn("model", F.lit(1))
+    marked = texts_of(docs).join(F.broadcast(marks), "doc_id", "left").select("text", "model").fillna({"model": 0})
 
     def count(block: pa.RecordBatch, counters: np.ndarray) -> None:
         first_counter = block["model"].to_numpy() * buckets

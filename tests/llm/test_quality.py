@@ -11,9 +11,11 @@ from tests.llm.corpus import documents, odd_rows, prose, unordered
 from tests.support import rows_of
 
 
-def test_accuracy_on_labels_that_the_models_never_saw(spark, corpus_dir, sample_docs):
+@pytest.mark.parametrize("max_targets", [80, 1_000_000], ids=["sampled targets", "all targets"])
+def test_accuracy_on_labels_that_the_models_never_saw(spark, corpus_dir, sample_docs, max_targets):
     labels = read_table(spark, corpus_dir, "labels")
-    log_ratios = quality.fit_log_ratios(sample_docs, quality.good_documents(labels.where("doc_id % 2 = 0")))
+    targets = quality.good_documents(labels.where("doc_id % 2 = 0"))
+    log_ratios = quality.fit_log_ratios(sample_docs, targets, max_targets=max_targets)
     drawn = quality.resample(sample_docs, log_ratios).select("doc_id", F.col("kept").cast("int"))
     kept = dict(rows_of(drawn.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality").avg("kept")))
     assert kept[1] >= 0.99 and kept[0] <= 0.05

@@ -21,7 +21,7 @@ def two_places(value: Column) -> Column:
     turn it, or the sum, into null.
     """
     too_large = F.raise_error(F.concat(F.lit("Too large to add up exactly: "), value.cast("string")))
-    return F.when(F.abs(value) >= _LIMIT, too_large).otherwise(value.cast(TWO_PLACES))
+    return F.when(F.abs(value).between(_LIMIT, float("inf")), too_large).otherwise(value.cast(TWO_PLACES))
 
 
 def exact_sum(value: Column) -> Column:

@@ -86,10 +86,12 @@ class TableFiles:
         columns = ", ".join(StructType.fromDDL(self.schema).names)
         changes = " UNION ALL ".join(f"SELECT * FROM {scan(patch.folder)}" for patch in self.patches)
         voided = f"c.{self.key} = r.{self.key} AND c.{_EFFECT} <> 'insert' AND c.{_RELEASE} > r.{_RELEASE}"
-        return (
-            f"WITH changes AS ({changes}) SELECT {columns} FROM (SELECT {columns}, 0 AS {_RELEASE}"
-            f" FROM {scan(self.base)} UNION ALL SELECT {columns}, {_RELEASE} FROM changes WHERE {_EFFECT} <> 'delete') r"
-        ) + (f" WHERE NOT EXISTS (SELECT 1 FROM changes c WHERE {voided})" if self.key else "")
+        rows = (
+            f"SELECT {columns}, 0 AS {_RELEASE} FROM {scan(self.base)}"
+            f" UNION ALL SELECT {columns}, {_RELEASE} FROM changes WHERE {_EFFECT} <> 'delete'"
+        )
+        unless_voided = f" WHERE NOT EXISTS (SELECT 1 FROM changes c WHERE {voided})" if self.key else ""
+        return f"WITH changes AS ({changes}) SELECT {columns} FROM ({rows}) r{unless_voided}"
 
 
 class Store(Mapping[str, DataFrame]):

@@ -80,8 +80,13 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Take the paths meant for large inputs: nothing counts as small, and a few rows make a key hot."""
-    monkeypatch.setattr("caretrail.operators.keys._MOST_LISTED", 3)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "4"}):
         yield
+
+
+@pytest.fixture
+def as_if_many_keys(monkeypatch):
+    """Take the path meant for large changes, whose keys are joined rather than listed in a filter."""
+    monkeypatch.setattr("caretrail.operators.keys._MOST_LISTED", 3)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from caretrail.llm.spans import as_lists, bytes_of, cut_at, hash_words, offsets_of
 from caretrail.llm.tables import stored_by, texts_of
-from caretrail.llm.tasks import BLOCK_BYTES, Batches, Columns, map_batches, prepare_workers, text_blocks
+from caretrail.llm.tasks import BLOCK_BYTES, Batches, Columns, even_ranges, map_batches, prepare_workers, text_blocks
 from caretrail.llm.word_table import ID_LISTS, EncodingCache
 from caretrail.operators.skew import shuffle_partitions
 
@@ -39,6 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Bounds the distinct words that an encoding task holds.
 _WORDS_PER_BUCKET = 2_000_000
+_WORDS_PER_BATCH = 200_000
 
 _BLOCKS = "doc_ids array<long>, doc_words binary, positions binary, n_words long, word_sizes binary, words binary"
 _WORDS = "block long, bucket int, word_sizes binary, words binary"
@@ -159,9 +160,12 @@ def _reassemble(batches: Batches, buckets: int) -> Iterator[Columns]:
         answers = sorted(block["answers"] or [], key=itemgetter("bucket"))
         counts, ids = (_unpack(*(answer[field] for answer in answers)) for field in ("id_counts", "ids"))
         order, _ = _by_bucket(_unpack_words(block), buckets)
-        placed = as_lists(ids, offsets_of(counts)).take(np.argsort(order)).take(_unpack(block["positions"]))
-        doc_offsets = placed.offsets.to_numpy()[offsets_of(_unpack(block["doc_words"]))]
-        yield block["doc_ids"], as_lists(placed.values, doc_offsets)
+        word_ids = as_lists(ids, offsets_of(counts)).take(np.argsort(order))
+        positions, doc_offsets = _unpack(block["positions"]), offsets_of(_unpack(block["doc_words"]))
+        for start, end in even_ranges(np.diff(doc_offsets), _WORDS_PER_BATCH):
+            offsets = doc_offsets[start : end + 1]
+            placed = word_ids.take(positions[offsets[0] : offsets[-1]])
+            yield block["doc_ids"][start:end], as_lists(placed.values, placed.offsets.to_numpy()[offsets - offsets[0]])
 
 
 def _rows(batches: Batches) -> Iterator[dict]:

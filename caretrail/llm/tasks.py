@@ -54,6 +54,8 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.record_batch(list(columns), schema=layout)
+        # Workers outlive their tasks, and would otherwise each keep the memory of their largest one.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -69,7 +71,7 @@ def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def text_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches of about `block_bytes`, counting the column `text` and `row_bytes` a row. No text is cut."""
+    """Slices of about `block_bytes`, counting the column `text` and `row_bytes` a row. No text is cut."""
     for batch in batches:
         for start, end in even_ranges(pc.binary_length(batch["text"]).to_numpy() + row_bytes, block_bytes):
             yield batch.slice(start, end - start)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice
+from itertools import chain, combinations, islice
+from os.path import commonprefix
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.llm.spans import RangeHasher, as_lists
+from caretrail.llm.spans import RangeHasher, as_lists, offsets_of
 from caretrail.llm.tables import digest, stored, texts_of, with_rank, with_texts, workspace
 from caretrail.llm.tasks import Batches, Columns, map_batches
 from caretrail.operators.skew import lookup, shuffle_partitions
@@ -91,8 +92,9 @@ def _suspects(firsts: DataFrame, docs: DataFrame) -> DataFrame:
     shared = stored(parts.groupBy("part").count().where(F.col("count") > 1).select("part"))
     sharing = lookup(parts, shared, "part", "left_semi")
     wanted = stored(sharing.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("numbers")))
-    split = with_texts(wanted, docs).select(*_DOCUMENT, "numbers", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    picked = F.transform("numbers", lambda number: F.struct(number.alias("line_no"), F.col("lines")[number].alias("line")))
+    # A generator keeps Spark from splitting the text again for each wanted line.
+    split = with_texts(wanted, docs).withColumn("lines", F.explode_outer(F.array(F.split("text", "\n"))))
+    picked = F.transform("numbers", lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line")))
     return with_rank(stored(split.select(*_DOCUMENT, F.inline_outer(picked)).distinct()), *_PLACE)
 
 
@@ -114,23 +116,50 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     pairs = met.join(earliest, "variant").where((F.col("earlier") < F.col("rank")) & is_near)
     pairs = stored(pairs.select("rank", "earlier").distinct())
     compared = lookup(pairs, lines.toDF("earlier", "earlier_line"), "earlier").join(suspects, "rank")
-    return compared.where(F.levenshtein(F.make_valid_utf8("line"), "earlier_line", max_edits) >= 0).select(*_PLACE)
+    # Spark's own edit distance takes quadratic time even with a threshold: a minute for a line of 100 KB.
+    is_verified = F.udf(partial(within_edits, edits=max_edits), "boolean", useArrow=True)
+    return compared.where(is_verified(F.make_valid_utf8("line"), "earlier_line")).select(*_PLACE)
+
+
+def within_edits(first: str, second: str, edits: int) -> bool:
+    """Whether the edit distance is at most `edits`: skip what is equal, then try each kind of edit."""
+    if first == second or abs(len(first) - len(second)) > edits or not edits:
+        return first == second
+    equal = len(commonprefix([first, second]))
+    return any(within_edits(first[equal + i :], second[equal + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
 def _variants(batches: Batches, max_edits: int) -> Iterator[Columns]:
-    """Each way to delete up to `max_edits` characters from a line: the hash of what is left, and the gaps."""
+    """The variants of all lines, gathered into batches of a useful size."""
+    pending, rows = [], 0
     for batch in batches:
         for rank, line in zip(batch["rank"].to_pylist(), batch["line"].to_pylist()):
-            hasher = RangeHasher(np.frombuffer(line.encode("utf-32-le"), "<u4"))
-            for deleted in _deletions(len(line), max_edits):
-                count, edits = deleted.shape
-                starts = np.column_stack([np.zeros(count, int), deleted + 1])
-                ends = np.column_stack([deleted, np.full(count, len(line))])
-                hashes = hasher.of(starts, ends, starts - np.arange(edits + 1)).sum(axis=1).view(np.int64)
-                # A gap is a place in the variant. Neighbouring deletions share one, and are numbered within it.
-                gaps = deleted - np.arange(edits)
-                gaps = gaps * max_edits + np.tril(gaps[:, :, None] == gaps[:, None, :], -1).sum(axis=2)
-                yield np.full(count, rank), hashes, as_lists(gaps.ravel(), np.arange(count + 1) * edits)
+            for hashes, gaps in _variants_of(line, max_edits):
+                pending.append((np.full(len(hashes), rank), hashes, gaps.ravel(), np.full(*gaps.shape)))
+                rows += len(hashes)
+                if rows >= _VARIANTS_AT_ONCE:
+                    yield _as_batch(pending)
+                    pending, rows = [], 0
+    if pending:
+        yield _as_batch(pending)
+
+
+def _as_batch(parts: list[tuple[np.ndarray, ...]]) -> Columns:
+    ranks, hashes, gaps, gap_counts = map(np.concatenate, zip(*parts))
+    return ranks, hashes, as_lists(gaps, offsets_of(gap_counts))
+
+
+def _variants_of(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each way to delete up to `max_edits` characters: the hash of what is left, and a row of gaps."""
+    hasher = RangeHasher(np.frombuffer(line.encode("utf-32-le"), "<u4"))
+    for deleted in _deletions(len(line), max_edits):
+        count, edits = deleted.shape
+        starts = np.column_stack([np.zeros(count, int), deleted + 1])
+        ends = np.column_stack([deleted, np.full(count, len(line))])
+        hashes = hasher.of(starts, ends, starts - np.arange(edits + 1)).sum(axis=1).view(np.int64)
+        # A gap is a place in the variant. Neighbouring deletions share one, and are numbered within it.
+        gaps = deleted - np.arange(edits)
+        yield hashes, gaps * max_edits + np.tril(gaps[:, :, None] == gaps[:, None, :], -1).sum(axis=2)
 
 
 def _deletions(length: int, max_edits: int) -> Iterator[np.ndarray]:
@@ -138,4 +167,4 @@ def _deletions(length: int, max_edits: int) -> Iterator[np.ndarray]:
     for edits in range(max_edits + 1):
         choices = combinations(range(length), edits)
         while chunk := list(islice(choices, _VARIANTS_AT_ONCE)):
-            yield np.array(chunk, int)
+            yield np.fromiter(chain.from_iterable(chunk), int).reshape(len(chunk), edits)

@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from caretrail.llm import queries
@@ -9,23 +11,30 @@ from caretrail.llm.repeated_lines import remove_repeated_lines
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, unordered
 from tests.support import rows_of
 
-
-def within(a, b, edits):
-    if a == b or edits == 0 or abs(len(a) - len(b)) > edits:
-        return a == b
-    same = next((at for at, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return any(within(a[same + i :], b[same + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
+REPEATS = """
+    SELECT DISTINCT later.doc_id, later.number FROM lines later JOIN lines earlier ON earlier.turn < later.turn
+    WHERE CASE WHEN later.line = earlier.line THEN true
+               WHEN least(length(later.line), length(earlier.line)) < {min_near_length} THEN false
+               WHEN abs(length(later.line) - length(earlier.line)) > {max_edits} THEN false
+               ELSE levenshtein(later.line, earlier.line) <= {max_edits} END
+"""
 
 
 def cleaned_by_brute_force(rows, max_edits, min_near_length):
-    earlier = set()
-    for doc_id, text in sorted(rows):
-        lines, removed = (text or "").split("\n"), []
-        for number, line in enumerate(lines):
-            allowed = (max_edits if min(len(line), len(other)) >= min_near_length else 0 for other in earlier)
-            if line.strip(" \t\r\v\f") and any(within(line, other, n) for other, n in zip(earlier, allowed)):
-                removed.append(number)
-            earlier.add(line)
+    split = {doc_id: (text or "").split("\n") for doc_id, text in sorted(rows)}
+    # DuckDB measures the distance in bytes, so each character becomes one.
+    alphabet = {ord(letter): code for code, letter in enumerate({c for _, text in rows for c in text or ""}, start=1)}
+    assert len(alphabet) < 128
+    filled = [(doc_id, n, line) for doc_id in split for n, line in enumerate(split[doc_id]) if line.strip(" \t\r\v\f")]
+    table = [
+        {"turn": turn, "doc_id": doc_id, "number": n, "line": line.translate(alphabet)}
+        for turn, (doc_id, n, line) in enumerate(filled)
+    ]
+    with duckdb.connect() as connection:
+        connection.register("lines", pa.Table.from_pylist(table))
+        repeats = set(connection.sql(REPEATS.format(max_edits=max_edits, min_near_length=min_near_length)).fetchall())
+    for doc_id, lines in split.items():
+        removed = [n for n in range(len(lines)) if (doc_id, n) in repeats]
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed), len(lines), removed
 
 
@@ -57,9 +66,9 @@ def test_long_lines_null_ids_and_repeated_rows(spark):
         (4, "twice\ntwice"),
         (4, "another text\nYes."),
     ]
-    assert unordered(rows_of(remove_repeated_lines(documents(spark, rows)), "doc_id", "text")) == unordered(
-        [(2, f"{long}\nYes."), (3, f"\n{swapped}\nYes!"), (None, notice), (4, "twice"), (4, "twice"), (4, "another text")]
-    )
+    expected = [f"{long}\nYes.", f"\n{swapped}\nYes!", notice, "twice", "twice", "another text"]
+    cleaned = rows_of(remove_repeated_lines(documents(spark, rows)), "doc_id", "text")
+    assert unordered(cleaned) == unordered((doc_id, text) for (doc_id, _), text in zip(rows, expected))
 
 
 def test_the_sample_corpus(spark, sample_data):

@@ -23,7 +23,8 @@ _CONTEXT_BITS = 8 * max(ORDERS)
 _CELL_BITS, _UNCLAIMED = 18, 2**64 - 1
 _PRIOR_COUNT = 0.3
 _FAMILIAR_COUNT = 16
-_MAX_LOG_ODDS = 12
+# Log odds are whole numbers of this unit, which fit a byte and index the tables of the final map.
+_UNIT, _MAX_UNITS = 0.1, 120
 # Learning happens after every step. Steps double from the first size to the last, in bytes.
 _FIRST_STEP, _LAST_STEP = 256, 2048
 _MIXER_RATE, _MAP_RATE, _DAMPING = 1.5, 2.0, 1500
@@ -31,7 +32,7 @@ _MIXER_RATE, _MAP_RATE, _DAMPING = 1.5, 2.0, 1500
 # For every byte, its bits from the highest down, and the node that each is read from in the binary tree of bytes.
 _BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
 _NODES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
-_SIGNS = (1 - 2 * _BITS).astype(np.float32)
+_SIGNS = (1 - 2 * _BITS).astype(np.int8)
 # Inputs are laid out by predictor and then by bit; this matrix adds up those of each bit.
 _BY_BIT = np.tile(np.eye(8, dtype=np.float32), (len(ORDERS), 1))
 # The gate is the number of familiar contexts. At first it trusts the longest of those, and the next.
@@ -47,6 +48,9 @@ _FIRST_WEIGHTS = np.array(
 ).repeat(8, axis=1)
 _ONE_HOT = np.eye(len(_FIRST_WEIGHTS), dtype=np.float32)
 _TO_INPUTS = _BY_BIT.T.copy()
+# All values that the mixer can give, and how each shares in the corrections at the whole numbers around it.
+_LEVELS = np.arange(-_MAX_UNITS, _MAX_UNITS + 1) * _UNIT
+_KNOT_SHARES = np.maximum(1 - np.abs(_LEVELS[:, None] - np.unique(np.rint(_LEVELS))), 0)
 
 
 @dataclass(frozen=True)
@@ -102,17 +106,18 @@ def _number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ContextMixer:
-    """The trained predictors, five bytes per slot."""
+    """The trained predictors, two bytes per slot."""
 
     def __init__(self, counters: np.ndarray):
         zeros, ones = counters.astype(np.float32).reshape(-1, 2).T
-        self._log_odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
+        units = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _UNIT
+        self._log_odds = np.rint(units).clip(-_MAX_UNITS, _MAX_UNITS).astype(np.int8)
         self._is_familiar = zeros + ones >= _FAMILIAR_COUNT
 
     def bits(self, grams: Grams) -> np.ndarray:
         """The number of bits that it takes to encode each text."""
         signs = _SIGNS.take(grams.last_bytes(), axis=0)
-        inputs = np.empty((len(signs), len(ORDERS), 8), np.float32)
+        inputs = np.empty((len(signs), len(ORDERS), 8), np.int8)
         gates = np.zeros(len(signs), np.int8)
         for index, order in enumerate(ORDERS):
             slots = grams.slots(order, len(self._log_odds))
@@ -129,30 +134,25 @@ def _mix(inputs: np.ndarray, codes: np.ndarray, gates: np.ndarray) -> float:
     `inputs` are log odds against the bit that did occur. Mixer and map are odd functions, so they give
     the other bit exactly the remaining probability. This is the innermost loop, so arrays are reused.
     """
-    weights, seen = _FIRST_WEIGHTS.copy(), _DAMPING
-    corrections = np.zeros(2 * _MAX_LOG_ODDS + 1, np.float32)
-    # For every bit, one over its probability.
-    surprises = np.empty((len(codes), 8), np.float32)
-    end = 0
+    weights, corrections = _FIRST_WEIGHTS.copy(), np.zeros(_KNOT_SHARES.shape[1])
+    cost, seen, end = 0.0, _DAMPING, 0
     while True:
         start, end = end, end + min(end + _FIRST_STEP, _LAST_STEP)
-        evidence, gate = inputs.take(codes[start:end], axis=0), gates[start:end]
+        evidence, gate = inputs.take(codes[start:end], axis=0).astype(np.float32), gates[start:end]
         terms = weights.take(gate, axis=0)
         terms *= evidence
-        mixed = np.dot(terms, _BY_BIT, out=surprises[start:end])
-        mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=mixed)
-        cells = (mixed + (_MAX_LOG_ODDS + 0.5)).astype(np.intp)
-        mixed += corrections.take(cells, mode="wrap")
-        odds = np.exp(mixed)
-        surprise = np.add(odds, 1, out=mixed)
+        mixed = terms.dot(_BY_BIT)
+        np.rint(mixed, out=mixed)
+        mixed += _MAX_UNITS
+        levels = mixed.clip(0, 2 * _MAX_UNITS, out=mixed).astype(np.intp)
+        tally = np.bincount(levels.ravel(), minlength=len(_LEVELS))
+        surprise = 1 + np.exp(_LEVELS + _KNOT_SHARES.dot(corrections))
+        cost += tally.dot(np.log2(surprise))
         if end >= len(codes):
-            # One logarithm serves four bits, whose product can't overflow.
-            first, second, third, fourth = surprises.reshape(4, -1)
-            return np.log2(first * second * third * fourth).sum(dtype=float)
-        errors = np.divide(odds, surprise, out=odds)
-        evidence *= np.dot(errors, _TO_INPUTS, out=terms)
+            return cost
+        errors = (1 - 1 / surprise).astype(np.float32)
+        evidence *= errors.take(levels, mode="wrap").dot(_TO_INPUTS, out=terms)
         seen += np.bincount(gate, minlength=len(weights))
-        weights -= np.dot(_ONE_HOT.take(gate, axis=0).T, evidence) * (_MIXER_RATE / seen)[:, None]
-        pull = np.zeros_like(corrections)
-        np.add.at(pull, cells.ravel(), errors.ravel())
+        weights -= _ONE_HOT.take(gate, axis=0).T.dot(evidence) * (_MIXER_RATE * _UNIT / seen)[:, None]
+        pull = (tally * errors).dot(_KNOT_SHARES)
         corrections += (pull[::-1] - pull) * (_MAP_RATE / (end + _DAMPING))

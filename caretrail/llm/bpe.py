@@ -57,6 +57,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
     A null or empty text has no ids, and bytes that aren't UTF-8 count as U+FFFD. Rows with a null or
     repeated id are encoded like any other, further columns are ignored, and no rows give no rows.
+    What counts as a letter or number follows the Unicode version of the `regex` module.
     """
     split = map_batches(texts_of(docs), partial(_split_blocks, pattern=pattern), _BLOCKS)
     blocks = stored_by(split.withColumn("block", F.monotonically_increasing_id()), "block")

@@ -26,6 +26,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            # Tiny tasks need neither large pages nor one shuffle file per reducer.
+            "spark.buffer.pageSize": "1m",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.broadcast.compress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving time exposes any expression that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

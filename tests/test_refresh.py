@@ -106,6 +106,28 @@ def test_the_live_mart_changes_only_if_the_candidate_passes(spark, store, bounda
     assert rows_of(journeys.where("patient_id = 'P4'"), "total_cost") == [(50.0,)]
 
 
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("step", [1, -1], ids=["in turn", "reversed"])
+@pytest.mark.parametrize("job", [merge.rebuild_with_feeds, refresh.refresh_with_feeds])
+def test_a_mart_ends_the_same_whichever_delivery_comes_first(spark, store, boundary, tables_of, tmp_path, job, step):
+    first = {
+        "feed_patients": [message(1, "2026-01-01", patient("P4"))],
+        "feed_lab_orders": [message(2, "2026-01-01", lab_order("L6", "E11", "P4", "2025-04-01", "high"))],
+        "feed_claims": [message(3, "2026-03-01", claim("C01", "E01", "P1", 200.0))],
+    }
+    second = {
+        "feed_encounters": [message(4, "2026-01-02", encounter("E11", "P4", "2025-04-01"))],
+        "feed_claims": [message(5, "2026-01-01", claim("C01", "E01", "P1", 100.0))],
+    }
+    stage_mart(store, boundary).publish()
+    for delivery in (first, second)[::step]:
+        job(store, Store(spark, tmp_path / "audit"), tables_of(**delivery))
+    combined = {feed: first.get(feed, []) + second.get(feed, []) for feed in first | second}
+    combined_dir = write_tables(tmp_path, datasets.boundary() | combined)
+    for name in MART_TABLES:
+        assert_same(store[name], after_merge(name, combined_dir))
+
+
 def test_a_patch_cannot_change_the_rules(store, boundary):
     store.publish({}, rules=repr(Rules()))
     with pytest.raises(ValueError, match="other rules"):
@@ -121,6 +143,7 @@ def test_one_message_reads_under_a_tenth_of_the_mart(spark, store, sample_data,
     assert_same(store["dim_date"], DerivedMart(store)["dim_date"])
 
 
+@pytest.mark.exhaustive
 def test_a_client_sees_each_published_refresh_and_no_failed_one(spark, tmp_path):
     deliveries = {
         "feed_patients": [message(1, "2026-01-02", patient("P4"))],

@@ -69,7 +69,10 @@ def _fit(
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_INPUTS)
     learner.setMaxIter(_MAX_PASSES).setTol(_TOLERANCE).setStandardization(False)
     # Every pass starts one task per partition, so nearly empty partitions are merged first.
-    return Predictor(Pipeline(stages=[hasher, learner]).fit(examples.coalesce(1 + count // _EXAMPLES_PER_TASK)))
+    fitted = Pipeline(stages=[hasher, learner]).fit(examples.coalesce(1 + count // _EXAMPLES_PER_TASK))
+    # The training summary holds the session, which can't be sent to tasks once it has observed any metrics.
+    fitted.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return Predictor(fitted)
 
 
 def fit_classifier(examples: DataFrame, label: str, inputs: Sequence[str]) -> Predictor:

@@ -66,7 +66,7 @@ def assert_outlook(found, encounters, tolerance=1e-8):
         assert values == pytest.approx(expected[code], abs=tolerance)
 
 
-def test_outlook_solves_the_equations_and_frees_its_rounds(spark, messy, as_if_large):
+def test_outlook_solves_the_equations_and_frees_its_rounds(spark, messy):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("_SUCCESS"))
     assert_outlook(rows_of(care_path_outlook(messy["src_encounters"])), datasets.messy()["src_encounters"])
@@ -90,7 +90,7 @@ def test_outlook_says_so_if_it_runs_out_of_rounds(messy):
         care_path_outlook(messy["src_encounters"], max_rounds=1)
 
 
-def test_outlook_along_a_long_chain_of_rare_codes(tables_of):
+def test_outlook_along_a_long_chain_of_rare_codes(tables_of, as_if_large):
     chain = [encounter(f"E{n:03d}", "P1", "2025-01-01", code=f"note {n}") for n in range(200)]
     chain.append(encounter("E999", "P1", "2025-01-01", outcome="death"))
     found = rows_of(care_path_outlook(tables_of(src_encounters=chain)["src_encounters"]))

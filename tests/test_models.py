@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from caretrail.models import (
@@ -68,7 +69,8 @@ def test_discharge_inputs_ignore_everything_after_the_discharge(messy):
     assert_same(inputs(as_known_then, patients, early_labs), inputs(encounters, patients, labs))
 
 
-def test_claim_denial(spark, sample_dir):
+def test_claim_denial_in_a_session_that_has_observed_metrics(spark, sample_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     scores = models.claim_denial_model(spark, sample_dir).toPandas()
     assert_good_risks(scores, "denied", least_area=0.68, greatest_bias=0.03)
     recent = "FROM src_claims JOIN src_encounters USING (encounter_id) WHERE admit_datetime >= '2025-07-01'"

@@ -32,7 +32,7 @@ def after_merge(table, data_dir):
     return run_sql(f"WITH {steps} FROM (WITH {sources} FROM ({body}))", data_dir)
 
 
-@pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)], ids=["in turn", "reversed and repeated"])
+@pytest.mark.parametrize("order", [pytest.param((0, 1), marks=pytest.mark.exhaustive), (1, 0, 1)], ids=str)
 def test_two_deliveries_in_any_order_equal_one_combined(store, messy, messy_dir, order):
     for half in order:
         delivery = {entity.feed: messy[entity.feed].where(f"message_id % 2 = {half}") for entity in ENTITIES}

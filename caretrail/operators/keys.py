@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,9 @@ class Keys:
         first = values.limit(_MOST_LISTED + 1).toArrow()
         if first.num_rows > _MOST_LISTED:
             return cls(materialize(values), None)
-        # One parsed list is far quicker than a call to the JVM per value, and hexadecimal needs no quoting.
-        literals = [f"string(X'{v.encode().hex()}')" if isinstance(v, str) else f"{v:d}" for v in first[0].to_pylist()]
-        listed = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
+        # One parsed list is far quicker than a call to the JVM per value.
+        literals = ", ".join(map(_literal, first[0].to_pylist()))
+        listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
         return cls(values.sparkSession.createDataFrame(first), listed)
 
     @property
@@ -50,6 +51,13 @@ class Keys:
         return lookup(near, self.values, self.column, "left_semi").select(*rows.columns)
 
 
+def _literal(value: str | int) -> str:
+    """Text with anything that might need quoting is written in hexadecimal."""
+    if isinstance(value, int):
+        return str(value)
+    return f"'{value}'" if re.fullmatch(r"[A-Za-z0-9 _.-]*", value) else f"string(X'{value.encode().hex()}')"
+
+
 def sharing_buckets(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
     """The rows whose key does (`left_semi`) or doesn't (`left_anti`) share a hash bucket with one of `others`."""
     bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))

@@ -16,7 +16,7 @@ from caretrail.operators.gate import GateFailure, table_counts
 from caretrail.operators.mart import MART_TABLES, DerivedMart, derive
 from caretrail.operators.skew import union_all
 from caretrail.plans import build, export, intake, merge, refresh, retention
-from caretrail.session import run_together
+from caretrail.session import in_parallel, run_together
 from caretrail.sources.csv_files import read_csv, read_header
 from caretrail.sources.folder import InputFolder
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS, Entity, Tables
@@ -51,15 +51,15 @@ def _deliveries(tables: Tables) -> list[Tables]:
 def _as_a_client_sees_it(spark: SparkSession, views_path: str, stage: int) -> pa.Table:
     """Open the mart in a new session, with nothing but SQL, and measure its ten tables."""
     client = spark.newSession()
-    for statement in client.read.text(views_path).collect():
-        client.sql(statement.value)
-    measures = (
-        f"SELECT {stage} AS stage, '{name}' AS table_name, '{','.join(client.table(name).columns)}' AS column_names,"
-        f" count(*) AS row_count, double({amount}) AS total_amount FROM {name}"
-        for name in MART_TABLES
-        for amount in [f"coalesce(sum({_AMOUNTS[name]}::decimal(38, 2)), 0)" if name in _AMOUNTS else "NULL"]
-    )
-    return client.sql(" UNION ALL ".join(measures)).toArrow()
+    in_parallel(client, client.sql, (line.value for line in client.read.text(views_path).collect()))
+
+    def measure(name: str) -> pa.Table:
+        rows = client.sql(f"SELECT * FROM {name}")
+        amount = f"coalesce(sum({_AMOUNTS[name]}::decimal(38, 2)), 0)" if name in _AMOUNTS else "NULL"
+        labels = (f"{stage} AS stage", f"'{name}' AS table_name", f"'{','.join(rows.columns)}' AS column_names")
+        return rows.selectExpr(*labels, "count(*) AS row_count", f"double({amount}) AS total_amount").toArrow()
+
+    return pa.concat_tables(in_parallel(client, measure, MART_TABLES).values(), promote_options="default")
 
 
 def _refreshed(

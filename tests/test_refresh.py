@@ -143,7 +143,6 @@ def test_one_message_reads_under_a_tenth_of_the_mart(spark, store, sample_data,
     assert_same(store["dim_date"], DerivedMart(store)["dim_date"])
 
 
-@pytest.mark.exhaustive
 def test_a_client_sees_each_published_refresh_and_no_failed_one(spark, tmp_path):
     deliveries = {
         "feed_patients": [message(1, "2026-01-02", patient("P4"))],

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import cache, partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -40,6 +42,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bounds the distinct words that an encoding task holds.
 _WORDS_PER_BUCKET = 2_000_000
 _WORDS_PER_BATCH = 200_000
+# No Unicode version will ever give this code point a meaning.
+_UNASSIGNED = "\uffff"
 
 _BLOCKS = "doc_ids array<long>, doc_words binary, positions binary, n_words long, word_sizes binary, words binary"
 _WORDS = "block long, bucket int, word_sizes binary, words binary"
@@ -57,9 +61,9 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
     A null or empty text has no ids, and bytes that aren't UTF-8 count as U+FFFD. Rows with a null or
     repeated id are encoded like any other, further columns are ignored, and no rows give no rows.
-    What counts as a letter or number follows the Unicode version of the `regex` module.
+    What counts as a letter or number follows the Unicode version of the tokenizer libraries.
     """
-    split = map_batches(texts_of(docs), partial(_split_blocks, pattern=pattern), _BLOCKS)
+    split = map_batches(texts_of(docs), partial(_split_blocks, pattern=pattern, too_new=_too_new()), _BLOCKS)
     blocks = stored_by(split.withColumn("block", F.monotonically_increasing_id()), "block")
     total_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     buckets = max(shuffle_partitions(docs), total_words // _WORDS_PER_BUCKET)
@@ -116,11 +120,26 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _split_blocks(batches: Batches, pattern: str) -> Iterator[Columns]:
-    find_words = regex.compile(pattern).findall
+@cache
+def _too_new() -> str:
+    """The letters and numbers that `regex` knows from a later Unicode version than the tokenizer libraries have."""
+    letters = r"[\p{L}\p{N}]+"
+    known = "".join(regex.findall(letters, "".join(map(chr, range(sys.maxunicode + 1)))))
+    return tokenizers.normalizers.Replace(tokenizers.Regex(letters), "").normalize_str(known)
+
+
+def _split_blocks(batches: Batches, pattern: str, too_new: str) -> Iterator[Columns]:
+    splitter, as_unassigned = regex.compile(pattern), dict.fromkeys(map(ord, too_new), _UNASSIGNED)
+
+    def find_words(text: str, has_new: bool) -> list[str]:
+        if has_new:
+            return [text[slice(*word.span())] for word in splitter.finditer(text.translate(as_unassigned))]
+        return splitter.findall(text, concurrent=False)
+
     for block in text_blocks(batches, 8 * BLOCK_BYTES):
         texts = (text.as_py().decode(errors="replace") for text in block["text"].cast(pa.large_binary()))
-        per_doc = [pa.array(find_words(text, concurrent=False), pa.string()) for text in texts]
+        has_new = pc.match_substring_regex(block["text"], f"[{_UNASSIGNED}{too_new}]").to_pylist()
+        per_doc = [pa.array(found, pa.string()) for found in map(find_words, texts, has_new)]
         coded = pa.concat_arrays(per_doc).dictionary_encode()
         # Numbering the words by frequency makes the positions compress well.
         order = np.argsort(-np.bincount(coded.indices), kind="stable")

@@ -3,6 +3,7 @@
 from hashlib import sha256
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings, strategies
 
@@ -30,6 +31,14 @@ def test_odd_rows_make_the_round_trip(odd_docs, name):
     assert unordered(rows_of(bpe.decode(bpe.encode(odd_docs, ranks), ranks))) == unordered(expected)
 
 
+def test_every_character_is_split_as_the_library_does(spark, ranks):
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    # The apostrophe joins the s after a letter or number, and the character before it otherwise.
+    rows = [(start, "'s".join(characters[start : start + 500]) + "'s") for start in range(0, len(characters), 500)]
+    encode, found = library(ranks), dict(rows_of(bpe.encode(documents(spark, rows), ranks)))
+    assert [doc_id for doc_id, text in rows if found[doc_id] != encode(text)] == []
+
+
 def test_digests_of_the_sample_corpus(spark, corpus_dir, sample_docs, ranks):
     encode, expected = library(ranks), []
     for doc_id, text in rows_of(sample_docs, "doc_id", "text"):

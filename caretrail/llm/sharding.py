@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.llm.tables import local_table, long_array, with_rank
+from caretrail.llm.tables import local_table, long_array, stored, with_rank
 
 _ROUTES = "route_turn long, first_rank long, end_rank long, shard int, first_slot long, home_shard int"
 _ADDED = ("shard", "slot", "home_shard")
@@ -87,8 +87,10 @@ def assign_shards(
     carried = F.struct(*(rows[index] for index, name in enumerate(rows.columns) if name.lower() not in _ADDED))
     position = F.xxhash64(rows[key])
     placed = rows.select(carried.alias("row"), position.alias("position"), ring.turn_of(position).alias("turn"))
-    # The last sort key lets a very frequent key spread over several tasks.
-    ranked = with_rank(placed.withColumn("arrival", F.monotonically_increasing_id()), "turn", "position", "arrival")
+    # The last sort key lets a very frequent key spread over several tasks. It is written down first, because a
+    # task that runs again may get its rows in another order and would then send them to other ranges.
+    arrived = stored(placed.withColumn("arrival", F.monotonically_increasing_id()))
+    ranked = with_rank(arrived, "turn", "position", "arrival")
     rows_by_turn = dict(ranked.groupBy("turn").count().collect())
     capacities = shard_capacities(sum(rows_by_turn.values()), shards, slack)
     routes = local_table(rows.sparkSession, ring.routes(rows_by_turn, capacities), _ROUTES)

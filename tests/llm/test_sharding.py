@@ -50,6 +50,20 @@ def test_odd_rows_and_a_frequent_key_are_written_whole(spark, tmp_path):
     assert unordered(rows_of(written, "doc_id", "text", "rank")) == unordered((*row, "extra") for row in rows)
 
 
+def test_the_input_is_computed_once_so_that_its_order_cannot_change(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(500).select((F.col("id") % 2).alias("doc_id"), "id")
+    assigned = assign_shards(rows.mapInArrow(count, rows.schema), 4)
+    assert sorted(rows_of(assigned, "id")) == [(number,) for number in range(500)]
+    assert computed.value == 500
+
+
 def test_the_manifest_of_the_sample_corpus(spark, corpus_dir, sample_docs):
     manifest = queries.sharding(spark, corpus_dir)
     contents = ((doc_id, text.encode()) for doc_id, text in rows_of(sample_docs, "doc_id", "text"))

@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by cosine, over partitions learned from the vectors themselves.
 
-A router is fitted on a bounded sample. It files every vector under one partition and sends each query
-to several, where the candidates are ranked by their exact cosine. Large partitions and large query sets
-are cut into blocks, so a task holds a bounded number of vectors however popular one of them is.
+Two levels of routers are fitted on bounded samples. They file every vector under one partition and send
+each query to several, where the candidates are ranked by their exact cosine. How many is measured: a
+few vectors that no router has seen are searched by brute force over the whole index. Large partitions
+and large query sets are cut into blocks, so a task holds a bounded number of vectors however popular
+one of them is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,47 +19,65 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretrail.llm.router import Router, balanced_partition
+from caretrail.llm.router import Router, RouterTree
 from caretrail.llm.spans import as_lists
 from caretrail.llm.tables import long_array, stored
 from caretrail.llm.tasks import Batches, Columns, map_batches
 
-_GRAPH_DEGREE = 10
-_SAMPLES_PER_PARTITION = 32
-# One sampled vector in so many is kept out of the fit, to measure the recall on.
+# One vector in so many is kept out of all fits. Up to `_TRIAL_QUERIES` of those measure the recall.
 _HELD_OUT_EVERY = 5
+_TRIAL_QUERIES = 500
+_TRIAL_NEIGHBOURS = 10
 _QUERIES_AT_ONCE = 256
+_VECTORS_AT_ONCE = 2048
 _FOUND = "query_row long, query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored `vectors` with their `partition`, the `router` that filed them, and the `probes` per query."""
+    """The stored `vectors` with their `partition`, the `router` that filed them, and the `probes` per query.
+
+    `recall` is the share of their true ten nearest that held-out vectors reach with so many probes.
+    """
 
     vectors: DataFrame
-    router: Router
+    router: RouterTree
     probes: int
+    recall: float
 
     @classmethod
-    def build(cls, rows: DataFrame, recall: float = 0.97, sample_rows: int = 5000, seed: int = 0) -> VectorIndex:
-        """Index every usable `embedding` under its `vec_id`.
+    def build(
+        cls, rows: DataFrame, recall: float = 0.97, sample_rows: int = 4000, partition_rows: int = 4096, seed: int = 0
+    ) -> VectorIndex:
+        """Index every usable `embedding` under its `vec_id`, with the fewest probes that reach `recall`.
 
-        The router is fitted on at most `sample_rows` vectors, which also sets the number of partitions.
-        `probes` is chosen so that held-out sample vectors find the share `recall` of their neighbours.
+        Each router is fitted on at most `sample_rows` vectors and has a part for every 32 of them at most.
+        The root's parts are cut into partitions of about `partition_rows` distinct vectors, so by default
+        their number follows the table's size up to 15,625.
 
         Rows take no part if their id is null or their vector is null, empty or zero, or has a null or
         non-finite component. Nor do vectors of another length than the most frequent one. Repeated
         rows are separate candidates, and further columns are ignored.
         """
+        if not 0 < recall <= 1 or sample_rows < 1 or partition_rows < 1:
+            raise ValueError("recall must be in (0, 1], and sample_rows and partition_rows must be positive")
         usable = _usable(rows)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
         usable = usable.where(F.size("embedding") == dimensions)
-        draw = F.xxhash64("vec_id", F.lit(seed)) / 2.0**64 + 0.5
-        sample = usable.where(draw <= 1.2 * sample_rows / max(count, 1)).orderBy(draw).limit(sample_rows).toArrow()
-        router, probes = _fit(_unit_vectors(sample["embedding"], dimensions), recall, seed)
-        filed = _routed(usable, router, 1).select("vec_id", "embedding", F.col("partitions")[0].alias("partition"))
-        return cls(stored(filed), router, probes)
+        is_held_out = F.hash("embedding", F.lit(seed)) % _HELD_OUT_EVERY == 0
+
+        share = sample_rows / count * _HELD_OUT_EVERY / (_HELD_OUT_EVERY - 1)
+        router = _fit(usable.where(~is_held_out), dimensions, share, sample_rows, partition_rows, seed)
+        filed = _with_partition(usable, router).withColumn("row", F.monotonically_increasing_id())
+        vectors = stored(filed)
+
+        trials = _drawn(vectors.where(is_held_out), _TRIAL_QUERIES * _HELD_OUT_EVERY / count, seed)
+        turns = _turns_of_true_neighbours(vectors, router, _first_drawn(trials, _TRIAL_QUERIES, dimensions))
+        if not len(turns):
+            return cls(vectors, router, router.partitions, 1.0)
+        probes = int(np.quantile(turns, recall, method="higher")) + 1
+        return cls(vectors, router, probes, float(np.mean(turns < probes)))
 
     def search(self, queries: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
         """The `k` nearest vectors found for each usable query, other than those with its own id.
@@ -65,16 +86,17 @@ class VectorIndex:
         Ties go to the smaller id. Every query looks at enough partitions to find `k` candidates if there
         are so many. Repeated queries are each answered, and no queries or no vectors give no rows.
         """
-        dimensions = len(self.router.weights)
+        dimensions = self.router.dimensions
         sizes = self._sizes(self.vectors)
         probes = max(self.probes, int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1)
         usable = _usable(queries).where(F.size("embedding") == dimensions)
-        routed = stored(_routed(usable, self.router, probes).withColumn("query_row", F.monotonically_increasing_id()))
+        routed = _with_partitions(usable, self.router, probes)
+        routed = stored(routed.withColumn("query_row", F.monotonically_increasing_id()))
         probing = routed.select("query_row", "vec_id", "embedding", F.explode("partitions").alias("partition"))
 
         vector_blocks, query_blocks = (_blocks(counts, block_rows) for counts in (sizes, self._sizes(probing)))
-        asking = _dealt(probing, "query_block", query_blocks, "vector_block", vector_blocks)
-        answering = _dealt(self.vectors, "vector_block", vector_blocks, "query_block", query_blocks)
+        asking = _dealt(probing, "query_row", "query_block", query_blocks, "vector_block", vector_blocks)
+        answering = _dealt(self.vectors, "row", "vector_block", vector_blocks, "query_block", query_blocks)
         tile = ("partition", "vector_block", "query_block")
         tiles = asking.groupBy(*tile).cogroup(answering.groupBy(*tile))
         found = tiles.applyInArrow(lambda left, right: _rerank(left, right, k, dimensions), _FOUND)
@@ -101,43 +123,96 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _fit(sample: np.ndarray, recall: float, seed: int) -> tuple[Router, int]:
-    """A router and its number of probes. Copies of a vector count once, or they would be all its neighbours."""
-    sample = np.random.default_rng(seed).permutation(np.unique(sample, axis=0))
-    held_out, training = np.split(sample, [len(sample) // _HELD_OUT_EVERY])
-    parts = len(training) // _SAMPLES_PER_PARTITION
-    if parts < 2:
-        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1)), 1
-    graph = _nearest(training, training, _GRAPH_DEGREE + 1)[:, 1:]
-    router = Router.fit(training, graph, balanced_partition(graph, parts, seed), parts)
-    neighbours = training[_nearest(held_out, training, _GRAPH_DEGREE).ravel()]
-    return router, router.probes_for(recall, held_out.repeat(_GRAPH_DEGREE, axis=0), neighbours)
+def _vector_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of bounded length, each with its unit vectors."""
+    for batch in batches:
+        for start in range(0, len(batch), _VECTORS_AT_ONCE):
+            block = batch.slice(start, _VECTORS_AT_ONCE)
+            yield block, _unit_vectors(block["embedding"], len(block["embedding"][0]))
+
+
+def _drawn(vectors: DataFrame, share: float, seed: int) -> DataFrame:
+    """A `share` of the distinct vectors, each with its `draw`. Copies would be all of each other's neighbours."""
+    drawn = vectors.select(F.xxhash64("embedding", F.lit(seed)).alias("draw"), "embedding")
+    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
+
+
+def _first_drawn(drawn: DataFrame, limit: int, dimensions: int) -> np.ndarray:
+    return _unit_vectors(drawn.orderBy("draw").limit(limit).toArrow()["embedding"], dimensions)
+
+
+def _fit(
+    training: DataFrame, dimensions: int, share: float, sample_rows: int, partition_rows: int, seed: int
+) -> RouterTree:
+    """Fit the root on a `share` of the vectors, and then all branches side by side, each on as many of its own."""
+    root = Router.learn(_first_drawn(_drawn(training, share, seed), sample_rows, dimensions), sample_rows, seed)
+    branch_share = min(1.0, share * root.partitions)
+    sampled_per_partition = partition_rows * branch_share * (1 - 1 / _HELD_OUT_EVERY)
 
+    def learn(sample: pa.Table) -> pa.Table:
+        vectors = _unit_vectors(sample.sort_by("draw")["embedding"][:sample_rows], dimensions)
+        branch = Router.learn(vectors, math.ceil(len(sample) / sampled_per_partition), seed)
+        return pa.table({"part": sample["partition"][:1], "weights": [branch.weights.ravel()], "bias": [branch.bias]})
 
-def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """The numbers of each query's `k` nearest vectors, the very nearest first."""
-    blocks = np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE))
-    return np.concatenate([np.argpartition(-block @ vectors.T, (0, k - 1), axis=1)[:, :k].copy() for block in blocks])
+    samples = _with_partition(_drawn(training, branch_share, seed), root).groupBy("partition")
+    learnt = samples.applyInArrow(learn, "part int, weights array<double>, bias array<double>").toArrow()
+    branches = [Router.single(dimensions)] * root.partitions
+    for part, weights, bias in zip(*learnt.columns):
+        branches[part.as_py()] = Router(weights.values.to_numpy().reshape(dimensions, -1), bias.values.to_numpy())
+    return RouterTree(root, tuple(branches))
 
 
-def _routed(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
-    """Add each vector's most probable `partitions`."""
+def _with_partition(vectors: DataFrame, router: Router | RouterTree) -> DataFrame:
+    """Add the `partition` that each vector is filed under."""
+
+    def file(batches: Batches) -> Iterator[Columns]:
+        return ((*block.columns, router.file(directions)) for block, directions in _vector_blocks(batches))
+
+    return map_batches(vectors, file, f"{vectors.schema.toNullable().toDDL()}, partition int")
+
+
+def _with_partitions(queries: DataFrame, router: RouterTree, probes: int) -> DataFrame:
+    """Add the `partitions` that each query looks at."""
 
     def route(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            chosen = router.route(_unit_vectors(batch["embedding"], len(router.weights)), probes)
-            yield *batch.columns, as_lists(chosen.ravel(), np.arange(len(batch) + 1) * chosen.shape[1])
+        for block, directions in _vector_blocks(batches):
+            chosen = router.route(directions, probes)
+            yield *block.columns, as_lists(chosen.ravel(), np.arange(len(block) + 1) * chosen.shape[1])
+
+    return map_batches(queries, route, f"{queries.schema.toNullable().toDDL()}, partitions array<int>")
+
+
+def _turns_of_true_neighbours(vectors: DataFrame, router: RouterTree, trials: np.ndarray) -> np.ndarray:
+    """At which probe, from 0, each of the indexed vectors `trials` reaches each of its true nearest others."""
+    if not len(trials):
+        return np.zeros(0, int)
+    wanted = _TRIAL_NEIGHBOURS + 1
+
+    def nearest_in_task(batches: Batches) -> Iterator[Columns]:
+        scores, partitions = np.zeros((len(trials), 0)), np.zeros((len(trials), 0), np.int32)
+        for block, directions in _vector_blocks(batches):
+            scores = np.hstack([scores, trials @ directions.T])
+            partitions = np.hstack([partitions, np.tile(block["partition"].to_numpy(), (len(trials), 1))])
+            best = np.argpartition(scores, -min(wanted, scores.shape[1]), axis=1)[:, -wanted:]
+            scores, partitions = (np.take_along_axis(values, best, axis=1) for values in (scores, partitions))
+        yield np.arange(len(trials)).repeat(scores.shape[1]), scores.ravel(), partitions.ravel()
 
-    return map_batches(vectors, route, f"{vectors.schema.toNullable().toDDL()}, partitions array<int>")
+    schema = "trial int, score double, partition int"
+    found = map_batches(vectors.select("embedding", "partition"), nearest_in_task, schema)
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "partition"))
+    # The very nearest is the trial vector itself.
+    nearest = found.withColumn("rank", rank).where(F.col("rank").between(2, wanted)).toArrow()
+    turns = np.argsort(router.route(trials, router.partitions), axis=1)
+    return turns[nearest["trial"].to_numpy(), nearest["partition"].to_numpy()]
 
 
 def _blocks(rows_by_partition: np.ndarray, block_rows: int) -> Column:
     return F.get(long_array(np.maximum(-(-rows_by_partition // block_rows), 1)), F.col("partition"))
 
 
-def _dealt(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
-    """Put each row into one block of its own side, and copy it for every block of the other side."""
-    blocked = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks))
+def _dealt(rows: DataFrame, number: str, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+    """Put each row into one block of its own side by its `number`, and copy it for every block of the other side."""
+    blocked = rows.withColumn(own, F.pmod(F.xxhash64(number), own_blocks))
     return blocked.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), other_blocks - 1)))
 
 

@@ -2,19 +2,36 @@
 
 This follows Dong, Indyk, Razenshteyn and Wagner, "Learning Space Partitions for Nearest Neighbor
 Search" (2020): cut the sample's neighbour graph into equal parts, then train a model to predict in
-which parts a vector's neighbours lie.
+which parts a vector's neighbours lie. Doing the same again inside each part gives thousands of
+partitions from samples of a few thousand vectors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from caretrail.llm.spans import offsets_of
+
+_GRAPH_DEGREE = 10
+_SAMPLES_PER_PART = 32
+_VECTORS_AT_ONCE = 256
 _PARTITION_PASSES = 30
 _TRAINING_STEPS = 100
 
 
+def _in_blocks(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.split(vectors, range(_VECTORS_AT_ONCE, len(vectors), _VECTORS_AT_ONCE))
+
+
+def _neighbour_graph(vectors: np.ndarray) -> np.ndarray:
+    """The numbers of the vectors nearest to each, other than itself."""
+    orders = (np.argpartition(-block @ vectors.T, (0, _GRAPH_DEGREE), axis=1) for block in _in_blocks(vectors))
+    return np.concatenate([order[:, 1 : _GRAPH_DEGREE + 1].copy() for order in orders])
+
+
 def balanced_partition(neighbours: np.ndarray, parts: int, seed: int) -> np.ndarray:
     """Label the nodes so that the parts are equal in size and few edges cross; row i lists node i's neighbours.
 
@@ -54,6 +71,20 @@ class Router:
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def learn(cls, sample: np.ndarray, most_parts: int, seed: int) -> Router:
+        """Cut the neighbour graph of distinct unit vectors into as many parts as they suffice for, and fit to it."""
+        parts = min(most_parts, len(sample) // _SAMPLES_PER_PART)
+        if parts < 2:
+            return cls.single(sample.shape[1])
+        graph = _neighbour_graph(sample)
+        return cls.fit(sample, graph, balanced_partition(graph, parts, seed), parts)
+
+    @classmethod
+    def single(cls, dimensions: int) -> Router:
+        """The router with one partition."""
+        return cls(np.zeros((dimensions, 1)), np.zeros(1))
+
     @classmethod
     def fit(cls, vectors: np.ndarray, neighbours: np.ndarray, labels: np.ndarray, parts: int) -> Router:
         """Learn each vector's own label and those of its neighbours, by gradient descent with momentum."""
@@ -76,12 +107,51 @@ class Router:
     def partitions(self) -> int:
         return len(self.bias)
 
-    def route(self, vectors: np.ndarray, probes: int) -> np.ndarray:
-        """Each vector's `probes` most probable partitions, the likeliest first."""
+    def file(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition."""
+        return (vectors @ self.weights + self.bias).argmax(axis=1)
+
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
         logits = vectors @ self.weights + self.bias
-        return logits.argmax(axis=1)[:, None] if probes == 1 else np.argsort(-logits, axis=1, kind="stable")[:, :probes]
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
 
-    def probes_for(self, recall: float, queries: np.ndarray, neighbours: np.ndarray) -> int:
-        """The fewest probes with which this share of the queries reach the neighbour in the same row."""
-        found_at = (self.route(queries, self.partitions) == self.route(neighbours, 1)).argmax(axis=1)
-        return int(np.quantile(found_at, recall, method="higher")) + 1
+@dataclass(frozen=True)
+class RouterTree:
+    """A `root` router, and for each of its parts a router that cuts it further. The leaves are the partitions."""
+
+    root: Router
+    branches: tuple[Router, ...]
+
+    @cached_property
+    def _first_leaves(self) -> np.ndarray:
+        return offsets_of([branch.partitions for branch in self.branches])
+
+    @property
+    def partitions(self) -> int:
+        return int(self._first_leaves[-1])
+
+    @property
+    def dimensions(self) -> int:
+        return len(self.root.weights)
+
+    def file(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition that each vector is stored in: the most probable leaf of its most probable branch."""
+        chosen = self.root.file(vectors)
+        leaves = self._first_leaves[chosen]
+        for branch in np.unique(chosen):
+            leaves[chosen == branch] += self.branches[branch].file(vectors[chosen == branch])
+        return leaves
+
+    def route(self, vectors: np.ndarray, probes: int) -> np.ndarray:
+        """`probes` partitions for each vector: the one where its copies are stored, then the most probable others."""
+        if probes == 1:
+            return self.file(vectors)[:, None]
+        return np.concatenate([self._ranking(block)[:, :probes].astype(np.int32) for block in _in_blocks(vectors)])
+
+    def _ranking(self, vectors: np.ndarray) -> np.ndarray:
+        above = self.root.log_probabilities(vectors).repeat(np.diff(self._first_leaves), axis=1)
+        joint = above + np.hstack([branch.log_probabilities(vectors) for branch in self.branches])
+        joint[np.arange(len(vectors)), self.file(vectors)] = np.inf
+        return np.argsort(-joint, axis=1, kind="stable")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caretrail.llm import queries
+from caretrail.llm import neighbours, queries
 from caretrail.llm.neighbours import VectorIndex
 from caretrail.llm.router import balanced_partition
 from caretrail.llm.tables import local_table
@@ -23,10 +23,10 @@ def recall_of(found, rows, every):
     for query in np.flatnonzero(ids % every == 0):
         cosines = dict(zip(ids, vectors @ vectors[query] / (lengths * lengths[query])))
         del cosines[ids[query]]
-        _, ranks, neighbours, scores = zip(*sorted(row for row in found if row[0] == ids[query]))
+        _, ranks, others, scores = zip(*sorted(row for row in found if row[0] == ids[query]))
         assert ranks == (1, 2, 3, 4, 5) and list(scores) == sorted(scores, reverse=True)
-        assert scores == pytest.approx([cosines[neighbour] for neighbour in neighbours], abs=1e-13)
-        hits += [nearest in neighbours for nearest in sorted(cosines, key=cosines.get)[-5:]]
+        assert scores == pytest.approx([cosines[other] for other in others], abs=1e-13)
+        hits += [nearest in others for nearest in sorted(cosines, key=cosines.get)[-5:]]
     assert len(found) == len(hits)
     return np.mean(hits)
 
@@ -49,6 +49,31 @@ def test_clustered_vectors_need_few_probes_even_from_a_sample(spark):
     assert sorted(rows_of(index.search(table.where("vec_id % 20 = 0"), 5, block_rows=16))) == sorted(found)
 
 
+def test_partitions_outgrow_one_sample_and_the_reported_recall_holds(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(12_000, 6)).tolist()))
+    table = embeddings(spark, rows)
+    index = VectorIndex.build(table, sample_rows=500, partition_rows=100)
+    assert index.router.root.partitions <= 15 and index.router.partitions > 100
+    assert index.vectors.groupBy("partition").count().agg(F.max("count")).first()[0] < 400
+    assert index.recall >= 0.97 and index.probes <= index.router.partitions / 8
+    found = rows_of(index.search(table.where("vec_id % 50 = 0"), 5))
+    assert recall_of(found, rows, every=50) == pytest.approx(index.recall, abs=0.03)
+
+
+def test_a_repeated_row_is_spread_over_blocks(spark, monkeypatch):
+    rerank = neighbours._rerank
+
+    def bounded(asking, answering, *settings):
+        if max(len(asking), len(answering)) > 100:
+            raise MemoryError("The tile is too large")
+        return rerank(asking, answering, *settings)
+
+    monkeypatch.setattr(neighbours, "_rerank", bounded)
+    table = embeddings(spark, [(7, [1.0, 0.0])] * 400 + [(8, [0.0, 1.0])])
+    found = rows_of(VectorIndex.build(table).search(table, 1, block_rows=50))
+    assert sorted(found) == [(7, 1, 8, 0.0)] * 400 + [(8, 1, 7, 0.0)]
+
+
 def test_parts_are_equal_and_follow_the_graph():
     ring = (np.arange(600)[:, None] + [-3, -2, -1, 1, 2, 3]) % 600
     labels = balanced_partition(ring, 7, seed=0)

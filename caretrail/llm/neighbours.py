@@ -9,7 +9,6 @@ one of them is.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from caretrail.llm.router import Router, RouterTree
 from caretrail.llm.spans import as_lists
-from caretrail.llm.tables import long_array, stored
+from caretrail.llm.tables import long_array, stored, workspace
 from caretrail.llm.tasks import Batches, Columns, map_batches
 
 # One vector in so many is kept out of all fits. Up to `_TRIAL_QUERIES` of those measure the recall.
@@ -68,9 +67,9 @@ class VectorIndex:
         is_held_out = F.hash("embedding", F.lit(seed)) % _HELD_OUT_EVERY == 0
 
         share = sample_rows / count * _HELD_OUT_EVERY / (_HELD_OUT_EVERY - 1)
-        router = _fit(usable.where(~is_held_out), dimensions, share, sample_rows, partition_rows, seed)
-        filed = _with_partition(usable, router).withColumn("row", F.monotonically_increasing_id())
-        vectors = stored(filed)
+        with workspace(rows.sparkSession) as keep:
+            router = _fit(usable.where(~is_held_out), dimensions, share, sample_rows, partition_rows, seed)
+            vectors = keep(_with_partition(usable, router).withColumn("row", F.monotonically_increasing_id()))
 
         trials = _drawn(vectors.where(is_held_out), _TRIAL_QUERIES * _HELD_OUT_EVERY / count, seed)
         turns = _turns_of_true_neighbours(vectors, router, _first_drawn(trials, _TRIAL_QUERIES, dimensions))
@@ -86,15 +85,15 @@ class VectorIndex:
         Ties go to the smaller id. Every query looks at enough partitions to find `k` candidates if there
         are so many. Repeated queries are each answered, and no queries or no vectors give no rows.
         """
-        dimensions = self.router.dimensions
-        sizes = self._sizes(self.vectors)
+        dimensions, partitions = self.router.dimensions, self.router.partitions
+        sizes = _sizes(self.vectors, partitions)
         probes = max(self.probes, int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1)
         usable = _usable(queries).where(F.size("embedding") == dimensions)
         routed = _with_partitions(usable, self.router, probes)
         routed = stored(routed.withColumn("query_row", F.monotonically_increasing_id()))
         probing = routed.select("query_row", "vec_id", "embedding", F.explode("partitions").alias("partition"))
 
-        vector_blocks, query_blocks = (_blocks(counts, block_rows) for counts in (sizes, self._sizes(probing)))
+        vector_blocks, query_blocks = (_blocks(counts, block_rows) for counts in (sizes, _sizes(probing, partitions)))
         asking = _dealt(probing, "query_row", "query_block", query_blocks, "vector_block", vector_blocks)
         answering = _dealt(self.vectors, "row", "vector_block", vector_blocks, "query_block", query_blocks)
         tile = ("partition", "vector_block", "query_block")
@@ -104,9 +103,14 @@ class VectorIndex:
         rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def _sizes(self, rows: DataFrame) -> np.ndarray:
-        counts = dict(rows.groupBy("partition").count().collect())
-        return np.array([counts.get(partition, 0) for partition in range(self.router.partitions)])
+
+def _sizes(rows: DataFrame, partitions: int) -> np.ndarray:
+    counts = dict(rows.groupBy("partition").count().collect())
+    return np.array([counts.get(partition, 0) for partition in range(partitions)])
+
+
+def _of_partition(values: np.ndarray) -> Column:
+    return F.get(long_array(values), F.col("partition"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -134,7 +138,11 @@ def _vector_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarra
 def _drawn(vectors: DataFrame, share: float, seed: int) -> DataFrame:
     """A `share` of the distinct vectors, each with its `draw`. Copies would be all of each other's neighbours."""
     drawn = vectors.select(F.xxhash64("embedding", F.lit(seed)).alias("draw"), "embedding")
-    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
+    return drawn.where(_is_drawn(share)).distinct()
+
+
+def _is_drawn(share: float | Column) -> Column:
+    return F.col("draw") / 2.0**64 + 0.5 <= share
 
 
 def _first_drawn(drawn: DataFrame, limit: int, dimensions: int) -> np.ndarray:
@@ -147,14 +155,18 @@ def _fit(
     """Fit the root on a `share` of the vectors, and then all branches side by side, each on as many of its own."""
     root = Router.learn(_first_drawn(_drawn(training, share, seed), sample_rows, dimensions), sample_rows, seed)
     branch_share = min(1.0, share * root.partitions)
-    sampled_per_partition = partition_rows * branch_share * (1 - 1 / _HELD_OUT_EVERY)
+    sampled = stored(_with_partition(_drawn(training, branch_share, seed), root))
+    sizes = _sizes(sampled, root.partitions)
+    leaves = np.ceil(sizes / (partition_rows * branch_share * (1 - 1 / _HELD_OUT_EVERY))).astype(int)
 
     def learn(sample: pa.Table) -> pa.Table:
         vectors = _unit_vectors(sample.sort_by("draw")["embedding"][:sample_rows], dimensions)
-        branch = Router.learn(vectors, math.ceil(len(sample) / sampled_per_partition), seed)
+        branch = Router.learn(vectors, leaves[sample["partition"][0].as_py()], seed)
         return pa.table({"part": sample["partition"][:1], "weights": [branch.weights.ravel()], "bias": [branch.bias]})
 
-    samples = _with_partition(_drawn(training, branch_share, seed), root).groupBy("partition")
+    # A crowded part is thinned to the size of one sample before it is gathered.
+    is_needed = (_of_partition(leaves) > 1) & _is_drawn(branch_share * sample_rows / _of_partition(sizes))
+    samples = sampled.where(is_needed).groupBy("partition")
     learnt = samples.applyInArrow(learn, "part int, weights array<double>, bias array<double>").toArrow()
     branches = [Router.single(dimensions)] * root.partitions
     for part, weights, bias in zip(*learnt.columns):
@@ -207,7 +219,7 @@ def _turns_of_true_neighbours(vectors: DataFrame, router: RouterTree, trials: np
 
 
 def _blocks(rows_by_partition: np.ndarray, block_rows: int) -> Column:
-    return F.get(long_array(np.maximum(-(-rows_by_partition // block_rows), 1)), F.col("partition"))
+    return _of_partition(np.maximum(-(-rows_by_partition // block_rows), 1))
 
 
 def _dealt(rows: DataFrame, number: str, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:

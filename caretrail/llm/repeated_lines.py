@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, combinations, islice
+from itertools import chain, combinations, islice, product
 from os.path import commonprefix
 
 import numpy as np
@@ -101,8 +101,8 @@ def _suspects(firsts: DataFrame, docs: DataFrame) -> DataFrame:
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The places of the suspects that are within `max_edits` of an earlier one.
 
-    Among the lines with one variant, those that lost characters at the same `gaps` stand in for each
-    other. So each line meets only the earliest for each set of gaps, however many share the variant.
+    All lines that offer one key of `_meetings` are near to all that seek it. So a line meets only the
+    earliest for each of its keys, however many lines, or deletions in one line, give the same variant.
     """
     lines = suspects.select("rank", F.make_valid_utf8("line").alias("line"))
     spread = lines.repartition(shuffle_partitions(lines), "rank")
@@ -110,10 +110,9 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     variants = stored(variants)
     owners = variants.groupBy("variant").agg((F.min("rank") < F.max("rank")).alias("shared"))
     met = stored(lookup(variants, stored(owners.where("shared")), "variant", "left_semi"))
-    earliest = met.groupBy("variant", F.col("gaps").alias("earlier_gaps")).agg(F.min("rank").alias("earlier"))
-    # A gap that both lines have is one substitution; any other is one insertion or deletion.
-    is_near = F.size(F.array_union("gaps", "earlier_gaps")) <= max_edits
-    pairs = met.join(earliest, "variant").where((F.col("earlier") < F.col("rank")) & is_near)
+    keys = met.select("rank", F.inline(F.array_compact(F.array(*_meetings(max_edits)))))
+    earliest = stored(keys.groupBy(F.col("offered").alias("sought")).agg(F.min("rank").alias("earlier")))
+    pairs = lookup(keys, earliest, "sought").where(F.col("earlier") < F.col("rank"))
     pairs = stored(pairs.select("rank", "earlier").distinct())
     compared = lookup(pairs, lines.toDF("earlier", "earlier_line"), "earlier").join(suspects, "rank")
     # Spark's own edit distance takes quadratic time even with a threshold: a minute for a line of 100 KB.
@@ -121,6 +120,20 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     return compared.where(is_verified(F.make_valid_utf8("line"), "earlier_line")).select(*_PLACE)
 
 
+def _meetings(max_edits: int) -> Iterator[Column]:
+    """Each way in which a variant can meet its equal within the bound: the key it has `offered` and the one `sought`.
+
+    A gap that both lines have is one substitution; any other is one insertion or deletion. So the two
+    numbers of gaps say how many must be shared, and a key holds both numbers and those shared gaps.
+    """
+    for own, other in product(range(max_edits + 1), repeat=2):
+        for chosen in combinations(range(own), max(own + other - max_edits, 0)):
+            shared = F.xxhash64("variant", *(F.get("gaps", index) for index in chosen))
+            offered = F.xxhash64(shared, F.lit(own), F.lit(other)).alias("offered")
+            sought = F.xxhash64(shared, F.lit(other), F.lit(own)).alias("sought")
+            yield F.when(F.size("gaps") == own, F.struct(offered, sought))
+
+
 def within_edits(first: str, second: str, edits: int) -> bool:
     """Whether the edit distance is at most `edits`: skip what is equal, then try each kind of edit."""
     if first == second or abs(len(first) - len(second)) > edits or not edits:

@@ -80,3 +80,10 @@ def test_the_sample_corpus(spark, sample_data):
 
 def test_no_documents(no_docs):
     assert remove_repeated_lines(no_docs).collect() == []
+
+
+def test_long_runs_of_one_character_take_linear_work(spark):
+    run = "=" * 150_000
+    rows = [(1, run), (2, run + "="), (3, run[:70_000] + "x" + run[70_001:]), (4, "yy" + run[2:])]
+    found = remove_repeated_lines(documents(spark, rows))
+    assert sorted(rows_of(found, "doc_id", "removed_lines")) == [(1, []), (2, [0]), (3, [0]), (4, [])]

@@ -42,10 +42,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bounds the distinct words that an encoding task holds.
 _WORDS_PER_BUCKET = 2_000_000
 _WORDS_PER_BATCH = 200_000
+# So many of the smallest word hashes estimate the number of distinct words, to about 6%.
+_SKETCH_SIZE = 256
 # No Unicode version will ever give this code point a meaning.
 _UNASSIGNED = "\uffff"
 
-_BLOCKS = "doc_ids array<long>, doc_words binary, positions binary, n_words long, word_sizes binary, words binary"
+_BLOCKS = (
+    "doc_ids array<long>, doc_words binary, positions binary, sketch array<double>, word_sizes binary, words binary"
+)
 _WORDS = "block long, bucket int, word_sizes binary, words binary"
 _IDS = "block long, bucket int, id_counts binary, ids binary"
 
@@ -65,8 +69,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """
     split = map_batches(texts_of(docs), partial(_split_blocks, pattern=pattern, too_new=_too_new()), _BLOCKS)
     blocks = stored_by(split.withColumn("block", F.monotonically_increasing_id()), "block")
-    total_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    buckets = max(shuffle_partitions(docs), total_words // _WORDS_PER_BUCKET)
+    buckets = max(shuffle_partitions(docs), _distinct_words(blocks) // _WORDS_PER_BUCKET)
 
     words = map_batches(blocks.select("block", "word_sizes", "words"), partial(_deal_words, buckets=buckets), _WORDS)
     gathered = words.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
@@ -146,7 +149,15 @@ def _split_blocks(batches: Batches, pattern: str, too_new: str) -> Iterator[Colu
         positions = np.argsort(order)[coded.indices.to_numpy()]
         sizes, words = _pack_words(coded.dictionary.take(order))
         doc_words = _pack([len(found) for found in per_doc])
-        yield [block["doc_id"].to_pylist()], [doc_words], [_pack(positions)], [len(order)], [sizes], [words]
+        sketch = np.sort(hash_words(coded.dictionary))[:_SKETCH_SIZE] / 2.0**64
+        yield [block["doc_id"].to_pylist()], [doc_words], [_pack(positions)], [sketch], [sizes], [words]
+
+
+def _distinct_words(blocks: DataFrame) -> int:
+    """About how many different words all blocks have, which grows far more slowly than the corpus."""
+    smallest = blocks.select(F.explode("sketch").alias("hash")).distinct().orderBy("hash").limit(_SKETCH_SIZE)
+    count, reach = smallest.agg(F.count("*"), F.max("hash")).first()
+    return count if count < _SKETCH_SIZE else int((count - 1) / reach)
 
 
 def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ import pytest
 import regex
 import tiktoken
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
 from caretrail.llm import bpe, queries
 from caretrail.llm.tables import local_table
@@ -50,6 +51,16 @@ def test_digests_of_the_sample_corpus(spark, corpus_dir, sample_docs, ranks):
     assert sorted(rows_of(result)) == sorted(expected)
 
 
+@pytest.mark.parametrize("blocks", [1, 6])
+def test_buckets_follow_the_distinct_words_and_not_their_repeats(spark, ranks, monkeypatch, blocks):
+    monkeypatch.setattr(bpe, "_WORDS_PER_BUCKET", 250)
+    text = " ".join(map(str, range(5000)))
+    docs = spark.range(blocks, numPartitions=blocks).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    encoded = bpe.encode(docs, ranks)
+    assert 16 <= int(regex.search(r"bucket#\d+\)*, (\d+)\)", plan_of(encoded))[1]) <= 24
+    assert rows_of(encoded, "ids") == [(library(ranks)(text),)] * blocks
+
+
 def test_merges_break_ties_as_the_library_does(ranks):
     encode_as_one_word = library(ranks, r"(?s).+")
 

@@ -18,7 +18,8 @@ JVM_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK" if s
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(
-        "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

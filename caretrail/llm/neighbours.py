@@ -15,10 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.llm.router import Router, RouterTree
+from caretrail.llm.saved import load_model, save_model
 from caretrail.llm.spans import as_lists
 from caretrail.llm.tables import long_array, stored, workspace
 from caretrail.llm.tasks import Batches, Columns, map_batches
@@ -29,6 +30,7 @@ _TRIAL_QUERIES = 500
 _TRIAL_NEIGHBOURS = 10
 _QUERIES_AT_ONCE = 256
 _VECTORS_AT_ONCE = 2048
+_ROW_GROUP_ROWS = 1024
 _FOUND = "query_row long, query_id long, vec_id long, score double"
 
 
@@ -36,11 +38,13 @@ _FOUND = "query_row long, query_id long, vec_id long, score double"
 class VectorIndex:
     """The stored `vectors` with their `partition`, the `router` that filed them, and the `probes` per query.
 
-    `recall` is the share of their true ten nearest that held-out vectors reach with so many probes.
+    `sizes` counts the vectors of each partition. `recall` is the share of their true ten nearest that
+    held-out vectors reach with so many probes.
     """
 
     vectors: DataFrame
     router: RouterTree
+    sizes: np.ndarray
     probes: int
     recall: float
 
@@ -71,31 +75,47 @@ class VectorIndex:
             router = _fit(usable.where(~is_held_out), dimensions, share, sample_rows, partition_rows, seed)
             vectors = keep(_with_partition(usable, router).withColumn("row", F.monotonically_increasing_id()))
 
+        sizes = _sizes(vectors, router.partitions)
         trials = _drawn(vectors.where(is_held_out), _TRIAL_QUERIES * _HELD_OUT_EVERY / count, seed)
         turns = _turns_of_true_neighbours(vectors, router, _first_drawn(trials, _TRIAL_QUERIES, dimensions))
         if not len(turns):
-            return cls(vectors, router, router.partitions, 1.0)
+            return cls(vectors, router, sizes, router.partitions, 1.0)
         probes = int(np.quantile(turns, recall, method="higher")) + 1
-        return cls(vectors, router, probes, float(np.mean(turns < probes)))
+        return cls(vectors, router, sizes, probes, float(np.mean(turns < probes)))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, ordered by partition, so that a search reads only those that it probes."""
+        ordered = self.vectors.repartitionByRange("partition", "row").sortWithinPartitions("partition")
+        arrays = {"sizes": self.sizes, "probes": self.probes, "recall": self.recall, **self.router.as_arrays()}
+        save_model(path, ordered, arrays, {"parquet.block.row.count.limit": _ROW_GROUP_ROWS})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """Open a saved index."""
+        vectors, arrays = load_model(spark, path)
+        router = RouterTree.from_arrays(arrays)
+        return cls(vectors, router, arrays["sizes"], int(arrays["probes"]), float(arrays["recall"]))
 
     def search(self, queries: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
         """The `k` nearest vectors found for each usable query, other than those with its own id.
 
         The columns are `query_id`, `rank` (from 1), `vec_id` and `score`, the cosine in double precision.
         Ties go to the smaller id. Every query looks at enough partitions to find `k` candidates if there
-        are so many. Repeated queries are each answered, and no queries or no vectors give no rows.
+        are so many, and the vectors of partitions that no query looks at are never shuffled. Repeated
+        queries are each answered, and no queries or no vectors give no rows.
         """
         dimensions, partitions = self.router.dimensions, self.router.partitions
-        sizes = _sizes(self.vectors, partitions)
-        probes = max(self.probes, int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1)
+        probes = max(self.probes, int(np.searchsorted(np.cumsum(np.sort(self.sizes)), k + 1)) + 1)
         usable = _usable(queries).where(F.size("embedding") == dimensions)
         routed = _with_partitions(usable, self.router, probes)
         routed = stored(routed.withColumn("query_row", F.monotonically_increasing_id()))
         probing = routed.select("query_row", "vec_id", "embedding", F.explode("partitions").alias("partition"))
 
-        vector_blocks, query_blocks = (_blocks(counts, block_rows) for counts in (sizes, _sizes(probing, partitions)))
+        visits = _sizes(probing, partitions)
+        probed = self.vectors.where(_is_among(np.flatnonzero(visits)))
+        vector_blocks, query_blocks = _blocks(self.sizes, block_rows), _blocks(visits, block_rows)
         asking = _dealt(probing, "query_row", "query_block", query_blocks, "vector_block", vector_blocks)
-        answering = _dealt(self.vectors, "row", "vector_block", vector_blocks, "query_block", query_blocks)
+        answering = _dealt(probed, "row", "vector_block", vector_blocks, "query_block", query_blocks)
         tile = ("partition", "vector_block", "query_block")
         tiles = asking.groupBy(*tile).cogroup(answering.groupBy(*tile))
         found = tiles.applyInArrow(lambda left, right: _rerank(left, right, k, dimensions), _FOUND)
@@ -113,6 +133,11 @@ def _of_partition(values: np.ndarray) -> Column:
     return F.get(long_array(values), F.col("partition"))
 
 
+def _is_among(partitions: np.ndarray) -> Column:
+    """A filter that reaches the Parquet scan. One parsed list is far quicker than a call to the JVM per value."""
+    return F.expr(f"`partition` IN ({', '.join(map(str, partitions))})") if len(partitions) else F.lit(False)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_length = F.exists("embedding", lambda value: value != 0)

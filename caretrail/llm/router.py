@@ -8,6 +8,7 @@ partitions from samples of a few thousand vectors.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -124,6 +125,21 @@ class RouterTree:
     root: Router
     branches: tuple[Router, ...]
 
+    def as_arrays(self) -> dict[str, np.ndarray]:
+        """All routers side by side, the root first, and the number of `parts` that each has."""
+        routers = (self.root, *self.branches)
+        return {
+            "weights": np.hstack([router.weights for router in routers]),
+            "bias": np.hstack([router.bias for router in routers]),
+            "parts": np.array([router.partitions for router in routers]),
+        }
+
+    @classmethod
+    def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> RouterTree:
+        cuts = np.cumsum(arrays["parts"])[:-1]
+        root, *branches = map(Router, np.hsplit(arrays["weights"], cuts), np.hsplit(arrays["bias"], cuts))
+        return cls(root, tuple(branches))
+
     @cached_property
     def _first_leaves(self) -> np.ndarray:
         return offsets_of([branch.partitions for branch in self.branches])

@@ -8,7 +8,7 @@ from caretrail.llm import neighbours, queries
 from caretrail.llm.neighbours import VectorIndex
 from caretrail.llm.router import balanced_partition
 from caretrail.llm.tables import local_table
-from tests.support import rows_of
+from tests.support import rows_of, rows_read_by
 
 
 def embeddings(spark, rows):
@@ -60,6 +60,16 @@ def test_partitions_outgrow_one_sample_and_the_reported_recall_holds(spark):
     assert recall_of(found, rows, every=50) == pytest.approx(index.recall, abs=0.03)
 
 
+def test_a_saved_index_answers_alike_and_reads_only_what_a_query_probes(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(60_000, 3)).tolist()))
+    built = VectorIndex.build(embeddings(spark, rows), sample_rows=500, partition_rows=1000)
+    built.save(tmp_path / "index")
+    loaded, asked = VectorIndex.load(spark, tmp_path / "index"), embeddings(spark, rows[:40])
+    assert (loaded.probes, loaded.recall) == (built.probes, built.recall)
+    assert sorted(rows_of(loaded.search(asked, 5))) == sorted(rows_of(built.search(asked, 5)))
+    assert 0 < rows_read_by(spark, lambda: loaded.search(embeddings(spark, rows[:1]), 5).collect()) < len(rows) / 4
+
+
 def test_a_repeated_row_is_spread_over_blocks(spark, monkeypatch):
     rerank = neighbours._rerank
 
@@ -96,6 +106,13 @@ def test_copies_of_one_vector_rank_by_id(spark):
     assert [row[2] for row in sorted(rows_of(found))] == [0, 6, 9, 0, 3, 6]
 
 
-def test_no_vectors(spark):
+def test_no_vectors(spark, tmp_path):
     table = embeddings(spark, [])
-    assert VectorIndex.build(table).search(table, 5).collect() == []
+    index = VectorIndex.build(table)
+    assert index.search(table, 5).collect() == []
+    index.save(tmp_path / "index")
+    assert VectorIndex.load(spark, tmp_path / "index").search(embeddings(spark, [(1, [1.0])]), 5).collect() == []
+
+
+def test_no_queries(spark):
+    assert VectorIndex.build(embeddings(spark, [(1, [1.0])])).search(embeddings(spark, []), 5).collect() == []

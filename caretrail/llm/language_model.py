@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.llm.context_mixing import ContextMixer, Grams
 from caretrail.llm.counters import sum_counters
+from caretrail.llm.saved import load_model, save_model
 from caretrail.llm.spans import LOWER_CASE, WORD_BYTES, as_lists, bytes_of, cut_at
 from caretrail.llm.tables import stored, texts_of
 from caretrail.llm.tasks import BLOCK_BYTES, Batches, Columns, map_batches, text_blocks
@@ -25,11 +26,11 @@ from caretrail.operators.skew import lookup
 _SPACE, _END = ord(" "), ord("\n")
 _NORMAL_FORM = np.where(WORD_BYTES, LOWER_CASE, _SPACE).astype(np.uint8).tobytes()
 _ADDED_COUNT = 0.5
+_CONTEXT_SLOTS = 2**22
+_TABLE_TOKENS = 500_000
 _LONGEST_TABLE_TOKEN = 32
 _MIXER_BLOCK_BYTES = 3 * BLOCK_BYTES
-_SCORED = (
-    "doc_id long, held_out boolean, n_tokens long, n_bytes long, bits double, log_counts double, rare array<binary>"
-)
+_SCORED = "n_tokens long, n_bytes long, bits double, log_counts double, rare array<binary>"
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,70 @@ class TokenStream:
         return Grams.of(self.data, self.offsets)
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """What has been learnt from a corpus: its `vocabulary` with each token's count, and the predictors' `counters`.
+
+    Both are plain counts, so models of separate corpora add up to the model of their union.
+    """
+
+    vocabulary: DataFrame
+    counters: np.ndarray
+
+    @classmethod
+    def fit(cls, docs: DataFrame, context_slots: int = _CONTEXT_SLOTS) -> LanguageModel:
+        """Learn from every row, with `context_slots` slots for all predictors. A null text is the end token alone."""
+        texts = texts_of(docs).select("text")
+        return cls(_vocabulary(texts), sum_counters(texts, 2 * context_slots, _count_bits, _MIXER_BLOCK_BYTES))
+
+    def extended(self, docs: DataFrame) -> LanguageModel:
+        """The model that has learnt from `docs` too, without reading the earlier corpus again."""
+        added = self.fit(docs, len(self.counters) // 2)
+        return LanguageModel(_summed(self.vocabulary.unionByName(added.vocabulary)), self.counters + added.counters)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        save_model(path, self.vocabulary, {"counters": self.counters})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Open a saved model."""
+        vocabulary, arrays = load_model(spark, path)
+        return cls(vocabulary, arrays["counters"])
+
+    def score(self, docs: DataFrame, *further: Column, table_tokens: int = _TABLE_TOKENS) -> DataFrame:
+        """Every row's `doc_id`, its `further` columns, and the scores that `score_documents` describes."""
+        context, vocabulary = docs.sparkSession.sparkContext, self.vocabulary
+        train_tokens, distinct_tokens = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        frequent = _most_frequent(vocabulary, table_tokens).toArrow()
+        # The appended zero is what a token outside the table, which has the number -1, finds.
+        log_counts = np.append(np.log10(frequent["count"].to_numpy() + _ADDED_COUNT), 0.0)
+        unigrams = context.broadcast((WordTable(frequent["token"].combine_chunks()), log_counts))
+        mixer = context.broadcast(ContextMixer(self.counters))
+
+        def score_blocks(batches: Batches) -> Iterator[Columns]:
+            for block in text_blocks(batches, _MIXER_BLOCK_BYTES):
+                yield block["carried"], *_score_block(block["text"], mixer.value, *unigrams.value)
+
+        texts = texts_of(docs, *further)
+        texts = texts.select(F.struct(*texts.drop("text").columns).alias("carried"), "text")
+        schema = f"{texts.drop('text').schema.toDDL()}, {_SCORED}"
+        scored = stored(map_batches(texts, score_blocks, schema).withColumn("row", F.monotonically_increasing_id()))
+        log_total = float(np.log10(train_tokens + _ADDED_COUNT * (distinct_tokens + 1)))
+        all_log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
+        return scored.join(_rare_token_sums(scored, vocabulary), "row", "left").select(
+            "carried.*",
+            "n_tokens",
+            (F.col("n_tokens") - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (all_log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+            (-F.col("bits") * F.log10(F.lit(2))).alias("score"),
+            (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        )
+
+
 def score_documents(
-    docs: DataFrame, held_out: Column, context_slots: int = 2**22, table_tokens: int = 500_000
+    docs: DataFrame, held_out: Column, context_slots: int = _CONTEXT_SLOTS, table_tokens: int = _TABLE_TOKENS
 ) -> DataFrame:
     """Learn from every row for which `held_out` isn't true, and score all rows.
 
@@ -72,35 +135,9 @@ def score_documents(
     scored like any other. With nothing to learn from, every byte costs eight bits and `base_score` is 0.
     Further columns are ignored, and no rows give no rows.
     """
-    context = docs.sparkSession.sparkContext
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = texts.where(~F.col("held_out")).select("text")
-
-    vocabulary = _vocabulary(training)
-    train_tokens, distinct_tokens = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = _most_frequent(vocabulary, table_tokens).toArrow()
-    # The appended zero is what a token outside the table, which has the number -1, finds.
-    log_counts = np.append(np.log10(frequent["count"].to_numpy() + _ADDED_COUNT), 0.0)
-    unigrams = context.broadcast((WordTable(frequent["token"].combine_chunks()), log_counts))
-    mixer = context.broadcast(ContextMixer(sum_counters(training, 2 * context_slots, _count_bits, _MIXER_BLOCK_BYTES)))
-
-    def score(batches: Batches) -> Iterator[Columns]:
-        for block in text_blocks(batches, _MIXER_BLOCK_BYTES):
-            yield block["doc_id"], block["held_out"], *_score_block(block["text"], mixer.value, *unigrams.value)
-
-    scored = stored(map_batches(texts, score, _SCORED).withColumn("row", F.monotonically_increasing_id()))
-    log_total = float(np.log10(train_tokens + _ADDED_COUNT * (distinct_tokens + 1)))
-    all_log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
-    return scored.join(_rare_token_sums(scored, vocabulary), "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_tokens") - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (all_log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (-F.col("bits") * F.log10(F.lit(2))).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
-    )
+    model = LanguageModel.fit(texts.where(~F.col("held_out")), context_slots)
+    return model.score(texts, F.col("held_out"), table_tokens=table_tokens)
 
 
 def _count_bits(block: pa.RecordBatch, counters: np.ndarray) -> None:
@@ -115,7 +152,10 @@ def _vocabulary(training: DataFrame) -> DataFrame:
             tokens, _ = TokenStream.of(block["text"]).tokens()
             yield tokens.dictionary, np.bincount(tokens.indices)
 
-    counts = map_batches(training, count_blocks, "token binary, count long")
+    return _summed(map_batches(training, count_blocks, "token binary, count long"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
     return stored(counts.groupBy("token").agg(F.sum("count").alias("count")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caretrail.llm import queries
 from caretrail.llm.context_mixing import ContextMixer, Grams
-from caretrail.llm.language_model import TokenStream, score_documents
+from caretrail.llm.language_model import LanguageModel, TokenStream, score_documents
 from caretrail.llm.statements import UNIGRAM_SCORES
 from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose
 from tests.support import assert_same, rows_of
@@ -90,6 +90,20 @@ def test_the_sample_corpus(spark, corpus_dir):
     assert_same(scored.select(expected.column_names), expected)
 
 
+def test_a_saved_model_that_learns_more_equals_one_fitted_on_everything(spark, tmp_path):
+    earlier, later = odd_rows()[:14], odd_rows()[14:]
+    LanguageModel.fit(documents(spark, earlier), SLOTS).save(tmp_path / "model")
+    extended = LanguageModel.load(spark, tmp_path / "model").extended(documents(spark, later))
+    unseen = documents(spark, [(1, prose(500, "unseen")), (2, None), (None, "unheard-of words")])
+    assert_same(extended.score(unseen), LanguageModel.fit(documents(spark, earlier + later), SLOTS).score(unseen))
+
+
+def test_an_unfinished_model_is_not_opened(spark, no_docs, tmp_path):
+    no_docs.write.parquet(str(tmp_path / "table"))
+    with pytest.raises(FileNotFoundError, match="no complete model"):
+        LanguageModel.load(spark, tmp_path)
+
+
 def test_nothing_to_learn_from(spark, no_docs):
     untrained = score_documents(documents(spark, [(1, "two words")]), F.lit(True), SLOTS)
     assert rows_of(untrained, "n_tokens", "n_known", "train_tokens", "base_score", "bits_per_byte") == [

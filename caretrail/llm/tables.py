@@ -54,16 +54,23 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write `rows` to scratch space, free the shuffle files that this took, and return a scan of the result."""
-    spark = rows.sparkSession
-    path = path or scratch_path(spark)
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query of the block give up its shuffle files as soon as it ends."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` to scratch space, free the shuffle files that this took, and return a scan of the result."""
+    spark = rows.sparkSession
+    path = path or scratch_path(spark)
+    with freeing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences: filter by quality, deduplicate twice, and pack.
 
 Every stage reads what the one before has written as Parquet, so the loss of an executor never reaches
-back further than the running stage. The first three keep rows unchanged, with all their columns.
+back further than the running stage, and a job that was stopped goes on from there. The first three keep
+rows unchanged, with all their columns.
 
 Null, empty and blank texts go in the first stage, and rows that repeat both id and text become one in
 the second. A null id or other column is carried along, and a null label counts as no label. Of equal
@@ -10,6 +11,10 @@ texts the largest id stays, and of near duplicates the smallest. No documents gi
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.llm.exact_duplicates import drop_exact_duplicates
@@ -17,8 +22,11 @@ from caretrail.llm.near_duplicates import drop_near_duplicates
 from caretrail.llm.packing import pack_documents
 from caretrail.llm.quality import drop_low_quality, good_documents
 from caretrail.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH
-from caretrail.llm.tables import read_table, workspace
+from caretrail.llm.stages import run_stages
+from caretrail.llm.tables import read_table
 from caretrail.llm.tokenizer import tokenizer_file
+from caretrail.session import start_session
+from caretrail.store import Store
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +57,25 @@ STAGES = [
 ]
 
 
+def publish(store: Store, data_dir: str) -> DataFrame:
+    """Give the store each stage's result that it doesn't have for these inputs yet, and return the packed pieces."""
+    return run_stages(store, STAGES, data_dir, side_tables=["labels"])
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents` in the folder, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with workspace(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table `documents` in the folder, in scratch space, and return the packed pieces."""
+    return publish(Store.temporary(spark), sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--store", required=True, help="store for the stages' results; give it again to resume")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("caretrail").setLevel(logging.INFO)
+    publish(Store(SparkSession.getActiveSession() or start_session(), args.store), args.data)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from caretrail.llm.tables import local_table, read_table, stored
+from caretrail.store import Store
 from tests.llm.corpus import documents, prose, unordered
 from tests.llm.test_packing import PIECE_COLUMNS, expected_pieces, sequence_lengths
 from tests.support import rows_of
@@ -42,5 +43,7 @@ def test_the_sample_corpus(spark, sample_data):
     assert sequence_lengths(packed, 1024)
 
 
-def test_no_documents(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+def test_no_documents_from_the_command_line(spark, tmp_path):
+    corpus_pipeline.main(["--data", write_corpus(spark, tmp_path, [], []), "--store", str(tmp_path / "store")])
+    published = {name: rows.collect() for name, rows in Store(spark, tmp_path / "store").items()}
+    assert published == {name: [] for name, _ in corpus_pipeline.STAGES}

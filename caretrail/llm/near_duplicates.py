@@ -4,8 +4,10 @@
 2. Texts that agree in a whole band of their sketches share a bucket, and follow its first text, the pivot.
 3. A pivot's followers meet it in tiles of bounded size, where candidates are verified exactly. That
    settles every bucket that fits one tile, and any number of copies that resemble their pivot.
-4. In the crowds that remain, only texts of different classes need to meet. Those that share too little
-   with other classes to match anything leave first, and the rest are compared tile against tile.
+4. In the crowds that remain, only texts of different classes need to meet. The one that shares the most
+   with other classes is the crowd's hub. Texts that share too little to match even the hub leave, and
+   the others meet it as they met the pivot. That settles any number of pages made from one template.
+5. Whatever is still apart is compared tile against tile.
 
 Only the links that join two classes are ever emitted, and no candidate is skipped because its bucket is large.
 """
@@ -33,6 +35,9 @@ _MIN_TEXT_BYTES = 2048
 # A candidate whose estimate is this many standard errors below the threshold isn't verified.
 _ESTIMATE_MARGIN = 5.5
 _ROUNDING = 1e-12
+_SHARE_ROUNDING = 1e-9
+
+Shares = Column | np.ndarray
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,11 @@ class Matching:
     def least_estimate(self) -> float:
         return self.threshold - _ESTIMATE_MARGIN * math.sqrt(self.threshold * (1 - self.threshold) / self.registers)
 
+    def is_possible(self, share: Shares, other_share: Shares) -> Shares:
+        """Whether two texts can match if no more than these shares of their weights lie on common shingles."""
+        both = share * other_share
+        return both >= self.threshold * (share + other_share - both) - _SHARE_ROUNDING
+
 
 def near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Every row's class: the documents that chains of matches connect it with.
@@ -80,13 +90,12 @@ def near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFra
         candidates = sketched.join(hash_side(followers.select("node").distinct()), "node", "left_semi")
         texts = stored(with_texts(stored(candidates), docs).dropDuplicates(["node"]).select("node", "sketch", "text"))
 
-        crowds = stored(followers.groupBy("pivot").agg(_tiles(matching).alias("tiles")).where(F.col("tiles") > 1))
-        links = _verify(_seats_with_pivots(followers, crowds), texts, matching)
-        classes = _classes(copies.unionByName(links))
+        crowds = _crowds(followers, matching)
+        seats = _seats_with_pivots(followers.withColumn("component", F.col("node")), crowds)
+        classes = _classes(copies.unionByName(_verify(seats, texts, matching)))
         if not crowds.isEmpty():
             crowded = lookup(followers, crowds.select("pivot"), "pivot", "left_semi")
-            links = _verify(_seats_in_crowds(_with_class(crowded, classes), texts, matching), texts, matching)
-            classes = _classes(classes.toDF("high", "low").where(F.col("high") != F.col("low")).unionByName(links))
+            classes = _settle_crowds(crowded, classes, texts, matching)
         return keep(_describe(sketched.select("node", "doc_id", "text_hash"), classes))
 
 
@@ -140,6 +149,11 @@ def _tiles(matching: Matching, counted: Column | None = None) -> Column:
     return F.ceil(F.sum(size) / matching.tile_bytes).cast("int")
 
 
+def _crowds(followers: DataFrame, matching: Matching) -> DataFrame:
+    """Each `pivot` whose followers fill several `tiles`."""
+    return stored(followers.groupBy("pivot").agg(_tiles(matching).alias("tiles")).where(F.col("tiles") > 1))
+
+
 def _own_tile(tiles: str) -> Column:
     return F.pmod(F.hash("node"), F.col(tiles))
 
@@ -150,17 +164,42 @@ def _seats_with_pivots(followers: DataFrame, crowds: DataFrame) -> DataFrame:
     all_tiles = F.sequence(F.lit(0), F.col("tiles") - 1)
     tiles = F.when(F.col("node") == F.col("pivot"), all_tiles).otherwise(F.array(_own_tile("tiles")))
     seated = sized.withColumn("tile", F.explode(tiles))
-    return seated.select(F.xxhash64("pivot", "tile").alias("meeting"), "node", F.col("node").alias("component"))
+    return seated.select(F.xxhash64("pivot", "tile").alias("meeting"), "node", "component")
 
 
-def _seats_in_crowds(followers: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Let each tile of a crowd's outsiders meet every other tile. The crowd's largest class doesn't meet itself."""
-    followers = stored(followers)
+def _settle_crowds(crowded: DataFrame, classes: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The classes once the matches between different tiles of the crowds have joined them too."""
+
+    def joined(classes: DataFrame, seats: DataFrame) -> DataFrame:
+        links = stored(_verify(seats, texts, matching))
+        if links.isEmpty():
+            return classes
+        return _classes(classes.toDF("high", "low").where(F.col("high") != F.col("low")).unionByName(links))
+
+    members = stored(_hopeful_members(stored(_with_class(crowded, classes)), texts, matching))
+    if members.isEmpty():
+        return classes
+    around_hubs = stored(members.select(F.col("hub").alias("pivot"), "node", "bytes", "component").distinct())
+    classes = joined(classes, _seats_with_pivots(around_hubs, _crowds(around_hubs, matching)))
+    return joined(classes, _seats_in_crowds(stored(_with_class(members.drop("component"), classes)), matching))
+
+
+def _hopeful_members(followers: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The followers that may still match another class of their crowd, each with the crowd's `hub`.
+
+    This rules out the documents that merely quote a common passage, or add too much to a common template.
+    """
     mixed = followers.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     unsettled = lookup(followers, stored(mixed), "pivot", "left_semi")
-    hopeful = _may_match_other_classes(unsettled.select("node", "component").distinct().join(texts, "node"), matching)
-    members = stored(unsettled.join(hopeful, "node", "left_semi"))
+    shares = _shares_with_other_classes(unsettled.select("node", "component").distinct().join(texts, "node"), matching)
+    members = stored(unsettled.join(shares.where(matching.is_possible(F.col("share"), F.lit(1))), "node"))
+    hub = F.max_by("node", F.struct("share", "node")).alias("hub")
+    hubs = stored(members.groupBy("pivot").agg(hub, F.max("share").alias("hub_share")))
+    return lookup(members, hubs, "pivot").where(matching.is_possible(F.col("share"), F.col("hub_share")))
+
 
+def _seats_in_crowds(members: DataFrame, matching: Matching) -> DataFrame:
+    """Let each tile of a crowd's outsiders meet every other tile. The crowd's largest class doesn't meet itself."""
     class_bytes = members.groupBy("pivot", "component").agg(F.sum("bytes").alias("bytes"))
     cores = class_bytes.groupBy("pivot").agg(F.max_by("component", "bytes").alias("core"))
     is_core = F.col("component") == F.col("core")
@@ -175,11 +214,8 @@ def _seats_in_crowds(followers: DataFrame, texts: DataFrame, matching: Matching)
     return seated.select(meeting.alias("meeting"), "node", "component")
 
 
-def _may_match_other_classes(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The nodes that have enough of their weight on shingles which some other class has too.
-
-    No similarity exceeds that share. This rules out the documents that merely quote a common passage.
-    """
+def _shares_with_other_classes(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The `share` of each node's weight, if any, that lies on shingles which some other class has too."""
 
     def explode_shingles(batches: Batches) -> Iterator[Columns]:
         for block in text_blocks(batches):
@@ -192,8 +228,7 @@ def _may_match_other_classes(texts: DataFrame, matching: Matching) -> DataFrame:
     shingles = stored(map_batches(texts.select("node", "component", "text"), explode_shingles, schema))
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
     shared = lookup(shingles, stored(spread.where("shared")), "shingle", "left_semi")
-    shares = shared.groupBy("node").agg(F.sum("share").alias("share"))
-    return shares.where(F.col("share") >= matching.threshold - 1e-9).select("node")
+    return shared.groupBy("node").agg(F.sum("share").alias("share"))
 
 
 def _verify(seats: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
@@ -213,8 +248,11 @@ def _merge_classes(classes: np.ndarray, sketches: np.ndarray, shingles: Shingles
     """The texts' classes after each has been checked against the earlier candidates outside its own."""
     classes, threshold = classes.copy(), matching.threshold - _ROUNDING
     bands = sketches.reshape(len(classes), matching.bands, -1) @ 256 ** np.arange(matching.band_registers)
+    shares = shingles.common_shares()
     for text in range(1, len(classes)):
-        others = np.flatnonzero(classes[:text] != classes[text])
+        others = np.flatnonzero((classes[:text] != classes[text]) & matching.is_possible(shares[:text], shares[text]))
+        if not len(others):
+            continue
         others = others[(bands[others] == bands[text]).any(axis=1)]
         others = others[(sketches[others] == sketches[text]).mean(axis=1) >= matching.least_estimate]
         for other in others[shingles.similarity_bounds(text, others) >= threshold]:

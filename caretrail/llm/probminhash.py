@@ -57,6 +57,11 @@ class Shingles:
         span = slice(self.offsets[index], self.offsets[index + 1])
         return self.hashes[span], self.weights[span]
 
+    def common_shares(self) -> np.ndarray:
+        """The share of each text's weight that lies on shingles which another of the texts has too."""
+        _, codes, counts = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        return np.add.reduceat(self.weights * (counts[codes] > 1), self.offsets[:-1]) / self.totals
+
     def similarity_bounds(self, index: int, others: np.ndarray) -> np.ndarray:
         """Upper bounds on one text's similarity to many, got by taking all that two texts share as one shingle."""
         hashes, weights = self.text(index)

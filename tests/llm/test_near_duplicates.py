@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from caretrail.llm import queries
-from caretrail.llm.near_duplicates import Matching, near_duplicates
+from caretrail.llm.near_duplicates import Matching, _verify, near_duplicates
 from caretrail.llm.probminhash import Shingles, probability_jaccard, sketch
 from tests.llm.corpus import documents, odd_rows, unordered, words
 from tests.support import rows_of
@@ -70,6 +70,23 @@ def test_crowds_that_span_many_tiles_lose_no_link(spark, as_if_large):
     assert_classes(near_duplicates(documents(spark, rows), Matching(tile_bytes=16_000)), rows)
 
 
+@pytest.mark.parametrize("shortest_tail", [10, 16], ids=["some match", "none match"])
+def test_pages_of_one_template_are_never_compared_tile_against_tile(spark, monkeypatch, shortest_tail):
+    rng, template = random.Random(1), " ".join(words(124, "template"))
+    tails = [29, *(rng.randint(shortest_tail, 29) for _ in range(149))]
+    rows = [(page, template + "".join(f" own{page}-{at}" for at in range(tail))) for page, tail in enumerate(tails)]
+    usual_seats = []
+
+    def verify(seats, *rest):
+        usual_seats.extend(seats.groupBy("node").count().approxQuantile("count", [0.5], 0))
+        return _verify(seats, *rest)
+
+    monkeypatch.setattr("caretrail.llm.near_duplicates._verify", verify)
+    matching = Matching(tile_bytes=8192)
+    assert_classes(near_duplicates(documents(spark, rows), matching), rows)
+    assert sum(usual_seats) <= matching.bands
+
+
 def test_the_sample_corpus(spark, sample_data):
     data_dir = str(sample_data / "sf0.001")
     rows = rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
@@ -86,6 +103,7 @@ def test_similarity_follows_its_definition_and_respects_its_bound(first, second)
     exact = probability_jaccard(shingles.text(0), shingles.text(1))
     assert exact == pytest.approx(similarity(shingle_counts(first, 2), shingle_counts(second, 2)))
     assert exact <= shingles.similarity_bounds(0, np.array([1]))[0] + 1e-12
+    assert not exact or Matching(threshold=min(exact, 1)).is_possible(*shingles.common_shares())
 
 
 @pytest.mark.parametrize("second", ["a " * 30 + "b c d e", "a b c d e f g h", "a " * 5 + "b " * 40 + "x y"])

@@ -1,7 +1,7 @@
 """Predict a text bit by bit with logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Each predictor hashes the last few bytes and the bits of the current byte so far to a slot, which
-counts the zeros and ones that followed in training. A mixer adds up the predictors' log odds with a
+Each predictor looks up the last few bytes and the bits of the current byte so far, and finds exactly
+the zeros and ones that followed them in training. A mixer adds up the predictors' log odds with a
 set of weights that a gate selects, and an adaptive map refines the sum. Weights and map start alike
 for every text and learn online while it is read, so a score depends on no other scored text.
 """
@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from caretrail.llm.spans import chain, scramble
+from caretrail.llm.spans import offsets_of
 
 # How many preceding bytes each predictor sees.
 ORDERS = (1, 2, 3, 4)
@@ -29,10 +29,6 @@ _UNIT, _MAX_UNITS = 0.1, 120
 _FIRST_STEP, _LAST_STEP = 256, 2048
 _MIXER_RATE, _MAP_RATE, _DAMPING = 1.5, 2.0, 1500
 
-# For every byte, its bits from the highest down, and the node that each is read from in the binary tree of bytes.
-_BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
-_NODES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
-_SIGNS = (1 - 2 * _BITS).astype(np.int8)
 # Inputs are laid out by predictor and then by bit; this matrix adds up those of each bit.
 _BY_BIT = np.tile(np.eye(8, dtype=np.float32), (len(ORDERS), 1))
 # The gate is the number of familiar contexts. At first it trusts the longest of those, and the next.
@@ -71,21 +67,21 @@ class Grams:
             grams[early] = grams[early] >> foreign_bits << foreign_bits
         return cls(*_number_distinct(grams), offsets)
 
-    def last_bytes(self) -> np.ndarray:
-        return (self.distinct >> _CONTEXT_BITS).astype(np.intp)
+    def occurrences(self) -> np.ndarray:
+        return np.bincount(self.codes)
 
-    def slots(self, order: int, table_slots: int) -> np.ndarray:
-        """For each distinct gram, the slots in which the predictor of this order looks up its eight bits."""
-        context = self.distinct >> (_CONTEXT_BITS - 8 * order) & (2 ** (8 * order) - 1)
-        first = (scramble(chain(context, order)) % (table_slots - 256)).astype(np.intp)
-        return first[:, None] + _NODES.take(self.last_bytes(), axis=0)
 
-    def count_into(self, counters: np.ndarray) -> None:
-        """Add the bits to `counters`, which hold each slot's zeros and then its ones."""
-        bits = _BITS.take(self.last_bytes(), axis=0)
-        occurrences = np.bincount(self.codes).repeat(8)
-        for order in ORDERS:
-            np.add.at(counters, (2 * self.slots(order, len(counters) // 2) + bits).ravel(), occurrences)
+def keys_of(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each gram as the predictor of this order sees it: order and context, and the byte in the lowest eight bits."""
+    context = grams >> (_CONTEXT_BITS - 8 * order) & (2 ** (8 * order) - 1)
+    return ((context | order << _CONTEXT_BITS) << 8 | grams >> _CONTEXT_BITS).view(np.int64)
+
+
+def count_keys(grams: np.ndarray, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of all orders, and how often each occurs."""
+    encoded = [pa.array(keys_of(grams, order)).dictionary_encode() for order in ORDERS]
+    counts = np.concatenate([np.bincount(keys.indices, occurrences) for keys in encoded])
+    return np.concatenate([keys.dictionary for keys in encoded]), counts.astype(np.int64)
 
 
 def _number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,25 +101,79 @@ def _number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(claims[is_claimed], others.dictionary), codes.astype(np.intp)
 
 
+@dataclass(frozen=True)
+class Predictions:
+    """For each key: the log odds against its eight bits, a byte each, and whether its context is familiar."""
+
+    keys: np.ndarray
+    log_odds: np.ndarray
+    is_familiar: np.ndarray
+
+    def fill_in(self, wanted: Predictions) -> np.ndarray:
+        """Copy the predictions for the keys of `wanted`, and tell which were found. Own keys must be ascending."""
+        if not len(self.keys):
+            return np.zeros(len(wanted.keys), bool)
+        places = np.searchsorted(self.keys[:-1], wanted.keys)
+        found = self.keys[places] == wanted.keys
+        wanted.log_odds[found] = self.log_odds[places[found]]
+        wanted.is_familiar[found] = self.is_familiar[places[found]]
+        return found
+
+
+class ContextCounts:
+    """How often each byte followed some contexts. The bytes that share their first bits are a range of `keys`."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        ascending = np.argsort(keys, kind="stable")
+        self.keys, self._sums = keys[ascending], offsets_of(counts[ascending])
+
+    def totals(self, keys: np.ndarray, free_bits: int = 8) -> np.ndarray:
+        """The count of all that equal each key but for its lowest `free_bits`; by default, that of its context."""
+        first = keys >> free_bits << free_bits
+        start, end = np.searchsorted(self.keys, first), np.searchsorted(self.keys, first + 2**free_bits)
+        return self._sums[end] - self._sums[start]
+
+    def predict(self, keys: np.ndarray) -> Predictions:
+        """A context that isn't here gives even odds."""
+        log_odds, either = np.empty((len(keys), 8), np.int8), self.totals(keys)
+        is_familiar = either >= _FAMILIAR_COUNT
+        for bit in range(8):
+            same = self.totals(keys, 7 - bit)
+            units = np.log((either - same + _PRIOR_COUNT) / (same + _PRIOR_COUNT)) / _UNIT
+            log_odds[:, bit], either = np.rint(units).clip(-_MAX_UNITS, _MAX_UNITS), same
+        return Predictions(keys, log_odds.view(np.int64).ravel(), is_familiar)
+
+
 class ContextMixer:
-    """The trained predictors, two bytes per slot."""
-
-    def __init__(self, counters: np.ndarray):
-        zeros, ones = counters.astype(np.float32).reshape(-1, 2).T
-        units = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _UNIT
-        self._log_odds = np.rint(units).clip(-_MAX_UNITS, _MAX_UNITS).astype(np.int8)
-        self._is_familiar = zeros + ones >= _FAMILIAR_COUNT
-
-    def bits(self, grams: Grams) -> np.ndarray:
-        """The number of bits that it takes to encode each text."""
-        signs = _SIGNS.take(grams.last_bytes(), axis=0)
-        inputs = np.empty((len(signs), len(ORDERS), 8), np.int8)
-        gates = np.zeros(len(signs), np.int8)
+    """The trained predictors for some contexts, each given with the counts of all bytes that followed it."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self._counts = ContextCounts(keys, counts)
+        self._seen = self._counts.predict(self._counts.keys)
+
+    def missing(self, grams: Grams) -> np.ndarray:
+        """The distinct keys that the texts need and whose context isn't here."""
+        keys = np.concatenate([np.unique(keys_of(grams.distinct, order), return_counts=True)[0] for order in ORDERS])
+        return keys[self._counts.totals(keys) == 0]
+
+    def _predict(self, keys: np.ndarray, further: Predictions | None) -> Predictions:
+        predicted = Predictions(keys, np.empty(len(keys), np.int64), np.empty(len(keys), bool))
+        found = self._seen.fill_in(predicted)
+        if further:
+            found |= further.fill_in(predicted)
+        self._counts.predict(keys[~found]).fill_in(predicted)
+        return predicted
+
+    def bits(self, grams: Grams, further: Predictions | None = None) -> np.ndarray:
+        """The number of bits that it takes to encode each text, given `further` predictions for `missing` keys."""
+        inputs = np.empty((len(grams.distinct), len(ORDERS)), np.int64)
+        gates = np.zeros(len(inputs), np.int8)
         for index, order in enumerate(ORDERS):
-            slots = grams.slots(order, len(self._log_odds))
-            inputs[:, index] = self._log_odds.take(slots) * signs
-            gates += self._is_familiar[slots[:, 0]]
-        inputs, gates = inputs.reshape(len(signs), -1), gates.take(grams.codes)
+            keys, numbers = np.unique(keys_of(grams.distinct, order), return_inverse=True)
+            predicted = self._predict(keys, further)
+            inputs[:, index] = predicted.log_odds[numbers]
+            gates += predicted.is_familiar[numbers]
+        inputs, gates = inputs.view(np.int8), gates.take(grams.codes)
         texts = (slice(start, end) for start, end in pairwise(grams.offsets.tolist()))
         return np.array([_mix(inputs, grams.codes[text], gates[text].astype(np.intp)) for text in texts])
 

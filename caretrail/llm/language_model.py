@@ -14,22 +14,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm.context_mixing import ContextMixer, Grams
-from caretrail.llm.counters import sum_counters
+from caretrail.llm.context_mixing import ORDERS, Grams
+from caretrail.llm.contexts import add_contexts, count_contexts, map_with_bits
 from caretrail.llm.saved import load_model, save_model
 from caretrail.llm.spans import LOWER_CASE, WORD_BYTES, as_lists, bytes_of, cut_at
 from caretrail.llm.tables import stored, texts_of
 from caretrail.llm.tasks import BLOCK_BYTES, Batches, Columns, map_batches, text_blocks
 from caretrail.llm.word_table import WordTable
 from caretrail.operators.skew import lookup
+from caretrail.sources.files import Location
 
 _SPACE, _END = ord(" "), ord("\n")
 _NORMAL_FORM = np.where(WORD_BYTES, LOWER_CASE, _SPACE).astype(np.uint8).tobytes()
 _ADDED_COUNT = 0.5
-_CONTEXT_SLOTS = 2**22
+_TABLE_KEYS = 2**20
 _TABLE_TOKENS = 500_000
 _LONGEST_TABLE_TOKEN = 32
-_MIXER_BLOCK_BYTES = 3 * BLOCK_BYTES
+_CONTEXTS_FOLDER = "contexts"
 _SCORED = "n_tokens long, n_bytes long, bits double, log_counts double, rare array<binary>"
 
 
@@ -60,36 +61,42 @@ class TokenStream:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What has been learnt from a corpus: its `vocabulary` with each token's count, and the predictors' `counters`.
+    """What has been learnt from a corpus: its `vocabulary` with each token's count, and the predictors' `contexts`.
 
     Both are plain counts, so models of separate corpora add up to the model of their union.
     """
 
     vocabulary: DataFrame
-    counters: np.ndarray
+    contexts: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, context_slots: int = _CONTEXT_SLOTS) -> LanguageModel:
-        """Learn from every row, with `context_slots` slots for all predictors. A null text is the end token alone."""
+    def fit(cls, docs: DataFrame) -> LanguageModel:
+        """Learn from every row. A null text is the end token alone."""
         texts = texts_of(docs).select("text")
-        return cls(_vocabulary(texts), sum_counters(texts, 2 * context_slots, _count_bits, _MIXER_BLOCK_BYTES))
+        return cls(_vocabulary(texts), count_contexts(texts, _grams_of))
 
     def extended(self, docs: DataFrame) -> LanguageModel:
         """The model that has learnt from `docs` too, without reading the earlier corpus again."""
-        added = self.fit(docs, len(self.counters) // 2)
-        return LanguageModel(_summed(self.vocabulary.unionByName(added.vocabulary)), self.counters + added.counters)
+        added = self.fit(docs)
+        vocabulary = _summed(self.vocabulary.unionByName(added.vocabulary))
+        return LanguageModel(vocabulary, add_contexts(self.contexts, added.contexts))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        save_model(path, self.vocabulary, {"counters": self.counters})
+        self.contexts.write.parquet((Location(self.contexts.sparkSession, str(path)) / _CONTEXTS_FOLDER).path)
+        save_model(path, self.vocabulary, {"orders": ORDERS})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
         """Open a saved model."""
         vocabulary, arrays = load_model(spark, path)
-        return cls(vocabulary, arrays["counters"])
+        if tuple(arrays.get("orders", ())) != ORDERS:
+            raise ValueError(f"The model at {path} has other predictors and must be fitted again")
+        return cls(vocabulary, spark.read.parquet((Location(spark, str(path)) / _CONTEXTS_FOLDER).path))
 
-    def score(self, docs: DataFrame, *further: Column, table_tokens: int = _TABLE_TOKENS) -> DataFrame:
+    def score(
+        self, docs: DataFrame, *further: Column, table_keys: int = _TABLE_KEYS, table_tokens: int = _TABLE_TOKENS
+    ) -> DataFrame:
         """Every row's `doc_id`, its `further` columns, and the scores that `score_documents` describes."""
         context, vocabulary = docs.sparkSession.sparkContext, self.vocabulary
         train_tokens, distinct_tokens = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -97,16 +104,15 @@ class LanguageModel:
         # The appended zero is what a token outside the table, which has the number -1, finds.
         log_counts = np.append(np.log10(frequent["count"].to_numpy() + _ADDED_COUNT), 0.0)
         unigrams = context.broadcast((WordTable(frequent["token"].combine_chunks()), log_counts))
-        mixer = context.broadcast(ContextMixer(self.counters))
 
-        def score_blocks(batches: Batches) -> Iterator[Columns]:
-            for block in text_blocks(batches, _MIXER_BLOCK_BYTES):
-                yield block["carried"], *_score_block(block["text"], mixer.value, *unigrams.value)
+        def score_block(block: pa.RecordBatch, bits: np.ndarray) -> Columns:
+            return block["carried"], *_score_block(block["text"], bits, *unigrams.value)
 
         texts = texts_of(docs, *further)
         texts = texts.select(F.struct(*texts.drop("text").columns).alias("carried"), "text")
         schema = f"{texts.drop('text').schema.toDDL()}, {_SCORED}"
-        scored = stored(map_batches(texts, score_blocks, schema).withColumn("row", F.monotonically_increasing_id()))
+        scored = map_with_bits(texts, _grams_of, self.contexts, table_keys, score_block, schema)
+        scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
         log_total = float(np.log10(train_tokens + _ADDED_COUNT * (distinct_tokens + 1)))
         all_log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
         return scored.join(_rare_token_sums(scored, vocabulary), "row", "left").select(
@@ -121,27 +127,27 @@ class LanguageModel:
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, context_slots: int = _CONTEXT_SLOTS, table_tokens: int = _TABLE_TOKENS
+    docs: DataFrame, held_out: Column, table_keys: int = _TABLE_KEYS, table_tokens: int = _TABLE_TOKENS
 ) -> DataFrame:
     """Learn from every row for which `held_out` isn't true, and score all rows.
 
     `score` is the mixer's log10 probability of the text, and `bits_per_byte` the same per byte of its
     normal form. `base_score` is the log10 probability under training frequencies, with a half added to
     the count of each distinct token and of one unknown token. Of the text's `n_tokens`, `n_known` occur
-    among the `train_tokens`. The predictors share `context_slots` slots. At most `table_tokens` frequent
-    tokens are broadcast and the others are joined, which affects no result.
+    among the `train_tokens`. Every context has counts of its own. At most `table_keys` counts of frequent
+    contexts and `table_tokens` frequent tokens are broadcast and the others are joined, which affects no result.
 
     A null or empty text is the end token alone. Rows with a null or repeated id are learnt from and
     scored like any other. With nothing to learn from, every byte costs eight bits and `base_score` is 0.
     Further columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = LanguageModel.fit(texts.where(~F.col("held_out")), context_slots)
-    return model.score(texts, F.col("held_out"), table_tokens=table_tokens)
+    model = LanguageModel.fit(texts.where(~F.col("held_out")))
+    return model.score(texts, F.col("held_out"), table_keys=table_keys, table_tokens=table_tokens)
 
 
-def _count_bits(block: pa.RecordBatch, counters: np.ndarray) -> None:
-    TokenStream.of(block["text"]).grams().count_into(counters)
+def _grams_of(texts: pa.Array) -> Grams:
+    return TokenStream.of(texts).grams()
 
 
 def _vocabulary(training: DataFrame) -> DataFrame:
@@ -170,7 +176,7 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> DataFrame:
     return short
 
 
-def _score_block(texts: pa.Array, mixer: ContextMixer, table: WordTable, log_counts: np.ndarray) -> Columns:
+def _score_block(texts: pa.Array, bits: np.ndarray, table: WordTable, log_counts: np.ndarray) -> Columns:
     """The columns of `_SCORED` from `n_tokens` on. The tokens that `table` doesn't have are left in `rare`."""
     stream = TokenStream.of(texts)
     tokens, offsets = stream.tokens()
@@ -179,7 +185,7 @@ def _score_block(texts: pa.Array, mixer: ContextMixer, table: WordTable, log_cou
     missed = np.flatnonzero(entries < 0)
     rare = as_lists(tokens.dictionary.take(codes[missed]), np.searchsorted(missed, offsets))
     known_sums = np.add.reduceat(log_counts[entries], offsets[:-1])
-    return np.diff(offsets), np.diff(stream.offsets), mixer.bits(stream.grams()), known_sums, rare
+    return np.diff(offsets), np.diff(stream.offsets), bits, known_sums, rare
 
 
 def _rare_token_sums(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -11,14 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretrail.llm import queries
-from caretrail.llm.context_mixing import ContextMixer, Grams
+from caretrail.llm.context_mixing import ContextMixer, Grams, count_keys
 from caretrail.llm.language_model import LanguageModel, TokenStream, score_documents
 from caretrail.llm.statements import UNIGRAM_SCORES
 from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose
 from tests.support import assert_same, rows_of
 
-SLOTS = 2**18
-
 
 def tokens_of(text):
     return [*(text or "").encode().lower().split(), b"\n"]
@@ -29,9 +27,8 @@ def grams_of(texts):
 
 
 def trained_on(texts):
-    counters = np.zeros(2 * SLOTS, np.int64)
-    grams_of(texts).count_into(counters)
-    return ContextMixer(counters)
+    grams = grams_of(texts)
+    return ContextMixer(*count_keys(grams.distinct, grams.occurrences()))
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +56,23 @@ def test_the_mixer_adapts_to_a_text_unlike_the_corpus(mixer):
     assert often / 50 < 0.9 * once
 
 
-@pytest.mark.parametrize("table_tokens", [0, 100], ids=["all tokens joined", "frequent ones broadcast"])
-def test_odd_rows_score_as_one_process_would_score_them(odd_docs, as_if_large, table_tokens):
+def test_a_large_corpus_in_another_alphabet_changes_no_score(spark):
+    # Random characters, made up for the test. They have more contexts than are broadcast.
+    alphabet = np.frombuffer(b"0123456789!#$%&()*+-/:;<=>?@[]^_{|}~", np.uint8)
+    noise = [(n, "0" + np.random.default_rng(n).choice(alphabet, 60_000).tobytes().decode()) for n in range(20)]
+    known, unseen = [(99, prose(2000, "training"))], documents(spark, [(1, prose(300, "unseen"))])
+    # All texts share the context of their first byte.
+    first_bytes = [(doc_id, text[0]) for doc_id, text in noise]
+    small, large = (LanguageModel.fit(documents(spark, known + rows)).score(unseen) for rows in (first_bytes, noise))
+    assert large.first()["score"] == pytest.approx(small.first()["score"], rel=1e-9)
+
+
+@pytest.mark.parametrize(
+    "table_keys, table_tokens",
+    [(0, 0), (500, 100), (2**20, 100)],
+    ids=["all joined", "frequent ones broadcast", "all contexts broadcast"],
+)
+def test_odd_rows_score_as_one_process_would_score_them(odd_docs, as_if_large, table_keys, table_tokens):
     training = [text for doc_id, text in odd_rows() if doc_id not in (6, 14, 15)]
     counts, mixer = Counter(token for text in training for token in tokens_of(text)), trained_on(training)
     expected = []
@@ -70,7 +82,7 @@ def test_odd_rows_score_as_one_process_would_score_them(odd_docs, as_if_large, t
         [bits], size = mixer.bits(grams_of([text])), len(b" ".join(tokens_of(text)))
         exact = (doc_id, doc_id in (6, 14, 15), len(found), sum(n > 0 for n in found), counts.total())
         expected.append((*exact, base, -bits * math.log10(2), bits / size))
-    scored = rows_of(score_documents(odd_docs, F.col("doc_id").isin(6, 14, 15), SLOTS, table_tokens))
+    scored = rows_of(score_documents(odd_docs, F.col("doc_id").isin(6, 14, 15), table_keys, table_tokens))
     for got, wanted in zip(*(sorted(rows, key=lambda row: repr(row[:5])) for rows in (scored, expected)), strict=True):
         assert got[:5] == wanted[:5] and got[5:] == pytest.approx(wanted[5:])
 
@@ -92,10 +104,10 @@ def test_the_sample_corpus(spark, corpus_dir):
 
 def test_a_saved_model_that_learns_more_equals_one_fitted_on_everything(spark, tmp_path):
     earlier, later = odd_rows()[:14], odd_rows()[14:]
-    LanguageModel.fit(documents(spark, earlier), SLOTS).save(tmp_path / "model")
+    LanguageModel.fit(documents(spark, earlier)).save(tmp_path / "model")
     extended = LanguageModel.load(spark, tmp_path / "model").extended(documents(spark, later))
     unseen = documents(spark, [(1, prose(500, "unseen")), (2, None), (None, "unheard-of words")])
-    assert_same(extended.score(unseen), LanguageModel.fit(documents(spark, earlier + later), SLOTS).score(unseen))
+    assert_same(extended.score(unseen), LanguageModel.fit(documents(spark, earlier + later)).score(unseen))
 
 
 def test_an_unfinished_model_is_not_opened(spark, no_docs, tmp_path):
@@ -105,8 +117,8 @@ def test_an_unfinished_model_is_not_opened(spark, no_docs, tmp_path):
 
 
 def test_nothing_to_learn_from(spark, no_docs):
-    untrained = score_documents(documents(spark, [(1, "two words")]), F.lit(True), SLOTS)
+    untrained = score_documents(documents(spark, [(1, "two words")]), F.lit(True))
     assert rows_of(untrained, "n_tokens", "n_known", "train_tokens", "base_score", "bits_per_byte") == [
         (3, 0, 0, pytest.approx(0), 8)
     ]
-    assert score_documents(no_docs, F.lit(False), SLOTS).collect() == []
+    assert score_documents(no_docs, F.lit(False)).collect() == []

@@ -12,6 +12,7 @@ language and on every topic, so a few targets are enough to tell prose from mark
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,12 @@ from caretrail.llm.spans import chain, runs, scramble
 from caretrail.llm.tables import stored, texts_of, with_rank, without_rows
 from caretrail.llm.tasks import Batches, Columns, map_batches, text_blocks
 
-# The target model is smoothed towards the raw one, as strongly as by this many raw occurrences per bucket.
-_PRIOR_OCCURRENCES = 100
+# The target model is smoothed towards the raw one, as strongly as by this many target occurrences per bucket.
+_PRIOR_OCCURRENCES = 16
+# This share of the labels at either end may be wrong without moving the threshold far.
+_OUTLIER_SHARE = 0.05
+# The threshold stays at least this far below the targets, since few or uniform targets understate how good texts vary.
+_LEAST_MARGIN = 0.1
 # So many neutral n-grams are added to each text, because a few words are weak evidence.
 _NEUTRAL_NGRAMS = 16
 # Weights are those of a passage of this many n-grams, so that length alone doesn't win a document its place.
@@ -56,6 +61,44 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, n
         yield owners[seconds], (scramble(chain(tokens[seconds - 1], tokens[seconds])) % buckets).view(np.int64)
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """The `log_ratios` of the n-grams, and the `threshold` above which a text's quality is like that of the targets."""
+
+    log_ratios: np.ndarray
+    threshold: float
+
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        targets: DataFrame,
+        rejects: DataFrame | None = None,
+        buckets: int = 2**17,
+        max_targets: int = 1_000_000,
+    ) -> QualityModel:
+        """Fit the ratios as `fit_log_ratios` does, and place the threshold by labelled texts that are held out.
+
+        Each target is scored as if it had no label. The threshold lies below the low end of these scores,
+        by as much as that lies below their median. If the bad documents that `rejects` names leave more
+        room, it lies halfway to them. It is never above 0, the quality of a text without evidence.
+        """
+        marked = _marked(docs, targets, max_targets)
+        raw, target = _count_ngrams(marked, buckets)
+        good = _held_out_qualities(marked.where("model = 1"), raw, target)
+        low, median = good.agg(F.percentile_approx("quality", [_OUTLIER_SHARE, 0.5])).first()[0] or (0.0, 0.0)
+        threshold = min(low - max(median - low, _LEAST_MARGIN), 0.0)
+        if rejects is not None:
+            bad = _held_out_qualities(marked.join(F.broadcast(_ids(rejects, max_targets)), "doc_id"), raw, target)
+            high = bad.agg(F.percentile_approx("quality", 1 - _OUTLIER_SHARE)).first()[0]
+            threshold = threshold if high is None else min(threshold, (low + high) / 2)
+        return cls(_log_ratios(raw, target, target.sum()), threshold)
+
+    def resample(self, docs: DataFrame) -> DataFrame:
+        """Draw as many documents as are above the threshold."""
+        return resample(docs, self.log_ratios, threshold=self.threshold)
+
+
 def fit_log_ratios(
     docs: DataFrame, targets: DataFrame, buckets: int = 2**17, max_targets: int = 1_000_000
 ) -> np.ndarray:
@@ -64,33 +107,68 @@ def fit_log_ratios(
     `targets` names the good documents by `doc_id`; null, repeated and unknown ids in it have no effect.
     Of more than `max_targets`, a random sample of about that size is used, so that the ids can be
     broadcast and no text is shuffled. The raw model counts every document. Without any target text the
-    ratios are all neutral.
+    ratios are all neutral. Only the shares of the raw counts matter, so the size of the corpus doesn't.
     """
-    ids = targets.select(F.col("doc_id").cast("long")).distinct()
-    is_drawn = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= max_targets / max(ids.count(), 1)
-    marks = ids.where(is_drawn).orderBy(F.xxhash64("doc_id")).limit(max_targets).withColumn("model", F.lit(1))
-    marked = texts_of(docs).join(F.broadcast(marks), "doc_id", "left").select("text", "model").fillna({"model": 0})
+    raw, target = _count_ngrams(_marked(docs, targets, max_targets), buckets)
+    return _log_ratios(raw, target, target.sum())
+
+
+def _log_ratios(raw: np.ndarray, target: np.ndarray, target_total: np.ndarray | int) -> np.ndarray:
+    return np.log((target + _PRIOR_OCCURRENCES) / (raw * target_total + _PRIOR_OCCURRENCES))
+
+
+def _ids(labelled: DataFrame, limit: int) -> DataFrame:
+    ids = labelled.select(F.col("doc_id").cast("long")).distinct()
+    is_drawn = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= limit / max(ids.count(), 1)
+    return ids.where(is_drawn).orderBy(F.xxhash64("doc_id")).limit(limit)
+
+
+def _marked(docs: DataFrame, targets: DataFrame, max_targets: int) -> DataFrame:
+    """All texts, with a `model` of 1 for the targets and 0 for the others."""
+    marks = _ids(targets, max_targets).withColumn("model", F.lit(1))
+    return texts_of(docs).join(F.broadcast(marks), "doc_id", "left").fillna({"model": 0})
+
+
+def _count_ngrams(marked: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per bucket, its share of all n-grams and its count in the targets."""
 
     def count(block: pa.RecordBatch, counters: np.ndarray) -> None:
         first_counter = block["model"].to_numpy() * buckets
         for owners, ngrams in hashed_ngrams(block["text"], buckets):
             np.add.at(counters, first_counter[owners] + ngrams, 1)
 
-    others, target = sum_counters(marked, 2 * buckets, count).reshape(2, buckets)
-    if not target.any():
-        return np.zeros(buckets)
+    others, target = sum_counters(marked.select("text", "model"), 2 * buckets, count).reshape(2, buckets)
     raw = others + target
-    return np.log((target * (raw.sum() / target.sum()) + _PRIOR_OCCURRENCES) / (raw + _PRIOR_OCCURRENCES))
+    return raw / max(raw.sum(), 1), target
+
+
+def _held_out_qualities(marked: DataFrame, raw: np.ndarray, target: np.ndarray) -> DataFrame:
+    """The `quality` of each text with words, under a target model from which its own counts are taken out."""
+    models, buckets, total = marked.sparkSession.sparkContext.broadcast((raw, target)), len(raw), target.sum()
+
+    def weigh(batches: Batches) -> Iterator[Columns]:
+        shares, counted = models.value
+        for block in text_blocks(batches):
+            keys = [owners * buckets + ngrams for owners, ngrams in hashed_ngrams(block["text"], buckets)]
+            keys, times = np.unique(np.concatenate(keys), return_counts=True)
+            owners, ngrams = np.divmod(keys, buckets)
+            counts, is_target = np.bincount(owners, times, len(block)), block["model"].to_numpy()[owners]
+            left, left_total = counted[ngrams] - is_target * times, total - is_target * counts[owners]
+            sums = np.bincount(owners, times * _log_ratios(shares[ngrams], left, left_total), len(block))
+            yield block["text_hash"], pa.array(sums / (counts + _NEUTRAL_NGRAMS), mask=counts == 0)
+
+    texts = marked.select("text", "model", F.xxhash64("text").alias("text_hash"))
+    return map_batches(texts, weigh, "text_hash long, quality double").dropna()
 
 
 def resample(
-    docs: DataFrame, log_ratios: np.ndarray, k: int | None = None, tolerance: float = 0.2, seed: int = 0
+    docs: DataFrame, log_ratios: np.ndarray, k: int | None = None, *, threshold: float = -_LEAST_MARGIN, seed: int = 0
 ) -> DataFrame:
     """Draw `k` documents by importance weight. Returns every row, `kept` or not.
 
     `quality` is the mean log ratio of the text's n-grams, `log_weight` the importance weight, and
     `rank` the row's turn in the draw, from 0. By default `k` is the number of documents whose quality
-    is above `-tolerance`, which estimates how many are like the target.
+    is above `threshold`, which estimates how many are like the target. `QualityModel` fits that to the labels.
 
     A null, empty or blank text has no quality, is drawn last, and doesn't count towards the default `k`.
     Rows with a null or repeated id take part like any other, and `text_hash` tells them apart. Further
@@ -109,7 +187,7 @@ def resample(
     texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     weighed = stored(map_batches(texts, weigh, "doc_id long, text_hash long, quality double"))
     if k is None:
-        k = weighed.where(F.col("quality") > -tolerance).count()
+        k = weighed.where(F.col("quality") > threshold).count()
     # Noise made from the row itself comes out the same when a lost task runs again.
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5) / 2**52
     drawn = weighed.withColumn("log_weight", F.col("quality") * _PASSAGE_NGRAMS)
@@ -122,6 +200,11 @@ def good_documents(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("quality") == 1).select("doc_id")
 
 
-def drop_low_quality(docs: DataFrame, targets: DataFrame) -> DataFrame:
+def bad_documents(labels: DataFrame) -> DataFrame:
+    """The `doc_id`s labelled with `quality` 0."""
+    return labels.where(F.col("quality") == 0).select("doc_id")
+
+
+def drop_low_quality(docs: DataFrame, targets: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
     """The rows that `resample` keeps, unchanged. Rows that repeat both id and text stay or go together."""
-    return without_rows(docs, resample(docs, fit_log_ratios(docs, targets)).where(~F.col("kept")))
+    return without_rows(docs, QualityModel.fit(docs, targets, rejects).resample(docs).where(~F.col("kept")))

@@ -60,9 +60,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeness to those labelled good, and whether the draw by importance keeps it."""
-    docs = read_table(spark, data_dir, "documents")
-    log_ratios = quality.fit_log_ratios(docs, quality.good_documents(read_table(spark, data_dir, "labels")))
-    return quality.resample(docs, log_ratios).select("doc_id", "quality", "log_weight", "gumbel_key", "kept")
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality.QualityModel.fit(docs, quality.good_documents(labels), quality.bad_documents(labels))
+    return model.resample(docs).select("doc_id", "quality", "log_weight", "gumbel_key", "kept")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caretrail.llm.exact_duplicates import drop_exact_duplicates
 from caretrail.llm.near_duplicates import drop_near_duplicates
 from caretrail.llm.packing import pack_documents
-from caretrail.llm.quality import drop_low_quality, good_documents
+from caretrail.llm.quality import bad_documents, drop_low_quality, good_documents
 from caretrail.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH
 from caretrail.llm.stages import run_stages
 from caretrail.llm.tables import read_table
@@ -31,7 +31,8 @@ from caretrail.store import Store
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws, aiming at those that `labels` calls good."""
-    return drop_low_quality(docs, good_documents(read_table(spark, sf_dir, "labels")))
+    labels = read_table(spark, sf_dir, "labels")
+    return drop_low_quality(docs, good_documents(labels), bad_documents(labels))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

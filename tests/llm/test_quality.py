@@ -34,7 +34,7 @@ def test_the_models_count_every_ngram_of_every_row(spark, odd_docs, as_if_large)
 
     raw, target = counted(odd_rows()), counted([row for row in odd_rows() if row[0] in (12, 15)])
     targets = local_table(spark, [(12,), (15,), (15,), (None,), (999,)], "doc_id long")
-    expected = np.log((target / target.sum() * raw.sum() + 100) / (raw + 100))
+    expected = np.log((target + 16) / (raw / raw.sum() * target.sum() + 16))
     assert quality.fit_log_ratios(odd_docs, targets, 64) == pytest.approx(expected)
 
 
@@ -62,3 +62,34 @@ def test_junk_goes_even_if_it_shares_an_id_with_prose(spark):
     good = [(doc_id, prose(300, doc_id or "none")) for doc_id in [None, *range(1, 40)]]
     left = quality.drop_low_quality(documents(spark, good + junk), spark.range(20).toDF("doc_id"))
     assert unordered(rows_of(left, "doc_id", "text")) == unordered(good)
+
+
+def test_few_labels_give_the_same_verdicts_when_the_raw_counts_grow(spark, corpus_dir, sample_docs, monkeypatch):
+    labels, sum_counters = read_table(spark, corpus_dir, "labels"), quality.sum_counters
+    targets = quality.good_documents(labels.where("doc_id % 8 = 0"))
+
+    def thousandfold(*arguments):
+        others, target = sum_counters(*arguments).reshape(2, -1)
+        return np.append(1000 * (others + target) - target, target)
+
+    left = set(rows_of(quality.drop_low_quality(sample_docs, targets), "doc_id"))
+    monkeypatch.setattr(quality, "sum_counters", thousandfold)
+    assert set(rows_of(quality.drop_low_quality(sample_docs, targets), "doc_id")) == left
+    assert np.mean([row in left for row in rows_of(quality.good_documents(labels))]) >= 0.99
+
+
+def test_the_threshold_lies_between_held_out_targets_and_rejects(spark):
+    # Deliberately corrupted text, made up for the test.
+    junk = (9, prose(300, "junk").upper().replace(" ", "!! "))
+    docs = documents(spark, [*((n, prose(300, n)) for n in range(9)), junk])
+
+    def ids(*numbers):
+        return local_table(spark, [(number,) for number in numbers], "doc_id long")
+
+    def quality_of(text, log_ratios):
+        ngrams = np.concatenate([kind for _, kind in quality.hashed_ngrams(pa.array([text]), len(log_ratios))])
+        return log_ratios[ngrams].sum() / (len(ngrams) + 16)
+
+    model = quality.QualityModel.fit(docs, ids(0, 1), ids(9))
+    low = min(quality_of(prose(300, n), quality.fit_log_ratios(docs, ids(1 - n))) for n in (0, 1))
+    assert model.threshold == pytest.approx((low + quality_of(junk[1], model.log_ratios)) / 2)

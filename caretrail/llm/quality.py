@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from caretrail.llm.counters import sum_counters
 from caretrail.llm.spans import chain, runs, scramble
-from caretrail.llm.tables import stored, texts_of, with_rank, without_rows
+from caretrail.llm.tables import freeing_shuffles, stored, texts_of, with_rank, without_rows
 from caretrail.llm.tasks import Batches, Columns, map_batches, text_blocks
 
 # The target model is smoothed towards the raw one, as strongly as by this many target occurrences per bucket.
@@ -106,8 +106,9 @@ def fit_log_ratios(
 
     `targets` names the good documents by `doc_id`; null, repeated and unknown ids in it have no effect.
     Of more than `max_targets`, a random sample of about that size is used, so that the ids can be
-    broadcast and no text is shuffled. The raw model counts every document. Without any target text the
-    ratios are all neutral. Only the shares of the raw counts matter, so the size of the corpus doesn't.
+    broadcast. Each distinct text counts once, and as a target if any of its rows is one, so that copies
+    don't speak against their own text. Without any target text the ratios are all neutral. Only the
+    shares of the raw counts matter, so the size of the corpus doesn't.
     """
     raw, target = _count_ngrams(_marked(docs, targets, max_targets), buckets)
     return _log_ratios(raw, target, target.sum())
@@ -130,20 +131,22 @@ def _marked(docs: DataFrame, targets: DataFrame, max_targets: int) -> DataFrame:
 
 
 def _count_ngrams(marked: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per bucket, its share of all n-grams and its count in the targets."""
+    """Per bucket, its share of all n-grams and its count in the targets, both over distinct texts."""
 
     def count(block: pa.RecordBatch, counters: np.ndarray) -> None:
         first_counter = block["model"].to_numpy() * buckets
         for owners, ngrams in hashed_ngrams(block["text"], buckets):
             np.add.at(counters, first_counter[owners] + ngrams, 1)
 
-    others, target = sum_counters(marked.select("text", "model"), 2 * buckets, count).reshape(2, buckets)
+    distinct = marked.groupBy("text").agg(F.max("model").alias("model"))
+    with freeing_shuffles(marked.sparkSession):
+        others, target = sum_counters(distinct, 2 * buckets, count).reshape(2, buckets)
     raw = others + target
     return raw / max(raw.sum(), 1), target
 
 
 def _held_out_qualities(marked: DataFrame, raw: np.ndarray, target: np.ndarray) -> DataFrame:
-    """The `quality` of each text with words, under a target model from which its own counts are taken out."""
+    """The `quality` of each distinct text with words, under a target model from which its own counts are taken out."""
     models, buckets, total = marked.sparkSession.sparkContext.broadcast((raw, target)), len(raw), target.sum()
 
     def weigh(batches: Batches) -> Iterator[Columns]:
@@ -158,7 +161,7 @@ def _held_out_qualities(marked: DataFrame, raw: np.ndarray, target: np.ndarray)
             yield block["text_hash"], pa.array(sums / (counts + _NEUTRAL_NGRAMS), mask=counts == 0)
 
     texts = marked.select("text", "model", F.xxhash64("text").alias("text_hash"))
-    return map_batches(texts, weigh, "text_hash long, quality double").dropna()
+    return map_batches(texts, weigh, "text_hash long, quality double").dropna().distinct()
 
 
 def resample(

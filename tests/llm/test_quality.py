@@ -27,9 +27,9 @@ def test_the_query_keeps_the_largest_keys(spark, corpus_dir, sample_docs):
     assert len(verdicts) == sample_docs.count() and verdicts == sorted(verdicts) and 0.8 < np.mean(verdicts) < 0.95
 
 
-def test_the_models_count_every_ngram_of_every_row(spark, odd_docs, as_if_large):
+def test_the_models_count_every_ngram_of_every_distinct_text(spark, odd_docs, as_if_large):
     def counted(rows):
-        kinds = quality.hashed_ngrams(pa.array([text or "" for _, text in rows]), 64)
+        kinds = quality.hashed_ngrams(pa.array(list({text or "" for _, text in rows})), 64)
         return sum(np.bincount(buckets, minlength=64) for _, buckets in kinds)
 
     raw, target = counted(odd_rows()), counted([row for row in odd_rows() if row[0] in (12, 15)])
@@ -93,3 +93,11 @@ def test_the_threshold_lies_between_held_out_targets_and_rejects(spark):
     model = quality.QualityModel.fit(docs, ids(0, 1), ids(9))
     low = min(quality_of(prose(300, n), quality.fit_log_ratios(docs, ids(1 - n))) for n in (0, 1))
     assert model.threshold == pytest.approx((low + quality_of(junk[1], model.log_ratios)) / 2)
+
+
+def test_a_clean_unlabelled_text_that_holds_a_third_of_the_rows_stays(spark):
+    # Deliberately corrupted text, made up for the test.
+    junk = [(-n, prose(100, -n).upper().replace(" ", "!! ")) for n in range(1, 40)]
+    good = [(doc_id, prose(100, min(doc_id, 2000))) for doc_id in range(3020)]
+    left = quality.drop_low_quality(documents(spark, good + junk), spark.range(600).toDF("doc_id"))
+    assert sorted(rows_of(left, "doc_id")) == [(doc_id,) for doc_id, _ in good]

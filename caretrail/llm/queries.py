@@ -79,7 +79,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, give or take one character."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_near_length=0)
     return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"))
 
 

@@ -74,10 +74,16 @@ def test_long_lines_null_ids_and_repeated_rows(spark):
 def test_the_sample_corpus(spark, sample_data):
     data_dir = str(sample_data / "sf0.001")
     rows = rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")
-    expected = [(*row[:3], len(row[3])) for row in cleaned_by_brute_force(rows, 1, 20)]
+    expected = [(*row[:3], len(row[3])) for row in cleaned_by_brute_force(rows, 1, 0)]
     assert sorted(rows_of(queries.line_dedup(spark, data_dir))) == expected
 
 
+def test_the_query_removes_near_repeats_of_any_length(spark, tmp_path):
+    rows = [(1, "Yes.\nnineteen characters\na"), (2, "Yes!\nnineteen characters.\n\nb\nax\nNo.")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(rows_of(queries.line_dedup(spark, tmp_path), "doc_id", "text")) == [rows[0], (2, "\nNo.")]
+
+
 def test_no_documents(no_docs):
     assert remove_repeated_lines(no_docs).collect() == []
 

@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caretrail.llm.spans import sums_between
-from caretrail.llm.tables import texts_of
+from caretrail.llm.tables import stored, texts_of
 from caretrail.llm.tasks import BLOCK_BYTES, Batches, Columns, map_batches, text_blocks
 from caretrail.llm.tokenizer import PreTokens, Tokenizer
 from caretrail.llm.word_table import WordTable
@@ -24,21 +25,18 @@ _LONGEST_TABLE_WORD = 32
 _BLOCK_BYTES = 4 * BLOCK_BYTES
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str, table_words: int = 200_000, sample_docs: int = 4000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, table_words: int = 200_000) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` of every row, as the tokenizer's library counts the whole text.
 
-    The broadcast table holds up to `table_words` pre-tokens of at most 32 bytes, chosen on about
-    `sample_docs` documents. Both numbers only decide which tier answers, never a count.
+    The broadcast table holds up to `table_words` pre-tokens of at most 32 bytes, chosen on all
+    documents. That number only decides which tier answers, never a count.
 
     A null or empty text has no bytes and no tokens. Rows with a null or repeated id are counted like
     any other, further columns are ignored, and no rows give no rows.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     tokenizer = Tokenizer.broadcast(spark, tokenizer_path)
-    sample = texts.select("text").sample(fraction=min(1.0, sample_docs / max(texts.count(), 1)), seed=0)
-    frequent = _frequent_words(sample, tokenizer, table_words).toArrow()
+    frequent = _frequent_words(texts.select("text"), tokenizer, table_words).toArrow()
     # The appended length is what a miss, which has the number -1, finds.
     lengths = np.append(frequent["length"].to_numpy(), np.int16(-1))
     first_tier = spark.sparkContext.broadcast((WordTable(frequent["word"].combine_chunks()), lengths))
@@ -56,8 +54,12 @@ def count_tokens(
     return map_batches(texts, count, "doc_id long, n_bytes long, n_tokens long")
 
 
-def _frequent_words(sample: DataFrame, tokenizer: Broadcast[Tokenizer], limit: int) -> DataFrame:
-    """The sample's most frequent short pre-tokens, each `word` with its `length` in tokens."""
+def _frequent_words(texts: DataFrame, tokenizer: Broadcast[Tokenizer], limit: int) -> DataFrame:
+    """At most `limit` frequent short pre-tokens, each `word` with its `length` in tokens.
+
+    Each partition keeps a list of its `limit` most frequent ones. The lists are added up, and the words
+    whose count reaches some power of two are taken.
+    """
 
     def choose(batches: Batches) -> Iterator[Columns]:
         words, counts = pa.array([], pa.large_binary()), np.zeros(0)
@@ -68,6 +70,18 @@ def _frequent_words(sample: DataFrame, tokenizer: Broadcast[Tokenizer], limit: i
             totals = np.bincount(merged.indices, np.append(counts, np.bincount(split.codes)[short]))
             best = np.argsort(-totals, kind="stable")[:limit]
             words, counts = merged.dictionary.take(best), totals[best]
-        yield words, tokenizer.value.encode_words(words).value_lengths()
-
-    return map_batches(sample.repartition(1), choose, "word binary, length short")
+        yield words, counts.astype(np.int64)
+
+    def measure(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch["word"], tokenizer.value.encode_words(batch["word"].cast(pa.large_binary())).value_lengths()
+
+    # A word that only opens texts is never looked up, and has a count of 0.
+    lists = map_batches(texts, choose, "word binary, count long").where(F.col("count") > 0)
+    chosen, total = stored(lists.groupBy("word").agg(F.floor(F.log2(F.sum("count"))).alias("level"))), 0
+    for level, size in sorted(chosen.groupBy("level").count().collect(), reverse=True):
+        total += size
+        if total > limit:
+            chosen = chosen.where(F.col("level") > level)
+            break
+    return map_batches(chosen, measure, "word binary, length short")

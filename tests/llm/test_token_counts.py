@@ -12,7 +12,7 @@ from caretrail.llm.tasks import even_ranges
 from caretrail.llm.token_counts import count_tokens
 from caretrail.llm.tokenizer import Tokenizer, tokenizer_file
 from caretrail.llm.word_table import ID_LISTS, EncodingCache, WordTable
-from tests.llm.corpus import odd_rows, prose, tricky_texts, unordered
+from tests.llm.corpus import documents, odd_rows, prose, tricky_texts, unordered
 from tests.support import plan_of, rows_of
 
 
@@ -39,6 +39,16 @@ def test_the_sample_corpus_is_counted_without_a_shuffle(spark, corpus_dir, sampl
     assert sorted(rows_of(counts)) == sorted(expected) and any(row[3] for row in expected)
 
 
+def test_the_first_tier_is_chosen_on_all_documents(spark, model_path, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    frequent = [f" {letter}word" for letter in "abcdefghijkl"]
+    texts = ["first" + word * 500 for word in frequent]
+    count_tokens(documents(spark, list(enumerate(texts + ["filler"] * 40_000))), model_path)
+    table, _ = sent[-1]
+    assert (table.find(pa.array(frequent, pa.large_binary())) >= 0).all()
+
+
 def test_no_documents(no_docs, model_path):
     assert count_tokens(no_docs, model_path).collect() == []
 

@@ -43,6 +43,14 @@ def test_the_sample_corpus(spark, sample_data):
     assert sequence_lengths(packed, 1024)
 
 
+def test_a_run_passes_its_stages_on_as_plain_parquet(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Store, "publish")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("later", lambda _spark, docs, _folder: docs.where("doc_id > 0"))])
+    left = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, CLEAN[:2], []))
+    assert rows_of(left, "doc_id", "text") == [CLEAN[1]]
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in left.inputFiles())
+
+
 def test_no_documents_from_the_command_line(spark, tmp_path):
     corpus_pipeline.main(["--data", write_corpus(spark, tmp_path, [], []), "--store", str(tmp_path / "store")])
     published = {name: rows.collect() for name, rows in Store(spark, tmp_path / "store").items()}

@@ -4,6 +4,7 @@ import io
 import math
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -60,6 +61,22 @@ def rows_read_by(spark, action):
     return so_far() - before
 
 
+def work_of(spark, action):
+    """Call `action`, and return the bytes that its tasks have `shuffled`, `written` and `returned` as results."""
+
+    def so_far():
+        executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+        return {
+            "shuffled": executor.METRIC_SHUFFLE_BYTES_WRITTEN().getCount(),
+            "written": executor.METRIC_OUTPUT_BYTES_WRITTEN().getCount(),
+            "returned": executor.METRIC_RESULT_SIZE().getCount(),
+        }
+
+    before = so_far()
+    action()
+    return SimpleNamespace(**{name: total - before[name] for name, total in so_far().items()})
+
+
 def _sorted_rows(table):
     """Sorted by the exact columns first, so that rounding noise can't change the order."""
     order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.schema[i].type))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from caretrail.operators import feeds
 from caretrail.operators.keys import Keys
-from caretrail.operators.skew import hash_side
 from caretrail.session import in_parallel
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, Entity, Tables
 from caretrail.sources.scratch import materialize
@@ -43,7 +42,7 @@ class ChangeSet:
 
     def updated(self, entity: Entity, before: DataFrame, keys: Keys) -> DataFrame:
         """Like `after`, for a caller who already has the rows from `before`."""
-        unchanged = before.join(hash_side(self.keys[entity].values), entity.key, "left_anti")
+        unchanged = self.keys[entity].omit(before)
         return unchanged.unionByName(keys.pick(self.records[entity]))
 
     @cached_property

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.operators.skew import is_small, lookup, union_all
+from caretrail.operators.skew import are_few, is_small, lookup, union_all
 from caretrail.sources.scratch import materialize
 
 _MOST_LISTED = 1000
@@ -21,19 +21,24 @@ class Keys:
     """The distinct `values` of one text or integer column, computed once.
 
     Up to a thousand are also `listed` in a filter. Spark pushes that into Parquet scans, which then skip
-    the row groups whose statistics, dictionaries or Bloom filters rule it out.
+    the row groups whose statistics, dictionaries or Bloom filters rule it out. Only `few` keys are ever
+    broadcast themselves; a bitmap of fixed size stands in for more.
     """
 
     values: DataFrame
     listed: Column | None
+    few: bool = True
 
     @classmethod
     def of(cls, column: str, *tables: DataFrame) -> Keys:
         """The values of a column in any of the tables, nulls left out."""
         values = union_all(rows.select(column) for rows in tables).dropna().distinct()
+        is_cheap = is_small(values)
+        values = values if is_cheap else materialize(values)
         first = values.limit(_MOST_LISTED + 1).toArrow()
         if first.num_rows > _MOST_LISTED:
-            return cls(materialize(values), None)
+            values = materialize(values) if is_cheap else values
+            return cls(values, None, are_few(values))
         # One parsed list is far quicker than a call to the JVM per value.
         literals = ", ".join(map(_literal, first[0].to_pylist()))
         listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
@@ -47,8 +52,20 @@ class Keys:
         """The rows that have one of the keys. Few others are ever shuffled."""
         if self.listed is not None:
             return rows.where(self.listed)
-        near = rows if is_small(self.values) else split_by_buckets(rows, self.values, self.column)[0]
-        return lookup(near, self.values, self.column, "left_semi").select(*rows.columns)
+        near = rows if self.few else split_by_buckets(rows, self.values, self.column)[0]
+        return self._join(near, "left_semi", rows)
+
+    def omit(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys. Most of them stay where they are."""
+        if self.listed is not None:
+            return rows.where(~self.listed.eqNullSafe(True))
+        if self.few:
+            return self._join(rows, "left_anti", rows)
+        near, far = split_by_buckets(rows, self.values, self.column)
+        return far.unionByName(self._join(near, "left_anti", rows))
+
+    def _join(self, rows: DataFrame, how: str, skewed_like: DataFrame) -> DataFrame:
+        return lookup(rows, self.values, self.column, how, skewed_like, may_broadcast=self.few).select(*rows.columns)
 
 
 def _literal(value: str | int) -> str:

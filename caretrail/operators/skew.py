@@ -23,6 +23,7 @@ DEFAULT_MIN_HOT_ROWS = 100_000
 _SAMPLES_PER_SHARE = 64
 # Compressed input per task; as a hash table it can take twenty times as much.
 _MAX_HASHED_BYTES = 8 * 2**20
+_HASHED_KEY_BYTES = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,6 +49,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_limit(rows)
 
 
+def are_few(keys: DataFrame) -> bool:
+    """True if a hash table of the stored `keys` is within the broadcast limit. Their files are far smaller."""
+    return is_small(keys) and keys.count() * _HASHED_KEY_BYTES <= _broadcast_limit(keys)
+
+
 def hash_side(table: DataFrame, may_broadcast: bool = True) -> DataFrame:
     """Offer a table without hot keys as the side of a join that is held in memory, if it fits.
 
@@ -103,11 +109,12 @@ def lookup(
     how: str = "inner",
     skewed_like: DataFrame | None = None,
     hot: list | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """`rows.join(table, key, how)` for a `table` with at most one row per key.
 
-    A small table is broadcast whole. Otherwise only its rows for hot keys are, so the matching part
-    of `rows` needs no shuffle, and the remainder is joined as usual.
+    A small table is broadcast whole, if it may be. Otherwise only its rows for hot keys are, so the
+    matching part of `rows` needs no shuffle, and the remainder is joined as usual.
 
     `how` is inner, left, right, left_semi or left_anti. If `rows` is costly to compute, give the
     table it was filtered or enriched from as `skewed_like`, and that is sampled instead. A caller who
@@ -116,9 +123,11 @@ def lookup(
     keeps_table = how == "right"
 
     def join(many: DataFrame, one: DataFrame) -> DataFrame:
-        return hash_side(many).join(one, key, how) if keeps_table else many.join(hash_side(one), key, how)
+        if keeps_table:
+            return hash_side(many, may_broadcast).join(one, key, how)
+        return many.join(hash_side(one, may_broadcast), key, how)
 
-    if is_small(rows if keeps_table else table):
+    if may_broadcast and is_small(rows if keeps_table else table):
         return join(rows, table)
     if hot is None:
         hot = hot_keys(rows if keeps_table or skewed_like is None else skewed_like, key)

@@ -1,7 +1,8 @@
 """Large changes keep broadcasts bounded, and move only the rows that have to move."""
 
+from caretrail.operators.keys import Keys
 from caretrail.sources.scratch import materialize
-from tests.support import work_of
+from tests.support import assert_same, work_of
 
 
 def ids(spark, *bounds):
@@ -17,3 +18,16 @@ def test_reading_a_large_patch_broadcasts_only_a_bitmap(spark, store, as_if_larg
     store.publish({"t": store.patch("t", "key", ids(spark, 2_000_000))})
     assert work_of(spark, lambda: read_all(store["t"])).returned < 6e6
     assert store["t"].count() == 2_000_010
+
+
+def test_many_keys_are_not_broadcast_because_their_file_is_small(spark):
+    keys, rows = Keys.of("key", ids(spark, 1_000_000)), ids(spark, -10, 10)
+    assert work_of(spark, lambda: read_all(keys.pick(rows))).returned < 4e6
+    assert keys.pick(rows).count() == 10
+
+
+def test_picking_and_omitting_equal_plain_joins(spark, as_if_large, as_if_many_keys):
+    rows = spark.range(300).selectExpr("CASE WHEN id < 90 THEN 'K0' WHEN id > 120 THEN concat('K', id) END key", "id")
+    keys = Keys.of("key", ids(spark, 200))
+    assert_same(keys.pick(rows), rows.join(keys.values, "key", "left_semi"))
+    assert_same(keys.omit(rows), rows.join(keys.values, "key", "left_anti"))

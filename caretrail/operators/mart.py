@@ -14,6 +14,7 @@ from caretrail.operators.constraints import repeated_keys
 from caretrail.operators.history import History, following
 from caretrail.operators.skew import hash_side, lookup, shuffle_partitions
 from caretrail.sources.schemas import SOURCE_TABLES, Tables
+from caretrail.sources.scratch import materialize
 
 DIMENSIONS_AND_FACTS = ("dim_patient", "dim_date", "fact_encounter", "fact_lab_order")
 SUMMARY_TABLES = ("mart_readmission_30d", "mart_patient_journey")
@@ -308,3 +309,7 @@ class DerivedMart(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(MART_TABLES)
+
+    def keep(self, name: str) -> None:
+        """Derive a table now, into the current scratch space, for all who ask for it afterwards."""
+        self._derived[name] = materialize(self[name], compact=True)

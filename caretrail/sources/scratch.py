@@ -61,11 +61,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return a scan of the result."""
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
+    """Compute `rows` now, once, and return a scan of the result. Whole records are worth storing `compact`."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd" if compact else None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """Large changes keep broadcasts bounded, and move only the rows that have to move."""
 
 from caretrail.operators.keys import Keys
+from caretrail.operators.mart import DerivedMart
 from caretrail.sources.scratch import materialize
 from tests.support import assert_same, work_of
 
@@ -31,3 +32,10 @@ def test_picking_and_omitting_equal_plain_joins(spark, as_if_large, as_if_many_k
     keys = Keys.of("key", ids(spark, 200))
     assert_same(keys.pick(rows), rows.join(keys.values, "key", "left_semi"))
     assert_same(keys.omit(rows), rows.join(keys.values, "key", "left_anti"))
+
+
+def test_a_kept_table_is_not_derived_again(spark, boundary):
+    mart, name = DerivedMart(boundary), "mart_patient_journey"
+    mart.keep(name)
+    assert work_of(spark, lambda: read_all(mart[name])).shuffled == 0
+    assert_same(mart[name], DerivedMart(boundary)[name])

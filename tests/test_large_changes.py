@@ -1,7 +1,9 @@
 """Large changes keep broadcasts bounded, and move only the rows that have to move."""
 
+from caretrail.operators import feeds
 from caretrail.operators.keys import Keys
 from caretrail.operators.mart import DerivedMart
+from caretrail.sources.schemas import PATIENTS
 from caretrail.sources.scratch import materialize
 from tests.support import assert_same, work_of
 
@@ -10,6 +12,22 @@ def ids(spark, *bounds):
     return materialize(spark.range(*bounds, numPartitions=2).selectExpr("concat('K', id) AS key"))
 
 
+def patient_messages(spark, count):
+    """Made-up messages for `count` patients, with 512 bytes of noise as the city. The first ten are corrected."""
+    return materialize(
+        spark.range(count + 10, numPartitions=2).selectExpr(
+            "id AS message_id",
+            "TIMESTAMP_NTZ '2026-01-01' AS sent_at",
+            f"concat('P', id % {count}) AS patient_id",
+            "'1970-01-01' AS birth_date",
+            "'F' AS sex",
+            "array_join(transform(sequence(1, 4), n -> sha2(concat(n, id), 512)), '') AS city",
+            "'low' AS risk_segment",
+            "'2024-01-01' AS registered_date",
+        )
+    )
+
+
 def read_all(rows):
     rows.write.format("noop").mode("overwrite").save()
 
@@ -39,3 +57,10 @@ def test_a_kept_table_is_not_derived_again(spark, boundary):
     mart.keep(name)
     assert work_of(spark, lambda: read_all(mart[name])).shuffled == 0
     assert_same(mart[name], DerivedMart(boundary)[name])
+
+
+def test_messages_without_a_rival_win_without_a_shuffle(spark, as_if_large):
+    judged = patient_messages(spark, 5000).selectExpr("*", "string(NULL) AS reason")
+    winners = feeds.winning_records(judged, PATIENTS)
+    assert work_of(spark, lambda: read_all(winners)).shuffled < 5000 * 50
+    assert_same(winners.select("patient_id", "city"), judged.where("message_id >= 10").select("patient_id", "city"))

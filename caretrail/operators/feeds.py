@@ -118,9 +118,16 @@ def feed_changes(judged: ByEntity) -> dict[Entity, DataFrame]:
     return in_parallel(spark, lambda entity: materialize(winning_records(judged[entity], entity), compact=True), judged)
 
 
-def upsert(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """`rows` with each change replacing the row of its unique `key`, or added."""
-    return rows.join(hash_side(changes.select(key)), key, "left_anti").unionByName(changes)
+def upsert(rows: DataFrame, changes: DataFrame, key: str, replaced: Keys | None = None) -> DataFrame:
+    """`rows` with each change replacing the row of its unique `key`, or added.
+
+    For a large change the `replaced` keys are found first, unless given, so that the other rows stay in place.
+    """
+    if replaced is None:
+        if is_small(changes):
+            return rows.join(hash_side(changes.select(key)), key, "left_anti").unionByName(changes)
+        replaced = Keys.of(key, Keys(changes.select(key), None, few=False).pick(rows))
+    return replaced.omit(rows).unionByName(changes)
 
 
 def merged_sources(sources: Tables, changes: ByEntity) -> dict[str, DataFrame]:

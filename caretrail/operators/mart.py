@@ -12,7 +12,8 @@ from caretrail.functions.rules import STANDARD_RULES, Rules
 from caretrail.functions.times import day_of, monday_week, month_label, rounded_hours_between
 from caretrail.operators.constraints import repeated_keys
 from caretrail.operators.history import History, following
-from caretrail.operators.skew import hash_side, lookup, shuffle_partitions
+from caretrail.operators.keys import split_by_buckets
+from caretrail.operators.skew import hash_side, is_small, lookup, shuffle_partitions
 from caretrail.sources.schemas import SOURCE_TABLES, Tables
 from caretrail.sources.scratch import materialize
 
@@ -172,9 +173,11 @@ def mart_readmission_30d(encounters: DataFrame, claims: DataFrame, rules: Rules
     encounter, so they need no place in the ordered history.
     """
     visits = with_dates(encounters).select(*VISIT_COLUMNS)
+    repeated = repeated_keys(claims, "encounter_id")
+    rebilled = visits if is_small(claims) else split_by_buckets(visits, repeated, "encounter_id")[0]
     further = F.col("occurrences") - 1
     copies = (
-        visits.join(hash_side(repeated_keys(claims, "encounter_id")), "encounter_id")
+        rebilled.join(hash_side(repeated), "encounter_id")
         .withColumn("first", F.explode(F.sequence(F.lit(1), further, F.lit(_COPIES_PER_TASK))))
         .repartition(shuffle_partitions(visits), "encounter_id", "first")
         .withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_TASK - 1, further))))

@@ -24,6 +24,7 @@ from caretrail.operators.keys import Keys, split_by_buckets
 from caretrail.operators.skew import hash_side, input_bytes, is_small
 from caretrail.session import in_parallel, run_together
 from caretrail.sources.files import Location
+from caretrail.sources.schemas import ENTITIES, SOURCE_TABLES
 from caretrail.sources.scratch import scratch_path
 
 # This many patches of equal weight are folded into one. After n changes a table has O(log n)
@@ -38,6 +39,7 @@ _RELEASE, _EFFECT = "_release", "_effect"
 # these are kept small: about a hundred to a table, within these numbers of rows.
 _ROW_GROUP_ROWS = (2**11, 2**18)
 _INPUT_BYTES_PER_GROUP_ROW = 2000
+_LOOKED_UP = {entity.key for entity in ENTITIES}
 
 # How each kind of client reads a folder of Parquet files.
 _SCANS: dict[str, Callable[[str], str]] = {
@@ -262,11 +264,14 @@ class Store(Mapping[str, DataFrame]):
         folder = f"{name}/{self.release + 1}-{uuid.uuid4().hex[:12]}"
         fewest, most = _ROW_GROUP_ROWS
         group_rows = min(max(input_bytes(rows) // _INPUT_BYTES_PER_GROUP_ROW, fewest), most)
-        options = {"parquet.block.row.count.limit": group_rows}
-        for column in rows.columns:
-            if column.endswith("_id"):
-                settings = {"enabled": True, "expected.ndv": group_rows, "fpp": 0.00001}
-                options |= {f"parquet.bloom.filter.{setting}#{column}": value for setting, value in settings.items()}
+        # A Bloom filter's size is rounded up to a power of two, which only such a number of rows makes full use of.
+        group_rows = 2 ** (group_rows.bit_length() - 1)
+        options = {"compression": "zstd", "parquet.block.row.count.limit": group_rows}
+        # Only the sources are also looked up by their parents' ids.
+        ids = [column for column in rows.columns if column in _LOOKED_UP]
+        for column in ids if name in SOURCE_TABLES else ids[:1]:
+            settings = {"enabled": True, "expected.ndv": group_rows, "fpp": 0.00001}
+            options |= {f"parquet.bloom.filter.{setting}#{column}": value for setting, value in settings.items()}
         path = (self.root / folder).path
         self._made.add(path)
         rows.write.options(**options).parquet(path)

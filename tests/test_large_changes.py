@@ -1,5 +1,7 @@
 """Large changes keep broadcasts bounded, and move only the rows that have to move."""
 
+import duckdb
+
 from caretrail.operators import feeds
 from caretrail.operators.keys import Keys
 from caretrail.operators.mart import DerivedMart
@@ -64,3 +66,20 @@ def test_messages_without_a_rival_win_without_a_shuffle(spark, as_if_large):
     winners = feeds.winning_records(judged, PATIENTS)
     assert work_of(spark, lambda: read_all(winners)).shuffled < 5000 * 50
     assert_same(winners.select("patient_id", "city"), judged.where("message_id >= 10").select("patient_id", "city"))
+
+
+def test_an_upsert_leaves_unchanged_rows_in_place(spark, as_if_large, as_if_many_keys):
+    versions = patient_messages(spark, 5000).select("patient_id", "message_id", "city")
+
+    def merged():
+        return feeds.upsert(versions.where("message_id < 4000"), versions.where("message_id >= 4000"), "patient_id")
+
+    assert work_of(spark, lambda: read_all(merged())).shuffled < 5000 * 50
+    assert_same(merged(), versions.where("message_id >= 10"))
+
+
+def test_only_the_ids_of_records_get_bloom_filters(spark, store):
+    store.publish({"t": store.write("t", patient_messages(spark, 1000))})
+    [folder] = store.folders("t")
+    filtered = duckdb.sql(f"FROM parquet_metadata('{folder}/*.parquet') WHERE bloom_filter_offset IS NOT NULL")
+    assert set(filtered.select("path_in_schema, compression").fetchall()) == {("patient_id", "ZSTD")}

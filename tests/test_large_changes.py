@@ -5,7 +5,8 @@ import duckdb
 from caretrail.operators import feeds
 from caretrail.operators.keys import Keys
 from caretrail.operators.mart import DerivedMart
-from caretrail.sources.schemas import PATIENTS
+from caretrail.plans import intake
+from caretrail.sources.schemas import ENTITIES, PATIENTS
 from caretrail.sources.scratch import materialize
 from tests.support import assert_same, work_of
 
@@ -83,3 +84,23 @@ def test_only_the_ids_of_records_get_bloom_filters(spark, store):
     [folder] = store.folders("t")
     filtered = duckdb.sql(f"FROM parquet_metadata('{folder}/*.parquet') WHERE bloom_filter_offset IS NOT NULL")
     assert set(filtered.select("path_in_schema, compression").fetchall()) == {("patient_id", "ZSTD")}
+
+
+def test_the_ledger_looks_up_only_messages_whose_status_can_change(spark, store, as_if_large):
+    log = spark.range(20_001, numPartitions=2).selectExpr(
+        "'src_patients' AS table_name",
+        "md5(string(id)) AS content_id",
+        "id AS message_id",
+        "concat('P', id % 20000) AS record_id",
+        "'current' AS status",
+        *(f"if(id < 20000, 1, 2) AS {name}" for name in ("delivery_no", "taken_in")),
+    )
+    tables = {intake.MESSAGE_LOG: log}
+    for entity in ENTITIES:
+        rows = log.withColumnsRenamed({"record_id": entity.key, "status": "reason"})
+        tables[intake.quarantine_name(entity)] = rows.limit(0)
+        tables[intake.winners_name(entity.table)] = rows.where(f"message_id > 0 AND table_name = '{entity.table}'")
+    store.publish(store.write_all(tables))
+    ledger = intake.message_ledger(store)
+    assert work_of(spark, lambda: read_all(ledger)).shuffled < 20_000 * 32
+    assert dict(ledger.groupBy("final_status").count().collect()) == {"current": 20_000, "superseded": 1}

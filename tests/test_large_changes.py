@@ -104,3 +104,13 @@ def test_the_ledger_looks_up_only_messages_whose_status_can_change(spark, store,
     ledger = intake.message_ledger(store)
     assert work_of(spark, lambda: read_all(ledger)).shuffled < 20_000 * 32
     assert dict(ledger.groupBy("final_status").count().collect()) == {"current": 20_000, "superseded": 1}
+
+
+def test_taking_in_a_delivery_shuffles_few_whole_messages(spark, store, tables_of, as_if_large):
+    messages = patient_messages(spark, 5000)
+    tables = {**tables_of(), PATIENTS.feed: messages.union(messages.where("message_id % 1000 = 0"))}
+    taken = []
+    work = work_of(spark, lambda: taken.append(intake.take_in(store, tables, feeds.finder(tables))))
+    assert work.shuffled < 5000 * 100
+    statuses = taken[0].log().groupBy("status").sum("delivered")
+    assert dict(statuses.collect()) == {"current": 5005, "superseded": 11}

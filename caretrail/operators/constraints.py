@@ -1,6 +1,6 @@
 """Primary keys, required columns and foreign keys, checked as queries since Parquet enforces none.
 
-All checks count rows per key before anything is shuffled or joined, so repeated keys cost little.
+All checks count a hot key's rows before anything is shuffled or joined, so repeated keys cost little.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.text import is_missing
-from caretrail.operators.skew import hash_side, union_all
+from caretrail.operators.skew import hash_side, hot_keys, is_small, shuffle_partitions, union_all
 from caretrail.sources.schemas import ENTITIES, Entity, Tables
 
+_KEYS_PER_TASK = 500_000
+
 
 def _occurrences(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("occurrences"))
@@ -91,14 +93,28 @@ def _violations(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     return _one_row_each(rows, checks)
 
 
+def _ready_to_count(rows: DataFrame, key: str) -> list[DataFrame]:
+    """Part rows by a key that is never null, so that grouping each part takes bounded memory per task.
+
+    Counting nearly unique ids where they are read would hold all of a file's in memory and save nothing, so
+    they are first dealt over enough tasks. Only hot keys are still counted before the shuffle.
+    """
+    if is_small(rows):
+        return [rows]
+    is_hot = F.col(key).isin(hot_keys(rows, key))
+    tasks = max(shuffle_partitions(rows), rows.count() // _KEYS_PER_TASK + 1)
+    return [rows.where(~is_hot).repartition(tasks, key), rows.where(is_hot)]
+
+
 def primary_key_check(tables: Tables) -> DataFrame:
     """The ids that would be held twice if each raw feed were appended to its source table."""
 
     def repeats(entity: Entity) -> DataFrame:
-        messages = tables[entity.feed].groupBy(entity.key, "message_id").count()
-        loaded = tables[entity.table].select(entity.key, F.lit(None).alias("message_id"), F.lit(1).alias("count"))
-        return (
-            messages.unionByName(loaded)
+        loaded = tables[entity.table].select(entity.key, F.lit(None).alias("message_id"))
+        ids = tables[entity.feed].select(entity.key, "message_id").unionByName(loaded).dropna(subset=entity.key)
+        return union_all(
+            part.groupBy(entity.key, "message_id")
+            .count()
             .groupBy(F.col(entity.key).alias("key_value"))
             .agg(
                 F.sum("count").alias("occurrences"),
@@ -106,9 +122,10 @@ def primary_key_check(tables: Tables) -> DataFrame:
                 F.bool_or(F.col("message_id").isNull()).alias("already_loaded"),
             )
             .select(F.lit(entity.table).alias("table_name"), "*")
+            for part in _ready_to_count(ids, entity.key)
         )
 
-    return union_all(map(repeats, ENTITIES)).where(F.col("key_value").isNotNull() & (F.col("occurrences") > 1))
+    return union_all(map(repeats, ENTITIES)).where(F.col("occurrences") > 1)
 
 
 def not_null_check(tables: Tables) -> DataFrame:

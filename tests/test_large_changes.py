@@ -1,14 +1,16 @@
 """Large changes keep broadcasts bounded, and move only the rows that have to move."""
 
+import re
+
 import duckdb
 
-from caretrail.operators import feeds
+from caretrail.operators import constraints, feeds
 from caretrail.operators.keys import Keys
 from caretrail.operators.mart import DerivedMart
 from caretrail.plans import intake
 from caretrail.sources.schemas import ENTITIES, PATIENTS
 from caretrail.sources.scratch import materialize
-from tests.support import assert_same, work_of
+from tests.support import assert_same, plan_of, stated, work_of
 
 
 def ids(spark, *bounds):
@@ -114,3 +116,10 @@ def test_taking_in_a_delivery_shuffles_few_whole_messages(spark, store, tables_o
     assert work.shuffled < 5000 * 100
     statuses = taken[0].log().groupBy("status").sum("delivered")
     assert dict(statuses.collect()) == {"current": 5005, "superseded": 11}
+
+
+def test_more_ids_are_counted_in_more_tasks(messy, messy_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(constraints, "_KEYS_PER_TASK", 20, raising=False)
+    repeats = constraints.primary_key_check(messy)
+    assert max(map(int, re.findall(r"hashpartitioning\(\w+#\d+, (\d+)\)", plan_of(repeats)))) > 8
+    assert_same(repeats, stated("primary_key_check", messy_dir))

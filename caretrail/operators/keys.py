@@ -55,14 +55,15 @@ class Keys:
         near = rows if self.few else split_by_buckets(rows, self.values, self.column)[0]
         return self._join(near, "left_semi", rows)
 
-    def omit(self, rows: DataFrame) -> DataFrame:
-        """The rows that have none of the keys. Most of them stay where they are."""
+    def omit(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+        """The rows that have none of the keys. Most of them stay where they are. `skewed_like` is as in `lookup`."""
         if self.listed is not None:
             return rows.where(~self.listed.eqNullSafe(True))
+        skewed_like = rows if skewed_like is None else skewed_like
         if self.few:
-            return self._join(rows, "left_anti", rows)
+            return self._join(rows, "left_anti", skewed_like)
         near, far = split_by_buckets(rows, self.values, self.column)
-        return far.unionByName(self._join(near, "left_anti", rows))
+        return far.unionByName(self._join(near, "left_anti", skewed_like))
 
     def _join(self, rows: DataFrame, how: str, skewed_like: DataFrame) -> DataFrame:
         return lookup(rows, self.values, self.column, how, skewed_like, may_broadcast=self.few).select(*rows.columns)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.rules import STANDARD_RULES, Rules
+from caretrail.operators.keys import Keys
 from caretrail.operators.mart import MART_TABLES, with_dates
-from caretrail.operators.skew import hash_side, lookup
+from caretrail.operators.skew import hash_side
 from caretrail.plans.build import require_rules, stage_mart
 from caretrail.session import in_parallel
-from caretrail.sources.schemas import ENCOUNTERS, ENTITIES, Tables
-from caretrail.sources.scratch import materialize, scratch_scope
+from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, LAB_ORDERS, Tables
+from caretrail.sources.scratch import scratch_scope
 from caretrail.store import Store
 
 # The other tables only lose rows. In these, erasing a misfiled record can change a remaining patient's.
@@ -48,11 +49,17 @@ def purge_expired(store: Store, cutoff: date, rules: Rules = STANDARD_RULES) ->
     require_rules(store, rules)
     counts_before, changed = {name: store.count(name) for name in MART_TABLES}, {}
     with scratch_scope(store.spark):
-        expired = materialize(expired_patients(store, cutoff))
-        if not expired.isEmpty():
-            staged = stage_mart(store, _without(store, expired), rules)
+        expired = Keys.of("patient_id", expired_patients(store, cutoff))
+        if not expired.values.isEmpty():
+            encounter_ids = Keys.of("encounter_id", store.find(ENCOUNTERS.table, expired))
+            staged = stage_mart(store, _without(store, expired, encounter_ids), rules)
             after = staged.tables
-            changed = in_parallel(store.spark, lambda name: _unseen_rows(store[name], after[name]), _MAY_CHANGE)
+            affected = _affected_patients(store, after, expired, encounter_ids)
+
+            def rows_changed(name: str) -> int:
+                return _unseen_rows(*(_rows_of(affected, tables[name]) for tables in (store, after)))
+
+            changed = in_parallel(store.spark, rows_changed, _MAY_CHANGE)
             staged.publish()
     account = [
         {"table_name": name, "rows_before": rows, "rows_after": store.count(name), "rows_changed": changed.get(name, 0)}
@@ -61,17 +68,30 @@ def purge_expired(store: Store, cutoff: date, rules: Rules = STANDARD_RULES) ->
     return PurgeResult(store.spark.createDataFrame(pa.Table.from_pylist(account)), store.discard_superseded())
 
 
-def _without(sources: Tables, patient_ids: DataFrame) -> dict[str, DataFrame]:
-    theirs = lookup(sources[ENCOUNTERS.table], patient_ids, "patient_id", "left_semi")
-    encounter_ids, remaining = materialize(theirs.select("encounter_id")), {}
+def _without(sources: Tables, patient_ids: Keys, encounter_ids: Keys) -> dict[str, DataFrame]:
+    remaining = {}
     for entity in ENTITIES:
-        rows = lookup(sources[entity.table], patient_ids, "patient_id", "left_anti")
+        rows = patient_ids.omit(sources[entity.table])
         if ENCOUNTERS in entity.parents:
-            rows = lookup(rows, encounter_ids, "encounter_id", "left_anti", skewed_like=sources[entity.table])
+            rows = encounter_ids.omit(rows, skewed_like=sources[entity.table])
         remaining[entity.table] = rows
     return remaining
 
 
+def _affected_patients(before: Store, after: Tables, patient_ids: Keys, encounter_ids: Keys) -> Keys:
+    """The remaining patients who lose a lab order, or one of whose encounters loses a claim."""
+    rebilled = Keys.of("encounter_id", before.find(CLAIMS.table, patient_ids), encounter_ids.values)
+    named = Keys.of("patient_id", before.find(LAB_ORDERS.table, encounter_ids))
+    return Keys.of("patient_id", rebilled.pick(after[ENCOUNTERS.table]), patient_ids.omit(named.values))
+
+
+def _rows_of(patient_ids: Keys, rows: DataFrame) -> DataFrame:
+    """The rows that belong to one of the patients, or to nobody."""
+    if patient_ids.column not in rows.columns:
+        return rows
+    return patient_ids.pick(rows).unionByName(rows.where(F.isnull(patient_ids.column)))
+
+
 def _unseen_rows(before: DataFrame, after: DataFrame) -> int:
     """How many rows afterwards equal no row before."""
     both = before.withColumn("_is_new", F.lit(False)).unionByName(after.withColumn("_is_new", F.lit(True)))

@@ -1,13 +1,15 @@
 """Large changes keep broadcasts bounded, and move only the rows that have to move."""
 
 import re
+from datetime import date
 
 import duckdb
 
 from caretrail.operators import constraints, feeds
 from caretrail.operators.keys import Keys
 from caretrail.operators.mart import DerivedMart
-from caretrail.plans import intake
+from caretrail.plans import intake, retention
+from caretrail.plans.build import stage_mart
 from caretrail.sources.schemas import ENTITIES, PATIENTS
 from caretrail.sources.scratch import materialize
 from tests.support import assert_same, plan_of, stated, work_of
@@ -123,3 +125,11 @@ def test_more_ids_are_counted_in_more_tasks(messy, messy_dir, as_if_large, monke
     repeats = constraints.primary_key_check(messy)
     assert max(map(int, re.findall(r"hashpartitioning\(\w+#\d+, (\d+)\)", plan_of(repeats)))) > 8
     assert_same(repeats, stated("primary_key_check", messy_dir))
+
+
+def test_a_purge_leaves_the_remaining_records_in_place(spark, store, tables_of, as_if_large, as_if_many_keys):
+    registered = "if(message_id < 10, '2020-01-01', registered_date) AS registered_date"
+    patients = patient_messages(spark, 5000).where("message_id < 5000").selectExpr(*PATIENTS.columns[:-1], registered)
+    stage_mart(store, {**tables_of(), PATIENTS.table: patients}).publish()
+    assert work_of(spark, lambda: retention.purge_expired(store, date(2021, 1, 1))).shuffled < 5000 * 700
+    assert store.count(PATIENTS.table) == 4990

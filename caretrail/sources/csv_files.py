@@ -20,12 +20,13 @@ from caretrail.functions.text import time_text
 MALFORMED_RECORD = "malformed_record"
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_ROWS_PER_FILE = 500_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files. Sorted rows keep their order when the files are read by name."""
     times = {f.name: time_text(F.col(f.name)) for f in rows.schema if f.dataType == TimestampNTZType()}
-    writer = rows.withColumns(times).write.options(**_DIALECT)
+    writer = rows.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n")
 
 

@@ -132,3 +132,10 @@ def test_an_empty_report_still_has_its_header(spark, tmp_path):
     header, _ = reports["patient_journey"]
     assert header.startswith("patient_id,age_years,") and header.count(",") == 18
     assert reports["high_utilizers"] == [header, 0]
+
+
+def test_a_large_partition_is_written_as_several_files_in_order(spark, tmp_path):
+    write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "ids"))
+    files = records_by_file(tmp_path / "ids")
+    assert len(files) == 2 and all(file[0] == ["id"] for file in files)
+    assert [int(value) for file in files for [value] in file[1:]] == list(range(600_000))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +18,10 @@ from caretrail.sources.scratch import materialize
 _MOST_LISTED = 1000
 # Bounds the broadcast of `sharing_buckets` to this many integers.
 _BUCKETS = 2**22
-# The bitmap of `split_by_buckets` has at most this many rows, of this many 64-bit words: 4 MiB for any number of keys.
+# A bitmap of hash buckets has at most this many blocks, of this many 64-bit words: 4 MiB for any number of keys.
 _BLOCKS, _WORDS = 2**16, 8
+# Until the bitmap of `Keys` has that size, at most one bucket in 32 is taken.
+_KEYS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -24,12 +30,13 @@ class Keys:
 
     Up to a thousand are also `listed` in a filter. Spark pushes that into Parquet scans, which then skip
     the row groups whose statistics, dictionaries or Bloom filters rule it out. Only `few` keys are ever
-    broadcast themselves; a bitmap of fixed size stands in for more.
+    broadcast themselves; a bitmap of bounded size stands in for more, and is collected once for all lookups.
     """
 
     values: DataFrame
     listed: Column | None
     few: bool = True
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, column: str, *tables: DataFrame) -> Keys:
@@ -54,7 +61,7 @@ class Keys:
         """The rows that have one of the keys. Few others are ever shuffled."""
         if self.listed is not None:
             return rows.where(self.listed)
-        near = rows if self.few else split_by_buckets(rows, self.values, self.column)[0]
+        near = rows if self.few else self._split(rows)[0]
         return self._join(near, "left_semi", rows)
 
     def omit(self, rows: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
@@ -64,9 +71,27 @@ class Keys:
         skewed_like = rows if skewed_like is None else skewed_like
         if self.few:
             return self._join(rows, "left_anti", skewed_like)
-        near, far = split_by_buckets(rows, self.values, self.column)
+        near, far = self._split(rows)
         return far.unionByName(self._join(near, "left_anti", skewed_like))
 
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like `split_by_buckets`, whose bitmap would be built and collected again by every query that uses it."""
+        with self._lock:
+            shares = self._shares_a_bucket
+        return rows.where(shares), rows.where(~shares)
+
+    @cached_property
+    def _shares_a_bucket(self) -> Column:
+        blocks = min(2 ** (self.values.count() // _KEYS_PER_BLOCK).bit_length(), _BLOCKS)
+        words = np.zeros((blocks, _WORDS), np.int64)
+        # Rows leave the tasks compressed, which Arrow batches don't.
+        for at, taken in _bitmap(self.values, self.column, blocks).collect():
+            words[at] = taken
+        # Spark answers a subquery on a local row without a job. A literal would be spelled out in every plan's text.
+        bitmap = self.values.sparkSession.createDataFrame(pa.table({"_words": [words.ravel()]})).scalar()
+        block, word, bit = _bucket(self.column, blocks)
+        return F.get(bitmap, (block * _WORDS + word).cast("int")).bitwiseAND(bit) != 0
+
     def _join(self, rows: DataFrame, how: str, skewed_like: DataFrame) -> DataFrame:
         return lookup(rows, self.values, self.column, how, skewed_like, may_broadcast=self.few).select(*rows.columns)
 
@@ -78,19 +103,29 @@ def _literal(value: str | int) -> str:
     return f"'{value}'" if re.fullmatch(r"[A-Za-z0-9 _.-]*", value) else f"string(X'{value.encode().hex()}')"
 
 
+def _bucket(key: str, blocks: int) -> tuple[Column, Column, Column]:
+    """Where a key is in a bitmap whose number of `blocks` is a power of two: its block, word and bit."""
+    hashed = F.xxhash64(key)
+    block = F.shiftright(hashed, 32).bitwiseAND(blocks - 1)
+    word = F.shiftright(hashed, 6).bitwiseAND(_WORDS - 1).cast("int")
+    return block, word, F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+
+
+def _bitmap(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    """The `_words` of each `_block` in which one of the rows' keys has its bit."""
+    block, word, bit = _bucket(key, blocks)
+    words = F.array(*(F.bit_or(F.when(F.col("word") == at, F.col("bit")).otherwise(0)) for at in range(_WORDS)))
+    buckets = rows.select(block.alias("_block"), word.alias("word"), bit.alias("bit"))
+    return buckets.groupBy("_block").agg(words.alias("_words"))
+
+
 def split_by_buckets(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key shares a hash bucket with one of `others`, and the rest. Neither part is shuffled.
 
     All rows of a key, null included, are in the same part: the first, if `others` has that key.
     """
-    hashed = F.xxhash64(key)
-    block = F.shiftright(hashed, 32).bitwiseAND(_BLOCKS - 1)
-    word = F.shiftright(hashed, 6).bitwiseAND(_WORDS - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    words = F.array(*(F.bit_or(F.when(F.col("word") == at, F.col("bit")).otherwise(0)) for at in range(_WORDS)))
-    buckets = others.select(block.alias("_block"), word.alias("word"), bit.alias("bit"))
-    bitmap = buckets.groupBy("_block").agg(words.alias("_words"))
-    marked = rows.join(F.broadcast(bitmap), block == F.col("_block"), "left")
+    block, word, bit = _bucket(key, _BLOCKS)
+    marked = rows.join(F.broadcast(_bitmap(others, key, _BLOCKS)), block == F.col("_block"), "left")
     shares = F.zeroifnull(F.get("_words", word)).bitwiseAND(bit) != 0
     return marked.where(shares).drop("_block", "_words"), marked.where(~shares).drop("_block", "_words")
 

@@ -133,3 +133,11 @@ def test_a_purge_leaves_the_remaining_records_in_place(spark, store, tables_of,
     stage_mart(store, {**tables_of(), PATIENTS.table: patients}).publish()
     assert work_of(spark, lambda: retention.purge_expired(store, date(2021, 1, 1))).shuffled < 5000 * 700
     assert store.count(PATIENTS.table) == 4990
+
+
+def test_the_bitmap_of_many_keys_is_collected_once_for_all_lookups(spark):
+    keys, rows = Keys.of("key", ids(spark, 200_000)), ids(spark, -10, 200_000)
+    assert keys.pick(rows).count() == 200_000
+    assert work_of(spark, lambda: read_all(keys.pick(rows))).returned < 5e5
+    assert work_of(spark, lambda: read_all(keys.omit(rows))).returned < 5e5
+    assert_same(keys.omit(rows), ids(spark, -10, 0))

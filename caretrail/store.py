@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretrail.operators.keys import Keys, split_by_buckets
-from caretrail.operators.skew import hash_side, input_bytes, is_small
+from caretrail.operators.skew import are_few, hash_side, input_bytes
 from caretrail.session import in_parallel, run_together
 from caretrail.sources.files import Location
 from caretrail.sources.schemas import ENTITIES, SOURCE_TABLES
@@ -110,8 +110,9 @@ class Store(Mapping[str, DataFrame]):
         self.release: int = latest.get("release", 0)
         self.notes: dict[str, Any] = latest.get("notes", {})
         self._tables = {name: TableFiles.from_json(files) for name, files in latest.get("tables", {}).items()}
-        # Folders never change, so their files need to be listed only once.
+        # Folders never change, so their files need to be listed, and their rows counted, only once.
         self._scan = lru_cache(maxsize=64)(self._read_files)
+        self._has_few_changes = lru_cache(maxsize=64)(lambda files: are_few(self._changes(files, files.patches)))
         self._made: set[str] = set()
 
     @classmethod
@@ -157,10 +158,11 @@ class Store(Mapping[str, DataFrame]):
         if not files.patches:
             return keys.pick(base) if keys else base
         changes = self._changes(files, files.patches)
-        if keys or not files.key or is_small(changes):
-            return _apply(changes, files.key, base, keys)
+        few = not files.key or self._has_few_changes(files)
+        if keys or few:
+            return _apply(changes, files.key, few, base, keys)
         touched, untouched = split_by_buckets(base, changes, files.key)
-        return untouched.unionByName(_apply(changes, files.key, touched))
+        return untouched.unionByName(_apply(changes, files.key, few, touched))
 
     def find(self, name: str, keys: Keys) -> DataFrame:
         """The rows of a published table that have one of the keys."""
@@ -297,11 +299,13 @@ def _net_changes(changes: DataFrame, key: str | None, release: int) -> DataFrame
     if key is None:
         return changes
     voided = changes.where(F.col(_EFFECT) != "insert").select(key).distinct()
-    return _as_changes(_apply(changes, key), key, voided, release)
+    return _as_changes(_apply(changes, key, are_few(changes)), key, voided, release)
 
 
-def _apply(changes: DataFrame, key: str | None, base: DataFrame | None = None, keys: Keys | None = None) -> DataFrame:
-    """The rows of the base and of the changes that no later change voids."""
+def _apply(
+    changes: DataFrame, key: str | None, few: bool, base: DataFrame | None = None, keys: Keys | None = None
+) -> DataFrame:
+    """The rows of the base and of the changes that no later change voids. Only `few` changes are broadcast."""
     rows = changes.where(F.col(_EFFECT) != "delete")
     if base is not None:
         rows = _marked(base, "insert", 0).unionByName(rows)
@@ -310,9 +314,9 @@ def _apply(changes: DataFrame, key: str | None, base: DataFrame | None = None, k
     if key is not None:
         voiding = changes.where(F.col(_EFFECT) != "insert")
         if keys and keys.column == key and keys.listed is not None:
-            voiding = keys.pick(voiding)
+            voiding, few = keys.pick(voiding), True
         voided = voiding.select(F.col(key).alias("_key"), F.col(_RELEASE).alias("_voided_in"))
         is_voided = (F.col(key) == F.col("_key")) & (F.col(_RELEASE) < F.col("_voided_in"))
         # Nothing is grouped on either side, so adaptive execution can split a key with very many rows.
-        rows = rows.join(hash_side(voided), is_voided, "left_anti")
+        rows = rows.join(hash_side(voided, may_broadcast=few), is_voided, "left_anti")
     return rows.drop(_RELEASE, _EFFECT)

@@ -141,3 +141,11 @@ def test_the_bitmap_of_many_keys_is_collected_once_for_all_lookups(spark):
     assert work_of(spark, lambda: read_all(keys.pick(rows))).returned < 5e5
     assert work_of(spark, lambda: read_all(keys.omit(rows))).returned < 5e5
     assert_same(keys.omit(rows), ids(spark, -10, 0))
+
+
+def test_a_patch_of_many_keys_is_not_broadcast_because_its_file_is_small(spark, store):
+    store.publish({"t": store.write("t", ids(spark, -10, 10))})
+    store.publish({"t": store.patch("t", "key", ids(spark, 300_000))})
+    keys = Keys.of("key", ids(spark, -1000, 1000))
+    assert work_of(spark, lambda: read_all(store.find("t", keys))).returned < 5e5
+    assert_same(store.find("t", keys), ids(spark, -10, 1000))

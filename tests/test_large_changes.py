@@ -4,15 +4,19 @@ import re
 from datetime import date
 
 import duckdb
+import pytest
+from pyspark.sql import functions as F
 
 from caretrail.operators import constraints, feeds
+from caretrail.operators.changes import ChangeSet
 from caretrail.operators.keys import Keys
-from caretrail.operators.mart import DerivedMart
-from caretrail.plans import intake, retention
+from caretrail.operators.mart import DerivedMart, derive
+from caretrail.plans import intake, refresh, retention
 from caretrail.plans.build import stage_mart
-from caretrail.sources.schemas import ENTITIES, PATIENTS
+from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS
 from caretrail.sources.scratch import materialize
-from tests.support import assert_same, plan_of, stated, work_of
+from tests.datasets import claim, encounter
+from tests.support import assert_same, plan_of, settings, stated, work_of
 
 
 def ids(spark, *bounds):
@@ -39,6 +43,47 @@ def read_all(rows):
     rows.write.format("noop").mode("overwrite").save()
 
 
+def care(numbers, day):
+    """Made-up source rows: an encounter and a claim per number, for up to 100 patients."""
+    return {
+        ENCOUNTERS.table: [encounter(f"E{n}", f"P{n % 100}", day) for n in numbers],
+        CLAIMS.table: [claim(f"C{n}", f"E{n}", f"P{n % 100}", 10.0) for n in numbers],
+    }
+
+
+@pytest.fixture
+def broadcast_rows(monkeypatch):
+    """Notes the number of rows in each table that is marked for broadcast."""
+    counts, broadcast = [], F.broadcast
+
+    def counting(rows):
+        counts.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", counting)
+    return counts
+
+
+@pytest.fixture
+def rows_broadcast_by(spark, store, tables_of, as_if_many_keys, broadcast_rows):
+    """Patch a mart table with 50 corrected and 100 new encounters, and hold it against a rebuild."""
+
+    def run(patch, name):
+        sources, changed = tables_of(**care(range(100), "2026-01-01")), care(range(50, 200), "2026-01-10")
+        merged = tables_of(**{table: rows + changed[table] for table, rows in care(range(50), "2026-01-01").items()})
+        delivered = tables_of(**changed)
+        store.publish({name: store.write(name, derive(name, sources))})
+        broadcast_rows.clear()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            records = {entity: delivered[entity.table] for entity in (ENCOUNTERS, CLAIMS)}
+            store.publish(patch(store, ChangeSet(records, feeds.finder(sources))))
+        total = sum(broadcast_rows)
+        assert_same(store[name], derive(name, merged))
+        return total
+
+    return run
+
+
 def test_reading_a_large_patch_broadcasts_only_a_bitmap(spark, store, as_if_large):
     store.publish({"t": store.write("t", ids(spark, -10, 10))})
     store.publish({"t": store.patch("t", "key", ids(spark, 2_000_000))})
@@ -149,3 +194,7 @@ def test_a_patch_of_many_keys_is_not_broadcast_because_its_file_is_small(spark,
     keys = Keys.of("key", ids(spark, -1000, 1000))
     assert work_of(spark, lambda: read_all(store.find("t", keys))).returned < 5e5
     assert_same(store.find("t", keys), ids(spark, -10, 1000))
+
+
+def test_relinking_many_patients_needs_no_broadcast_per_lookup(rows_broadcast_by):
+    assert rows_broadcast_by(refresh.patch_readmissions, "mart_readmission_30d") == 0

@@ -198,3 +198,7 @@ def test_a_patch_of_many_keys_is_not_broadcast_because_its_file_is_small(spark,
 
 def test_relinking_many_patients_needs_no_broadcast_per_lookup(rows_broadcast_by):
     assert rows_broadcast_by(refresh.patch_readmissions, "mart_readmission_30d") == 0
+
+
+def test_replacing_many_facts_needs_no_broadcast_per_lookup(rows_broadcast_by):
+    assert rows_broadcast_by(refresh.patch_fact_encounter, "fact_encounter") == 0

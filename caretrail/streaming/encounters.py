@@ -50,8 +50,9 @@ class LiveReadmissions(LiveEncounters):
         files, changes = self.upsert(messages)
         versions = with_dates(changes.records[ENCOUNTERS].unionByName(changes.replaced(ENCOUNTERS)))
         touched = materialize(versions.groupBy("patient_id").agg(F.min("admit_date").alias("since")))
-        histories = self.store.read(files[ENCOUNTERS.table], Keys.of("patient_id", touched))
-        unsettled = _unsettled(lookup(reusable(histories.drop("primary_diagnosis_code")), touched, "patient_id"))
+        patients = Keys.of("patient_id", touched)
+        histories = reusable(self.store.read(files[ENCOUNTERS.table], patients).drop("primary_diagnosis_code"))
+        unsettled = _unsettled(lookup(histories, touched, "patient_id", may_broadcast=patients.few))
         readmissions = (
             with_next_encounter(unsettled, self.rules, also=["from_feed"])
             .where((F.col("readmitted_30d") == 1) & (F.col("from_feed") | F.col("next_from_feed")))

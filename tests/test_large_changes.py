@@ -15,7 +15,9 @@ from caretrail.plans import intake, refresh, retention
 from caretrail.plans.build import stage_mart
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS
 from caretrail.sources.scratch import materialize
-from tests.datasets import claim, encounter
+from caretrail.streaming.encounters import LiveReadmissions
+from caretrail.streaming.replay import replay
+from tests.datasets import claim, encounter, message
 from tests.support import assert_same, plan_of, settings, stated, work_of
 
 
@@ -202,3 +204,15 @@ def test_relinking_many_patients_needs_no_broadcast_per_lookup(rows_broadcast_by
 
 def test_replacing_many_facts_needs_no_broadcast_per_lookup(rows_broadcast_by):
     assert rows_broadcast_by(refresh.patch_fact_encounter, "fact_encounter") == 0
+
+
+def test_live_readmissions_do_not_broadcast_a_batch_of_many_patients(spark, store, tables_of, tmp_path, broadcast_rows):
+    tables = tables_of(
+        src_encounters=[encounter(f"E{n}", f"P{n}", "2026-01-01") for n in range(5000)],
+        feed_encounters=[message(n, "2026-01-10", encounter(f"R{n}", f"P{n}", "2026-01-10")) for n in range(5000)],
+    )
+    job = LiveReadmissions(store, tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        replay(job, tables, str(tmp_path / "inbox"), periods=1)
+    assert sum(broadcast_rows) == 0
+    assert dict(job.result().groupBy("gap_days").count().collect()) == {9: 5000}

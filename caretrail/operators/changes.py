@@ -22,7 +22,7 @@ class ChangeSet:
         self.records = records
         self.keys = keys or in_parallel(spark, lambda entity: Keys.of(entity.key, records[entity]), records)
         self._find = find
-        self._replaced_keys = cache(lambda entity: feeds.replaced_keys(find, entity, self.keys[entity]))
+        self._replaced_keys = cache(self._find_replaced_keys)
 
     @classmethod
     def from_feeds(cls, tables: Tables, entities: Collection[Entity] = ENTITIES) -> ChangeSet:
@@ -61,3 +61,9 @@ class ChangeSet:
         encounters = self.after(ENCOUNTERS, patient_ids)
         encounter_ids = Keys.of("encounter_id", encounters)
         return encounter_ids, encounters, self.after(CLAIMS, encounter_ids)
+
+    def _find_replaced_keys(self, entity: Entity) -> Keys:
+        keys = self.keys[entity]
+        if entity == ENCOUNTERS and CLAIMS in self.records and not keys.few:
+            keys = keys.within(self.encounter_ids)
+        return feeds.replaced_keys(self._find, entity, keys)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from threading import Lock
 
@@ -36,6 +36,7 @@ class Keys:
     values: DataFrame
     listed: Column | None
     few: bool = True
+    _wider: Keys | None = field(default=None, repr=False, compare=False)
     _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
@@ -57,6 +58,10 @@ class Keys:
     def column(self) -> str:
         return self.values.columns[0]
 
+    def within(self, wider: Keys) -> Keys:
+        """The same keys, which must all be among the `wider` ones, and so need no bitmap of their own."""
+        return replace(self, _wider=wider)
+
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Few others are ever shuffled."""
         if self.listed is not None:
@@ -76,6 +81,8 @@ class Keys:
 
     def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Like `split_by_buckets`, whose bitmap would be built and collected again by every query that uses it."""
+        if self._wider:
+            return self._wider._split(rows)
         with self._lock:
             shares = self._shares_a_bucket
         return rows.where(shares), rows.where(~shares)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.text import is_missing, is_readable
 from caretrail.operators.constraints import orphan_keys, repeated_keys
-from caretrail.operators.skew import lookup, reusable
+from caretrail.operators.keys import split_by_buckets
+from caretrail.operators.skew import are_few, lookup, reusable
 from caretrail.session import in_parallel
 from caretrail.sources.schemas import Entity
 
@@ -37,17 +38,24 @@ def check_keys(
     which of them is right.
 
     Only key columns are shuffled. The offending keys are normally few enough to broadcast, and then
-    the records themselves stay where they are.
+    the records themselves stay where they are. A bitmap of bounded size stands in for more, and only
+    the records that it can't rule out are shuffled.
     """
     offenders = {"repeated_key": repeated_keys(judged, entity.key)} if unique else {}
     for parent in entity.parents:
         offenders[f"unknown_{parent.name}"] = orphan_keys(judged, parents[parent], parent.key)
     found = in_parallel(judged.sparkSession, lambda reason: reusable(offenders[reason].drop("occurrences")), offenders)
 
-    result = judged
+    result, few_records = judged, bool(found) and are_few(judged)
     for reason, keys in found.items():
         [key] = keys.columns
-        result = lookup(result, keys.withColumn(reason, F.lit(reason)), key, "left", skewed_like=judged)
+        marks = keys.withColumn(reason, F.lit(reason))
+        if few_records or are_few(keys):
+            result = lookup(result, marks, key, "left", skewed_like=judged)
+        else:
+            suspect, sound = split_by_buckets(result, keys, key)
+            marked = lookup(suspect, marks, key, "left", skewed_like=judged, may_broadcast=False)
+            result = marked.unionByName(sound, allowMissingColumns=True)
     return result.withColumn("reason", F.coalesce("reason", *found)).select(*judged.columns)
 
 

@@ -11,6 +11,7 @@ from caretrail.operators import constraints, feeds
 from caretrail.operators.changes import ChangeSet
 from caretrail.operators.keys import Keys
 from caretrail.operators.mart import DerivedMart, derive
+from caretrail.operators.validation import check_keys
 from caretrail.plans import intake, refresh, retention
 from caretrail.plans.build import stage_mart
 from caretrail.sources.schemas import CLAIMS, ENCOUNTERS, ENTITIES, PATIENTS
@@ -216,3 +217,25 @@ def test_live_readmissions_do_not_broadcast_a_batch_of_many_patients(spark, stor
         replay(job, tables, str(tmp_path / "inbox"), periods=1)
     assert sum(broadcast_rows) == 0
     assert dict(job.result().groupBy("gap_days").count().collect()) == {9: 5000}
+
+
+def test_many_unknown_parents_are_not_broadcast_because_their_file_is_small(spark, broadcast_rows):
+    records = ids(spark, -10, 200_000).selectExpr(
+        "key AS encounter_id", "nullif(key, 'K0') AS patient_id", "if(key = 'K0', 'null_value', NULL) AS reason"
+    )
+    judged = check_keys(records, ENCOUNTERS, {PATIENTS: ids(spark, -10, 0).toDF("patient_id")})
+    assert sum(broadcast_rows) <= 2**16
+    assert judged.columns == records.columns
+    assert dict(judged.groupBy("reason").count().collect()) == {None: 10, "null_value": 1, "unknown_patient": 199_999}
+
+
+def test_changed_encounters_share_the_bitmap_of_the_affected_ones(spark):
+    def encounters(*bounds):
+        return ids(spark, *bounds).toDF("encounter_id")
+
+    claims = ids(spark, -5, 0).selectExpr("key AS claim_id", "key AS encounter_id")
+    sources = {ENCOUNTERS.table: encounters(-10, 10), CLAIMS.table: claims}
+    changes = ChangeSet({ENCOUNTERS: encounters(400_000), CLAIMS: claims}, feeds.finder(sources))
+    assert_same(changes.before(ENCOUNTERS, changes.encounter_ids), encounters(-5, 10))
+    assert work_of(spark, lambda: read_all(changes.replaced(ENCOUNTERS))).returned < 5e5
+    assert_same(changes.replaced(ENCOUNTERS), encounters(10))

@@ -239,3 +239,14 @@ def test_changed_encounters_share_the_bitmap_of_the_affected_ones(spark):
     assert_same(changes.before(ENCOUNTERS, changes.encounter_ids), encounters(-5, 10))
     assert work_of(spark, lambda: read_all(changes.replaced(ENCOUNTERS))).returned < 5e5
     assert_same(changes.replaced(ENCOUNTERS), encounters(10))
+
+
+def test_many_affected_claims_are_not_broadcast_because_their_file_is_small(spark, store, tables_of, broadcast_rows):
+    sources, delivered = tables_of(**care(range(10), "2026-01-01")), tables_of(**care(range(5000), "2026-01-10"))
+    name, records = "fact_encounter", {entity: delivered[entity.table] for entity in (ENCOUNTERS, CLAIMS)}
+    store.publish({name: store.write(name, derive(name, sources))})
+    broadcast_rows.clear()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        store.publish(refresh.patch_fact_encounter(store, ChangeSet(records, feeds.finder(sources))))
+    assert sum(broadcast_rows) == 0
+    assert_same(store[name], derive(name, delivered))
